@@ -10,15 +10,8 @@ from tillhouse.schemas import JSON
 # Spark's JSON reader accepts more than JSON unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The JSON type that each first character announces; anything else starts a number.
-_TYPE_BY_OPENING = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+# The JSON type for the first letters of each variant type. All other types are numbers.
+_JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
 
 
 def as_variant(rows: DataFrame, column: str) -> Column:
@@ -56,8 +49,8 @@ def json_fields(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    types = F.create_map(*(F.lit(part) for entry in _TYPE_BY_OPENING.items() for part in entry))
-    opening = F.substring(F.to_json(value), 1, 1)
-    return F.coalesce(F.try_element_at(types, opening), F.lit("number"))
+    types = F.create_map(*(F.lit(part) for entry in _JSON_TYPES.items() for part in entry))
+    first_letters = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.coalesce(F.try_element_at(types, first_letters), F.lit("number"))

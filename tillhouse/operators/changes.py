@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment
 from tillhouse.operators.expand import repeat_rows
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import candidate_rows, ruled_out_rows
 from tillhouse.schemas import (
     ACTION,
     BATCH_ID,
@@ -24,6 +25,7 @@ from tillhouse.schemas import (
     IS_UPDATE,
     JSON,
 )
+from tillhouse.session import materialize
 
 
 def plain_changes(rows: DataFrame, action: str) -> DataFrame:
@@ -31,6 +33,19 @@ def plain_changes(rows: DataFrame, action: str) -> DataFrame:
     return rows.withColumns({ACTION: F.lit(action), IS_UPDATE: F.lit(False)})
 
 
+def flag_updates(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mark as updates exactly the changes of the keys that have both an INSERT and a DELETE."""
+    is_insert = f"{ACTION} = '{INSERT}'"
+    updated = (
+        changes.groupBy(*keys)
+        .agg(F.expr(f"bool_or({is_insert}) AND NOT bool_and({is_insert}) AS {IS_UPDATE}"))
+        .where(IS_UPDATE)
+    )
+    unflagged = changes.drop(IS_UPDATE)
+    flagged = lookup(unflagged, updated, keys, "left").fillna(False, IS_UPDATE)
+    return flagged.select(*unflagged.columns, IS_UPDATE)
+
+
 def as_batch(changes: DataFrame, batch_id: int, committed_at: datetime) -> DataFrame:
     """``changes`` stamped as one batch of a change log."""
     return changes.withColumns(
@@ -56,24 +71,35 @@ def committed(
 
 def table_as_of(first_load: DataFrame, log: DataFrame, at: datetime | None = None) -> DataFrame:
     """The table after the commits up to and including ``at``, or after all of them."""
-    return repeat_rows(copies_as_of(first_load, log, at), "copies")
+    return repeat_rows(copies_as_of(first_load, log, copies=at), "copies")
+
+
+def copies_as_of(first_load: DataFrame, log: DataFrame, **moments: datetime | None) -> DataFrame:
+    """The table at several named moments: rows with the number of copies they stand for at each.
 
+    Only rows that the log may have deleted are shuffled and summed. All others are passed on one
+    by one, so a row can occur more than once.
+    """
+    loaded = first_load.withColumns({name: F.lit(1) for name in moments})
+    logged = log.withColumns({name: _weight(until=at) for name, at in moments.items()})
+    entries = loaded.unionByName(logged.drop(*CHANGE_COLUMNS))
 
-def copies_as_of(first_load: DataFrame, log: DataFrame, at: datetime | None = None) -> DataFrame:
-    """The distinct rows of :func:`table_as_of`, each with its number of ``copies``."""
-    weighted = first_load.withColumn("copies", F.lit(1))
-    return _summed(weighted.unionByName(_weighted(committed(log, until=at)))).where("copies > 0")
+    hashable = (field.name for field in first_load.schema if field.dataType != JSON)
+    deleted = entries.where(" OR ".join(f"{name} < 0" for name in moments)).select(*hashable)
+    contested = _summed(candidate_rows(entries, deleted), list(moments))
+    never_negative = contested.withColumns({name: F.greatest(name, F.lit(0)) for name in moments})
+    return ruled_out_rows(entries, deleted).unionByName(never_negative)
 
 
 def net_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fewest changes with the effect of ``log``: opposite changes to equal rows cancel."""
-    return _as_changes(_summed(_weighted(log)), keys)
+    return _as_changes(log.withColumn("copies", _weight()).drop(*CHANGE_COLUMNS), keys)
 
 
 def capture_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that turn one full state of a table into another, copy for copy."""
     removed, added = before.withColumn("copies", F.lit(-1)), after.withColumn("copies", F.lit(1))
-    return _as_changes(_summed(removed.unionByName(added)), keys)
+    return _as_changes(removed.unionByName(added), keys)
 
 
 def presence_periods(first_load: DataFrame, log: DataFrame) -> DataFrame:
@@ -99,37 +125,28 @@ def presence_periods(first_load: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def _weight() -> Column:
-    return F.when(F.col(ACTION) == INSERT, 1).otherwise(-1)
-
-
-def _weighted(log: DataFrame) -> DataFrame:
-    return log.withColumn("copies", _weight()).drop(*CHANGE_COLUMNS)
+def _weight(until: datetime | None = None) -> Column:
+    """What a change adds to the copies of its row; nothing if it came after ``until``."""
+    weight = F.expr(f"IF({ACTION} = '{INSERT}', 1, -1)")
+    if until is None:
+        return weight
+    return F.when(F.col(COMMIT_TS) <= moment(until), weight).otherwise(0)
 
 
-def _summed(weighted: DataFrame) -> DataFrame:
-    """One row per distinct value with its total ``copies``. Variants are compared as JSON text."""
+def _summed(weighted: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """One row per distinct value with its total ``weights``. Variants are compared as JSON text."""
     variants = [field.name for field in weighted.schema if field.dataType == JSON]
     return (
         weighted.withColumns({name: F.to_json(name) for name in variants})
-        .groupBy(*(name for name in weighted.columns if name != "copies"))
-        .agg(F.sum("copies").alias("copies"))
+        .groupBy(*(name for name in weighted.columns if name not in weights))
+        .agg(*(F.sum(name).alias(name) for name in weights))
         .withColumns({name: F.parse_json(name) for name in variants})
     )
 
 
-def _as_changes(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Signed totals as change rows. A key that both loses and gains rows was updated."""
-    changed = totals.where("copies != 0")
-    updated = (
-        changed.groupBy(*keys)
-        .agg(F.expr("min(copies) < 0 AND max(copies) > 0").alias("updated"))
-        .where("updated")
-    )
-    described = lookup(changed, updated, keys, "left").select(
-        *(name for name in totals.columns if name != "copies"),
-        F.when(F.col("copies") > 0, INSERT).otherwise(DELETE).alias(ACTION),
-        F.isnotnull("updated").alias(IS_UPDATE),
-        F.abs("copies").alias("copies"),
-    )
-    return repeat_rows(described, "copies")
+def _as_changes(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with signed ``copies`` as the fewest changes with that effect."""
+    changed = materialize(_summed(weighted, ["copies"]).where("copies != 0"))
+    action = F.expr(f"IF(copies > 0, '{INSERT}', '{DELETE}')")
+    counted = changed.withColumns({ACTION: action, "copies": F.abs("copies")})
+    return repeat_rows(flag_updates(counted, keys), "copies")

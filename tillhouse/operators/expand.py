@@ -1,4 +1,4 @@
-"""Generators: rows from counts, and columns that are costly to compute."""
+"""Sharing out work that grows within a task: rows made from counts, and costly columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,20 @@ from pyspark.sql import functions as F
 # The most rows that one input row expands to within a task.
 PIECE_ROWS = 100_000
 
+# An input of fewer files than this is not trusted to keep the cluster busy.
+FEW_FILES = 8
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out to all cores before costly work, if they come from a stream or few files.
+
+    A Parquet row group is read by one task, which would otherwise parse all its text alone. A
+    table of many files is left as it is.
+    """
+    if rows.isStreaming or len(rows.inputFiles()) < FEW_FILES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but each expression is evaluated only once per row.

@@ -12,7 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns, the ends of each edge. They are rewired by alternating large-star and
     small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) until
-    every component is a star. The edges never grow in number, and each pass at least halves a chain.
+    every component is a star. The edges never grow in number, and each pass halves a chain.
     """
     ends = edges.columns
     downhill = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -71,7 +71,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         scored = lookup(shares, received, ["node"], "left")
         received = materialize(scored.groupBy(F.expr("target AS node")).agg(handed))
         floor = (1 - damping * (received.agg(F.sum("received")).first()[0] or 0)) / node_count
-    return nodes.join(received, "node", "left").selectExpr("node", f"{_score(floor, damping)} AS score")
+    scores = nodes.join(received, "node", "left")
+    return scores.selectExpr("node", f"{_score(floor, damping)} AS score")
 
 
 def _score(floor: float, damping: float) -> str:

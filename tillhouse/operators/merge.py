@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import inserts
 from tillhouse.operators.expand import repeat_rows
-from tillhouse.operators.joins import lookup, rows_with_keys
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ACTION, BATCH_ID, DELETE, INSERT, IS_UPDATE
 from tillhouse.session import materialize
 
@@ -69,14 +69,11 @@ class Merge(NamedTuple):
 def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Merge:
     """Work out the effect of applying ``changes`` to ``target`` by ascending ``batch_id``.
 
-    Only the key columns of ``target`` are read. The changes must have no null keys.
+    Only the key columns of ``target`` are read, and it may leave out rows whose key has no change.
+    The changes must have no null keys.
     """
     values = [name for name in target.columns if name not in keys]
-    stored = (
-        rows_with_keys(target.select(*keys), changes, keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("stored_rows"))
-    )
+    stored = target.groupBy(*keys).agg(F.count("*").alias("stored_rows"))
     replayed = materialize(
         _batches_per_key(changes, keys, values)
         .join(stored, list(keys), "left")

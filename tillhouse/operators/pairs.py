@@ -18,21 +18,25 @@ from tillhouse.session import materialize
 # Larger ones are cut into blocks of about this size.
 BLOCK_SIZE = 32
 
-_PAIRS_IN_TILE = """
-    inline(flatten(transform(members, a -> transform(
-        filter(members, b -> a.member < b.member AND (low_block = high_block OR a.block != b.block)),
-        b -> named_struct('first', a.member, 'second', b.member)))))
+# The groups that one member of a pair set aside, each with the other member.
+_OPEN_QUESTIONS = """
+    inline_outer(concat(
+        transform(first_aside, g -> named_struct('group', g, 'member', second)),
+        transform(array_except(second_aside, first_aside),
+                  g -> named_struct('group', g, 'member', first))))
 """
 
 
-def frequent_pairs(memberships: DataFrame, at_least: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    memberships: DataFrame, at_least: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each ``first`` and larger ``second`` member that have ``at_least`` groups in common.
 
     ``memberships`` has one row per ``group`` and ``member``, and is read several times. The result
-    has the number of ``shared`` groups, and of each member's as ``first_groups``, ``second_groups``.
+    counts the ``shared`` groups, and each member's own as ``first_groups`` and ``second_groups``.
     """
     supports = memberships.groupBy("member").agg(F.count("*").alias("groups"))
-    supports = supports.where(F.col("groups") >= at_least)
+    supports = materialize(supports.where(F.col("groups") >= at_least))
     eligible = materialize(_with_group_size(lookup(memberships, supports, ["member"], "left_semi")))
 
     large = eligible.where(F.col("size") > block_size)
@@ -43,11 +47,11 @@ def frequent_pairs(memberships: DataFrame, at_least: int, block_size: int = BLOC
     candidates = _count_pairs(small.unionByName(_with_group_size(left_in_large)), block_size)
 
     aside_lists = set_aside.groupBy("member").agg(F.collect_list("group").alias("aside"))
-    members = supports.join(aside_lists, "member", "left")
+    members = supports.join(aside_lists, "member", "left").selectExpr(
+        "member", "groups", "coalesce(aside, array())"
+    )
     for side in ("first", "second"):
-        facts = members.selectExpr(
-            f"member AS {side}", f"groups AS {side}_groups", f"coalesce(aside, array()) AS {side}_aside"
-        )
+        facts = members.toDF(side, f"{side}_groups", f"{side}_aside")
         candidates = lookup(candidates, facts, [side])
     return _completed(candidates, large, at_least)
 
@@ -58,7 +62,7 @@ def _with_group_size(memberships: DataFrame) -> DataFrame:
 
 
 def _count_pairs(memberships: DataFrame, block_size: int) -> DataFrame:
-    """How many groups each pair has ``shared``. Each two blocks of a group meet in their own tile."""
+    """How many groups each pair has ``shared``. No row holds more than two blocks of a group."""
     blocks = f"ceil(size / {block_size})"
     return (
         memberships.selectExpr(
@@ -73,23 +77,19 @@ def _count_pairs(memberships: DataFrame, block_size: int) -> DataFrame:
             F.greatest("block", "partner").alias("high_block"),
         )
         .agg(F.collect_list(F.struct("member", "block")).alias("members"))
-        .select(F.expr(_PAIRS_IN_TILE))
-        .groupBy("first", "second")
+        .selectExpr("low_block = high_block AS one_block", "members", "explode(members) AS a")
+        .selectExpr("one_block", "a", "explode(members) AS b")
+        .where("a.member < b.member AND (one_block OR a.block != b.block)")
+        .groupBy(F.expr("a.member AS first"), F.expr("b.member AS second"))
         .agg(F.count("*").alias("shared"))
     )
 
 
 def _completed(candidates: DataFrame, large: DataFrame, at_least: int) -> DataFrame:
     """Add to each count the groups that one member set aside and the other is in."""
-    questions = """
-        inline_outer(concat(
-            transform(first_aside, g -> named_struct('group', g, 'member', second)),
-            transform(array_except(second_aside, first_aside),
-                      g -> named_struct('group', g, 'member', first))))
-    """
-    hopeful = candidates.where(f"shared + size(array_union(first_aside, second_aside)) >= {at_least}")
+    hopeful = candidates.where(f"shared + size(first_aside) + size(second_aside) >= {at_least}")
     return (
-        lookup(hopeful.selectExpr("*", questions), large, ["group", "member"], "left")
+        lookup(hopeful.selectExpr("*", _OPEN_QUESTIONS), large, ["group", "member"], "left")
         .groupBy("first", "second", "first_groups", "second_groups")
         .agg(F.expr("max(shared) + count(size) AS shared"))
         .where(F.col("shared") >= at_least)

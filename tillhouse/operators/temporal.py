@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import duration, time_bucket
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import previous_value
+from tillhouse.session import materialize
+
+
+def within_reach(
+    rows: DataFrame, row_time: str, earlier: DataFrame, earlier_time: str, horizon: timedelta
+) -> DataFrame:
+    """The rows from the first ``earlier`` time until ``horizon`` after the last.
+
+    No others can follow an earlier row within the horizon. The bounds reach the scan of ``rows``.
+    """
+    first, last = (earlier.agg(end(earlier_time)).scalar() for end in (F.min, F.max))
+    return rows.where(F.col(row_time).between(first, last + duration(horizon)))
 
 
 def followed_within(
@@ -56,11 +68,13 @@ def as_of_join(
     time. Entries and the distinct times asked about are laid on one timeline, along which each
     entry is carried forward.
     """
+    history = materialize(history)
     added = [name for name in history.columns if name != key]
     entries = history.select(
         key, F.col(history_time).alias(row_time), F.struct(*added).alias("entry")
     )
-    questions = rows.select(key, row_time).dropna().distinct()
+    answerable = within_reach(rows, row_time, history, history_time, horizon)
+    questions = answerable.select(key, row_time).dropna().distinct()
     timeline = entries.unionByName(questions, allowMissingColumns=True).withColumn(
         "asks", F.isnull("entry")
     )

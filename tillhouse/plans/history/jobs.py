@@ -35,7 +35,7 @@ def row_count_as_of(
 ) -> DataFrame:
     """Count the raw orders as they were some seconds ago: the first check after a bad delete."""
     history = _history(open_raw_layer(spark, data_dir), ORDERS)
-    past = copies_as_of(*history, now - timedelta(seconds=seconds_ago))
+    past = copies_as_of(*history, copies=now - timedelta(seconds=seconds_ago))
     return past.selectExpr("coalesce(sum(copies), 0) AS row_count")
 
 
@@ -48,7 +48,7 @@ def row_counts_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_version_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store each version of each order with its period of validity, for lookups of any past time."""
+    """Store each version of each order with its period of validity, to look up any past time."""
     versions = presence_periods(*_history(open_raw_layer(spark, data_dir), ORDERS))
     return Warehouse.at(spark, warehouse_dir).store("order_versions", versions)
 
@@ -136,7 +136,7 @@ def delete_orders_by_key(
 
     Returns the surviving rows.
     """
-    warehouse = _with_copy_of_orders(spark, data_dir, warehouse_dir)
+    warehouse = _with_orders(spark, data_dir, warehouse_dir)
     original = open_raw_layer(spark, data_dir).stored_rows(ORDERS)
     recovery.delete_rows(warehouse, ORDERS, recovery.first_keys(original, "order_id", count), now)
     return warehouse.stored_rows(ORDERS)
@@ -158,7 +158,6 @@ def restore_deleted_orders(
     table = warehouse.raw(ORDERS)
     if not table.versions():
         _rebuild(source, warehouse, now)
-
     damaged = table.latest()
     past = recovery.rows_before_deletes(source, ORDERS, now - timedelta(seconds=seconds_ago))
     recovery.restore_deleted(warehouse, ORDERS, past, now)
@@ -166,11 +165,29 @@ def restore_deleted_orders(
     return table.read(damaged).withColumn("restored", F.lit(False)).unionByName(put_back)
 
 
+def roll_back_orders(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = NOW,
+    seconds_ago: int = 86_400,
+) -> DataFrame:
+    """Undo a bad load or update: return the raw orders to what they were some seconds ago.
+
+    Only the orders that have changed since are written, as one more batch of the change log.
+    """
+    source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    if not warehouse.raw(ORDERS).versions():
+        _rebuild(source, warehouse, None)
+    recovery.roll_back(source, warehouse, ORDERS, now - timedelta(seconds=seconds_ago), now)
+    return warehouse.stored_rows(ORDERS)
+
+
 def recovery_drill(
     spark: SparkSession, data_dir: str, now: datetime = NOW, count: int = 1000
 ) -> DataFrame:
     """Rehearse recovery on a copy of the raw orders: delete, look back, restore, restore again."""
-    return recovery.rehearse_recovery(_with_copy_of_orders(spark, data_dir, None), count, now)
+    return recovery.rehearse_recovery(_with_orders(spark, data_dir, None), count, now)
 
 
 def _history(source: RawLayer, feed: Feed) -> tuple[DataFrame, DataFrame]:
@@ -184,7 +201,8 @@ def _rebuild(source: RawLayer, warehouse: Warehouse, at: datetime | None) -> Non
     warehouse.raw(ORDERS).replace(table_as_of(first_load, log, at), marks)
 
 
-def _with_copy_of_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+def _with_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse, given a copy of the raw orders in ``data_dir`` unless it has its own."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     if not warehouse.raw(ORDERS).versions():
         warehouse.raw(ORDERS).replace(open_raw_layer(spark, data_dir).stored_rows(ORDERS))

@@ -8,7 +8,8 @@ WITH states AS (
     WINDOW timeline AS (PARTITION BY version ORDER BY commit_ts NULLS FIRST)
 ), turns AS (
     FROM states
-    QUALIFY present <> lag(present, 1, false) OVER (PARTITION BY version ORDER BY commit_ts NULLS FIRST)
+    QUALIFY present <> lag(present, 1, false)
+        OVER (PARTITION BY version ORDER BY commit_ts NULLS FIRST)
 ), periods AS (
     SELECT *, lead(commit_ts) OVER (PARTITION BY version ORDER BY commit_ts NULLS FIRST) AS valid_to
     FROM turns

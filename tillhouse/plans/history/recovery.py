@@ -1,4 +1,4 @@
-"""Deleting from and restoring a stored raw table.
+"""Deleting from, restoring and rolling back a stored raw table.
 
 Each edit is one batch of the table's change log, so it can be looked back on later and staging
 follows it like any other change.
@@ -10,10 +10,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import as_batch, committed, plain_changes, table_as_of
+from tillhouse.operators.changes import (
+    as_batch,
+    committed,
+    flag_updates,
+    net_changes,
+    plain_changes,
+    table_as_of,
+)
 from tillhouse.operators.joins import rows_with_keys, rows_without_keys
+from tillhouse.operators.sieve import candidate_rows
 from tillhouse.schemas import ACTION, DELETE, INSERT, ORDERS, Feed
-from tillhouse.session import cached
+from tillhouse.session import materialize
 from tillhouse.sources.warehouse import BATCH_MARK, RawLayer, Warehouse
 
 
@@ -25,7 +33,7 @@ def first_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
 def delete_rows(warehouse: Warehouse, feed: Feed, doomed: DataFrame, at: datetime) -> int:
     """Delete every row whose key is in ``doomed``, logging each one. Returns their number."""
     rows = rows_with_keys(warehouse.stored_rows(feed), doomed, feed.keys)
-    return _commit(warehouse, feed, rows, DELETE, at)
+    return _commit(warehouse, feed, plain_changes(rows, DELETE), at)
 
 
 def restore_deleted(warehouse: Warehouse, feed: Feed, past: DataFrame, at: datetime) -> int:
@@ -34,19 +42,33 @@ def restore_deleted(warehouse: Warehouse, feed: Feed, past: DataFrame, at: datet
     Later inserts and updates stay as they are, and a second call finds nothing to add.
     """
     identified = past.dropna(subset=list(feed.keys))
-    rows = rows_without_keys(identified, warehouse.stored_rows(feed), feed.keys)
-    return _commit(warehouse, feed, rows, INSERT, at)
+    present = warehouse.raw(feed).read(concerning=identified.select(*feed.keys))
+    missing = rows_without_keys(identified, present, feed.keys)
+    return _commit(warehouse, feed, plain_changes(missing, INSERT), at)
+
+
+def roll_back(
+    source: RawLayer, warehouse: Warehouse, feed: Feed, to: datetime, at: datetime
+) -> int:
+    """Give each key that ``source`` has changed since ``to`` the rows that it had then.
+
+    Unlike a restore this also undoes inserts and updates. Returns the number of changes logged.
+    """
+    since = committed(source.change_log(feed).read(), after=to)
+    changed = net_changes(since, feed.keys).select(*feed.keys)
+    present = plain_changes(warehouse.raw(feed).read(concerning=changed), DELETE)
+    past = plain_changes(_past_rows(source, feed, changed, to), INSERT)
+    changes = materialize(rows_with_keys(present.unionByName(past), changed, feed.keys))
+    return _commit(warehouse, feed, flag_updates(changes, feed.keys), at)
 
 
 def rows_before_deletes(source: RawLayer, feed: Feed, at: datetime) -> DataFrame:
-    """The rows, as they were at ``at``, of the keys that have had a DELETE since.
+    """The rows, as they were at ``at``, of at least the keys that have had a DELETE since.
 
     No other key can have gone missing, so the rest of the past table need not be rebuilt.
     """
-    log = source.change_log(feed).read()
-    deletes = committed(log, after=at).where(F.col(ACTION) == DELETE)
-    first_load = rows_with_keys(source.first_load(feed), deletes, feed.keys)
-    return table_as_of(first_load, rows_with_keys(log, deletes, feed.keys), at)
+    deletes = committed(source.change_log(feed).read(), after=at).where(F.col(ACTION) == DELETE)
+    return _past_rows(source, feed, deletes.select(*feed.keys), at)
 
 
 def rehearse_recovery(warehouse: Warehouse, count: int, now: datetime) -> DataFrame:
@@ -63,14 +85,21 @@ def rehearse_recovery(warehouse: Warehouse, count: int, now: datetime) -> DataFr
     log = warehouse.change_log(ORDERS).read()
     phases["past"] = table_as_of(warehouse.first_load(ORDERS), log, now - 60 * second)
 
+    past = rows_before_deletes(warehouse, ORDERS, now - 60 * second)
     for step, phase in enumerate(("restored", "restored_again"), start=1):
-        past = rows_before_deletes(warehouse, ORDERS, now - 60 * second)
         restore_deleted(warehouse, ORDERS, past, now + step * second)
         phases[phase] = table.read()
 
     return reduce(DataFrame.unionByName, (_figures(*phase) for phase in phases.items()))
 
 
+def _past_rows(source: RawLayer, feed: Feed, keys: DataFrame, at: datetime) -> DataFrame:
+    """The rows, as they were at ``at``, of the given keys and perhaps of some others."""
+    first_load = materialize(candidate_rows(source.first_load(feed), keys))
+    log = candidate_rows(source.change_log(feed).read(), keys)
+    return materialize(table_as_of(first_load, log, at))
+
+
 def _figures(phase: str, orders: DataFrame) -> DataFrame:
     return orders.agg(
         F.lit(phase).alias("phase"),
@@ -80,10 +109,9 @@ def _figures(phase: str, orders: DataFrame) -> DataFrame:
     )
 
 
-def _commit(warehouse: Warehouse, feed: Feed, rows: DataFrame, action: str, at: datetime) -> int:
-    table, batch_id = warehouse.raw(feed), warehouse.last_batch() + 1
-    write = table.patch if action == DELETE else table.append
-    with cached(rows):
-        if count := rows.count():
-            write(as_batch(plain_changes(rows, action), batch_id, at), {BATCH_MARK: batch_id})
+def _commit(warehouse: Warehouse, feed: Feed, changes: DataFrame, at: datetime) -> int:
+    """Publish ``changes``, if there are any. They must delete all rows of a key or none."""
+    changes, batch_id = materialize(changes), warehouse.last_batch() + 1
+    if count := changes.count():
+        warehouse.raw(feed).patch(as_batch(changes, batch_id, at), {BATCH_MARK: batch_id})
     return count

@@ -4,14 +4,14 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_of, midnight_before, moment
+from tillhouse.functions.numbers import line_amount
 from tillhouse.functions.text import upper_trimmed
-from tillhouse.operators.changes import committed, table_as_of
-from tillhouse.operators.joins import rows_with_keys
-from tillhouse.plans.marts.definitions import daily_totals
-from tillhouse.plans.staging.cleaning import clean
+from tillhouse.operators.changes import committed, copies_as_of
+from tillhouse.plans.staging.cleaning import screen
 from tillhouse.schemas import (
     ACTION,
     BATCH_ID,
@@ -21,8 +21,8 @@ from tillhouse.schemas import (
     IS_UPDATE,
     ORDER_ITEMS,
     ORDERS,
+    Feed,
 )
-from tillhouse.session import materialize
 from tillhouse.sources.warehouse import RawLayer
 
 
@@ -38,7 +38,7 @@ def counts_by_commit(tables: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataF
         both = loaded.unionByName(log.select(ACTION, COMMIT_TS), allowMissingColumns=True)
         return both.withColumn("owner", F.lit(name))
 
-    def tally(action: str):
+    def tally(action: str) -> Column:
         return F.expr(f"sum(IF(owner = table_name AND {ACTION} = '{action}', count, 0))")
 
     so_far = Window.partitionBy("table_name").orderBy(F.asc_nulls_first(COMMIT_TS))
@@ -95,21 +95,36 @@ def status_transitions(log: DataFrame) -> DataFrame:
 
 
 def restated_days(source: RawLayer, reported_at: datetime, now: datetime) -> DataFrame:
-    """The days before ``reported_at`` whose revenue or order count has changed since then."""
-    feeds = (ORDERS, ORDER_ITEMS)
-    histories = [(source.first_load(feed), source.change_log(feed).read()) for feed in feeds]
-
-    def daily(at: datetime, suffix: str) -> DataFrame:
-        tables = (clean(f, table_as_of(*history, at), now) for f, history in zip(feeds, histories))
-        return daily_totals(*tables).selectExpr(
-            "jour", f"revenue AS revenue_{suffix}", f"support AS orders_{suffix}"
-        )
+    """The days before ``reported_at`` whose revenue or order count has changed since then.
+
+    Both states are worked out in one pass, each row carrying its copies ``before`` and ``after``.
+    """
+    moments = {"before": reported_at, "after": now}
+
+    def valid_rows(feed: Feed) -> DataFrame:
+        copies = copies_as_of(source.first_load(feed), source.change_log(feed).read(), **moments)
+        return screen(feed, copies, now).kept(*moments)
 
+    def at_both(aggregate: str) -> list[Column]:
+        return [F.expr(aggregate.format(state=state)) for state in moments]
+
+    amounts = (
+        valid_rows(ORDER_ITEMS)
+        .withColumn("amount", line_amount())
+        .groupBy("order_id")
+        .agg(*at_both("sum(amount * {state}) AS amount_{state}"))
+    )
     return (
-        daily(reported_at, "before")
-        .join(daily(now, "after"), "jour", "full")
-        .fillna(0)
-        .where(F.col("jour") < F.lit(reported_at.date()))
+        valid_rows(ORDERS)
+        .where(F.col("order_date") < moment(midnight_before(reported_at, 0)))
+        .groupBy("order_id", day_of("order_date").alias("jour"))
+        .agg(*at_both("sum({state}) AS {state}"))
+        .join(amounts, "order_id", "left")
+        .groupBy("jour")
+        .agg(
+            *at_both("coalesce(sum(amount_{state} * {state}), 0) AS revenue_{state}"),
+            *at_both("count_if({state} > 0) AS orders_{state}"),
+        )
         .where("revenue_before != revenue_after OR orders_before != orders_after")
         .selectExpr(
             "jour",

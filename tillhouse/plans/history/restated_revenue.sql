@@ -2,7 +2,8 @@
 -- uses: order_copies_over_time, screened_order_items
 WITH lines AS (
     SELECT order_id, product_id, quantity, unit_price, quantity * clean_price AS amount,
-           greatest(sum(if(commit_ts > TIMESTAMP '2026-09-11', 0, weight)), 0)::INT AS four_days_ago,
+           greatest(sum(if(commit_ts > TIMESTAMP '2026-09-11', 0, weight)), 0)::INT
+               AS four_days_ago,
            greatest(sum(if(commit_ts > TIMESTAMP '2026-09-15', 0, weight)), 0)::INT AS at_present
     FROM screened_order_items
     WHERE valid

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.jsons import json_text
-from tillhouse.plans.ingest.loading import file_problems, load_afresh, load_summary, preview_files
+from tillhouse.plans.ingest.inspection import file_problems, preview_files, repeated_files
+from tillhouse.plans.ingest.loading import load_afresh, load_summary
 from tillhouse.schemas import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_EVENTS, Feed
 from tillhouse.session import in_parallel
 from tillhouse.sources.landing import open_landing
@@ -89,6 +90,11 @@ def rejected_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return file_problems(open_landing(spark, landing_dir), FEEDS)
 
 
+def resent_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Find the files that were sent again under a new name, whose records would load twice."""
+    return repeated_files(open_landing(spark, landing_dir), FEEDS)
+
+
 def _load(
     spark: SparkSession,
     landing_dir: str,

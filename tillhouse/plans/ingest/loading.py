@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import as_batch, plain_changes
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import top_per_group
 from tillhouse.plans.ingest.records import read_records
 from tillhouse.schemas import COUNT, INSERT, ORDINAL, TEXT, Feed, schema_of
 from tillhouse.session import cached
@@ -79,35 +78,19 @@ def load_summary(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def file_problems(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
-    """Each ``reason`` for which a file cannot be loaded, with the number of records it concerns."""
-    records = (read_records(landing, feed).select("file_name", "problem") for feed in feeds)
-    return (
-        reduce(DataFrame.unionByName, records)
-        .dropna()
-        .groupBy("file_name", F.col("problem").alias("reason"))
-        .agg(F.count("*").alias("bad_records"))
-    )
-
-
-def preview_files(records: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` records of each file, each as the text of a JSON object."""
-    fields = [f"`{name}`" for name in records.columns if name != "file_name"]
-    chosen = top_per_group(records, ["file_name"], [F.xxhash64("file_name", *fields)], count)
-    return chosen.select("file_name", F.to_json(F.struct(*fields)).alias("record"))
-
-
 @contextmanager
 def _judged(
     landing: Landing, feed: Feed, money_scale: int, run_no: int
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The records of the acceptable files, and the verdict on every file. Files are parsed once."""
-    with cached(read_records(landing, feed, money_scale)) as records:
-        with cached(_verdicts(landing.file_names(feed.name), records, run_no)) as files:
-            rejected = files.where("status = 'rejected'").select("file_name")
-            if count := rejected.count():
-                logger.warning("Rejected %d %s file(s); the load history says why.", count, feed.name)
-            yield lookup(records, rejected, ["file_name"], "left_anti"), files
+    with (
+        cached(read_records(landing, feed, money_scale)) as records,
+        cached(_verdicts(landing.file_names(feed.name), records, run_no)) as files,
+    ):
+        rejected = files.where("status = 'rejected'").select("file_name")
+        if count := rejected.count():
+            logger.warning("Rejected %d %s file(s); the load history says why.", count, feed.name)
+        yield lookup(records, rejected, ["file_name"], "left_anti"), files
 
 
 def _verdicts(file_names: DataFrame, records: DataFrame, run_no: int) -> DataFrame:

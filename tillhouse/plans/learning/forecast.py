@@ -24,8 +24,8 @@ def category_daily_revenue(orders: DataFrame, items: DataFrame, products: DataFr
 def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
     """For each category that sold before ``start``, the ``forecast`` and ``actual`` of each day.
 
-    Only earlier days are learned from. The weekday pattern is shared by all categories, which one by
-    one are too noisy for it. Both parts are medians, so a freak order moves neither.
+    Only earlier days are learned from. The weekday pattern is shared by all categories, which one
+    by one are too noisy for it. Both parts are medians, so a freak order moves neither.
     """
     daily = materialize(daily)
     is_past = F.col("jour") < F.lit(start)
@@ -48,7 +48,7 @@ def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _weekday_pattern(past: DataFrame) -> Column:
-    """The shop's usual revenue on the weekday of ``jour``; 0 on a weekday on which it never sold."""
+    """The shop's usual revenue on the weekday of ``jour``; 0 on a weekday without any sale."""
     totals = past.groupBy("jour").agg(F.sum("revenue").alias("revenue"))
     usual = dict(totals.groupBy(F.weekday("jour")).agg(F.median("revenue")).collect())
     return F.lit([usual.get(weekday, 0.0) for weekday in range(7)])[F.weekday("jour")]

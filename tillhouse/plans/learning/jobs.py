@@ -1,4 +1,4 @@
-"""Jobs that learn from the orders. By default they hold back the last weeks, to be judged on them."""
+"""Jobs that learn from the orders. By default they hold back the last weeks as a test."""
 
 from datetime import date, datetime, timedelta
 

@@ -32,6 +32,7 @@ from tillhouse.schemas import (
     Feed,
     schema_of,
 )
+from tillhouse.session import materialize
 
 TOP_PRODUCT_COUNT = 20
 
@@ -72,6 +73,10 @@ class Mart:
             staged = {**staged, ORDERS: recent_orders(staged[ORDERS], now, self.window_days)}
         return self.totals(*(staged[feed] for feed in self.facts))
 
+    def rows_from(self, totals: DataFrame, staged: Mapping[Feed, DataFrame]) -> DataFrame:
+        """The mart's rows, given its totals and the clean rows of its dimensions."""
+        return self.present(totals, *(staged[feed] for feed in self.dimensions))
+
 
 def recent_orders(orders: DataFrame, anchor: datetime, days: int = RANKING_DAYS) -> DataFrame:
     """The orders from midnight ``days`` before the anchor on, with no upper bound."""
@@ -118,10 +123,10 @@ def product_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     An order without lines counts as an unpriced line of the null product.
     """
     copies = orders.groupBy("order_id").agg(F.count("*").alias("copies"))
-    bare_orders = rows_without_keys(copies, items, ["order_id"])
+    lines = materialize(lookup(items, copies, ["order_id"]))
+    bare_orders = rows_without_keys(copies, lines, ["order_id"])
     return (
-        lookup(items, copies, ["order_id"])
-        .unionByName(bare_orders, allowMissingColumns=True)
+        lines.unionByName(bare_orders, allowMissingColumns=True)
         .groupBy("product_id")
         .agg(
             money_or_zero(F.sum(line_amount() * F.col("copies"))).alias("revenue"),
@@ -160,8 +165,8 @@ TOP_PRODUCTS = Mart(
 
 def cohort_members(customers: DataFrame) -> DataFrame:
     """Each customer id once per signup month, ``mois_inscription``, that it has a date in."""
-    dated = customers.dropna(subset="signup_date")
-    return dated.select("customer_id", month_key("signup_date").alias("mois_inscription")).distinct()
+    month = month_key("signup_date").alias("mois_inscription")
+    return customers.dropna(subset="signup_date").select("customer_id", month).distinct()
 
 
 def cohort_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:

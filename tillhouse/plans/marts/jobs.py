@@ -53,7 +53,9 @@ def dashboard_revenue_last_days(
     return dashboard.revenue_last_days(_stored(spark, data_dir, DAILY_REVENUE, now), days)
 
 
-def dashboard_top_ten_products(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def dashboard_top_ten_products(
+    spark: SparkSession, data_dir: str, now: datetime = NOW
+) -> DataFrame:
     """Bar chart: the ten leading rows of the top products mart."""
     return dashboard.top_products_head(_stored(spark, data_dir, TOP_PRODUCTS, now), 10)
 

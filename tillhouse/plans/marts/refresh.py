@@ -1,19 +1,19 @@
 """Storing marts, and keeping them equal to their definition over the staging tables.
 
-A stored mart carries its totals and the staging versions that they reflect. A refresh looks up which
-orders or customers were written since, picks their rows out of one scan of each staging table, and
-corrects the totals by the difference. Only those rows are joined and shuffled.
+A refreshed mart carries its totals and the staging versions that they reflect. The next refresh
+looks up which orders or customers were written since, picks their rows out of one scan of each
+staging table, and corrects the totals by the difference. Only those rows are joined and shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight_before
-from tillhouse.operators.joins import lookup, rows_with_keys
 from tillhouse.plans.marts.definitions import Mart
 from tillhouse.schemas import Feed
 from tillhouse.session import cached, in_parallel, materialize
@@ -23,6 +23,34 @@ from tillhouse.sources.warehouse import Warehouse
 # The mark that holds the first day of a mart's window, as yyyyMMdd.
 WINDOW_MARK = "since"
 
+# Once this share of the staged rows has been written, computing a mart in full is cheaper.
+FULL_REFRESH_SHARE = 0.2
+
+
+class _Advance(NamedTuple):
+    """A staging table, the version that a mart has ``seen`` of it, and its ``latest`` version."""
+
+    table: Table
+    seen: int
+    latest: int
+
+    def written(self) -> DataFrame:
+        """The rows added and the keys removed since."""
+        return self.table.written_between(self.seen, self.latest)
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """Some rows of the version seen, with all removals and additions since."""
+        return self.table.roll_forward(rows, self.seen, self.latest)
+
+    def touched(self, unit: str) -> DataFrame:
+        """The ``unit`` of every row that entered or left the table."""
+        written = self.written()
+        if unit in self.table.keys:
+            return written.select(unit)
+        # A removal names only the key, so the unit that the row belonged to must be looked up.
+        former = self.table.read(self.seen, concerning=written.select(*self.table.keys))
+        return former.unionByName(written).select(unit)
+
 
 def mart_table(warehouse: Warehouse, mart: Mart) -> Table:
     """Where ``mart`` is stored."""
@@ -33,30 +61,30 @@ def build_mart(
     warehouse: Warehouse, mart: Mart, staged: Mapping[Feed, DataFrame], now: datetime
 ) -> None:
     """Replace the stored mart with its definition over the given clean rows."""
-    _store(warehouse, mart, mart.totals_at(now, staged), staged, {})
+    mart_table(warehouse, mart).replace(mart.rows_from(mart.totals_at(now, staged), staged))
 
 
 def refresh_mart(warehouse: Warehouse, mart: Mart, now: datetime) -> None:
     """Bring the stored mart up to date with the staging tables; if it is, nothing is written.
 
-    It is computed in full only if it is new, a table was backfilled again, or its window has moved.
+    It is computed in full only if it is new, its window has moved, a staging table was backfilled
+    again or a large share of the rows has changed.
     """
-    tables = {feed: warehouse.staging(feed) for feed in mart.inputs}
-    wanted = {feed.name: table.latest() for feed, table in tables.items()}
-    if mart.window_days is not None:
-        wanted[WINDOW_MARK] = int(f"{midnight_before(now, mart.window_days):%Y%m%d}")
-    seen = mart_table(warehouse, mart).marks()
+    stored = mart_table(warehouse, mart)
+    seen, wanted = stored.marks(), _marks_when_fresh(warehouse, mart, now)
     if seen == wanted:
         return
 
-    staged = {feed: table.read(wanted[feed.name]) for feed, table in tables.items()}
-    same_window = seen.get(WINDOW_MARK) == wanted.get(WINDOW_MARK)
-    same_tables = all(seen.get(feed.name, -1) >= tables[feed].replaced_in() for feed in mart.facts)
-    if same_window and same_tables:
-        totals = _corrected_totals(warehouse, mart, seen, wanted, now)
+    staged = {feed: warehouse.staging(feed).read(wanted[feed.name]) for feed in mart.inputs}
+    advances = [
+        _Advance(warehouse.staging(feed), seen.get(feed.name, -1), wanted[feed.name])
+        for feed in mart.facts
+    ]
+    if seen.get(WINDOW_MARK) == wanted.get(WINDOW_MARK) and _changed_little(advances):
+        totals = materialize(_corrected_totals(stored, mart, advances, now))
     else:
-        totals = mart.totals_at(now, staged)
-    _store(warehouse, mart, totals, staged, wanted)
+        totals = materialize(mart.totals_at(now, staged))
+    stored.replace(mart.rows_from(totals, staged), wanted, totals=totals)
 
 
 def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart], now: datetime) -> None:
@@ -64,47 +92,38 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart], now: datetime) ->
     in_parallel(warehouse.spark, lambda mart: refresh_mart(warehouse, mart, now), marts)
 
 
-def _store(
-    warehouse: Warehouse,
-    mart: Mart,
-    totals: DataFrame,
-    staged: Mapping[Feed, DataFrame],
-    marks: Marks,
-) -> None:
-    totals = materialize(totals)
-    rows = mart.present(totals, *(staged[feed] for feed in mart.dimensions))
-    mart_table(warehouse, mart).replace(rows, marks, totals=totals)
+def _marks_when_fresh(warehouse: Warehouse, mart: Mart, now: datetime) -> Marks:
+    marks = {feed.name: warehouse.staging(feed).latest() for feed in mart.inputs}
+    if mart.window_days is not None:
+        marks[WINDOW_MARK] = int(f"{midnight_before(now, mart.window_days):%Y%m%d}")
+    return marks
+
+
+def _changed_little(advances: Sequence[_Advance]) -> bool:
+    """Whether no table was replaced and few rows were written. Only file footers are read."""
+    if any(each.seen < each.table.replaced_in() for each in advances):
+        return False
+    written = sum(each.written().count() for each in advances)
+    return written < FULL_REFRESH_SHARE * sum(each.table.rows_to_scan() for each in advances)
 
 
 def _corrected_totals(
-    warehouse: Warehouse, mart: Mart, seen: Marks, latest: Marks, now: datetime
+    stored: Table, mart: Mart, advances: Sequence[_Advance], now: datetime
 ) -> DataFrame:
-    """The stored totals, moved from the staging versions ``seen`` to the ``latest`` ones."""
-    spans = [(warehouse.staging(feed), seen[feed.name], latest[feed.name]) for feed in mart.facts]
-    touched = reduce(DataFrame.unionByName, (_touched(mart.unit, *span) for span in spans))
-    with cached(touched.distinct(), measure=True) as units:
-        affected = (lookup(t.read(since), units, [mart.unit], "left_semi") for t, since, _ in spans)
-        before = in_parallel(warehouse.spark, materialize, affected)
-    after = [t.roll_forward(rows, since, until) for rows, (t, since, until) in zip(before, spans)]
+    """The stored totals, less what the touched units used to add, plus what they add now."""
+    touched = reduce(DataFrame.unionByName, (each.touched(mart.unit) for each in advances))
+    with cached(touched):
+        affected = (each.table.read(each.seen, concerning=touched) for each in advances)
+        before = in_parallel(stored.spark, materialize, affected)
+    after = [each.applied_to(rows) for each, rows in zip(advances, before)]
 
     gained, lost = (mart.totals_at(now, dict(zip(mart.facts, rows))) for rows in (after, before))
     group, *measures = gained.columns
-    table = mart_table(warehouse, mart)
     return (
-        table.report("totals", gained.schema, table.latest())
+        stored.report("totals", gained.schema)
         .unionByName(gained)
         .unionByName(lost.selectExpr(group, *(f"-{name} AS {name}" for name in measures)))
         .groupBy(group)
         .agg(*(F.sum(name).alias(name) for name in measures))
         .where("support > 0")
     )
-
-
-def _touched(unit: str, table: Table, since: int, until: int) -> DataFrame:
-    """The ``unit`` of every row that entered or left ``table`` between two versions."""
-    written = table.written_between(since, until)
-    if unit in table.keys:
-        return written.select(unit)
-    # A removal names only the key, so the unit that the row belonged to must be looked up.
-    former = rows_with_keys(table.read(since), written, table.keys)
-    return former.unionByName(written).select(unit)

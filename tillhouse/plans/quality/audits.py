@@ -4,19 +4,29 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import line_amount, money_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.staging.cleaning import screen
-from tillhouse.schemas import CUSTOMERS, MONEY, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
-
-# Each foreign key, with the table that holds it and the table whose key it should match.
+from tillhouse.schemas import (
+    BATCH_ID,
+    COMMIT_TS,
+    CUSTOMERS,
+    MONEY,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    Feed,
+)
+
+# For each table that is referred to, the name of the foreign key and the table that holds it.
 FOREIGN_KEYS = {
-    "orders_customer_fk": (ORDERS, CUSTOMERS),
-    "order_items_order_fk": (ORDER_ITEMS, ORDERS),
-    "order_items_product_fk": (ORDER_ITEMS, PRODUCTS),
+    CUSTOMERS: ("orders_customer_fk", ORDERS),
+    ORDERS: ("order_items_order_fk", ORDER_ITEMS),
+    PRODUCTS: ("order_items_product_fk", ORDER_ITEMS),
 }
 
 
@@ -25,30 +35,32 @@ def key_violations(tables: Mapping[Feed, DataFrame]) -> DataFrame:
 
     A primary key value is bad if several rows have it, a foreign key value if it matches nothing.
     """
-    checks = {
-        f"{feed.name}_pk": _rows_per_key(rows, feed.keys).withColumn("bad", F.col("count") > 1)
-        for feed, rows in tables.items()
-    }
-    for name, (child, parent) in FOREIGN_KEYS.items():
-        known = tables[parent].select(*parent.keys).distinct().withColumn("bad", F.lit(False))
-        values = _rows_per_key(tables[child], parent.keys)
-        checks[name] = values.join(known, list(parent.keys), "left").fillna(True, "bad")
-
-    summaries = (
-        values.selectExpr(
-            f"'{name}' AS check_name",
-            "coalesce(sum(count) FILTER (WHERE has_null), 0) AS null_rows",
-            "count_if(bad AND NOT has_null) AS bad_keys",
-            "coalesce(sum(count) FILTER (WHERE bad AND NOT has_null), 0) AS bad_rows",
-        )
-        for name, values in checks.items()
+    return reduce(DataFrame.unionByName, (_checks_of_key(feed, tables) for feed in tables))
+
+
+def _checks_of_key(feed: Feed, tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Check a table's key, and any foreign key to it, by counting the uses of each value."""
+    uses = tables[feed].selectExpr(*feed.keys, "true AS owns")
+    checks = [_check(f"{feed.name}_pk", rows="owners", bad="owners > 1")]
+    if feed in FOREIGN_KEYS:
+        name, referring = FOREIGN_KEYS[feed]
+        uses = uses.unionByName(tables[referring].selectExpr(*feed.keys, "false AS owns"))
+        checks.append(_check(name, rows="referrers", bad="owners = 0"))
+    return (
+        uses.groupBy(*feed.keys)
+        .agg(F.expr("count_if(owns) AS owners"), F.expr("count_if(NOT owns) AS referrers"))
+        .withColumn("has_null", F.expr(" OR ".join(f"{key} IS NULL" for key in feed.keys)))
+        .select(F.inline(F.array(*checks)))
     )
-    return reduce(DataFrame.unionByName, summaries)
 
 
-def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    return rows.groupBy(*keys).count().withColumn("has_null", has_null)
+def _check(name: str, rows: str, bad: str) -> Column:
+    return F.expr(f"""
+        struct('{name}' AS check_name,
+               coalesce(sum({rows}) FILTER (WHERE has_null), 0) AS null_rows,
+               count_if({bad} AND NOT has_null) AS bad_keys,
+               coalesce(sum({rows}) FILTER (WHERE {bad} AND NOT has_null), 0) AS bad_rows)
+    """)
 
 
 def outcome_counts(tables: Mapping[Feed, DataFrame], now: datetime) -> DataFrame:
@@ -64,8 +76,17 @@ def outcome_counts(tables: Mapping[Feed, DataFrame], now: datetime) -> DataFrame
     )
 
 
+def quarantined(tables: Mapping[Feed, DataFrame], now: datetime) -> DataFrame:
+    """The raw rows that staging sets aside, each as JSON text with its table and the reason."""
+    found = (
+        screen(feed, rows, now).quarantined().select(F.lit(feed.name).alias("table_name"), "*")
+        for feed, rows in tables.items()
+    )
+    return reduce(DataFrame.unionByName, found)
+
+
 def drifted_keys(expected: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows differ between two tables, counting copies, and what kind of drift it is."""
+    """The keys whose rows differ between two tables, counting copies, and the kind of drift."""
     sides = expected.selectExpr("*", "true AS expected").unionByName(
         staged.selectExpr("*", "false AS expected")
     )
@@ -88,6 +109,12 @@ def drifted_keys(expected: DataFrame, staged: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def arrival_delays(logged_events: DataFrame) -> DataFrame:
+    """Per batch, how many ``events`` were logged how many calendar days after they happened."""
+    days_late = F.date_diff(day_of(COMMIT_TS), day_of("timestamp")).alias("days_late")
+    return logged_events.groupBy(BATCH_ID, days_late).agg(F.count("*").alias("events"))
+
+
 def total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The order rows whose own amount is known and is not the sum of their priced lines."""
     per_order = items.groupBy("order_id").agg(

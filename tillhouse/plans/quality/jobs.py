@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import NOW
-from tillhouse.operators.changes import table_as_of
+from tillhouse.operators.changes import inserts, table_as_of
 from tillhouse.plans.quality import audits, profiles
 from tillhouse.plans.staging.applying import apply_batches
 from tillhouse.plans.staging.cleaning import clean
@@ -26,6 +26,12 @@ def staging_reject_counts(spark: SparkSession, data_dir: str, now: datetime = NO
     return audits.outcome_counts({feed: source.stored_rows(feed) for feed in FEEDS}, now)
 
 
+def quarantined_rows(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """List for repair the raw rows that make business sense but do not fit the staging types."""
+    source = open_raw_layer(spark, data_dir)
+    return audits.quarantined({feed: source.stored_rows(feed) for feed in FEEDS}, now)
+
+
 def reconcile_raw_and_staging(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Find the orders on which merged staging has drifted from the cleaned current raw table.
 
@@ -52,6 +58,12 @@ def order_total_mismatches(spark: SparkSession, data_dir: str, now: datetime = N
     return audits.total_mismatches(orders, items)
 
 
+def event_arrival_delays(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Show how late each batch's events arrived, and so for how long a day's figures still move."""
+    log = open_raw_layer(spark, data_dir).change_log(WEB_EVENTS).read()
+    return audits.arrival_delays(clean(WEB_EVENTS, inserts(log), now))
+
+
 def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal schema drift in the raw events: which fields occur, with which types and lengths."""
     return profiles.field_profile(open_raw_layer(spark, data_dir).stored_rows(WEB_EVENTS), "event")

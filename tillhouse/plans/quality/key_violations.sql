@@ -6,13 +6,15 @@ WITH checked AS (
     UNION ALL SELECT 'orders_pk', [order_id], NULL FROM raw_orders
     UNION ALL SELECT 'order_items_pk', [order_id, product_id], NULL FROM raw_order_items
     UNION ALL
-    SELECT 'orders_customer_fk', [customer_id], customer_id IN (SELECT customer_id FROM raw_customers)
+    SELECT 'orders_customer_fk', [customer_id],
+           customer_id IN (SELECT customer_id FROM raw_customers)
     FROM raw_orders
     UNION ALL
     SELECT 'order_items_order_fk', [order_id], order_id IN (SELECT order_id FROM raw_orders)
     FROM raw_order_items
     UNION ALL
-    SELECT 'order_items_product_fk', [product_id], product_id IN (SELECT product_id FROM raw_products)
+    SELECT 'order_items_product_fk', [product_id],
+           product_id IN (SELECT product_id FROM raw_products)
     FROM raw_order_items
 ), counted AS (
     SELECT check_name, count(*) AS n, list_count(value) < len(value) AS has_null,

@@ -1,42 +1,43 @@
 """What the semi-structured columns really hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.jsons import as_variant, json_fields, json_type
 from tillhouse.functions.numbers import plain_number
-from tillhouse.operators.expand import computed_once
+from tillhouse.operators.expand import computed_once, spread
 
 
 def field_profile(rows: DataFrame, column: str) -> DataFrame:
-    """Per ``path`` down to two levels and per JSON type: how often it occurs, and its longest text."""
-    top_level = rows.select(F.explode(json_fields(as_variant(rows, column))).alias("path", "value"))
-    children = F.transform(
-        F.map_entries(json_fields(F.col("value"))),
-        lambda child: F.struct(
-            F.concat_ws(".", "path", child["key"]).alias("path"), child["value"].alias("value")
-        ),
-    )
-    itself = F.array(F.struct("path", "value"))
+    """Per ``path`` down to two levels and per JSON type: its occurrences and its longest text."""
+    top_level = spread(rows.select(column)).select(_fields_of(rows, column).alias("name", "held"))
+    itself = F.expr("array(named_struct('key', string(NULL), 'value', held))")
+    children = F.map_entries(json_fields(F.col("held")))
+    fields = top_level.select("name", F.inline(F.coalesce(F.concat(itself, children), itself)))
     return (
-        top_level.select(F.inline(F.coalesce(F.concat(itself, children), itself)))
-        .withColumn("json_type", json_type(F.col("value")))
-        .groupBy("path", "json_type")
+        computed_once(fields, json_type=json_type("value"))
+        .groupBy(F.concat_ws(".", "name", "key").alias("path"), "json_type")
         .agg(
             F.count("*").alias("occurrences"),
-            F.expr("max(IF(json_type = 'string', bigint(length(string(value))), NULL)) AS max_length"),
+            F.expr("bigint(max(length(string(value))) FILTER (WHERE json_type = 'string'))"),
         )
+        .toDF("path", "json_type", "occurrences", "max_length")
     )
 
 
 def attribute_facets(catalogue: DataFrame) -> DataFrame:
     """The distinct products per category, attribute and value, for attributes with plain values."""
-    attributes = json_fields(as_variant(catalogue, "attributes"))
-    fields = catalogue.select("category", "product_id", F.explode(attributes).alias("attribute", "held"))
-    typed = computed_once(fields, kind=json_type(F.col("held")), text=F.col("held").cast("string"))
+    attributes = _fields_of(catalogue, "attributes").alias("attribute", "held")
+    fields = spread(catalogue).select("category", "product_id", attributes)
+    typed = computed_once(fields, kind=json_type("held"), text=F.col("held").cast("string"))
     value = F.when(F.col("kind") == "number", plain_number(F.col("text"))).otherwise(F.col("text"))
     return (
         typed.where("kind IN ('string', 'number', 'boolean')")
         .groupBy("category", "attribute", value.alias("value"))
         .agg(F.count_distinct("product_id").alias("products"))
     )
+
+
+def _fields_of(rows: DataFrame, column: str) -> Column:
+    """A generator of the name and value of each field; nothing for a value that is no object."""
+    return F.explode(json_fields(as_variant(rows, column)))

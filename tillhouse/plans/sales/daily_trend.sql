@@ -1,8 +1,8 @@
 -- Daily revenue on a gap-free calendar.
 -- uses: sales
 WITH calendar AS (
-    SELECT unnest(generate_series(min(order_date)::DATE, max(order_date)::DATE, INTERVAL 1 DAY))::DATE
-               AS jour
+    SELECT unnest(generate_series(min(order_date)::DATE, max(order_date)::DATE, INTERVAL 1 DAY))
+               ::DATE AS jour
     FROM sales
 ), daily AS (
     SELECT jour, coalesce(sum(amount), 0) AS revenue

@@ -41,8 +41,10 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(rows, categories, ["product_id"], "left")
 
 
-def order_lines_with_products(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Every combination of an order, a line of it and that line's product, missing ones as nulls."""
+def order_lines_with_products(
+    orders: DataFrame, items: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Each combination of an order, a line of it and that line's product; missing ones are null."""
     described = products.selectExpr("product_id", "name AS product_name", "category", "brand")
     lines = items.join(described, "product_id", "left")
     return left_join_many(orders, lines, ["order_id"]).select(

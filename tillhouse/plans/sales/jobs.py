@@ -41,7 +41,11 @@ def approx_basket_percentiles(spark: SparkSession, data_dir: str, now: datetime
 
 
 def top_products_per_category(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, days: int = RANKING_DAYS, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    days: int = RANKING_DAYS,
+    count: int = 5,
 ) -> DataFrame:
     """Rank the best-selling products of every category over the last days."""
     orders, *others = staged_all(spark, data_dir, (ORDERS, ORDER_ITEMS, PRODUCTS), now)

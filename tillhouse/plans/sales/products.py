@@ -58,7 +58,7 @@ def revenue_by_tag(orders: DataFrame, items: DataFrame, catalogue: DataFrame) ->
 
 
 def basket_pairs(orders: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
-    """The product pairs found together in at least ``min_baskets`` orders, with confidence and lift."""
+    """The product pairs that share at least ``min_baskets`` orders, with confidence and lift."""
     lines = rows_with_keys(items.select("order_id", "product_id"), orders, ["order_id"])
     baskets = materialize(lines.distinct().toDF("group", "member"))
     all_baskets = baskets.agg(F.count_distinct("group")).scalar()
@@ -82,8 +82,14 @@ def frequent_products(items: DataFrame, min_share: float) -> DataFrame:
     counters, most_reported = int(16 / min_share), int(2 / min_share)
     return (
         items.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"), F.count("*").alias("lines"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("lines").alias("total_lines"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"),
+            F.count("*").alias("lines"),
+        )
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("lines").alias("total_lines"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_lines")
         .where(F.col("count") >= F.col("total_lines") * (0.75 * min_share))
         .selectExpr("item AS product_id", "count AS line_count", "total_lines")

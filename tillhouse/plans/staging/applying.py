@@ -56,7 +56,7 @@ def apply_net_backlog(table: Table, feed: Feed, log: DataFrame, now: datetime) -
     if last_batch is None:
         return
     net = net_changes(pending, feed.keys).withColumn(BATCH_ID, F.lit(last_batch).cast(COUNT))
-    with cached(net, measure=True):
+    with cached(net):
         _write(table, feed, pending, net, last_batch, now)
 
 
@@ -96,22 +96,24 @@ def _write(
 ) -> None:
     """Clean and apply ``changes``, and record the ``logged`` rows they stand for as consumed."""
     marks = {BATCH_MARK: last_batch}
-    if feed.keys:
-        screening = screen(feed, changes, now)
-        merge = merge_changes(table.read(), screening.kept(), feed.keys)
-        table.patch(
-            patch_of(merge.removed_keys, merge.added_rows),
-            marks,
-            quarantine=screening.quarantined(),
-            conflicts=merge.conflicts,
-            ledger=_ledger(logged, merge.growth),
-        )
-    else:
-        screening = screen(feed, inserts(changes), now)
-        with cached(screening.kept()) as added:
-            ledger = _ledger(logged, added.selectExpr(BATCH_ID, "1L AS row_change"))
-            rows = added.select(*feed.staged.names)
-            table.append(rows, marks, quarantine=screening.quarantined(), ledger=ledger)
+    screening = screen(feed, changes if feed.keys else inserts(changes), now)
+    with screening.kept_and_quarantined() as (kept, quarantined):
+        if feed.keys:
+            merge = merge_changes(table.read(concerning=kept.select(*feed.keys)), kept, feed.keys)
+            table.patch(
+                patch_of(merge.removed_keys, merge.added_rows),
+                marks,
+                quarantine=quarantined,
+                conflicts=merge.conflicts,
+                ledger=_ledger(logged, merge.growth),
+            )
+        else:
+            table.append(
+                kept.select(*feed.staged.names),
+                marks,
+                quarantine=quarantined,
+                ledger=_ledger(logged, kept.selectExpr(BATCH_ID, "1L AS row_change")),
+            )
 
 
 def _ledger(logged: DataFrame, growth: DataFrame) -> DataFrame:

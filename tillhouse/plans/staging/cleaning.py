@@ -5,7 +5,8 @@ business sense is dropped. A row that does but cannot be stored in the staging t
 Nothing is deduplicated, and the change columns of a log pass through.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import not_future, parse_timestamp
 from tillhouse.functions.jsons import as_struct
 from tillhouse.functions.text import fits_widths, lower_trimmed, null_if_token, upper_trimmed
-from tillhouse.operators.expand import computed_once
+from tillhouse.operators.expand import computed_once, spread
 from tillhouse.operators.rules import Rule, all_hold, first_broken, needs_quarantine
 from tillhouse.schemas import (
     CHANGE_COLUMNS,
@@ -29,6 +30,7 @@ from tillhouse.schemas import (
     Feed,
     schema_of,
 )
+from tillhouse.session import cached
 
 LARGEST_STAGED_AMOUNT = "99999999.99"
 
@@ -51,6 +53,7 @@ class Screening:
         rows: The rows, with whatever further columns the rules look at.
         rules: In order; a row's outcome is the first one it breaks.
         tidied: The staging columns that differ from the raw ones.
+        parsed: Whether ``rows`` come out of a parser, and are too costly to compute twice.
     """
 
     feed: Feed
@@ -58,23 +61,41 @@ class Screening:
     rows: DataFrame
     rules: Sequence[Rule]
     tidied: Mapping[str, Column]
+    parsed: bool = False
 
     def kept(self, *also: str) -> DataFrame:
         """The rows that break no rule in their staging form, with the raw columns ``also``."""
-        logged = (name for name in self.raw_columns if name in CHANGE_COLUMNS)
-        passed = self.rows.where(all_hold(self.rules)).withColumns(dict(self.tidied))
-        return passed.select(*self.feed.staged.names, *also, *logged)
+        return self.rows.where(all_hold(self.rules)).select(*self._staging_form(), *also)
 
     def quarantined(self) -> DataFrame:
         """The rows set aside, each as JSON text with the ``reason``."""
-        return self.rows.where(needs_quarantine(self.rules)).select(
-            first_broken(self.rules).alias("reason"),
-            F.to_json(F.struct(*self.raw_columns)).alias("raw_row"),
-        )
+        return self.rows.where(needs_quarantine(self.rules)).select(*self._quarantine_form())
 
     def outcomes(self) -> DataFrame:
         """For each row its ``outcome``: the first rule it breaks, or ``kept``."""
-        return self.rows.select(F.coalesce(first_broken(self.rules), F.lit("kept")).alias("outcome"))
+        outcome = F.coalesce(first_broken(self.rules), F.lit("kept"))
+        return self.rows.select(outcome.alias("outcome"))
+
+    @contextmanager
+    def kept_and_quarantined(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Both results, for a block that writes them. No row is parsed twice."""
+        if not self.parsed:
+            yield self.kept(), self.quarantined()
+            return
+        either = self.rows.where(all_hold(self.rules) | needs_quarantine(self.rules))
+        with cached(either.select(*self._staging_form(), *self._quarantine_form())) as rows:
+            kept, quarantined = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
+            yield kept.drop(*QUARANTINE.names), quarantined.select(*QUARANTINE.names)
+
+    def _staging_form(self) -> list[Column | str]:
+        logged = (name for name in self.raw_columns if name in CHANGE_COLUMNS)
+        tidied = {name: value.alias(name) for name, value in self.tidied.items()}
+        return [*(tidied.get(name, name) for name in self.feed.staged.names), *logged]
+
+    def _quarantine_form(self) -> list[Column]:
+        reason = first_broken(self.rules)
+        raw_row = F.when(reason.isNotNull(), F.to_json(F.struct(*self.raw_columns)))
+        return [reason.alias("reason"), raw_row.alias("raw_row")]
 
 
 def screen(feed: Feed, raw: DataFrame, now: datetime | None) -> Screening:
@@ -133,7 +154,7 @@ def _web_events(raw: DataFrame, now: datetime | None) -> Screening:
         Rule("future_date", not_future("timestamp", now)),
         Rule("too_wide", fits_widths(WEB_EVENTS.widths), quarantine=True),
     ]
-    return Screening(WEB_EVENTS, raw.columns, _flattened(raw), rules, {})
+    return Screening(WEB_EVENTS, raw.columns, _flattened(raw), rules, {}, parsed=True)
 
 
 def _flattened(events: DataFrame) -> DataFrame:
@@ -143,7 +164,7 @@ def _flattened(events: DataFrame) -> DataFrame:
         parent = "fields.context" if name in _CONTEXT_FIELDS else "fields"
         return null_if_token(F.col(f"{parent}.{name}"))
 
-    parsed = computed_once(events, fields=as_struct(events, "event", _EVENT_FIELDS))
+    parsed = computed_once(spread(events), fields=as_struct(events, "event", _EVENT_FIELDS))
     texts = parsed.withColumns(
         {**{name: text(name) for name in WEB_EVENTS.widths}, "timestamp_text": text("timestamp")}
     )

@@ -1,6 +1,6 @@
 """Filling and reading the staging tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,12 @@ LOAD_MARK = "load"
 def backfill(source: RawLayer, warehouse: Warehouse, feed: Feed, now: datetime) -> None:
     """Replace a staging table with the cleaned first load. All logged changes become pending."""
     marks = {LOAD_MARK: source.load_number(feed)}
-    screening = screen(feed, source.first_load(feed), now)
-    warehouse.staging(feed).replace(screening.kept(), marks, quarantine=screening.quarantined())
+    with screen(feed, source.first_load(feed), now).kept_and_quarantined() as (kept, quarantined):
+        warehouse.staging(feed).replace(kept, marks, quarantine=quarantined)
 
 
 def backfill_missing(
-    source: RawLayer, warehouse: Warehouse, feeds: Sequence[Feed], now: datetime
+    source: RawLayer, warehouse: Warehouse, feeds: Iterable[Feed], now: datetime
 ) -> None:
     """Backfill the staging tables that do not exist yet or stem from an earlier first load."""
 
@@ -33,6 +33,14 @@ def backfill_missing(
     in_parallel(warehouse.spark, backfill_if_missing, feeds)
 
 
+def start_empty(source: RawLayer, warehouse: Warehouse, feeds: Iterable[Feed]) -> None:
+    """Create the staging tables that do not exist yet without the rows of the first load."""
+    for feed in feeds:
+        table = warehouse.staging(feed)
+        if not table.versions():
+            table.replace(table.read(), {LOAD_MARK: source.load_number(feed)})
+
+
 def staged(spark: SparkSession, data_dir: str, feed: Feed, now: datetime) -> DataFrame:
     """The staging table of ``feed`` if ``data_dir`` has one, else its raw rows, cleaned."""
     table = Warehouse(spark, data_dir).staging(feed)

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.graphs import page_rank
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, rows_with_keys
 from tillhouse.operators.ordering import previous_value
-from tillhouse.operators.temporal import as_of_join, followed_within
+from tillhouse.operators.temporal import as_of_join, followed_within, within_reach
 from tillhouse.session import materialize
 
 DAMPING = 0.85
 
 
 def last_touch(orders: DataFrame, events: DataFrame, horizon: timedelta) -> DataFrame:
-    """Each order with the last ``referrer`` that its customer came from within ``horizon`` before."""
+    """Each order with the last ``referrer`` of its customer within ``horizon`` before it."""
     touches = (
         events.dropna(subset=["user_id", "referrer"])
         .groupBy(F.col("user_id").alias("customer_id"), F.col("timestamp").alias("touched_at"))
@@ -29,10 +29,12 @@ def view_conversion(
     events: DataFrame, orders: DataFrame, items: DataFrame, horizon: timedelta
 ) -> DataFrame:
     """Per viewed product, its signed-in viewers and those who ordered it within ``horizon``."""
-    views = _product_views(events).select("product_id", "user_id", "event_id", "timestamp")
-    placed = orders.selectExpr("order_id", "customer_id AS user_id", "order_date").distinct()
-    bought = lookup(items.select("order_id", "product_id").distinct(), placed, ["order_id"])
     keys = ["user_id", "product_id"]
+    views = materialize(_product_views(events).select(*keys, "event_id", "timestamp"))
+    orders = within_reach(orders, "order_date", views, "timestamp", horizon)
+    placed = orders.selectExpr("order_id", "customer_id AS user_id", "order_date").distinct()
+    lines = rows_with_keys(items.select("order_id", "product_id"), orders, ["order_id"]).distinct()
+    bought = lookup(lines, placed, ["order_id"])
     return (
         followed_within(views, "timestamp", bought, "order_date", keys, horizon)
         .groupBy("product_id")

@@ -63,16 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, *, measure: bool = False) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block. Lost parts are computed again from their lineage.
-
-    With ``measure`` the rows are computed at once, so that later joins are planned with their true
-    size: Spark broadcasts them if they are below its threshold and shuffles otherwise.
-    """
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a block. Lost parts are computed again from their lineage."""
     rows.persist()
     try:
-        if measure:
-            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.expand import spread
 from tillhouse.schemas import CUSTOMERS, MOMENT, TEXT, schema_of
 from tillhouse.sources import folders
 from tillhouse.sources.changelog import ANY_FILE_AGE
@@ -54,7 +55,8 @@ class PackedLanding:
 
     def json_documents(self, folder: str) -> DataFrame:
         """The ``body`` of each file that holds one JSON value."""
-        return self._files_in(folder).where(~_holds_json_lines()).select("file_name", "body")
+        documents = self._files_in(folder).where(~_holds_json_lines())
+        return spread(documents.select("file_name", "body"))
 
     def parquet_records(self, folder: str) -> DataFrame:
         """The records of the Parquet files, with whatever fields they have."""
@@ -79,12 +81,13 @@ class PackedLanding:
 
     @staticmethod
     def _lines(files: DataFrame) -> DataFrame:
-        return files.select("file_name", F.posexplode(F.split("body", "\r?\n")).alias("number", "line"))
+        lines = F.posexplode(F.split("body", "\r?\n")).alias("number", "line")
+        return spread(files.select("file_name", lines))
 
 
 @dataclass(frozen=True)
 class FolderLanding:
-    """The files below ``root``. Spark does not see files of zero bytes, so they count as not landed."""
+    """The files below ``root``. Spark skips files of zero bytes, so they count as not landed."""
 
     spark: SparkSession
     root: str
@@ -106,7 +109,7 @@ class FolderLanding:
         """Each ``line`` after the header."""
         # Of the readers that split files only the CSV reader can drop a header. Without quoting,
         # and with a noncharacter as the separator, it passes each line on whole.
-        reader = self.spark.read.format("csv").options(header=True, sep="￾", quote="")
+        reader = self.spark.read.format("csv").options(header=True, sep="\ufffe", quote="")
         return self._read(reader.schema("line string"), folder)
 
     def json_lines(self, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ job resume after a failure without losing or repeating anything. A table has one
 Nothing is ever overwritten or deleted.
 """
 
-import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -27,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import splittable
-from tillhouse.schemas import ACTION, CHANGE_COLUMNS, DELETE, INSERT, TEXT, extended
+from tillhouse.operators.sieve import candidate_rows
+from tillhouse.schemas import ACTION, CHANGE_COLUMNS, DELETE, INSERT, ORDINAL, TEXT, extended
 from tillhouse.session import in_parallel
 from tillhouse.sources import folders
 
@@ -35,6 +35,8 @@ FULL, COMPACT, APPEND, PATCH = "full", "compact", "append", "patch"
 
 Marks = Mapping[str, int]
 
+_INCREMENT_COLUMNS = {ACTION: TEXT, "written_in": ORDINAL}
+
 
 class Version(NamedTuple):
     """One published folder of a table."""
@@ -79,17 +81,26 @@ class Table:
         current = _from_last(self.versions(), FULL, COMPACT)
         return sum(each.kind in (APPEND, PATCH) for each in current)
 
+    def rows_to_scan(self) -> int:
+        """How many rows a reader has to scan, removed ones included."""
+        return self._part(_from_last(self.versions(), FULL, COMPACT), "rows", self.schema).count()
+
     def marks(self) -> Marks:
         """The marks of the latest version."""
         versions = self.versions()
         return versions[-1].marks if versions else {}
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows at ``version``, by default the latest. Later writes do not affect the result."""
+    def read(self, version: int | None = None, concerning: DataFrame | None = None) -> DataFrame:
+        """The rows at ``version``, by default the latest. Later writes do not affect the result.
+
+        ``concerning`` holds the values of some columns that the reader cares about. Most rows with
+        other values are then left out straight after the scan.
+        """
         versions = [each for each in self.versions() if version is None or each.number <= version]
         current = _from_last(versions, FULL, COMPACT)
         whole = [each for each in current if each.kind in (FULL, COMPACT)]
-        return self._apply(self._part(whole, "rows", self.schema), current[len(whole) :])
+        rows = self._part(whole, "rows", self.schema)
+        return self._apply(rows, current[len(whole) :], concerning)
 
     def written_between(self, since: int, until: int) -> DataFrame:
         """The rows added and the keys removed by the versions after ``since`` up to ``until``."""
@@ -99,12 +110,11 @@ class Table:
         """Apply the versions after ``since`` up to ``until`` to ``rows`` read at ``since``."""
         return self._apply(rows, self._increments(since, until))
 
-    def report(self, name: str, schema: StructType, version: int | None = None) -> DataFrame:
-        """The reports called ``name`` of one version, or of all since the last replacement."""
+    def report(self, name: str, schema: StructType) -> DataFrame:
+        """The reports called ``name`` of all versions since the table was last replaced."""
         found = folders.matching(self.spark, f"{folders.literal(self.path)}/v[0-9]*/{name}")
         having = {path.removesuffix(f"/{name}") for path in found}
-        versions = [each for each in self.versions() if version in (None, each.number)]
-        return self._part([each for each in versions if each.path in having], name, schema)
+        return self._part([each for each in self.versions() if each.path in having], name, schema)
 
     def increments_pattern(self) -> str:
         """A glob pattern for the rows of all appends and patches, present and future."""
@@ -134,29 +144,32 @@ class Table:
         paths = (f"{folders.literal(each.path)}/{name}" for each in versions)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _apply(self, rows: DataFrame, increments: Sequence[Version]) -> DataFrame:
+    def _apply(
+        self, rows: DataFrame, increments: Sequence[Version], concerning: DataFrame | None = None
+    ) -> DataFrame:
         """What is left of ``rows`` and of the rows of ``increments`` after all their removals."""
+
+        def narrowed(found: DataFrame) -> DataFrame:
+            return found if concerning is None else candidate_rows(found, concerning)
+
         if not increments:
-            return rows
+            return narrowed(rows)
         if all(each.kind == APPEND for each in increments):
-            return rows.unionByName(self._part(increments, "rows", self.schema))
+            return narrowed(rows.unionByName(self._part(increments, "rows", self.schema)))
 
-        changes = self._part(increments, "rows", extended(self.schema, **{ACTION: TEXT}))
-        number = F.regexp_extract("_metadata.file_path", r"/v(\d+)\.[^/]*/rows/[^/]*$", 1)
-        changes = changes.withColumn("version", number.cast("int"))
+        changes = self._part(increments, "rows", extended(self.schema, **_INCREMENT_COLUMNS))
         added = changes.where(f"NOT {ACTION} <=> '{DELETE}'").drop(ACTION)
         removals = (
             changes.where(f"{ACTION} = '{DELETE}'")
-            .groupBy(*(F.col(key).alias(f"removed_{key}") for key in self.keys))
-            .agg(F.max("version").alias("removed_in"))
+            .groupBy(*(F.expr(f"{key} AS removed_{key}") for key in self.keys))
+            .agg(F.expr("max(written_in) AS removed_in"))
         )
         same_key = " AND ".join(f"{key} <=> removed_{key}" for key in self.keys)
-        removed = F.expr(f"{same_key} AND version < removed_in")
+        removed = F.expr(f"{same_key} AND written_in < removed_in")
         return (
-            rows.withColumn("version", F.lit(0))
-            .unionByName(added)
+            narrowed(rows.withColumn("written_in", F.lit(0)).unionByName(added))
             .join(splittable(removals, removals.columns), removed, "left_anti")
-            .drop("version")
+            .drop("written_in")
         )
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -174,7 +187,10 @@ class Table:
         inherited = versions[-1].marks if versions and kind != FULL else {}
         labels = (f"{name}-{value:d}" for name, value in {**inherited, **(marks or {})}.items())
 
-        parts = {"rows": self._conform(rows), **reports}
+        rows = self._conform(rows)
+        if kind in (APPEND, PATCH):
+            rows = rows.withColumn("written_in", F.lit(number))
+        parts = {"rows": rows, **reports}
         draft = f"{self.path}/draft-{uuid.uuid4().hex}"
         in_parallel(self.spark, lambda name: parts[name].write.parquet(f"{draft}/{name}"), parts)
         if self.versions()[-1:] != versions[-1:]:

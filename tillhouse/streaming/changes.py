@@ -11,24 +11,21 @@ from tillhouse.functions.dates import wall_clock
 from tillhouse.plans.marts.definitions import Mart
 from tillhouse.plans.marts.refresh import refresh_marts
 from tillhouse.plans.staging.applying import apply_batches
-from tillhouse.plans.staging.tables import backfill_missing
 from tillhouse.schemas import Feed
 from tillhouse.sources.warehouse import RawLayer, Warehouse
-from tillhouse.streaming.running import Stream, compact_if_due
+from tillhouse.streaming.running import Stream, compact_if_due, run_streams
 
 
-def prepare_staging(
+def catch_up(
     source: RawLayer,
     warehouse: Warehouse,
     feeds: Sequence[Feed],
     marts: Sequence[Mart],
     now: datetime | None,
 ) -> None:
-    """Backfill the staging tables that are missing, and bring the marts level with them."""
-    present = now or wall_clock()
-    needed = dict.fromkeys([*feeds, *(feed for mart in marts for feed in mart.inputs)])
-    backfill_missing(source, warehouse, list(needed), present)
-    refresh_marts(warehouse, marts, present)
+    """Apply all that has been logged so far, and leave the marts fresh even if nothing was."""
+    run_streams(staging_streams(source, warehouse, feeds, marts, now))
+    refresh_marts(warehouse, marts, now or wall_clock())
 
 
 def staging_streams(

@@ -7,10 +7,12 @@ clock. A job that is stopped resumes where it was when run again with the same `
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import NOW
+from tillhouse.functions.dates import wall_clock
 from tillhouse.plans.ingest.loading import load_history
 from tillhouse.plans.marts.definitions import (
     CUSTOMER_COHORTS,
@@ -22,11 +24,12 @@ from tillhouse.plans.marts.definitions import (
 )
 from tillhouse.plans.marts.refresh import mart_table
 from tillhouse.plans.staging.applying import conflicts, run_log
-from tillhouse.schemas import ORDER_ITEMS, ORDERS, TRACKED_FEEDS, WEB_EVENTS, Feed
+from tillhouse.plans.staging.tables import backfill_missing, start_empty
+from tillhouse.schemas import FEEDS, ORDER_ITEMS, ORDERS, TRACKED_FEEDS, WEB_EVENTS, Feed
 from tillhouse.sources.landing import open_landing
 from tillhouse.sources.warehouse import Warehouse, open_raw_layer
 from tillhouse.streaming.arrivals import arrivals_stream
-from tillhouse.streaming.changes import prepare_staging, staging_streams
+from tillhouse.streaming.changes import catch_up, staging_streams
 from tillhouse.streaming.running import run_streams
 
 
@@ -62,14 +65,13 @@ def landing_to_marts(
     ``landing_dir`` names another. From there on it follows the warehouse's own raw tables.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    prepare_staging(open_raw_layer(spark, data_dir), warehouse, TRACKED_FEEDS, MARTS, now)
+    backfill_missing(open_raw_layer(spark, data_dir), warehouse, FEEDS, now or wall_clock())
     loading = arrivals_stream(open_landing(spark, landing_dir or data_dir), warehouse, now)
-    following = staging_streams(warehouse, warehouse, TRACKED_FEEDS, MARTS, now)
+    run_streams([loading])
+    catch_up(warehouse, warehouse, TRACKED_FEEDS, MARTS, now)
     if every:
+        following = staging_streams(warehouse, warehouse, TRACKED_FEEDS, MARTS, now)
         run_streams([loading, *following], every)
-    else:
-        run_streams([loading])
-        run_streams(following)
     return mart_table(warehouse, DAILY_REVENUE).read().orderBy("jour")
 
 
@@ -130,6 +132,34 @@ def scheduled_staging_run(
     return run_log(warehouse, TRACKED_FEEDS)
 
 
+def run_pipeline(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime | None = NOW,
+    every: str | None = None,
+    backfill: bool = True,
+) -> DataFrame:
+    """Keep all five staging tables and all three marts current from the change logs.
+
+    Without ``backfill``, staging gets only the orders, lines and events logged after the first
+    load. Returns the ``row_count`` of each table.
+    """
+    source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    if not backfill:
+        start_empty(source, warehouse, TRACKED_FEEDS)
+    _followed(spark, data_dir, warehouse.root, now, every, TRACKED_FEEDS, MARTS)
+    tables = {
+        **{f"stg_{feed.name}": warehouse.staging(feed) for feed in FEEDS},
+        **{mart.name: mart_table(warehouse, mart) for mart in MARTS},
+    }
+    sizes = (
+        table.read().selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.unionByName, sizes)
+
+
 def order_merge_conflicts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
@@ -182,8 +212,11 @@ def _followed(
     marts: Sequence[Mart] = (),
 ) -> Warehouse:
     source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    prepare_staging(source, warehouse, feeds, marts, now)
-    run_streams(staging_streams(source, warehouse, feeds, marts, now), every)
+    needed = {*feeds, *(feed for mart in marts for feed in mart.inputs)}
+    backfill_missing(source, warehouse, needed, now or wall_clock())
+    catch_up(source, warehouse, feeds, marts, now)
+    if every:
+        run_streams(staging_streams(source, warehouse, feeds, marts, now), every)
     return warehouse
 
 

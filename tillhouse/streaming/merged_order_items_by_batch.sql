@@ -18,7 +18,8 @@ WITH RECURSIVE changes AS (
     FROM staged_order_items
     UNION ALL (
         WITH stored AS (SELECT * REPLACE (step + 1 AS step) FROM states)
-        SELECT step, order_id, product_id, if(len(overwrites) = 1 AND NOT removed, overwrites[1], payload)
+        SELECT step, order_id, product_id,
+               if(len(overwrites) = 1 AND NOT removed, overwrites[1], payload)
         FROM stored LEFT JOIN effects USING (step, order_id, product_id)
         WHERE step <= (SELECT max(step) FROM changes)
           AND (removed IS NOT true OR overwrites IS NOT NULL)

@@ -9,9 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.session import cached
 from tillhouse.sources.table import Table
 
-# The usual pause between two triggers of a stream that is left running.
-FIVE_MINUTES = "5 minutes"
-
 # The mark that holds the last micro-batch written to a table.
 EPOCH_MARK = "epoch"
 
@@ -65,17 +62,22 @@ def run_streams(streams: Sequence[Stream], every: str | None = None) -> None:
 
 
 def patching(
-    table: Table, changes_for: Callable[[DataFrame, DataFrame], DataFrame]
+    table: Table, subject: str, changes_for: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
-    """A writer that patches ``table`` with ``changes_for(stored, micro_batch)``, once per batch."""
+    """A writer that patches ``table`` with ``changes_for(stored, micro_batch)``, once per batch.
+
+    ``stored`` has all rows of the table that share their ``subject`` column with the micro-batch,
+    and all or none of the rows of any other subject.
+    """
 
     def write(micro_batch: DataFrame, epoch: int) -> None:
         written = table.marks().get(EPOCH_MARK, -1)
         if epoch < written:
             raise ValueError(f"{table.path} is ahead of its checkpoint; the two belong together.")
         if epoch > written:
-            with cached(micro_batch, measure=True):
-                table.patch(changes_for(table.read(), micro_batch), {EPOCH_MARK: epoch})
+            with cached(micro_batch):
+                stored = table.read(concerning=micro_batch.select(subject))
+                table.patch(changes_for(stored, micro_batch), {EPOCH_MARK: epoch})
         compact_if_due(table)
 
     return write

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.operators.changes import inserts
-from tillhouse.operators.joins import rows_with_keys
 from tillhouse.operators.temporal import followed_within
 from tillhouse.plans.staging.cleaning import clean
 from tillhouse.schemas import (
@@ -20,6 +19,7 @@ from tillhouse.schemas import (
     WEB_EVENTS,
     schema_of,
 )
+from tillhouse.session import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import RawLayer, Warehouse
 from tillhouse.streaming.running import Stream, patching
@@ -47,15 +47,15 @@ def abandoned(warehouse: Warehouse, now: datetime) -> DataFrame:
 
 def settle_carts(stored: DataFrame, activity: DataFrame) -> DataFrame:
     """The patch that adds new orders and uncleared additions, and removes additions now cleared."""
-    known = (
-        rows_with_keys(stored, activity, ["user_id"])
-        .withColumn("is_new", F.lit(False))
+    known = materialize(
+        stored.withColumn("is_new", F.lit(False))
         .unionByName(activity.withColumn("is_new", F.lit(True)))
+        .groupBy(*_SCHEMA.names)
+        .agg(F.bool_and("is_new").alias("is_new"))
     )
     orders = known.where("product_id IS NULL")
-    distinct = known.groupBy(*_SCHEMA.names).agg(F.bool_and("is_new").alias("is_new"))
     return (
-        followed_within(distinct, "happened_at", orders, "happened_at", ["user_id"], GRACE_PERIOD)
+        followed_within(known, "happened_at", orders, "happened_at", ["user_id"], GRACE_PERIOD)
         .withColumn("cleared", F.expr("followed AND product_id IS NOT NULL"))
         .where("is_new != cleared")
         .withColumn(ACTION, F.when(F.col("cleared"), DELETE).otherwise(INSERT))
@@ -72,4 +72,5 @@ def stream(source: RawLayer, warehouse: Warehouse, now: datetime | None) -> Stre
     )
     placed = orders.selectExpr("customer_id AS user_id", "order_date AS happened_at")
     activity = additions.dropna().unionByName(placed, allowMissingColumns=True)
-    return Stream(activity, patching(table(warehouse), settle_carts), warehouse.checkpoint(_NAME))
+    write = patching(table(warehouse), "user_id", settle_carts)
+    return Stream(activity, write, warehouse.checkpoint(_NAME))

@@ -1,4 +1,4 @@
-"""Jobs that keep the live views; they run and resume like those in :mod:`tillhouse.streaming.jobs`."""
+"""Jobs that keep the live views. They run and resume like :mod:`tillhouse.streaming.jobs`."""
 
 from datetime import datetime
 

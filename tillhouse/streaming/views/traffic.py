@@ -40,7 +40,7 @@ def stream(source: RawLayer, warehouse: Warehouse, now: datetime | None) -> Stre
     windows = table(warehouse)
 
     def overwrite(changed: DataFrame, _epoch: int) -> None:
-        with cached(changed, measure=True):
+        with cached(changed):
             windows.patch(patch_of(changed.select(*windows.keys), changed))
         compact_if_due(windows)
 

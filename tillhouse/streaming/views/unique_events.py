@@ -30,14 +30,16 @@ def first_arrivals(stored: DataFrame, events: DataFrame) -> DataFrame:
     Remaining ties go to the smallest values. The stored table is the memory of what was seen, so a
     repeat is recognised however late it comes, and an earlier batch that comes late still wins.
     """
-    rivals = rows_with_keys(stored, events, ["event_id"]).withColumn("is_new", F.lit(False))
+    rivals = materialize(stored.withColumn("is_new", F.lit(False)))
     precedence = map(F.asc_nulls_last, (BATCH_ID, "timestamp", *WEB_EVENTS.widths, "is_new"))
     arrivals = events.select(*_SCHEMA.names).withColumn("is_new", F.lit(True)).unionByName(rivals)
-    winners = materialize(top_per_group(arrivals, ["event_id"], list(precedence), 1).where("is_new"))
+    first = top_per_group(arrivals, ["event_id"], list(precedence), 1)
+    winners = materialize(first.where("is_new"))
     return patch_of(rows_with_keys(rivals.select("event_id"), winners, ["event_id"]), winners)
 
 
 def stream(source: RawLayer, warehouse: Warehouse, now: datetime | None) -> Stream:
     """Add the events of each micro-batch that are first of their id."""
     events = clean(WEB_EVENTS, inserts(source.change_log(WEB_EVENTS).stream()), now)
-    return Stream(events, patching(table(warehouse), first_arrivals), warehouse.checkpoint(_NAME))
+    write = patching(table(warehouse), "event_id", first_arrivals)
+    return Stream(events, write, warehouse.checkpoint(_NAME))

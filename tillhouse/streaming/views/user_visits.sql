@@ -6,7 +6,8 @@ WITH paused AS (
     FROM streamed_events
     WHERE user_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY "timestamp") AS visit
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY "timestamp") AS visit
     FROM paused
 )
 SELECT user_id, min("timestamp") AS visit_start, max("timestamp") AS visit_end, count(*) AS events,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_bucket
 from tillhouse.operators.changes import inserts
-from tillhouse.operators.joins import rows_with_keys
 from tillhouse.operators.temporal import number_runs
 from tillhouse.plans.staging.cleaning import clean
 from tillhouse.schemas import COUNT, MOMENT, TEXT, WEB_EVENTS, schema_of
@@ -21,7 +20,9 @@ LONGEST_PAUSE = timedelta(minutes=30)
 
 _NAME = "user_visits"
 _KEYS = ("user_id", "visit_start")
-_SCHEMA = schema_of(user_id=TEXT, visit_start=MOMENT, visit_end=MOMENT, events=COUNT, purchases=COUNT)
+_SCHEMA = schema_of(
+    user_id=TEXT, visit_start=MOMENT, visit_end=MOMENT, events=COUNT, purchases=COUNT
+)
 
 
 def table(warehouse: Warehouse) -> Table:
@@ -45,8 +46,7 @@ def extend_visits(stored: DataFrame, events: DataFrame) -> DataFrame:
         )
         .selectExpr(*_SCHEMA.names, "true AS is_new")
     )
-    earlier = rows_with_keys(stored, events, ["user_id"]).withColumn("is_new", F.lit(False))
-    spans = fragments.unionByName(earlier)
+    spans = fragments.unionByName(stored.withColumn("is_new", F.lit(False)))
     affected = materialize(
         number_runs(spans, "user_id", "visit_start", "visit_end", LONGEST_PAUSE)
         .withColumn("affected", F.expr("bool_or(is_new) OVER (PARTITION BY user_id, run)"))
@@ -65,4 +65,5 @@ def stream(source: RawLayer, warehouse: Warehouse, now: datetime | None) -> Stre
     """Work the signed-in events of each micro-batch into the visits."""
     events = clean(WEB_EVENTS, inserts(source.change_log(WEB_EVENTS).stream()), now)
     signed_in = events.select("user_id", "timestamp", "event_type").dropna(subset="user_id")
-    return Stream(signed_in, patching(table(warehouse), extend_visits), warehouse.checkpoint(_NAME))
+    write = patching(table(warehouse), "user_id", extend_visits)
+    return Stream(signed_in, write, warehouse.checkpoint(_NAME))
