@@ -5,7 +5,7 @@ the share of their group that bought it, smoothed towards its share among all bu
 linear in the number of purchases: customers are never paired with each other or with the catalogue.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.expand import count_out
@@ -54,8 +54,10 @@ def _taste_groups(purchases: DataFrame, passes: int) -> DataFrame:
     Each product starts as a group of its own. Customers join the group that weighs most among their
     products, then products the group that weighs most among their buyers, and so on.
     """
-    links = purchases.selectExpr("customer_id", "product_id", "times * -ln(share) AS weight")
-    members = _heaviest_group(links.selectExpr("*", "'like ' || product_id AS group"), "customer_id")
+    # Whole numbers add up to the same sum in any order, so ties always fall the same way.
+    links = purchases.withColumn("weight", F.expr("times * bigint(-1000 * ln(share))"))
+    seeded = links.selectExpr("*", "'like ' || product_id AS group")
+    members = _heaviest_group(seeded, "customer_id")
     for _ in range(passes):
         products = _heaviest_group(lookup(links, members, ["customer_id"]), "product_id")
         members = _heaviest_group(lookup(links, products, ["product_id"]), "customer_id")
@@ -63,10 +65,9 @@ def _taste_groups(purchases: DataFrame, passes: int) -> DataFrame:
 
 
 def _heaviest_group(links: DataFrame, voter: str) -> DataFrame:
-    # Weights are summed as decimals, so that ties fall the same way whatever the order of the rows.
     return (
         links.groupBy(voter, "group")
-        .agg(F.sum(F.col("weight").cast("decimal(24,6)")).alias("weight"), F.count("*").alias("links"))
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("links"))
         .groupBy(voter)
         .agg(F.expr("max(struct(weight, group)).group AS group"), F.sum("links").alias("links"))
     )
@@ -77,15 +78,15 @@ def _charts(purchases: DataFrame, members: DataFrame) -> DataFrame:
 
     A product that nobody in a group bought has only the votes on the shop-wide chart.
     """
-    groups = F.explode(F.array("group", F.lit(_SHOP_WIDE)))
     own_votes = f"IF(group = '{_SHOP_WIDE}', 0, count(*))"
     votes = (
         lookup(purchases, members, ["customer_id"])
-        .withColumn("group", groups)
+        .withColumn("group", _own_and_shop_wide())
         .groupBy("group", "product_id")
         .agg(F.expr(f"{own_votes} + {PRIOR_MEMBERS} * max(share) AS votes"))
     )
-    return materialize(running_totals(votes, ["group", F.desc("votes"), "product_id"], slot=F.lit(1)))
+    order = ["group", F.desc("votes"), "product_id"]
+    return materialize(running_totals(materialize(votes), order, slot=F.lit(1)))
 
 
 def _chart_leaders(charts: DataFrame, members: DataFrame, count: int) -> DataFrame:
@@ -95,9 +96,14 @@ def _chart_leaders(charts: DataFrame, members: DataFrame, count: int) -> DataFra
     chart, so reading that far is exact, even for an account that has bought almost everything.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("peers"))
-    extents = charts.groupBy("group").agg(F.min("slot").alias("start"), F.count("*").alias("length"))
-    groups = F.explode(F.array("group", F.lit(_SHOP_WIDE)))
-    readers = lookup(lookup(members, sizes, ["group"]).withColumn("group", groups), extents, ["group"])
-    places = count_out(readers.withColumn("place", F.expr(f"least(length, owned + {count})")), "place")
-    slots = places.selectExpr("customer_id", "peers", "start + place - 1 AS slot")
+    extents = charts.groupBy("group").agg(F.min("slot").alias("start"), F.max("slot").alias("end"))
+    readers = lookup(members, sizes, ["group"]).withColumn("group", _own_and_shop_wide())
+    depths = lookup(readers, extents, ["group"]).selectExpr(
+        "customer_id", "peers", "start", f"least(end - start + 1, owned + {count}) AS place"
+    )
+    slots = count_out(depths, "place").withColumn("slot", F.expr("start + place - 1"))
     return lookup(slots, charts, ["slot"])
+
+
+def _own_and_shop_wide() -> Column:
+    return F.explode(F.array("group", F.lit(_SHOP_WIDE)))

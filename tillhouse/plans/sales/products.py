@@ -1,5 +1,7 @@
 """Which products sell, alone and together."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.plans.sales.facts import sales_per_product, with_category
 from tillhouse.session import materialize
 
-# Sketches are first merged in this many groups, so that no task merges all of them.
-_SKETCH_GROUPS = 256
+# The tasks' sketches are merged into this many, so that no task merges all of them.
+_SKETCHES = 256
 
 
 def category_leaders(
@@ -75,22 +77,21 @@ def basket_pairs(orders: DataFrame, items: DataFrame, min_baskets: int) -> DataF
 def frequent_products(items: DataFrame, min_share: float) -> DataFrame:
     """The products on at least ``min_share`` of all lines, found in one pass and fixed memory.
 
-    A frequent-items sketch with *m* counters is off by at most 3.5 / *m* of the lines. It is sized
-    for an error below a quarter of ``min_share``, so reporting from three quarters of that share
-    misses no frequent product and admits none below half of it.
+    A frequent-items sketch with *m* counters is off by less than 6 / *m* of its lines, and so is
+    the sum of several. For an error below a quarter of ``min_share``, reporting from three quarters
+    of that share misses no frequent product and admits none below half of it.
     """
-    counters, most_reported = int(16 / min_share), int(2 / min_share)
-    return (
-        items.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(
-            F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"),
+    counters = math.ceil(6 / (min_share / 4))
+    sketches = materialize(
+        items.groupBy(F.spark_partition_id() % _SKETCHES).agg(
+            F.expr(f"approx_top_k(product_id, {counters}, {counters}) AS estimates"),
             F.count("*").alias("lines"),
         )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
-            F.sum("lines").alias("total_lines"),
-        )
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_lines")
-        .where(F.col("count") >= F.col("total_lines") * (0.75 * min_share))
-        .selectExpr("item AS product_id", "count AS line_count", "total_lines")
+    )
+    return (
+        sketches.select(F.inline("estimates"))
+        .groupBy(F.col("item").alias("product_id"))
+        .agg(F.sum("count").alias("line_count"))
+        .withColumn("total_lines", sketches.agg(F.sum("lines")).scalar())
+        .where(F.col("line_count") >= F.col("total_lines") * (0.75 * min_share))
     )

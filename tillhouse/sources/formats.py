@@ -4,18 +4,19 @@ Spark's file readers either stop at the first bad record or turn it into nulls.
 keep each record's ``file_name`` and let the caller decide, file by file.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType
 
 from tillhouse.functions.jsons import STRICT_JSON
 from tillhouse.functions.text import null_if_token
 from tillhouse.operators.expand import computed_once
-from tillhouse.schemas import FLAG, JSON, TEXT, schema_of
+from tillhouse.schemas import JSON, TEXT, schema_of
 
-_ENVELOPE = schema_of(records=ArrayType(JSON), complete=FLAG, unparsed=TEXT)
+_ENVELOPE = schema_of(parts=MapType(TEXT, ArrayType(JSON)), unparsed=TEXT)
 
 
 def read_csv(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -46,21 +47,24 @@ def read_json_lines(lines: DataFrame) -> DataFrame:
 def _json_records(texts: DataFrame, text: str, is_list: Column) -> DataFrame:
     """Parse each text inside an envelope.
 
-    Spark's parsers stop after the first value and ignore the rest. They reach the envelope's last
-    field only if the text is exactly one value. Each record becomes a variant of its own, so the
-    size limit of variants applies to records and not to files.
+    Spark's parsers stop after the first value and ignore the rest. So the text is put between two
+    keys that it cannot know, which come out next to each other only if it is exactly one value.
+    Each record becomes a variant of its own, so their size limit applies to records, not to files.
     """
+    opening, closing = uuid.uuid4().hex, uuid.uuid4().hex
     as_list = F.when(is_list, F.col(text)).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    enveloped = F.concat(F.lit('{"records":'), as_list, F.lit(',"complete":true}'))
+    enveloped = F.concat(F.lit(f'{{"parts":{{"{opening}":'), as_list, F.lit(f',"{closing}":[]}}}}'))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unparsed"}
     parsed = computed_once(
         texts.where(F.col(text) != ""),
         envelope=F.from_json(enveloped, _ENVELOPE, options),
         is_list=is_list,
     )
-    well_formed = F.expr(
-        "envelope.complete AND envelope.unparsed IS NULL"
-        " AND (is_list OR array_size(envelope.records) = 1)"
-    )
-    records = F.when(well_formed, F.col("envelope.records")).otherwise(F.array(F.lit(None)))
-    return parsed.select("file_name", F.explode(records).alias("record"))
+    records = f"envelope.parts['{opening}']"
+    well_formed = f"""
+        envelope.unparsed IS NULL
+        AND map_keys(envelope.parts) = array('{opening}', '{closing}')
+        AND (is_list OR array_size({records}) = 1)
+    """
+    record = F.explode(F.expr(f"IF({well_formed}, {records}, array(NULL))"))
+    return parsed.select("file_name", record.alias("record"))

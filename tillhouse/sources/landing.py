@@ -22,6 +22,7 @@ from tillhouse.sources.export import Export
 
 _JSON_LINES = ".jsonl"
 _PACKED_FILES = schema_of(file_name=TEXT, modified_at=MOMENT, body=TEXT)
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The most file names that one delivery of a real folder brings back to the job.
 FILES_PER_DELIVERY = 20_000
@@ -130,7 +131,7 @@ class FolderLanding:
 
     def arrivals(self) -> DataFrame:
         """A stream with a row for each file as it lands. No file is opened."""
-        reader = self.spark.readStream.format("binaryFile").schema("path string")
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         reader = reader.options(
             recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_DELIVERY, **ANY_FILE_AGE
         )
