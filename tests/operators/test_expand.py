@@ -1,9 +1,9 @@
-"""Rows from counts, and sharing out costly work."""
+"""Rows from counts, and columns that are computed once."""
 
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, executed_plan, frame
-from tillhouse.operators.expand import FEW_FILES, computed_once, count_out, repeat_rows, spread
+from tillhouse.operators.expand import computed_once, count_out, repeat_rows
 
 
 def test_rows_are_repeated_by_their_count(spark):
@@ -20,12 +20,3 @@ def test_a_large_count_is_shared_among_tasks(spark):
 def test_filters_do_not_repeat_a_costly_column(spark, capsys):
     hashed = computed_once(spark.range(5), digest=F.expr("md5(string(id))"))
     assert executed_plan(hashed.where("digest > '1' AND digest < 'f'"), capsys).count("md5") == 1
-
-
-def test_only_an_input_of_few_files_is_spread(spark, tmp_path):
-    for files in (1, FEW_FILES):
-        spark.range(0, 1000, 1, files).write.parquet(f"{tmp_path}/{files}")
-    few, many = (spark.read.parquet(f"{tmp_path}/{files}") for files in (1, FEW_FILES))
-    tasks = bag(spread(few).select(F.spark_partition_id()))
-    assert len(tasks) == spark.sparkContext.defaultParallelism
-    assert spread(many) is many

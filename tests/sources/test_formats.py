@@ -13,7 +13,7 @@ def records_by_text(spark, reader, column, texts):
     records = reader(frame(spark, f"file_name, {column}", zip(texts, texts)))
     for text, record in rows_of(records.select("file_name", F.to_json("record").alias("json"))):
         found[text].append(record)
-    return found
+    return {text: sorted(records, key=str) for text, records in found.items()}
 
 
 def test_csv_fields_bind_by_position(spark):
@@ -31,7 +31,7 @@ def test_csv_fields_bind_by_position(spark):
 
 def test_only_the_outer_array_of_a_document_is_stripped(spark):
     expected = {
-        ' \n[{"a": 1}, [2], null]': ['{"a":1}', "[2]", "null"],
+        ' \n[{"a": 1}, [2], null]': ["[2]", "null", '{"a":1}'],
         '{"a": [1]}\n': ['{"a":[1]}'],
         '"text"': ['"text"'],
         "[]": [],

@@ -49,6 +49,13 @@ def test_a_large_csv_file_is_split_and_loses_only_its_header(spark, tmp_path):
     assert bag(records.select("order_id")) == {("O1",): 1000}
 
 
+def test_a_filter_on_the_name_leaves_other_files_unread(spark, tmp_path):
+    # The archive is corrupt on purpose, so that opening it would fail.
+    folder = write_files(tmp_path, {"web_events/a.json": "1", "web_events/b.gz": "no archive"})
+    wanted = open_landing(spark, folder).documents("web_events").where("file_name LIKE '%.json'")
+    assert bag(wanted) == {("web_events/a.json", "1"): 1}
+
+
 def test_feeds_without_a_folder_load_as_empty_tables(spark, tmp_path):
     summary = jobs.ingest_all_feeds(spark, write_files(tmp_path, {"orders/a.csv": "id\nO1\n"}))
     assert bag(summary.drop("feed")) == {(1, 0, 1): 1, (0, 0, 0): 4}

@@ -41,7 +41,7 @@ def test_everything_is_current_after_each_delivery(spark, deliveries, warehouse_
     monkeypatch.setattr(running, "COMPACT_AFTER", 2)
     for batches in ([1], [2, 4], [5, 10, 11, 12]):
         deliveries.log(batches)
-        jobs.run_pipeline(spark, deliveries.folder, warehouse_dir)
+        jobs.refresh_warehouse(spark, deliveries.folder, warehouse_dir)
         assert_current(Warehouse(spark, warehouse_dir), deliveries.folder, MARTS)
 
 
@@ -81,7 +81,7 @@ def test_a_batch_that_comes_too_late_is_refused_until_a_backfill(spark, deliveri
 def test_without_a_backfill_only_logged_rows_are_staged(spark, deliveries):
     placed = ("O1", "C1", "2026-09-01", "paid", None, "INSERT", False, 1, "2026-09-02")
     add_file(deliveries.folder, "order_changes", [placed])
-    sizes = dict(jobs.run_pipeline(spark, deliveries.folder, backfill=False).collect())
+    sizes = dict(jobs.refresh_warehouse(spark, deliveries.folder, backfill=False).collect())
     assert (sizes["stg_orders"], sizes["stg_order_items"], sizes["daily_revenue"]) == (1, 0, 1)
     assert sizes["stg_customers"] > 0
 

@@ -19,8 +19,9 @@ def test_the_help_lists_every_job(capsys):
     ("line", "name", "expected"),
     [
         ("stage_orders in --now 2026-01-02T03:04", "now", datetime(2026, 1, 2, 3, 4)),
-        ("run_pipeline in --now clock", "now", None),
-        ("run_pipeline in --no-backfill", "backfill", False),
+        ("refresh_warehouse in --now clock", "now", None),
+        ("refresh_warehouse in --every", "every", "5 minutes"),
+        ("refresh_warehouse in --no-backfill", "backfill", False),
         ("category_revenue_forecast in --start 2026-01-02", "start", date(2026, 1, 2)),
         ("approx_frequent_products in --min-share 0.5", "min_share", 0.5),
         ("orders_as_of in", "seconds_ago", 60),

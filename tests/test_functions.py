@@ -9,19 +9,23 @@ from tillhouse.functions import dates, jsons, numbers, text
 
 
 def assert_maps(spark, expression, expected, kind=""):
-    """Check that ``expression`` turns each key, given as the column ``value``, into its value."""
+    """Check that ``expression`` turns each key into its value.
+
+    It finds the key in the column ``value``, and as a variant in ``parsed``.
+    """
     inputs = frame(spark, f"value {kind}".strip(), [(value,) for value in expected])
+    inputs = inputs.withColumn("parsed", F.expr("try_parse_json(string(value))"))
     found = [row[0] for row in rows_of(inputs.select(expression.alias("found")))]
     assert dict(zip(expected, found)) == expected
 
 
 def test_only_exact_null_tokens_become_null(spark):
     expected = {"NULL": None, "null": None, "": None, "Null": "Null", " ": " ", None: None}
-    assert_maps(spark, text.null_if_token(F.col("value")), expected)
+    assert_maps(spark, text.null_if_token("value"), expected)
 
 
 def test_trimming_keeps_tabs_and_no_break_spaces(spark):
-    upper = {" payé ": "PAYÉ", "\tpaid ": "\tPAID", "a ": "A ", "  ": "", None: None}
+    upper = {" payé ": "PAYÉ", "\tpaid ": "\tPAID", "a\u00a0": "A\u00a0", "  ": "", None: None}
     assert_maps(spark, text.upper_trimmed("value"), upper)
     assert_maps(spark, text.lower_trimmed("value"), {" ÉLAN ": "élan"})
 
@@ -95,20 +99,20 @@ def test_numbers_are_written_plainly(spark):
 
 def test_json_fields_bind_by_exact_name(spark):
     expected = {'{"a": {"b": 7}}': "7", '{"a": {"B": 7}}': None, '{"a": {"b": "NULL"}}': None}
-    assert_maps(spark, jsons.json_text(F.parse_json("value"), "a.b"), {**expected, "[]": None})
+    assert_maps(spark, jsons.json_text("parsed", "a.b"), {**expected, "[]": None})
 
 
 def test_a_json_null_subtree_is_null(spark):
-    subtree = F.to_json(jsons.json_subtree(F.parse_json("value"), "a"))
+    subtree = F.to_json(jsons.json_subtree("parsed", "a"))
     assert_maps(spark, subtree, {'{"a": {"b": [1]}}': '{"b":[1]}', '{"a": null}': None, "{}": None})
 
 
 def test_a_lone_value_is_an_array_of_one(spark):
     expected = {'{"a": ["x", 1, null]}': ("x", "1", None), '{"a": "x"}': ("x",), "{}": None}
-    assert_maps(spark, jsons.json_array(F.parse_json("value"), "a"), expected)
+    assert_maps(spark, jsons.json_array("parsed", "a"), expected)
 
 
 def test_json_types(spark):
     expected = {'"1"': "string", "false": "boolean", "null": "null", "[]": "array", "{}": "object"}
     expected |= dict.fromkeys(["1", "1.5", "1e300", "9" * 30], "number")
-    assert_maps(spark, jsons.json_type(F.parse_json("value")), expected)
+    assert_maps(spark, jsons.json_type("parsed"), expected)

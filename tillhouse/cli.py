@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.defaults import NOW
+from tillhouse.defaults import NOW, REFRESH_INTERVAL
 from tillhouse.functions.dates import wall_clock
 from tillhouse.session import build_session
 from tillhouse.sql_views import register_views
@@ -72,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and print or store its result."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
     job, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     result = job(build_session(), **options)
@@ -87,6 +88,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         return
     if parameter.annotation is bool:
         how = {"action": argparse.BooleanOptionalAction}
+    elif parameter.name == "every":
+        how = {"nargs": "?", "const": REFRESH_INTERVAL}
     else:
         how = {"type": _READERS[parameter.annotation]}
     option = "--" + parameter.name.replace("_", "-")

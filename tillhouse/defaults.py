@@ -1,12 +1,27 @@
 """The default reporting calendar.
 
-Jobs take their dates as arguments so that a rerun gives the same answer. These are the values they
-use when none is given; all other default dates are counted back from ``NOW``.
+Jobs take their dates as arguments, so that a rerun gives the same answer. These are the values that
+they use when none is given.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 NOW = datetime(2026, 9, 15)
 
 # How far back the product rankings look.
 RANKING_DAYS = 30
+
+# The pause between two triggers of a stream that is left running.
+REFRESH_INTERVAL = "5 minutes"
+
+# The position of the reader whose unread order changes are netted.
+NETTED_SINCE = datetime(2026, 9, 8, 23, 55)
+
+# The positions of the readers whose backlog is reported.
+ORDERS_READ_UNTIL = datetime(2026, 9, 12, 23, 55)
+ORDER_ITEMS_READ_UNTIL = datetime(2026, 9, 11, 12, 5)
+
+# Each model learns only from before its date, so that it can be tested on what came after.
+REORDER_CUTOFF = datetime(2026, 7, 1)
+RECOMMENDATION_CUTOFF = datetime(2026, 8, 1)
+FORECAST_START = date(2026, 8, 10)

@@ -26,18 +26,18 @@ def as_struct(rows: DataFrame, column: str, fields: T.StructType) -> Column:
     return F.from_json(column, fields, STRICT_JSON)
 
 
-def json_text(record: Column | str, field: str) -> Column:
+def json_text(record: str, field: str) -> Column:
     """A field as text; null if it is missing, JSON null or a null token."""
-    return null_if_token(F.try_variant_get(record, f"$.{field}", "string"))
+    return null_if_token(f"try_variant_get({record}, '$.{field}', 'string')")
 
 
-def json_subtree(record: Column | str, field: str) -> Column:
+def json_subtree(record: str, field: str) -> Column:
     """A field as a variant; null if it is missing or JSON null."""
     value = F.try_variant_get(record, f"$.{field}", "variant")
     return F.when(~F.is_variant_null(value), value)
 
 
-def json_array(record: Column | str, field: str) -> Column:
+def json_array(record: str, field: str) -> Column:
     """The elements of a field as text. A lone value counts as an array of one."""
     lone = F.try_variant_get(record, f"$.{field}", "string")
     elements = F.try_variant_get(record, f"$.{field}", "array<string>")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("NULL", "null", "")
 
 
-def null_if_token(text: Column) -> Column:
-    """Null where the text is exactly one of the null tokens."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def null_if_token(text: str) -> Column:
+    """A text column or SQL expression, null where it is exactly one of the null tokens."""
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    return F.expr(f"IF({text} IN ({tokens}), NULL, {text})")
 
 
 def upper_trimmed(text: Column | str) -> Column:

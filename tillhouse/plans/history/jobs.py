@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import NOW
+from tillhouse.defaults import NETTED_SINCE, NOW, ORDER_ITEMS_READ_UNTIL, ORDERS_READ_UNTIL
 from tillhouse.operators.changes import (
     as_batch,
     capture_changes,
@@ -69,7 +69,7 @@ def revenue_restatement(
 def net_order_changes(
     spark: SparkSession,
     data_dir: str,
-    consumed_until: datetime = datetime(2026, 9, 8, 23, 55),
+    consumed_until: datetime = NETTED_SINCE,
     now: datetime = NOW,
 ) -> DataFrame:
     """Reduce the order changes after a reader's position to their net effect.
@@ -84,8 +84,8 @@ def net_order_changes(
 def pending_changes(
     spark: SparkSession,
     data_dir: str,
-    orders_until: datetime = datetime(2026, 9, 12, 23, 55),
-    order_items_until: datetime = datetime(2026, 9, 11, 12, 5),
+    orders_until: datetime = ORDERS_READ_UNTIL,
+    order_items_until: datetime = ORDER_ITEMS_READ_UNTIL,
     web_events_until: datetime = NOW,
 ) -> DataFrame:
     """Tell for each change log how much waits beyond the time up to which it was consumed."""
@@ -156,7 +156,7 @@ def restore_deleted_orders(
     """
     source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     table = warehouse.raw(ORDERS)
-    if not table.versions():
+    if not table.exists():
         _rebuild(source, warehouse, now)
     damaged = table.latest()
     past = recovery.rows_before_deletes(source, ORDERS, now - timedelta(seconds=seconds_ago))
@@ -177,7 +177,7 @@ def roll_back_orders(
     Only the orders that have changed since are written, as one more batch of the change log.
     """
     source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    if not warehouse.raw(ORDERS).versions():
+    if not warehouse.raw(ORDERS).exists():
         _rebuild(source, warehouse, None)
     recovery.roll_back(source, warehouse, ORDERS, now - timedelta(seconds=seconds_ago), now)
     return warehouse.stored_rows(ORDERS)
@@ -204,6 +204,6 @@ def _rebuild(source: RawLayer, warehouse: Warehouse, at: datetime | None) -> Non
 def _with_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The warehouse, given a copy of the raw orders in ``data_dir`` unless it has its own."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    if not warehouse.raw(ORDERS).versions():
+    if not warehouse.raw(ORDERS).exists():
         warehouse.raw(ORDERS).replace(open_raw_layer(spark, data_dir).stored_rows(ORDERS))
     return warehouse

@@ -34,7 +34,7 @@ def _customers(landing: Landing, _money_scale: int) -> DataFrame:
 
 
 def _orders(landing: Landing, money_scale: int) -> DataFrame:
-    texts = read_csv(landing.csv_lines(ORDERS.name), ORDERS.raw.names)
+    texts = read_csv(landing.lines_after_header(ORDERS.name), ORDERS.raw.names)
     typed = {
         "order_date": parse_timestamp(F.col("order_date")),
         "total_amount": parse_money(F.col("total_amount"), money_scale),
@@ -43,7 +43,7 @@ def _orders(landing: Landing, money_scale: int) -> DataFrame:
 
 
 def _order_items(landing: Landing, money_scale: int) -> DataFrame:
-    texts = read_csv(landing.csv_lines(ORDER_ITEMS.name), ORDER_ITEMS.raw.names)
+    texts = read_csv(landing.lines_after_header(ORDER_ITEMS.name), ORDER_ITEMS.raw.names)
     typed = {
         "quantity": parse_count(F.col("quantity")),
         "unit_price": parse_money(F.col("unit_price"), money_scale),
@@ -52,7 +52,7 @@ def _order_items(landing: Landing, money_scale: int) -> DataFrame:
 
 
 def _products(landing: Landing, money_scale: int) -> DataFrame:
-    texts = _json_records(landing, PRODUCTS).withColumns(
+    texts = read_json(landing.documents(PRODUCTS.name)).withColumns(
         {
             **{name: json_text("record", name) for name in (*PRODUCTS.widths, "price")},
             "attributes": json_subtree("record", "attributes"),
@@ -64,14 +64,12 @@ def _products(landing: Landing, money_scale: int) -> DataFrame:
 
 
 def _web_events(landing: Landing, _money_scale: int) -> DataFrame:
-    return _json_records(landing, WEB_EVENTS).select(
-        F.col("record").alias("event"), "file_name", first_broken([_well_formed()]).alias("problem")
+    by_line = F.col("file_name").endswith(".jsonl")
+    records = read_json(landing.documents(WEB_EVENTS.name).where(~by_line)).unionByName(
+        read_json_lines(landing.lines(WEB_EVENTS.name).where(by_line))
     )
-
-
-def _json_records(landing: Landing, feed: Feed) -> DataFrame:
-    documents = read_json(landing.json_documents(feed.name))
-    return documents.unionByName(read_json_lines(landing.json_lines(feed.name)))
+    problem = first_broken([_well_formed()]).alias("problem")
+    return records.select(F.col("record").alias("event"), "file_name", problem)
 
 
 def _required(name: str) -> Rule:

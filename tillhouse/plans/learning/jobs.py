@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import NOW
+from tillhouse.defaults import FORECAST_START, NOW, RECOMMENDATION_CUTOFF, REORDER_CUTOFF
 from tillhouse.functions.dates import moment
 from tillhouse.plans.customers.value import buyer_profiles
 from tillhouse.plans.learning.forecast import category_daily_revenue, forecast_revenue
@@ -27,7 +27,7 @@ def repeat_purchase_scores(
     spark: SparkSession,
     data_dir: str,
     now: datetime = NOW,
-    cutoff: datetime = datetime(2026, 7, 1),
+    cutoff: datetime = REORDER_CUTOFF,
     days: int = 60,
 ) -> DataFrame:
     """Learn each buyer's probability of ordering again soon after a cutoff, for retention work."""
@@ -39,7 +39,7 @@ def product_recommendations(
     spark: SparkSession,
     data_dir: str,
     now: datetime = NOW,
-    cutoff: datetime = datetime(2026, 8, 1),
+    cutoff: datetime = RECOMMENDATION_CUTOFF,
     count: int = 10,
 ) -> DataFrame:
     """Learn from the orders before a cutoff which new products to recommend to each buyer."""
@@ -51,7 +51,7 @@ def category_revenue_forecast(
     spark: SparkSession,
     data_dir: str,
     now: datetime = NOW,
-    start: date = date(2026, 8, 10),
+    start: date = FORECAST_START,
     days: int = 14,
 ) -> DataFrame:
     """Forecast daily revenue per category from a start date on, beside what really happened."""

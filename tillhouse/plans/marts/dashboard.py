@@ -1,13 +1,18 @@
 """The five tiles of the sales dashboard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.text import full_name
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.sieve import candidate_rows
 from tillhouse.plans.marts.definitions import product_ranking
+from tillhouse.session import materialize
+
+# How many of the newest orders are tried first for the table of latest orders.
+FIRST_LOOK = 200
 
 
 def revenue_last_days(daily_revenue: DataFrame, days: int) -> DataFrame:
@@ -20,20 +25,36 @@ def top_products_head(top_products: DataFrame, count: int) -> DataFrame:
     return top_products.orderBy(*product_ranking()).limit(count)
 
 
-def latest_orders(orders: DataFrame, customers: DataFrame, count: int) -> DataFrame:
-    """The newest orders of known customers, once for each row that the customer has."""
+def latest_orders(
+    orders: DataFrame, customers: DataFrame, count: int, first_look: int = FIRST_LOOK
+) -> DataFrame:
+    """The newest orders of known customers, once for each row that the customer has.
+
+    The ``first_look`` newest orders nearly always fill the tile, and finding them takes no shuffle.
+    Only if they do not are all orders joined.
+    """
+    newest = materialize(orders.orderBy(F.desc("order_date")).limit(first_look))
+    # The limit may have cut through the orders of the earliest time among them.
+    whole = newest.where(F.col("order_date") > newest.agg(F.min("order_date")).scalar())
+    buyers = candidate_rows(customers, newest.select("customer_id"))
+    tile = materialize(_newest_pairs(whole, buyers, count))
+    if tile.count() < count:
+        tile = _newest_pairs(orders, customers, count)
+    return tile.orderBy(*_newest_first()).selectExpr(
+        "order_date", "status AS order_status", "total_amount AS order_total_amount", "customer"
+    )
+
+
+def _newest_pairs(orders: DataFrame, customers: DataFrame, count: int) -> DataFrame:
     names = customers.select("customer_id", full_name("first_name", "last_name").alias("customer"))
     # One order can fill the tile at most once over, so later names of a customer never show.
     names = top_per_group(names, ["customer_id"], [F.asc_nulls_last("customer")], count)
-    ties = map(F.asc_nulls_last, ("order_id", "status", "total_amount", "customer"))
-    return (
-        lookup(orders, names, ["customer_id"])
-        .orderBy(F.desc("order_date"), *ties)
-        .limit(count)
-        .selectExpr(
-            "order_date", "status AS order_status", "total_amount AS order_total_amount", "customer"
-        )
-    )
+    return lookup(orders, names, ["customer_id"]).orderBy(*_newest_first()).limit(count)
+
+
+def _newest_first() -> list[Column]:
+    ties = ("order_id", "status", "total_amount", "customer")
+    return [F.desc("order_date"), *map(F.asc_nulls_last, ties)]
 
 
 def latest_day_order_count(orders: DataFrame) -> DataFrame:

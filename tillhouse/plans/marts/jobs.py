@@ -92,4 +92,4 @@ def _built(
 def _stored(spark: SparkSession, data_dir: str, mart: Mart, now: datetime) -> DataFrame:
     """The mart as ``data_dir`` holds it, or else built for the occasion."""
     table = mart_table(Warehouse(spark, data_dir), mart)
-    return table.read() if table.versions() else _built(spark, data_dir, None, mart, now)
+    return table.read() if table.exists() else _built(spark, data_dir, None, mart, now)

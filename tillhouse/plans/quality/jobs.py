@@ -41,7 +41,7 @@ def reconcile_raw_and_staging(spark: SparkSession, data_dir: str, now: datetime
     source = open_raw_layer(spark, data_dir)
     log = source.change_log(ORDERS).read()
     warehouse = Warehouse(spark, data_dir)
-    if not warehouse.staging(ORDERS).versions():
+    if not warehouse.staging(ORDERS).exists():
         warehouse = Warehouse.at(spark, None)
         backfill(source, warehouse, ORDERS, now)
         apply_batches(warehouse.staging(ORDERS), ORDERS, log, now)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.jsons import as_variant, json_fields, json_type
 from tillhouse.functions.numbers import plain_number
-from tillhouse.operators.expand import computed_once, spread
+from tillhouse.operators.expand import computed_once
+from tillhouse.sources.splits import spread
 
 
 def field_profile(rows: DataFrame, column: str) -> DataFrame:

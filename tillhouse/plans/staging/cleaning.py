@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import not_future, parse_timestamp
 from tillhouse.functions.jsons import as_struct
 from tillhouse.functions.text import fits_widths, lower_trimmed, null_if_token, upper_trimmed
-from tillhouse.operators.expand import computed_once, spread
+from tillhouse.operators.expand import computed_once
 from tillhouse.operators.rules import Rule, all_hold, first_broken, needs_quarantine
 from tillhouse.schemas import (
     CHANGE_COLUMNS,
@@ -31,6 +31,7 @@ from tillhouse.schemas import (
     schema_of,
 )
 from tillhouse.session import cached
+from tillhouse.sources.splits import spread
 
 LARGEST_STAGED_AMOUNT = "99999999.99"
 
@@ -162,7 +163,7 @@ def _flattened(events: DataFrame) -> DataFrame:
 
     def text(name: str) -> Column:
         parent = "fields.context" if name in _CONTEXT_FIELDS else "fields"
-        return null_if_token(F.col(f"{parent}.{name}"))
+        return null_if_token(f"{parent}.{name}")
 
     parsed = computed_once(spread(events), fields=as_struct(events, "event", _EVENT_FIELDS))
     texts = parsed.withColumns(

@@ -37,14 +37,14 @@ def start_empty(source: RawLayer, warehouse: Warehouse, feeds: Iterable[Feed]) -
     """Create the staging tables that do not exist yet without the rows of the first load."""
     for feed in feeds:
         table = warehouse.staging(feed)
-        if not table.versions():
+        if not table.exists():
             table.replace(table.read(), {LOAD_MARK: source.load_number(feed)})
 
 
 def staged(spark: SparkSession, data_dir: str, feed: Feed, now: datetime) -> DataFrame:
     """The staging table of ``feed`` if ``data_dir`` has one, else its raw rows, cleaned."""
     table = Warehouse(spark, data_dir).staging(feed)
-    if table.versions():
+    if table.exists():
         return table.read()
     return clean(feed, open_raw_layer(spark, data_dir).stored_rows(feed), now)
 

@@ -23,6 +23,12 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.listFiles(location, True).hasNext()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in the file at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     file_system, location = _resolve(spark, path)

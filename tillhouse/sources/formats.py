@@ -15,6 +15,7 @@ from tillhouse.functions.jsons import STRICT_JSON
 from tillhouse.functions.text import null_if_token
 from tillhouse.operators.expand import computed_once
 from tillhouse.schemas import JSON, TEXT, schema_of
+from tillhouse.sources.splits import spread
 
 _ENVELOPE = schema_of(parts=MapType(TEXT, ArrayType(JSON)), unparsed=TEXT)
 
@@ -26,8 +27,8 @@ def read_csv(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     and null tokens are null, and extra fields are dropped.
     """
     record = F.from_csv("line", ", ".join(f"`{name}` string" for name in fields), {"escape": '"'})
-    return computed_once(lines.where("line != ''"), record=record).select(
-        "file_name", *(null_if_token(F.col(f"record.{name}")).alias(name) for name in fields)
+    return computed_once(spread(lines.where("line != ''")), record=record).select(
+        "file_name", *(null_if_token(f"record.{name}").alias(name) for name in fields)
     )
 
 
@@ -36,7 +37,7 @@ def read_json(documents: DataFrame) -> DataFrame:
 
     An empty body has no records. A malformed one gives a single row with a null record.
     """
-    return _json_records(documents, "body", F.col("body").rlike(r"^\s*\["))
+    return spread(_json_records(documents, "body", F.col("body").rlike(r"^\s*\[")))
 
 
 def read_json_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _json_records(texts: DataFrame, text: str, is_list: Column) -> DataFrame:
     enveloped = F.concat(F.lit(f'{{"parts":{{"{opening}":'), as_list, F.lit(f',"{closing}":[]}}}}'))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unparsed"}
     parsed = computed_once(
-        texts.where(F.col(text) != ""),
+        spread(texts.where(f"{text} != ''")),
         envelope=F.from_json(enveloped, _ENVELOPE, options),
         is_list=is_list,
     )

@@ -3,7 +3,7 @@
 It comes in two forms that offer the same views, each naming a row's file in ``file_name``:
 
 - :class:`FolderLanding` is a tree of real files. CSV, JSON-lines and Parquet files are read in
-  splits, so one huge file is shared among many tasks.
+  splits, so one huge file is shared among many tasks. A filter on the name skips files unread.
 - :class:`PackedLanding` holds the files as rows of Parquet tables, which is how great numbers of
   small files are best kept.
 """
@@ -14,13 +14,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.expand import spread
 from tillhouse.schemas import CUSTOMERS, MOMENT, TEXT, schema_of
 from tillhouse.sources import folders
 from tillhouse.sources.changelog import ANY_FILE_AGE
 from tillhouse.sources.export import Export
 
-_JSON_LINES = ".jsonl"
 _PACKED_FILES = schema_of(file_name=TEXT, modified_at=MOMENT, body=TEXT)
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -46,18 +44,17 @@ class PackedLanding:
             return self.parquet_records(folder).select("file_name").distinct()
         return self._files_in(folder).select("file_name")
 
-    def csv_lines(self, folder: str) -> DataFrame:
-        """Each ``line`` after the header."""
-        return self._lines(self._files_in(folder)).where("number > 0").drop("number")
+    def documents(self, folder: str) -> DataFrame:
+        """The whole ``body`` of each file."""
+        return self._files_in(folder).select("file_name", "body")
 
-    def json_lines(self, folder: str) -> DataFrame:
-        """Each ``line`` of the files that hold a record per line."""
-        return self._lines(self._files_in(folder).where(_holds_json_lines())).drop("number")
+    def lines(self, folder: str) -> DataFrame:
+        """Each ``line`` of each file."""
+        return self._numbered_lines(folder).drop("number")
 
-    def json_documents(self, folder: str) -> DataFrame:
-        """The ``body`` of each file that holds one JSON value."""
-        documents = self._files_in(folder).where(~_holds_json_lines())
-        return spread(documents.select("file_name", "body"))
+    def lines_after_header(self, folder: str) -> DataFrame:
+        """Each ``line`` of each file but its first."""
+        return self._numbered_lines(folder).where("number > 0").drop("number")
 
     def parquet_records(self, folder: str) -> DataFrame:
         """The records of the Parquet files, with whatever fields they have."""
@@ -80,10 +77,9 @@ class PackedLanding:
     def _files_in(self, folder: str) -> DataFrame:
         return self._files().where(F.col("file_name").startswith(f"{folder}/"))
 
-    @staticmethod
-    def _lines(files: DataFrame) -> DataFrame:
+    def _numbered_lines(self, folder: str) -> DataFrame:
         lines = F.posexplode(F.split("body", "\r?\n")).alias("number", "line")
-        return spread(files.select("file_name", lines))
+        return self._files_in(folder).select("file_name", lines)
 
 
 @dataclass(frozen=True)
@@ -106,23 +102,22 @@ class FolderLanding:
         """The files in ``folder``, including those without records."""
         return self._read(self.spark.read.format("binaryFile"), folder).select("file_name")
 
-    def csv_lines(self, folder: str) -> DataFrame:
-        """Each ``line`` after the header."""
+    def documents(self, folder: str) -> DataFrame:
+        """The whole ``body`` of each file."""
+        reader = self.spark.read.format("text").option("wholetext", True)
+        return self._read(reader.schema("body string"), folder)
+
+    def lines(self, folder: str) -> DataFrame:
+        """Each ``line`` of each file."""
+        return self._read(self.spark.read.format("text").schema("line string"), folder)
+
+    def lines_after_header(self, folder: str) -> DataFrame:
+        """Each ``line`` of each file but its first."""
         # Of the readers that split files only the CSV reader can drop a header. Without quoting,
         # and with a noncharacter as the separator, it passes each line on whole.
         reader = self.spark.read.format("csv").options(header=True, sep="\ufffe", quote="")
         return self._read(reader.schema("line string"), folder)
 
-    def json_lines(self, folder: str) -> DataFrame:
-        """Each ``line`` of the files that hold a record per line."""
-        reader = self.spark.read.format("text").schema("line string")
-        return self._read(reader, folder).where(_holds_json_lines("_metadata.file_name"))
-
-    def json_documents(self, folder: str) -> DataFrame:
-        """The ``body`` of each file that holds one JSON value."""
-        reader = self.spark.read.format("text").option("wholetext", True).schema("body string")
-        return self._read(reader, folder).where(~_holds_json_lines("_metadata.file_name"))
-
     def parquet_records(self, folder: str) -> DataFrame:
         """The records of the Parquet files, with whatever fields they have."""
         if not self._paths(folder):
@@ -168,7 +163,3 @@ def open_landing(spark: SparkSession, folder: str) -> Landing:
     if folders.matching(spark, f"{folders.literal(folder)}/landing_*.parquet"):
         return PackedLanding(Export(spark, folder))
     return FolderLanding(spark, folder)
-
-
-def _holds_json_lines(file_name: str = "file_name") -> Column:
-    return F.col(file_name).endswith(_JSON_LINES)

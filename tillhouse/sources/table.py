@@ -1,14 +1,15 @@
 """A stored table: numbered folders of plain Parquet, each published by one rename.
 
-::
+Spark cannot overwrite Parquet that it is reading, nor write several outputs as one. So each write
+goes to a draft folder, which gets its final name only when everything in it is complete::
 
     staging/orders/
-        v000001.full/                rows/  quarantine/
-        v000002.patch.batch-9/       rows/  quarantine/  conflicts/  ledger/
+        v000001.full/            rows/  quarantine/
+        v000002.patch.batch-9/   rows/  quarantine/  conflicts/  ledger/
 
 A ``full`` or ``compact`` folder holds the whole table, an ``append`` folder more rows, and a
 ``patch`` folder INSERT rows to add and DELETE rows whose keys lose all their earlier rows. A write
-therefore costs what it changes, not the size of the table.
+therefore costs what it changes, and a read is a union and one anti-join.
 
 *Marks* in the folder's name record how far the writer had read its input, and *reports* beside the
 rows describe the write. Rows, marks and reports appear together or not at all, which is what lets a
@@ -16,6 +17,7 @@ job resume after a failure without losing or repeating anything. A table has one
 Nothing is ever overwritten or deleted.
 """
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -31,10 +33,13 @@ from tillhouse.schemas import ACTION, CHANGE_COLUMNS, DELETE, INSERT, ORDINAL, T
 from tillhouse.session import in_parallel
 from tillhouse.sources import folders
 
+logger = logging.getLogger(__name__)
+
 FULL, COMPACT, APPEND, PATCH = "full", "compact", "append", "patch"
 
 Marks = Mapping[str, int]
 
+# What appends and patches store beside the table's own columns.
 _INCREMENT_COLUMNS = {ACTION: TEXT, "written_in": ORDINAL}
 
 
@@ -53,6 +58,11 @@ class Version(NamedTuple):
         pairs = (mark.split("-", 1) for mark in marks)
         return cls(int(number), kind, {name: int(value) for name, value in pairs}, path)
 
+    @property
+    def is_increment(self) -> bool:
+        """Whether it builds on the versions before it."""
+        return self.kind in (APPEND, PATCH)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -68,6 +78,10 @@ class Table:
         found = folders.matching(self.spark, f"{folders.literal(self.path)}/v[0-9]*")
         return _from_last(sorted(map(Version.at, found), key=lambda each: each.number), FULL)
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self.versions())
+
     def latest(self) -> int:
         """The number of the latest version; 0 if the table is new."""
         return max((each.number for each in self.versions()), default=0)
@@ -76,19 +90,18 @@ class Table:
         """The number of the version that last replaced the table; 0 if none did."""
         return next((each.number for each in self.versions() if each.kind == FULL), 0)
 
+    def marks(self) -> Marks:
+        """The marks of the latest version."""
+        versions = self.versions()
+        return versions[-1].marks if versions else {}
+
     def increments_since_compaction(self) -> int:
         """How many appends and patches a reader has to apply."""
-        current = _from_last(self.versions(), FULL, COMPACT)
-        return sum(each.kind in (APPEND, PATCH) for each in current)
+        return sum(each.is_increment for each in self._in_use())
 
     def rows_to_scan(self) -> int:
         """How many rows a reader has to scan, removed ones included."""
-        return self._part(_from_last(self.versions(), FULL, COMPACT), "rows", self.schema).count()
-
-    def marks(self) -> Marks:
-        """The marks of the latest version."""
-        versions = self.versions()
-        return versions[-1].marks if versions else {}
+        return self._rows(self._in_use()).count()
 
     def read(self, version: int | None = None, concerning: DataFrame | None = None) -> DataFrame:
         """The rows at ``version``, by default the latest. Later writes do not affect the result.
@@ -96,25 +109,21 @@ class Table:
         ``concerning`` holds the values of some columns that the reader cares about. Most rows with
         other values are then left out straight after the scan.
         """
-        versions = [each for each in self.versions() if version is None or each.number <= version]
-        current = _from_last(versions, FULL, COMPACT)
-        whole = [each for each in current if each.kind in (FULL, COMPACT)]
-        rows = self._part(whole, "rows", self.schema)
-        return self._apply(rows, current[len(whole) :], concerning)
+        in_use = self._in_use(version)
+        whole = self._rows([each for each in in_use if not each.is_increment])
+        return self._apply(whole, [each for each in in_use if each.is_increment], concerning)
 
     def written_between(self, since: int, until: int) -> DataFrame:
         """The rows added and the keys removed by the versions after ``since`` up to ``until``."""
-        return self._part(self._increments(since, until), "rows", self.schema)
+        return self._rows(self._increments(since, until))
 
     def roll_forward(self, rows: DataFrame, since: int, until: int) -> DataFrame:
         """Apply the versions after ``since`` up to ``until`` to ``rows`` read at ``since``."""
         return self._apply(rows, self._increments(since, until))
 
     def report(self, name: str, schema: StructType) -> DataFrame:
-        """The reports called ``name`` of all versions since the table was last replaced."""
-        found = folders.matching(self.spark, f"{folders.literal(self.path)}/v[0-9]*/{name}")
-        having = {path.removesuffix(f"/{name}") for path in found}
-        return self._part([each for each in self.versions() if each.path in having], name, schema)
+        """The reports called ``name`` of all writes since the table was last replaced."""
+        return self.spark.read.schema(schema).parquet(*self._report_paths().get(name, ()))
 
     def increments_pattern(self) -> str:
         """A glob pattern for the rows of all appends and patches, present and future."""
@@ -133,16 +142,31 @@ class Table:
         self._publish(PATCH, changes, marks, reports)
 
     def compact(self) -> None:
-        """Write the table out in one piece, so that readers no longer apply earlier patches."""
-        self._publish(COMPACT, self.read(), None, {})
+        """Write the rows and reports out in one piece, so that readers need no earlier folder."""
+        found = self._report_paths()
+        reports = {name: self.spark.read.parquet(*paths) for name, paths in found.items()}
+        self._publish(COMPACT, self.read(), None, reports)
+
+    def _in_use(self, version: int | None = None) -> list[Version]:
+        """The versions that make up the table at ``version``."""
+        upto = [each for each in self.versions() if version is None or each.number <= version]
+        return _from_last(upto, FULL, COMPACT)
 
     def _increments(self, since: int, until: int) -> list[Version]:
         between = (each for each in self.versions() if since < each.number <= until)
-        return [each for each in between if each.kind != COMPACT]
+        return [each for each in between if each.is_increment]
+
+    def _report_paths(self) -> dict[str, list[str]]:
+        numbers = ",".join(f"{each.number:06d}" for each in self._in_use())
+        parts = f"{folders.literal(self.path)}/v{{{numbers}}}.*/*"
+        found: dict[str, list[str]] = {}
+        for path in folders.matching(self.spark, parts):
+            found.setdefault(path.rpartition("/")[2], []).append(folders.literal(path))
+        return {name: paths for name, paths in found.items() if name != "rows"}
 
-    def _part(self, versions: Sequence[Version], name: str, schema: StructType) -> DataFrame:
-        paths = (f"{folders.literal(each.path)}/{name}" for each in versions)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _rows(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
+        paths = (f"{folders.literal(each.path)}/rows" for each in versions)
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
     def _apply(
         self, rows: DataFrame, increments: Sequence[Version], concerning: DataFrame | None = None
@@ -155,9 +179,9 @@ class Table:
         if not increments:
             return narrowed(rows)
         if all(each.kind == APPEND for each in increments):
-            return narrowed(rows.unionByName(self._part(increments, "rows", self.schema)))
+            return narrowed(rows.unionByName(self._rows(increments)))
 
-        changes = self._part(increments, "rows", extended(self.schema, **_INCREMENT_COLUMNS))
+        changes = self._rows(increments, extended(self.schema, **_INCREMENT_COLUMNS))
         added = changes.where(f"NOT {ACTION} <=> '{DELETE}'").drop(ACTION)
         removals = (
             changes.where(f"{ACTION} = '{DELETE}'")
@@ -182,10 +206,10 @@ class Table:
     def _publish(
         self, kind: str, rows: DataFrame, marks: Marks | None, reports: Mapping[str, DataFrame]
     ) -> None:
-        versions = self.versions()
-        number = versions[-1].number + 1 if versions else 1
-        inherited = versions[-1].marks if versions and kind != FULL else {}
-        labels = (f"{name}-{value:d}" for name, value in {**inherited, **(marks or {})}.items())
+        number = self.latest() + 1
+        marks = {**(self.marks() if kind != FULL else {}), **(marks or {})}
+        labels = (f"{name}-{value:d}" for name, value in marks.items())
+        path = ".".join([f"{self.path}/v{number:06d}", kind, *labels])
 
         rows = self._conform(rows)
         if kind in (APPEND, PATCH):
@@ -193,9 +217,11 @@ class Table:
         parts = {"rows": rows, **reports}
         draft = f"{self.path}/draft-{uuid.uuid4().hex}"
         in_parallel(self.spark, lambda name: parts[name].write.parquet(f"{draft}/{name}"), parts)
-        if self.versions()[-1:] != versions[-1:]:
+
+        if self.latest() >= number:
             raise OSError(f"Another job wrote to {self.path} meanwhile; nothing was published.")
-        folders.publish(self.spark, draft, ".".join([f"{self.path}/v{number:06d}", kind, *labels]))
+        folders.publish(self.spark, draft, path)
+        logger.info("Published %s", path)
 
 
 def patch_of(removed_keys: DataFrame, added_rows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def register_views(spark: SparkSession, data_dir: str, now: datetime = NOW) -> l
         **{f"raw_{feed.name}": source.stored_rows(feed) for feed in FEEDS},
         **{feed.log_name: source.change_log(feed).read() for feed in TRACKED_FEEDS},
         **{f"stg_{feed.name}": staged(spark, data_dir, feed, now) for feed in FEEDS},
-        **{name: table.read() for name, table in marts.items() if table.versions()},
+        **{name: table.read() for name, table in marts.items() if table.exists()},
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

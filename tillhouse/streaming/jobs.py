@@ -132,7 +132,7 @@ def scheduled_staging_run(
     return run_log(warehouse, TRACKED_FEEDS)
 
 
-def run_pipeline(
+def refresh_warehouse(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
