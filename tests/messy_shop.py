@@ -79,10 +79,11 @@ class Deliveries:
         self._logs = {name: tables.pop(name) for name in LOGS}
         self.folder = write_export(folder, **tables)
 
-    def log(self, batches, names=LOGS):
-        """Add the given batches to the named logs."""
+    def log(self, batches, names=LOGS, part=slice(None)):
+        """Add the given batches, or a part of their rows, to the named logs."""
         for name in names:
-            add_file(self.folder, name, [row for row in self._logs[name] if row[-2] in batches])
+            rows = [row for row in self._logs[name] if row[-2] in batches]
+            add_file(self.folder, name, rows[part])
 
 
 class _Shop(Random):

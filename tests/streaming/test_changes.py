@@ -48,10 +48,10 @@ def test_everything_is_current_after_each_delivery(spark, deliveries, warehouse_
 def test_a_run_that_fails_between_two_steps_resumes(spark, messy_dir, warehouse_dir, monkeypatch):
     apply_batches = changes.apply_batches
 
-    def fail_at_lines(table, feed, *arguments):
+    def fail_at_lines(source, warehouse, feed, *arguments):
         if feed is ORDER_ITEMS:
             raise RuntimeError("cluster lost")
-        apply_batches(table, feed, *arguments)
+        apply_batches(source, warehouse, feed, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(changes, "apply_batches", fail_at_lines)
@@ -66,16 +66,20 @@ def test_a_run_that_fails_between_two_steps_resumes(spark, messy_dir, warehouse_
     assert [warehouse.staging(feed).latest() for feed in TRACKED_FEEDS] == [2, 2, 2]
 
 
-def test_a_batch_that_comes_too_late_is_refused_until_a_backfill(spark, deliveries, warehouse_dir):
-    deliveries.log([2])
-    jobs.stream_merge_orders(spark, deliveries.folder, warehouse_dir)
-    deliveries.log([1])
-    with pytest.raises(StreamingQueryException, match=r"Batches \[1\]"):
-        jobs.stream_merge_orders(spark, deliveries.folder, warehouse_dir)
-
-    stage_orders(spark, deliveries.folder, warehouse_dir)
-    merged = jobs.stream_merge_orders(spark, deliveries.folder, warehouse_dir)
+def test_a_batch_that_comes_late_is_still_applied_in_its_turn(spark, deliveries, warehouse_dir):
+    for batches in ([2, 5], [1, 10], [11]):
+        deliveries.log(batches)
+        mart = jobs.refresh_customer_cohorts(spark, deliveries.folder, warehouse_dir)
+    merged = Warehouse(spark, warehouse_dir).staging(ORDERS).read()
     assert bag(merged) == bag(run_sql(deliveries.folder, load_spec("merged_orders")))
+    assert bag(mart) == bag(run_sql(deliveries.folder, load_spec("refreshed_customer_cohorts")))
+
+
+def test_the_second_half_of_a_batch_is_not_taken_for_a_replay(spark, deliveries, warehouse_dir):
+    for part in (slice(0, 30), slice(30, 60)):
+        deliveries.log([1], part=part)
+        jobs.scheduled_staging_run(spark, deliveries.folder, warehouse_dir)
+    assert_current(Warehouse(spark, warehouse_dir), deliveries.folder)
 
 
 def test_without_a_backfill_only_logged_rows_are_staged(spark, deliveries):

@@ -17,7 +17,7 @@ def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     silently, when an aggregate before or after the join shares them. Passing a key through an
     expression that leaves it unchanged prevents that sharing.
     """
-    return rows.withColumn(keys[0], F.expr(f"element_at(array(`{keys[0]}`), 1)"))
+    return rows.withColumn(keys[0], F.expr(f"greatest(`{keys[0]}`, NULL)"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

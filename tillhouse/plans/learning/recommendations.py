@@ -5,7 +5,7 @@ the share of their group that bought it, smoothed towards its share among all bu
 linear in the number of purchases: customers are never paired with each other or with the catalogue.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.expand import count_out
@@ -20,12 +20,21 @@ PRIOR_MEMBERS = 20
 _SHOP_WIDE = "shop"
 
 
-def recommend(orders: DataFrame, items: DataFrame, count: int, passes: int = 1) -> DataFrame:
-    """For each buyer, the ``count`` best-scoring products that only others have bought."""
-    purchases = _purchases(orders, items)
-    members = materialize(_taste_groups(purchases, passes))
+def recommend(orders: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """For each buyer, ``count`` well-scoring products that only others have bought."""
+    placed = orders.select("order_id", "customer_id").distinct()
+    purchases = materialize(
+        lookup(items, placed, ["order_id"])
+        .groupBy("customer_id", "product_id")
+        .agg(F.count("*").alias("times"))
+    )
+    all_buyers = purchases.select("customer_id").distinct().count()
+    share = F.try_divide(F.count("*"), F.lit(all_buyers)).alias("share")
+    shares = materialize(purchases.groupBy("product_id").agg(share))
+
+    members = materialize(_taste_groups(purchases, shares))
     candidates = (
-        _chart_leaders(_charts(purchases, members), members, count)
+        _chart_leaders(_charts(purchases, shares, members), members, count)
         .groupBy("customer_id", "product_id")
         .agg(F.expr(f"max(votes / (peers + {PRIOR_MEMBERS})) AS score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
@@ -34,33 +43,21 @@ def recommend(orders: DataFrame, items: DataFrame, count: int, passes: int = 1)
     return best.select("customer_id", "position", "product_id", "score")
 
 
-def _purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """How many ``times`` each customer bought each product, and its ``share`` of all buyers."""
-    placed = orders.select("order_id", "customer_id").distinct()
-    bought = materialize(
-        lookup(items, placed, ["order_id"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("times"))
-    )
-    all_buyers = bought.agg(F.count_distinct("customer_id")).scalar()
-    shares = bought.groupBy("product_id").count().withColumn("share", F.col("count") / all_buyers)
-    return materialize(lookup(bought, shares.drop("count"), ["product_id"]))
-
-
-def _taste_groups(purchases: DataFrame, passes: int) -> DataFrame:
+def _taste_groups(purchases: DataFrame, shares: DataFrame) -> DataFrame:
     """Each customer's ``group``, and the number of products that they have ``owned``.
 
     A purchase says more about taste the more often it was repeated and the rarer the product is.
-    Each product starts as a group of its own. Customers join the group that weighs most among their
-    products, then products the group that weighs most among their buyers, and so on.
+    Each customer starts in the group of their most telling product. Products then join the group
+    that weighs most among their buyers, and customers the heaviest group among their products.
     """
     # Whole numbers add up to the same sum in any order, so ties always fall the same way.
-    links = purchases.withColumn("weight", F.expr("times * bigint(-1000 * ln(share))"))
-    seeded = links.selectExpr("*", "'like ' || product_id AS group")
-    members = _heaviest_group(seeded, "customer_id")
-    for _ in range(passes):
-        products = _heaviest_group(lookup(links, members, ["customer_id"]), "product_id")
-        members = _heaviest_group(lookup(links, products, ["product_id"]), "customer_id")
+    links = lookup(purchases, shares, ["product_id"]).selectExpr(
+        "customer_id", "product_id", "times * bigint(-1000 * ln(share)) AS weight"
+    )
+    favourite = F.expr("'like ' || max(struct(weight, product_id)).product_id AS group")
+    seeds = links.groupBy("customer_id").agg(favourite)
+    products = _heaviest_group(lookup(links, seeds, ["customer_id"]), "product_id")
+    members = _heaviest_group(lookup(links, products, ["product_id"]), "customer_id")
     return members.withColumnRenamed("links", "owned")
 
 
@@ -73,37 +70,36 @@ def _heaviest_group(links: DataFrame, voter: str) -> DataFrame:
     )
 
 
-def _charts(purchases: DataFrame, members: DataFrame) -> DataFrame:
+def _charts(purchases: DataFrame, shares: DataFrame, members: DataFrame) -> DataFrame:
     """Each group's products by falling ``votes``, all charts laid end to end in numbered ``slot``s.
 
     A product that nobody in a group bought has only the votes on the shop-wide chart.
     """
-    own_votes = f"IF(group = '{_SHOP_WIDE}', 0, count(*))"
+    bought = lookup(purchases, members, ["customer_id"]).groupBy("group", "product_id").count()
     votes = (
-        lookup(purchases, members, ["customer_id"])
-        .withColumn("group", _own_and_shop_wide())
-        .groupBy("group", "product_id")
-        .agg(F.expr(f"{own_votes} + {PRIOR_MEMBERS} * max(share) AS votes"))
+        lookup(bought, shares, ["product_id"])
+        .unionByName(shares.selectExpr("*", f"'{_SHOP_WIDE}' AS group", "0L AS count"))
+        .selectExpr("group", "product_id", f"count + {PRIOR_MEMBERS} * share AS votes")
     )
     order = ["group", F.desc("votes"), "product_id"]
-    return materialize(running_totals(materialize(votes), order, slot=F.lit(1)))
+    return materialize(running_totals(votes, order, slot=F.lit(1)))
 
 
 def _chart_leaders(charts: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """For each customer, the entries of their group's and the shop-wide chart that can matter.
+    """For each customer, the leading entries of their group's chart.
 
-    The best ``count`` products that a customer lacks are among the first ``owned + count`` of a
-    chart, so reading that far is exact, even for an account that has bought almost everything.
+    The best ``count`` products that a customer lacks are among the first ``owned + count``, even
+    for an account that has bought almost everything. Where the chart is shorter than that, the
+    shop-wide one is read as well.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("peers"))
-    extents = charts.groupBy("group").agg(F.min("slot").alias("start"), F.max("slot").alias("end"))
-    readers = lookup(members, sizes, ["group"]).withColumn("group", _own_and_shop_wide())
+    extents = charts.groupBy("group").agg(F.min("slot").alias("start"), F.count("*").alias("size"))
+    needed = f"IF(size < owned + {count}, array(group, '{_SHOP_WIDE}'), array(group))"
+    readers = lookup(members, sizes.join(extents, "group"), ["group"]).selectExpr(
+        "customer_id", "owned", "peers", f"explode({needed}) AS group"
+    )
     depths = lookup(readers, extents, ["group"]).selectExpr(
-        "customer_id", "peers", "start", f"least(end - start + 1, owned + {count}) AS place"
+        "customer_id", "peers", "start", f"least(size, owned + {count}) AS place"
     )
     slots = count_out(depths, "place").withColumn("slot", F.expr("start + place - 1"))
     return lookup(slots, charts, ["slot"])
-
-
-def _own_and_shop_wide() -> Column:
-    return F.explode(F.array("group", F.lit(_SHOP_WIDE)))

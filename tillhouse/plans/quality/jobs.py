@@ -44,7 +44,7 @@ def reconcile_raw_and_staging(spark: SparkSession, data_dir: str, now: datetime
     if not warehouse.staging(ORDERS).exists():
         warehouse = Warehouse.at(spark, None)
         backfill(source, warehouse, ORDERS, now)
-        apply_batches(warehouse.staging(ORDERS), ORDERS, log, now)
+        apply_batches(source, warehouse, ORDERS, log, now)
     expected = clean(ORDERS, table_as_of(source.first_load(ORDERS), log), now)
     return audits.drifted_keys(expected, warehouse.staging(ORDERS).read(), ORDERS.keys)
 

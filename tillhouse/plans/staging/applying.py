@@ -4,7 +4,8 @@ Each write publishes the changed rows, the last batch they cover and the reports
 step. Batches up to that mark are skipped, so offering the same changes again does nothing.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.changes import inserts, net_changes
 from tillhouse.operators.merge import merge_changes
 from tillhouse.plans.staging.cleaning import screen
+from tillhouse.plans.staging.tables import backfill
 from tillhouse.schemas import BATCH_ID, COUNT, TEXT, Feed, schema_of
 from tillhouse.session import cached
 from tillhouse.sources.changelog import later_than
 from tillhouse.sources.table import Table, patch_of
-from tillhouse.sources.warehouse import BATCH_MARK, Warehouse
+from tillhouse.sources.warehouse import BATCH_MARK, RawLayer, Warehouse
+
+logger = logging.getLogger(__name__)
 
 # The most batches in one merge, a day's worth. It bounds the list that a key is replayed from.
 BATCHES_PER_MERGE = 288
@@ -26,23 +30,29 @@ BATCHES_PER_MERGE = 288
 LEDGER = schema_of(batch_id=COUNT, change_rows=COUNT, row_change=COUNT)
 
 
-def apply_batches(table: Table, feed: Feed, changes: DataFrame, now: datetime) -> None:
-    """Apply, by ascending id, the batches in ``changes`` that the table does not include yet.
+def apply_batches(
+    source: RawLayer, warehouse: Warehouse, feed: Feed, offered: DataFrame, now: datetime
+) -> None:
+    """Apply, by ascending id, the batches in some ``offered`` rows of the log that are still new.
 
     Keyed feeds are merged. Events have no key: their INSERTs are appended and DELETEs ignored.
-    Without a new batch nothing is written.
+    Without new changes nothing is written.
+
+    A batch can only be applied whole and in its turn. If part of one turns up after it or a later
+    one was applied, the table is filled again from the first load and the whole log.
     """
-    with cached(changes):
-        # One entry per batch, which grows with elapsed time and not with the data.
-        sizes = dict(changes.groupBy(BATCH_ID).count().collect())
-        applied = table.marks().get(BATCH_MARK)
-        pending = sorted(batch for batch in sizes if applied is None or batch > applied)
-        _refuse_stragglers(table, {batch: sizes[batch] for batch in sizes.keys() - pending})
+    table, log = warehouse.staging(feed), source.change_log(feed)
+    with cached(offered):
+        batches, applied = _batch_ids(offered), table.marks().get(BATCH_MARK)
+        pending = [batch for batch in batches if applied is None or batch > applied]
+        if pending == batches or _has_all_changes(table, log.read(), batches[0], applied):
+            _apply_in_order(table, feed, offered, pending, now)
+            return
 
-        for start in range(0, len(pending), BATCHES_PER_MERGE):
-            batches = pending[start : start + BATCHES_PER_MERGE]
-            logged = changes.where(F.col(BATCH_ID).between(batches[0], batches[-1]))
-            _write(table, feed, logged, logged, batches[-1], now)
+    logger.warning("A batch of %s came late or in parts; staging it from the start.", feed.name)
+    backfill(source, warehouse, feed, now)
+    whole_log = log.read()
+    _apply_in_order(table, feed, whole_log, _batch_ids(whole_log), now)
 
 
 def apply_net_backlog(table: Table, feed: Feed, log: DataFrame, now: datetime) -> None:
@@ -91,6 +101,27 @@ def run_log(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def _batch_ids(changes: DataFrame) -> list[int]:
+    """The batches in ascending order. Their number grows with elapsed time, not with the data."""
+    return sorted(row[0] for row in changes.select(BATCH_ID).distinct().collect())
+
+
+def _has_all_changes(table: Table, log: DataFrame, first_batch: int, last_batch: int) -> bool:
+    """Whether the table has consumed as many changes of some batches as the log holds."""
+    in_range = F.col(BATCH_ID).between(first_batch, last_batch)
+    consumed = table.report("ledger", LEDGER).where(in_range).agg(F.sum("change_rows"))
+    return consumed.first()[0] == log.where(in_range).count()
+
+
+def _apply_in_order(
+    table: Table, feed: Feed, changes: DataFrame, batches: Sequence[int], now: datetime
+) -> None:
+    for start in range(0, len(batches), BATCHES_PER_MERGE):
+        run = batches[start : start + BATCHES_PER_MERGE]
+        logged = changes.where(F.col(BATCH_ID).between(run[0], run[-1]))
+        _write(table, feed, logged, logged, run[-1], now)
+
+
 def _write(
     table: Table, feed: Feed, logged: DataFrame, changes: DataFrame, last_batch: int, now: datetime
 ) -> None:
@@ -123,16 +154,3 @@ def _ledger(logged: DataFrame, growth: DataFrame) -> DataFrame:
         .groupBy(BATCH_ID)
         .agg(F.sum("change_rows").alias("change_rows"), F.sum("row_change").alias("row_change"))
     )
-
-
-def _refuse_stragglers(table: Table, sizes: Mapping[int, int]) -> None:
-    """Fail unless the batches that are offered again are those that were applied."""
-    if not sizes:
-        return
-    ledger = table.report("ledger", LEDGER).where(F.col(BATCH_ID) >= min(sizes))
-    applied = dict(ledger.select(BATCH_ID, "change_rows").collect())
-    if late := sorted(batch for batch, size in sizes.items() if applied.get(batch) != size):
-        raise ValueError(
-            f"Batches {late} reached {table.path} in parts or after a later batch."
-            " Backfill the table to apply its log again from the start."
-        )

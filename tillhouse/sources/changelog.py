@@ -18,7 +18,8 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 class ChangeLog:
     """The Parquet files that match ``pattern``, without the batches up to ``starts_after``.
 
-    Whoever writes the log must publish each batch whole, and batches in ascending order.
+    Whoever writes the log should publish each batch whole, and batches in ascending order.
+    Staging stays right otherwise, but at the price of starting over.
     """
 
     spark: SparkSession

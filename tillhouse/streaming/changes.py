@@ -62,7 +62,7 @@ def _follow(
         present = now or wall_clock()
         for feed, log in logs.items():
             own = changes.where(F.col("feed") == feed.name).select(*log.schema.names)
-            apply_batches(warehouse.staging(feed), feed, own, present)
+            apply_batches(source, warehouse, feed, own, present)
             compact_if_due(warehouse.staging(feed))
         refresh_marts(warehouse, marts, present)
 
