@@ -46,25 +46,33 @@ def recommend(orders: DataFrame, items: DataFrame, count: int) -> DataFrame:
 def _taste_groups(purchases: DataFrame, shares: DataFrame) -> DataFrame:
     """Each customer's ``group``, and the number of products that they have ``owned``.
 
-    A purchase says more about taste the more often it was repeated and the rarer the product is.
-    Each customer starts in the group of their most telling product. Products then join the group
-    that weighs most among their buyers, and customers the heaviest group among their products.
+    Each customer starts in the group of one of their products, at best one that is popular without
+    being everyone's. Products then join the group that weighs most among their buyers, and
+    customers the one that weighs most among their products. A purchase weighs more the more often
+    it was repeated and the rarer the product is, and less the more its buyer has bought.
     """
-    # Whole numbers add up to the same sum in any order, so ties always fall the same way.
     links = lookup(purchases, shares, ["product_id"]).selectExpr(
-        "customer_id", "product_id", "times * bigint(-1000 * ln(share)) AS weight"
+        "customer_id",
+        "product_id",
+        "times",
+        "times * -ln(share) AS weight",
+        "times * share * pow(ln(share), 4) AS appeal",
+    )
+    seeds = links.groupBy("customer_id").agg(
+        F.expr("'like ' || max(struct(appeal, product_id)).product_id AS group"),
+        F.expr("1 / sqrt(sum(times)) AS voice"),
     )
-    favourite = F.expr("'like ' || max(struct(weight, product_id)).product_id AS group")
-    seeds = links.groupBy("customer_id").agg(favourite)
-    products = _heaviest_group(lookup(links, seeds, ["customer_id"]), "product_id")
+    voiced = lookup(links, seeds, ["customer_id"]).withColumn("weight", F.expr("weight * voice"))
+    products = _heaviest_group(voiced, "product_id")
     members = _heaviest_group(lookup(links, products, ["product_id"]), "customer_id")
     return members.withColumnRenamed("links", "owned")
 
 
 def _heaviest_group(links: DataFrame, voter: str) -> DataFrame:
+    # Whole numbers add up to the same sum in any order, so ties always fall the same way.
     return (
         links.groupBy(voter, "group")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("links"))
+        .agg(F.expr("sum(bigint(weight * 10000)) AS weight"), F.count("*").alias("links"))
         .groupBy(voter)
         .agg(F.expr("max(struct(weight, group)).group AS group"), F.sum("links").alias("links"))
     )
