@@ -3,7 +3,14 @@
 import pytest
 
 from tests.helpers import bag, executed_plan, frame
-from tillhouse.operators.joins import left_join_many, lookup, rows_with_keys, rows_without_keys
+from tillhouse.operators.joins import (
+    BROADCAST_ROWS,
+    broadcast_if_few,
+    left_join_many,
+    lookup,
+    rows_with_keys,
+    rows_without_keys,
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +35,13 @@ def test_a_hot_key_is_split_on_the_right_of_a_left_join(skewed, capsys):
     assert "skew=true" in executed_plan(joined, capsys)
 
 
+@pytest.mark.parametrize("count", [BROADCAST_ROWS, BROADCAST_ROWS + 1])
+def test_only_a_side_that_was_counted_small_is_broadcast(shuffling_spark, capsys, count):
+    side = broadcast_if_few(shuffling_spark.range(5), count)
+    plan = executed_plan(lookup(shuffling_spark.range(9), side, ["id"], "left_anti"), capsys)
+    assert ("BroadcastHashJoin" in plan) == (count == BROADCAST_ROWS)
+
+
 def test_left_join_many_is_a_left_join(spark):
     left = frame(spark, "key, a", [("k", "1"), ("k", "1"), ("lone", "2"), (None, "3")])
     right = frame(spark, "key, b", [("k", "x"), ("k", None), ("other", "y"), (None, "z")])

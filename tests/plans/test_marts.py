@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.helpers import CUSTOMER, ORDER, ORDER_ITEM, bag, frame, rows_of
-from tillhouse.plans.marts import jobs, refresh
+from tillhouse.plans.marts import dashboard, jobs, refresh
 from tillhouse.plans.marts.definitions import (
     CUSTOMER_COHORTS,
     DAILY_REVENUE,
@@ -90,6 +90,13 @@ def test_the_latest_orders_are_those_of_known_customers(spark, shop):
     ]
 
 
+@pytest.mark.parametrize("first_look", [2, 4])
+def test_a_first_look_that_falls_short_changes_nothing(shop, first_look):
+    orders, customers = (shop.staging(feed).read() for feed in (ORDERS, CUSTOMERS))
+    tile = dashboard.latest_orders(orders, customers, 2, first_look)
+    assert rows_of(tile.select("order_status")) == [("PAID",), ("CANCELLED",)]
+
+
 def test_the_two_figures(spark, shop):
     assert rows_of(jobs.dashboard_latest_day_orders(spark, shop.root)) == [(1,)]
     assert rows_of(jobs.dashboard_average_basket(spark, shop.root)) == [("21.833333",)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_few, lookup
 from tillhouse.session import materialize
 
 
@@ -68,7 +68,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     received, floor = nodes.limit(0).withColumn("received", F.lit(0.0)), 1 / node_count
     for _ in range(iterations):
         handed = F.expr(f"sum(share * ({_score(floor, damping)})) AS received")
-        scored = lookup(shares, received, ["node"], "left")
+        scored = lookup(shares, broadcast_if_few(received, node_count), ["node"], "left")
         received = materialize(scored.groupBy(F.expr("target AS node")).agg(handed))
         floor = (1 - damping * (received.agg(F.sum("received")).first()[0] or 0)) / node_count
     scores = nodes.join(received, "node", "left")

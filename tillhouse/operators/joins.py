@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No join here forces a broadcast. Spark broadcasts a side that it finds to be small, and otherwise
-shuffles both and lets adaptive execution split the partitions of hot keys.
+A side is broadcast only if Spark, or a count, finds it to be small. Otherwise both are shuffled,
+and adaptive execution splits the partitions of hot keys.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows, of a few short columns, that are broadcast on the strength of a count.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if their ``count`` is small.
+
+    Spark overestimates a filtered or aggregated side, and would learn its size only after it had
+    shuffled the other side too.
+    """
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
 
 def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, no longer known to be partitioned by ``keys``.

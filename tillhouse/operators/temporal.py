@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import duration, time_bucket
@@ -12,15 +12,13 @@ from tillhouse.operators.ordering import previous_value
 from tillhouse.session import materialize
 
 
-def within_reach(
-    rows: DataFrame, row_time: str, earlier: DataFrame, earlier_time: str, horizon: timedelta
-) -> DataFrame:
-    """The rows from the first ``earlier`` time until ``horizon`` after the last.
+def within_reach(time: str, earlier: DataFrame, earlier_time: str, horizon: timedelta) -> Column:
+    """Whether ``time`` lies between the first ``earlier`` time and ``horizon`` after the last.
 
-    No others can follow an earlier row within the horizon. The bounds reach the scan of ``rows``.
+    No other time can follow an earlier row within the horizon.
     """
     first, last = (earlier.agg(end(earlier_time)).scalar() for end in (F.min, F.max))
-    return rows.where(F.col(row_time).between(first, last + duration(horizon)))
+    return F.col(time).between(first, last + duration(horizon)).eqNullSafe(True)
 
 
 def followed_within(
@@ -73,8 +71,8 @@ def as_of_join(
     entries = history.select(
         key, F.col(history_time).alias(row_time), F.struct(*added).alias("entry")
     )
-    answerable = within_reach(rows, row_time, history, history_time, horizon)
-    questions = answerable.select(key, row_time).dropna().distinct()
+    answerable = within_reach(row_time, history, history_time, horizon)
+    questions = rows.where(answerable).select(key, row_time).dropna().distinct()
     timeline = entries.unionByName(questions, allowMissingColumns=True).withColumn(
         "asks", F.isnull("entry")
     )
@@ -84,7 +82,8 @@ def as_of_join(
         .where(F.col("asks") & recent)
         .select(key, row_time, "latest.*")
     )
-    return lookup(rows, answers, [key, row_time], "left")
+    answered = lookup(rows.where(answerable), answers, [key, row_time], "left")
+    return answered.unionByName(rows.where(~answerable), allowMissingColumns=True)
 
 
 def number_runs(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:

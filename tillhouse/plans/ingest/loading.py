@@ -5,8 +5,7 @@ therefore always true of the table, and it is what keeps a file from being loade
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -14,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import as_batch, plain_changes
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_few, lookup
 from tillhouse.plans.ingest.records import read_records
 from tillhouse.schemas import COUNT, INSERT, ORDINAL, TEXT, Feed, schema_of
-from tillhouse.session import cached
+from tillhouse.session import materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import BATCH_MARK, Warehouse
 
@@ -33,8 +32,8 @@ LOAD_HISTORY = schema_of(
 
 def load_afresh(landing: Landing, warehouse: Warehouse, feed: Feed, money_scale: int = 2) -> None:
     """Replace the raw table of ``feed`` with its landed files. Its change log starts anew."""
-    with _judged(landing, feed, money_scale, run_no=0) as (rows, files):
-        warehouse.raw(feed).replace(rows, {BATCH_MARK: warehouse.last_batch()}, files=files)
+    rows, files = _accepted(landing, feed, money_scale, run_no=0)
+    warehouse.raw(feed).replace(rows, {BATCH_MARK: warehouse.last_batch()}, files=files)
 
 
 def load_more(
@@ -47,9 +46,9 @@ def load_more(
     money_scale: int = 2,
 ) -> None:
     """Append the files of a delivery to the raw table, as one batch of plain inserts."""
-    with _judged(delivery, feed, money_scale, run_no) as (rows, files):
-        batch = as_batch(plain_changes(rows, INSERT), batch_id, committed_at)
-        warehouse.raw(feed).append(batch, {BATCH_MARK: batch_id, RUN_MARK: run_no}, files=files)
+    rows, files = _accepted(delivery, feed, money_scale, run_no)
+    batch = as_batch(plain_changes(rows, INSERT), batch_id, committed_at)
+    warehouse.raw(feed).append(batch, {BATCH_MARK: batch_id, RUN_MARK: run_no}, files=files)
 
 
 def load_history(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
@@ -78,19 +77,17 @@ def load_summary(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-@contextmanager
-def _judged(
+def _accepted(
     landing: Landing, feed: Feed, money_scale: int, run_no: int
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+) -> tuple[DataFrame, DataFrame]:
     """The records of the acceptable files, and the verdict on every file. Files are parsed once."""
-    with (
-        cached(read_records(landing, feed, money_scale)) as records,
-        cached(_verdicts(landing.file_names(feed.name), records, run_no)) as files,
-    ):
-        rejected = files.where("status = 'rejected'").select("file_name")
-        if count := rejected.count():
-            logger.warning("Rejected %d %s file(s); the load history says why.", count, feed.name)
-        yield lookup(records, rejected, ["file_name"], "left_anti"), files
+    records = materialize(read_records(landing, feed, money_scale))
+    files = materialize(_verdicts(landing.file_names(feed.name), records, run_no))
+    rejected = files.where("status = 'rejected'").select("file_name")
+    if count := rejected.count():
+        logger.warning("Rejected %d %s file(s); the load history says why.", count, feed.name)
+        records = lookup(records, broadcast_if_few(rejected, count), ["file_name"], "left_anti")
+    return records, files
 
 
 def _verdicts(file_names: DataFrame, records: DataFrame, run_no: int) -> DataFrame:

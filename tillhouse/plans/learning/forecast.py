@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import money_or_zero
-from tillhouse.plans.sales.facts import sales, with_category
+from tillhouse.plans.sales.facts import sales_per_order_and_category
 from tillhouse.session import materialize
 
 # The days before the forecast from which a category's level is taken.
@@ -16,7 +16,7 @@ LEVEL_DAYS = 28
 
 def category_daily_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """The ``revenue`` of each known category on each ``jour`` on which it sold anything."""
-    sold = with_category(sales(orders, items, day_of("order_date").alias("jour")), products)
+    sold = sales_per_order_and_category(orders, items, products, day_of("order_date").alias("jour"))
     known = sold.dropna(subset="category")
     return known.groupBy("category", "jour").agg(F.sum("revenue").alias("revenue"))
 

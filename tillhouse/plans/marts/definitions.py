@@ -20,6 +20,7 @@ from tillhouse.defaults import RANKING_DAYS
 from tillhouse.functions.dates import day_of, midnight_before, moment, month_key
 from tillhouse.functions.numbers import line_amount, money_or_zero, percent
 from tillhouse.operators.joins import left_join_many, lookup, rows_without_keys
+from tillhouse.operators.sieve import candidate_rows
 from tillhouse.schemas import (
     COUNT,
     CUSTOMERS,
@@ -122,7 +123,8 @@ def product_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     An order without lines counts as an unpriced line of the null product.
     """
-    copies = orders.groupBy("order_id").agg(F.count("*").alias("copies"))
+    copies = materialize(orders.groupBy("order_id").agg(F.count("*").alias("copies")))
+    items = candidate_rows(items, copies.select("order_id"))
     lines = materialize(lookup(items, copies, ["order_id"]))
     bare_orders = rows_without_keys(copies, lines, ["order_id"])
     return (

@@ -11,28 +11,22 @@ from tillhouse.operators.joins import left_join_many, lookup
 from tillhouse.schemas import MONEY
 
 
-def sales(orders: DataFrame, items: DataFrame, *order_columns: Column | str) -> DataFrame:
-    """Each priced line of a known order, with its ``revenue``, ``units`` and some order columns.
+def sales_per_product(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``revenue`` and ``units`` of each product that has a sale."""
+    return _sold(_priced(items), orders).groupBy("product_id").agg(*sales_totals())
 
-    Copies of an order are counted and multiplied in, so they do not multiply the rows.
-    """
-    copies = orders.groupBy("order_id", *order_columns).agg(F.count("*").alias("copies"))
-    priced = items.dropna(subset=["quantity", "unit_price"])
-    return (
-        lookup(priced, copies, ["order_id"])
-        .withColumn("revenue", (line_amount() * F.col("copies")).cast(MONEY))
-        .withColumn("units", F.expr("quantity * copies"))
-        .drop("quantity", "unit_price", "copies")
-    )
 
+def sales_per_order_and_category(
+    orders: DataFrame, items: DataFrame, products: DataFrame, period: Column
+) -> DataFrame:
+    """The ``revenue`` and ``units`` per order id, ``period`` of the order and ``category``."""
+    lines = with_category(_priced(items), products)
+    return _sold(lines.groupBy("order_id", "category").agg(*sales_totals()), orders, period)
 
-def sales_per_product(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The ``revenue`` and ``units`` of each product that has a sale."""
-    return (
-        sales(orders, items)
-        .groupBy("product_id")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
-    )
+
+def sales_totals() -> list[Column]:
+    """The aggregates that add up ``revenue`` and ``units``."""
+    return [F.sum(name).alias(name) for name in ("revenue", "units")]
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -57,3 +51,20 @@ def order_lines_with_products(
         "unit_price",
         line_amount().cast(MONEY).alias("line_amount"),
     )
+
+
+def _priced(items: DataFrame) -> DataFrame:
+    return items.dropna(subset=["quantity", "unit_price"]).select(
+        "order_id", "product_id", line_amount().alias("revenue"), F.col("quantity").alias("units")
+    )
+
+
+def _sold(lines: DataFrame, orders: DataFrame, *order_columns: Column) -> DataFrame:
+    """The lines of known orders. Copies of an order multiply their amounts, not their rows."""
+    copies = orders.groupBy("order_id", *order_columns).agg(F.count("*").alias("copies"))
+    return (
+        lookup(lines, copies, ["order_id"])
+        .withColumn("revenue", F.expr("revenue * copies").cast(MONEY))
+        .withColumn("units", F.expr("units * copies"))
+        .drop("copies")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_key
 from tillhouse.functions.numbers import money_or_zero
 from tillhouse.plans.marts.definitions import daily_totals
-from tillhouse.plans.sales.facts import sales, with_category
+from tillhouse.plans.sales.facts import sales_per_order_and_category, sales_totals
 from tillhouse.schemas import MONEY
 from tillhouse.session import materialize
 
@@ -16,14 +16,14 @@ PERCENTILE_ACCURACY = 10_000
 
 def category_rollup(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, units and distinct orders at the ``level`` of category, month and total."""
-    sold = with_category(sales(orders, items, month_key("order_date").alias("month")), products)
+    month = month_key("order_date").alias("month")
     level = "CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'month' ELSE 'total' END"
     return (
-        sold.rollup("month", "category")
+        sales_per_order_and_category(orders, items, products, month)
+        .rollup("month", "category")
         .agg(
             F.expr(level).alias("level"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("units").alias("units"),
+            *sales_totals(),
             F.count_distinct("order_id").alias("orders"),
         )
         .where("orders > 0")

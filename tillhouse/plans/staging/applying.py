@@ -127,24 +127,24 @@ def _write(
 ) -> None:
     """Clean and apply ``changes``, and record the ``logged`` rows they stand for as consumed."""
     marks = {BATCH_MARK: last_batch}
-    screening = screen(feed, changes if feed.keys else inserts(changes), now)
-    with screening.kept_and_quarantined() as (kept, quarantined):
-        if feed.keys:
-            merge = merge_changes(table.read(concerning=kept.select(*feed.keys)), kept, feed.keys)
-            table.patch(
-                patch_of(merge.removed_keys, merge.added_rows),
-                marks,
-                quarantine=quarantined,
-                conflicts=merge.conflicts,
-                ledger=_ledger(logged, merge.growth),
-            )
-        else:
-            table.append(
-                kept.select(*feed.staged.names),
-                marks,
-                quarantine=quarantined,
-                ledger=_ledger(logged, kept.selectExpr(BATCH_ID, "1L AS row_change")),
-            )
+    if feed.keys:
+        kept, quarantined = screen(feed, changes, now).kept_and_quarantined()
+        merge = merge_changes(table.read(concerning=kept.select(*feed.keys)), kept, feed.keys)
+        table.patch(
+            patch_of(merge.removed_keys, merge.added_rows),
+            marks,
+            quarantine=quarantined,
+            conflicts=merge.conflicts,
+            ledger=_ledger(logged, merge.growth),
+        )
+    else:
+        kept, quarantined = screen(feed, inserts(changes), now).kept_and_quarantined()
+        table.append(
+            kept.select(*feed.staged.names),
+            marks,
+            quarantine=quarantined,
+            ledger=_ledger(logged, kept.selectExpr(BATCH_ID, "1L AS row_change")),
+        )
 
 
 def _ledger(logged: DataFrame, growth: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ business sense is dropped. A row that does but cannot be stored in the staging t
 Nothing is deduplicated, and the change columns of a log pass through.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -30,7 +29,7 @@ from tillhouse.schemas import (
     Feed,
     schema_of,
 )
-from tillhouse.session import cached
+from tillhouse.session import materialize
 from tillhouse.sources.splits import spread
 
 LARGEST_STAGED_AMOUNT = "99999999.99"
@@ -77,16 +76,14 @@ class Screening:
         outcome = F.coalesce(first_broken(self.rules), F.lit("kept"))
         return self.rows.select(outcome.alias("outcome"))
 
-    @contextmanager
-    def kept_and_quarantined(self) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Both results, for a block that writes them. No row is parsed twice."""
+    def kept_and_quarantined(self) -> tuple[DataFrame, DataFrame]:
+        """Both results, without parsing any row twice."""
         if not self.parsed:
-            yield self.kept(), self.quarantined()
-            return
+            return self.kept(), self.quarantined()
         either = self.rows.where(all_hold(self.rules) | needs_quarantine(self.rules))
-        with cached(either.select(*self._staging_form(), *self._quarantine_form())) as rows:
-            kept, quarantined = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
-            yield kept.drop(*QUARANTINE.names), quarantined.select(*QUARANTINE.names)
+        rows = materialize(either.select(*self._staging_form(), *self._quarantine_form()))
+        kept, quarantined = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
+        return kept.drop(*QUARANTINE.names), quarantined.select(*QUARANTINE.names)
 
     def _staging_form(self) -> list[Column | str]:
         logged = (name for name in self.raw_columns if name in CHANGE_COLUMNS)

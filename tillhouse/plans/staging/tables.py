@@ -17,8 +17,8 @@ LOAD_MARK = "load"
 def backfill(source: RawLayer, warehouse: Warehouse, feed: Feed, now: datetime) -> None:
     """Replace a staging table with the cleaned first load. All logged changes become pending."""
     marks = {LOAD_MARK: source.load_number(feed)}
-    with screen(feed, source.first_load(feed), now).kept_and_quarantined() as (kept, quarantined):
-        warehouse.staging(feed).replace(kept, marks, quarantine=quarantined)
+    kept, quarantined = screen(feed, source.first_load(feed), now).kept_and_quarantined()
+    warehouse.staging(feed).replace(kept, marks, quarantine=quarantined)
 
 
 def backfill_missing(
