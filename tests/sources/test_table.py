@@ -13,7 +13,7 @@ SCHEMA = schema_of(id=TEXT, amount=COUNT)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, f"{tmp_path}/a [strange] name", SCHEMA, ["id"])
+    return Table(spark, f"{tmp_path}/a [strange], {{odd}} name", SCHEMA, ["id"])
 
 
 @pytest.fixture

@@ -75,7 +75,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
     job, output, show = options.pop("job"), options.pop("output"), options.pop("show")
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except KeyboardInterrupt:
+        raise SystemExit("Stopped. Run the same command again to resume.") from None
     if output:
         result.write.parquet(output)
     else:

@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import parse_count, parse_money
 from tillhouse.functions.text import fits_widths
 from tillhouse.operators.rules import Rule, first_broken
 from tillhouse.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_EVENTS, Feed
-from tillhouse.sources.formats import read_csv, read_json, read_json_lines
+from tillhouse.sources.formats import read_json, read_json_lines
 from tillhouse.sources.landing import Landing
 
 
@@ -34,7 +34,7 @@ def _customers(landing: Landing, _money_scale: int) -> DataFrame:
 
 
 def _orders(landing: Landing, money_scale: int) -> DataFrame:
-    texts = read_csv(landing.lines_after_header(ORDERS.name), ORDERS.raw.names)
+    texts = landing.csv_records(ORDERS.name, ORDERS.raw.names)
     typed = {
         "order_date": parse_timestamp(F.col("order_date")),
         "total_amount": parse_money(F.col("total_amount"), money_scale),
@@ -43,7 +43,7 @@ def _orders(landing: Landing, money_scale: int) -> DataFrame:
 
 
 def _order_items(landing: Landing, money_scale: int) -> DataFrame:
-    texts = read_csv(landing.lines_after_header(ORDER_ITEMS.name), ORDER_ITEMS.raw.names)
+    texts = landing.csv_records(ORDER_ITEMS.name, ORDER_ITEMS.raw.names)
     typed = {
         "quantity": parse_count(F.col("quantity")),
         "unit_price": parse_money(F.col("unit_price"), money_scale),

@@ -14,7 +14,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Printed as "{uri,uri}" inside the JVM, any number of paths comes over in one call.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    printed = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.split(r",(?=[\w+.-]+:/)", printed[1:-1])
 
 
 def has_files(spark: SparkSession, path: str) -> bool:
@@ -49,5 +55,10 @@ def literal(path: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    """The Hadoop file system of ``path``, and ``path`` in its terms."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

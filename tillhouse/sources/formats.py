@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tillhouse.functions.jsons import STRICT_JSON
 from tillhouse.functions.text import null_if_token
@@ -17,19 +17,27 @@ from tillhouse.operators.expand import computed_once
 from tillhouse.schemas import JSON, TEXT, schema_of
 from tillhouse.sources.splits import spread
 
+# Fields may be enclosed in double quotes, within which a doubled quote means one.
+CSV_OPTIONS = {"escape": '"'}
+
 _ENVELOPE = schema_of(parts=MapType(TEXT, ArrayType(JSON)), unparsed=TEXT)
 
 
+def text_schema(fields: Sequence[str]) -> StructType:
+    """The schema with which CSV is read: by position, and as text so that no value is lost."""
+    return schema_of(**dict.fromkeys(fields, TEXT))
+
+
 def read_csv(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each non-empty ``line`` as text ``fields``, bound by position.
+    """Each non-empty ``line`` as text ``fields``. Missing ones are null, extra ones dropped."""
+    record = F.from_csv("line", text_schema(fields).simpleString(), CSV_OPTIONS)
+    parsed = computed_once(spread(lines.where("line != ''")), record=record)
+    return without_null_tokens(parsed.select("file_name", "record.*"), fields)
 
-    Fields may be enclosed in double quotes, within which a doubled quote means one. Missing fields
-    and null tokens are null, and extra fields are dropped.
-    """
-    record = F.from_csv("line", ", ".join(f"`{name}` string" for name in fields), {"escape": '"'})
-    return computed_once(spread(lines.where("line != ''")), record=record).select(
-        "file_name", *(null_if_token(f"record.{name}").alias(name) for name in fields)
-    )
+
+def without_null_tokens(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``records`` with null for each null token in ``fields``; Spark's readers know only one."""
+    return records.withColumns({name: null_if_token(name) for name in fields})
 
 
 def read_json(documents: DataFrame) -> DataFrame:

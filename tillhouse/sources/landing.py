@@ -18,6 +18,7 @@ from tillhouse.schemas import CUSTOMERS, MOMENT, TEXT, schema_of
 from tillhouse.sources import folders
 from tillhouse.sources.changelog import ANY_FILE_AGE
 from tillhouse.sources.export import Export
+from tillhouse.sources.formats import CSV_OPTIONS, read_csv, text_schema, without_null_tokens
 
 _PACKED_FILES = schema_of(file_name=TEXT, modified_at=MOMENT, body=TEXT)
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -52,9 +53,9 @@ class PackedLanding:
         """Each ``line`` of each file."""
         return self._numbered_lines(folder).drop("number")
 
-    def lines_after_header(self, folder: str) -> DataFrame:
-        """Each ``line`` of each file but its first."""
-        return self._numbered_lines(folder).where("number > 0").drop("number")
+    def csv_records(self, folder: str, fields: Sequence[str]) -> DataFrame:
+        """The records after each file's header, as text ``fields``."""
+        return read_csv(self._numbered_lines(folder).where("number > 0"), fields)
 
     def parquet_records(self, folder: str) -> DataFrame:
         """The records of the Parquet files, with whatever fields they have."""
@@ -111,12 +112,10 @@ class FolderLanding:
         """Each ``line`` of each file."""
         return self._read(self.spark.read.format("text").schema("line string"), folder)
 
-    def lines_after_header(self, folder: str) -> DataFrame:
-        """Each ``line`` of each file but its first."""
-        # Of the readers that split files only the CSV reader can drop a header. Without quoting,
-        # and with a noncharacter as the separator, it passes each line on whole.
-        reader = self.spark.read.format("csv").options(header=True, sep="\ufffe", quote="")
-        return self._read(reader.schema("line string"), folder)
+    def csv_records(self, folder: str, fields: Sequence[str]) -> DataFrame:
+        """The records after each file's header, as text ``fields``."""
+        reader = self.spark.read.format("csv").options(header=True, **CSV_OPTIONS)
+        return without_null_tokens(self._read(reader.schema(text_schema(fields)), folder), fields)
 
     def parquet_records(self, folder: str) -> DataFrame:
         """The records of the Parquet files, with whatever fields they have."""

@@ -1,5 +1,6 @@
 """Starting streams and waiting for them."""
 
+import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ EPOCH_MARK = "epoch"
 # How many appends and patches a table collects before it is written out in one piece: a day's.
 COMPACT_AFTER = 288
 
+_POLL_SECONDS = 0.05
+
 
 class Stream(NamedTuple):
     """A streaming query, ready to start.
@@ -55,7 +58,9 @@ def run_streams(streams: Sequence[Stream], every: str | None = None) -> None:
             queries.append(stream.start(every))
         running = queries
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            # Waiting here rather than inside the JVM lets an interrupt through cleanly.
+            time.sleep(_POLL_SECONDS)
+            running = [query for query in running if not _has_finished(query)]
     finally:
         for query in queries:
             query.stop()
@@ -87,3 +92,11 @@ def compact_if_due(table: Table) -> None:
     """Keep the number of folders that a reader of ``table`` must combine within bounds."""
     if table.increments_since_compaction() >= COMPACT_AFTER:
         table.compact()
+
+
+def _has_finished(query: StreamingQuery) -> bool:
+    """Whether the query has ended. If it failed, its error is raised."""
+    if query.isActive:
+        return False
+    query.awaitTermination()
+    return True
