@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.helpers import bag, rows_of, write_export
+from tests.helpers import bag, frame, rows_of, write_export
 from tillhouse.plans.history import jobs
 from tillhouse.schemas import ORDERS
 from tillhouse.sources.warehouse import Warehouse
@@ -58,6 +58,12 @@ def test_a_rollback_also_undoes_updates_and_inserts(spark, data_dir, warehouse_d
     }
 
 
+def test_the_ids_to_delete_can_be_given(spark, data_dir, tmp_path):
+    frame(spark, "order_id", [("O3",), ("O9",), (None,)]).write.parquet(f"{tmp_path}/ids")
+    survivors = jobs.delete_orders_by_key(spark, data_dir, keys_path=f"{tmp_path}/ids")
+    assert bag(survivors) == bag(FIRST_LOAD[:3])
+
+
 def test_staging_follows_a_delete_and_its_restore(spark, data_dir, warehouse_dir):
     survivors = jobs.delete_orders_by_key(spark, data_dir, warehouse_dir, count=1)
     assert bag(survivors) == bag(FIRST_LOAD[2:])

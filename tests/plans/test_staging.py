@@ -3,10 +3,11 @@
 import json
 
 from tests.helpers import add_file, bag, rows_of, run_sql, write_export
+from tillhouse.plans.history.jobs import pending_changes
 from tillhouse.plans.quality.jobs import quarantined_rows
 from tillhouse.plans.staging import jobs
 from tillhouse.plans.staging.applying import conflicts
-from tillhouse.plans.staging.cleaning import QUARANTINE
+from tillhouse.plans.staging.tables import quarantine
 from tillhouse.schemas import ORDERS, WEB_EVENTS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import load_spec
@@ -27,8 +28,7 @@ def test_only_rows_that_merely_do_not_fit_are_quarantined(spark, tmp_path, wareh
     for _ in range(2):
         assert rows_of(jobs.stage_orders(spark, data_dir, warehouse_dir)) == [order("O1")]
 
-    table = Warehouse(spark, warehouse_dir).staging(ORDERS)
-    ((reason, raw_row),) = rows_of(table.report("quarantine", QUARANTINE))
+    ((reason, raw_row),) = rows_of(quarantine(Warehouse(spark, warehouse_dir), ORDERS))
     assert (reason, json.loads(raw_row)["order_id"]) == ("amount_too_large", "O2")
 
 
@@ -42,7 +42,7 @@ def test_events_are_flattened_or_quarantined_whole(spark, tmp_path, warehouse_di
 
     staged = jobs.stage_web_events(spark, data_dir, warehouse_dir)
     assert rows_of(staged) == [("7", "192.0.2.1", *[None] * 6, "2026-09-01 10:00:00")]
-    report = Warehouse(spark, warehouse_dir).staging(WEB_EVENTS).report("quarantine", QUARANTINE)
+    report = quarantine(Warehouse(spark, warehouse_dir), WEB_EVENTS)
     found = {reason: json.loads(raw_row)["event"] for reason, raw_row in rows_of(report)}
     assert found == {"unreadable_date": unreadable, "too_wide": wide}
 
@@ -74,4 +74,6 @@ def test_catching_up_nets_the_backlog_and_consumes_it(spark, tmp_path, warehouse
     assert warehouse.staging(ORDERS).latest() == version
 
     add_file(data_dir, "order_changes", [change(order("restored"), "DELETE", 3)])
+    backlog = pending_changes(spark, data_dir, warehouse_dir=warehouse_dir).where("has_data")
+    assert rows_of(backlog) == [("order_changes", True, 1, 1, "2026-09-03 00:00:00")]
     assert rows_of(jobs.catch_up_orders(spark, data_dir, warehouse_dir)) == [order("disputed")]

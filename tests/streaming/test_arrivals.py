@@ -3,10 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import add_file, bag, rows_of, write_files
+from tests.helpers import add_file, bag, rows_of, run_sql, write_files
+from tillhouse.cli import sql
+from tillhouse.plans.history.jobs import rebuild_dropped_orders
 from tillhouse.plans.ingest.jobs import ingest_all_feeds
-from tillhouse.schemas import ORDER_ITEMS, ORDERS, WEB_EVENTS
+from tillhouse.schemas import ORDER_ITEMS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.specs import load_spec
 from tillhouse.streaming import arrivals, jobs
 
 MONDAY = {
@@ -73,4 +76,20 @@ def test_a_later_delivery_revises_the_marts(spark, tmp_path, warehouse_dir):
     write_files(landing_dir, TUESDAY)
     for _ in range(2):
         assert daily_revenue() == [("2026-09-07", "27.00", 2), ("2026-09-08", None, 1)]
-    assert Warehouse(spark, warehouse_dir).staging(WEB_EVENTS).read().count() == 1
+    overview = """SELECT (SELECT event_id FROM stg_web_events), (SELECT count(*) FROM top_products),
+        (SELECT reason FROM load_history WHERE status = 'rejected')"""
+    assert sql(spark, warehouse_dir, overview).first() == ("E1", 2, "unreadable quantity")
+
+
+def test_a_rebuilt_table_remembers_its_files(spark, tmp_path, warehouse_dir):
+    landing_dir = write_files(tmp_path / "landing", MONDAY)
+    jobs.load_new_files(spark, landing_dir, warehouse_dir)
+    rebuild_dropped_orders(spark, warehouse_dir, warehouse_dir)
+    jobs.load_new_files(spark, landing_dir, warehouse_dir)
+    assert Warehouse(spark, warehouse_dir).stored_rows(ORDERS).count() == 1
+
+
+def test_staging_that_starts_over_keeps_the_exported_first_load(spark, messy_dir, warehouse_dir):
+    jobs.stream_merge_orders(spark, messy_dir, warehouse_dir)
+    mart = jobs.landing_to_marts(spark, messy_dir, warehouse_dir)
+    assert bag(mart) == bag(run_sql(messy_dir, load_spec("daily_revenue_after_delivery")))

@@ -46,7 +46,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def sql(spark: SparkSession, data_dir: str, statement: str, now: datetime = NOW) -> DataFrame:
-    """Run Spark SQL over the raw tables, change logs, staging tables and stored marts."""
+    """Run Spark SQL over the raw tables, change logs, staging tables, their reports and marts."""
     register_views(spark, data_dir, now)
     return spark.sql(statement)
 

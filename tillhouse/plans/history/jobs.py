@@ -17,8 +17,10 @@ from tillhouse.operators.changes import (
     table_as_of,
 )
 from tillhouse.plans.history import recovery, reports
+from tillhouse.plans.ingest.loading import load_history
 from tillhouse.schemas import BATCH_ID, COMMIT_TS, ORDERS, TRACKED_FEEDS, Feed
-from tillhouse.sources.export import Export
+from tillhouse.sources import folders
+from tillhouse.sources.changelog import later_than
 from tillhouse.sources.warehouse import BATCH_MARK, RawLayer, Warehouse, open_raw_layer
 
 
@@ -87,15 +89,23 @@ def pending_changes(
     orders_until: datetime = ORDERS_READ_UNTIL,
     order_items_until: datetime = ORDER_ITEMS_READ_UNTIL,
     web_events_until: datetime = NOW,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Tell for each change log how much waits beyond the time up to which it was consumed."""
+    """Tell for each change log how much waits beyond the time up to which it was consumed.
+
+    Given a ``warehouse_dir``, the positions of its staging tables are used instead of the times.
+    """
     source = open_raw_layer(spark, data_dir)
-    positions = zip(TRACKED_FEEDS, (orders_until, order_items_until, web_events_until))
-    backlogs = (
-        reports.backlog(feed.log_name, source.change_log(feed).read(), consumed_until)
-        for feed, consumed_until in positions
-    )
-    return reduce(DataFrame.unionByName, backlogs)
+
+    def backlog(feed: Feed, consumed_until: datetime) -> DataFrame:
+        log = source.change_log(feed).read()
+        if warehouse_dir is None:
+            return reports.backlog(feed.log_name, committed(log, after=consumed_until))
+        applied = Warehouse(spark, warehouse_dir).staging(feed).marks().get(BATCH_MARK)
+        return reports.backlog(feed.log_name, later_than(log, applied))
+
+    positions = (orders_until, order_items_until, web_events_until)
+    return reduce(DataFrame.unionByName, map(backlog, TRACKED_FEEDS, positions))
 
 
 def capture_order_changes(
@@ -104,13 +114,15 @@ def capture_order_changes(
     warehouse_dir: str | None = None,
     now: datetime = NOW,
     batch_id: int = 1,
+    extract_path: str | None = None,
 ) -> DataFrame:
-    """Derive the changes from the raw orders to ``order_extract.parquet``, a later full copy.
+    """Derive the changes from the raw orders to a later full copy, and store them as one batch.
 
-    They are stored as one batch of a change log.
+    The copy is the Parquet table at ``extract_path``, by default ``order_extract`` in ``data_dir``.
     """
+    extract_path = extract_path or f"{folders.literal(data_dir)}/order_extract.parquet"
     before = open_raw_layer(spark, data_dir).stored_rows(ORDERS)
-    after = Export(spark, data_dir).table("order_extract", ORDERS.raw)
+    after = spark.read.schema(ORDERS.raw).parquet(extract_path)
     batch = as_batch(capture_changes(before, after, ORDERS.keys), batch_id, now)
     stored = Warehouse.at(spark, warehouse_dir).store("captured_order_changes", batch)
     return stored.drop(BATCH_ID, COMMIT_TS)
@@ -131,14 +143,20 @@ def delete_orders_by_key(
     warehouse_dir: str | None = None,
     now: datetime = NOW,
     count: int = 1000,
+    keys_path: str | None = None,
 ) -> DataFrame:
-    """On a stored copy of the raw orders, delete and log every row of the first order ids.
+    """Delete every row of some order ids from the stored raw orders, logging each one.
 
-    Returns the surviving rows.
+    The ids are the ``order_id`` column of the Parquet table at ``keys_path``, or without one those
+    of the first ``count`` rows by id. Returns the surviving rows.
     """
+    if keys_path:
+        doomed = spark.read.parquet(keys_path)
+    else:
+        original = open_raw_layer(spark, data_dir).stored_rows(ORDERS)
+        doomed = recovery.first_keys(original, "order_id", count)
     warehouse = _with_orders(spark, data_dir, warehouse_dir)
-    original = open_raw_layer(spark, data_dir).stored_rows(ORDERS)
-    recovery.delete_rows(warehouse, ORDERS, recovery.first_keys(original, "order_id", count), now)
+    recovery.delete_rows(warehouse, ORDERS, doomed, now)
     return warehouse.stored_rows(ORDERS)
 
 
@@ -195,10 +213,11 @@ def _history(source: RawLayer, feed: Feed) -> tuple[DataFrame, DataFrame]:
 
 
 def _rebuild(source: RawLayer, warehouse: Warehouse, at: datetime | None) -> None:
+    """Replace the stored raw orders. The load history is kept, or their files would load again."""
     first_load, log = _history(source, ORDERS)
-    last_batch = log.agg(F.max(BATCH_ID)).first()[0] or 0
-    marks = {BATCH_MARK: max(last_batch, warehouse.last_batch())}
-    warehouse.raw(ORDERS).replace(table_as_of(first_load, log, at), marks)
+    table, last_batch = warehouse.raw(ORDERS), log.agg(F.max(BATCH_ID)).first()[0] or 0
+    marks = {**table.marks(), BATCH_MARK: max(last_batch, warehouse.last_batch())}
+    table.replace(table_as_of(first_load, log, at), marks, files=load_history(warehouse, [ORDERS]))
 
 
 def _with_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, midnight_before, moment
 from tillhouse.functions.numbers import line_amount
 from tillhouse.functions.text import upper_trimmed
-from tillhouse.operators.changes import committed, copies_as_of
+from tillhouse.operators.changes import copies_as_of
 from tillhouse.plans.staging.cleaning import screen
 from tillhouse.schemas import (
     ACTION,
@@ -54,9 +54,9 @@ def counts_by_commit(tables: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataF
     )
 
 
-def backlog(log_name: str, log: DataFrame, consumed_until: datetime) -> DataFrame:
-    """One row on the changes in ``log`` that were committed after its reader's position."""
-    return committed(log, after=consumed_until).agg(
+def backlog(log_name: str, pending: DataFrame) -> DataFrame:
+    """One row that sums up the ``pending`` changes of a log."""
+    return pending.agg(
         F.lit(log_name).alias("log_name"),
         (F.count("*") > 0).alias("has_data"),
         F.count("*").alias("pending_rows"),

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.staging.cleaning import clean, screen
+from tillhouse.plans.staging.cleaning import QUARANTINE, clean, screen
 from tillhouse.schemas import PRODUCTS, Feed
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import RawLayer, Warehouse, open_raw_layer
@@ -41,6 +41,11 @@ def start_empty(source: RawLayer, warehouse: Warehouse, feeds: Iterable[Feed]) -
             table.replace(table.read(), {LOAD_MARK: source.load_number(feed)})
 
 
+def quarantine(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The rows and changes that were set aside since the backfill, with the ``reason``."""
+    return warehouse.staging(feed).report("quarantine", QUARANTINE)
+
+
 def staged(spark: SparkSession, data_dir: str, feed: Feed, now: datetime) -> DataFrame:
     """The staging table of ``feed`` if ``data_dir`` has one, else its raw rows, cleaned."""
     table = Warehouse(spark, data_dir).staging(feed)

@@ -10,6 +10,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,9 +26,25 @@ from tillhouse.sources.table import FULL, Table
 BATCH_MARK = "batch"
 
 
+class RawLayer(Protocol):
+    """Raw tables and their change logs, wherever they are kept."""
+
+    def load_number(self, feed: Feed, /) -> int:
+        """A number that changes whenever the raw table is loaded afresh."""
+
+    def first_load(self, feed: Feed) -> DataFrame:
+        """The raw table as it stood when its change log began."""
+
+    def stored_rows(self, feed: Feed) -> DataFrame:
+        """The raw table as it is stored."""
+
+    def change_log(self, feed: Feed) -> ChangeLog:
+        """What happened to the raw table since the first load."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables below ``root``."""
+    """The tables below ``root``. Its raw tables are a :class:`RawLayer`."""
 
     spark: SparkSession
     root: str
@@ -82,7 +99,15 @@ class Warehouse:
         return ChangeLog(self.spark, table.increments_pattern(), feed.raw, next(loads, None))
 
 
-RawLayer = Export | Warehouse
+@dataclass(frozen=True)
+class ContinuedExport(Export):
+    """The first load of an export, continued by the files that a warehouse has loaded since."""
+
+    warehouse: Warehouse
+
+    def change_log(self, feed: Feed) -> ChangeLog:
+        """The warehouse's log, in place of the export's own."""
+        return self.warehouse.change_log(feed)
 
 
 def open_raw_layer(spark: SparkSession, folder: str) -> RawLayer:

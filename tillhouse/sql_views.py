@@ -1,30 +1,46 @@
-"""The shop's tables as temporary views, for ad hoc Spark SQL."""
+"""The shop's tables as temporary views, for ad hoc Spark SQL.
+
+=====================  ==========================================================================
+``raw_<feed>``         The raw table.
+``<feed>_changes``     Its change log, with the feed in the singular as in ``order_changes``.
+``stg_<feed>``         The staging table, or the cleaned raw rows if there is none yet.
+``quarantine_<feed>``  The rows and changes that did not fit the staging table.
+``conflicts_<feed>``   The keys that a batch left unchanged because it contradicted itself.
+``load_history``       The verdict on every landed file.
+``<mart>``             Each stored mart, such as ``daily_revenue``.
+=====================  ==========================================================================
+"""
 
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from tillhouse.defaults import NOW
+from tillhouse.plans.ingest.loading import load_history
 from tillhouse.plans.marts.definitions import MARTS
 from tillhouse.plans.marts.refresh import mart_table
-from tillhouse.plans.staging.tables import staged
+from tillhouse.plans.staging.applying import conflicts
+from tillhouse.plans.staging.tables import quarantine, staged
 from tillhouse.schemas import FEEDS, TRACKED_FEEDS
 from tillhouse.sources.warehouse import Warehouse, open_raw_layer
 
 
 def register_views(spark: SparkSession, data_dir: str, now: datetime = NOW) -> list[str]:
-    """Register ``raw_<feed>``, ``stg_<feed>``, the change logs and the stored marts by name.
-
-    A view shows its table as it is at this moment. Returns the names.
-    """
+    """Register the views, each showing its table as it is at this moment. Returns their names."""
     source, warehouse = open_raw_layer(spark, data_dir), Warehouse(spark, data_dir)
-    marts = {mart.name: mart_table(warehouse, mart) for mart in MARTS}
-    views = {
-        **{f"raw_{feed.name}": source.stored_rows(feed) for feed in FEEDS},
-        **{feed.log_name: source.change_log(feed).read() for feed in TRACKED_FEEDS},
-        **{f"stg_{feed.name}": staged(spark, data_dir, feed, now) for feed in FEEDS},
-        **{name: table.read() for name, table in marts.items() if table.exists()},
-    }
+    views = {"load_history": load_history(warehouse, FEEDS)}
+    for feed in FEEDS:
+        views[f"raw_{feed.name}"] = source.stored_rows(feed)
+        views[f"stg_{feed.name}"] = staged(spark, data_dir, feed, now)
+        views[f"quarantine_{feed.name}"] = quarantine(warehouse, feed)
+    for feed in TRACKED_FEEDS:
+        views[feed.log_name] = source.change_log(feed).read()
+        if feed.keys:
+            views[f"conflicts_{feed.name}"] = conflicts(warehouse, feed)
+    for mart in MARTS:
+        if (table := mart_table(warehouse, mart)).exists():
+            views[mart.name] = table.read()
+
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

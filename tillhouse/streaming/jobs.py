@@ -27,7 +27,7 @@ from tillhouse.plans.staging.applying import conflicts, run_log
 from tillhouse.plans.staging.tables import backfill_missing, start_empty
 from tillhouse.schemas import FEEDS, ORDER_ITEMS, ORDERS, TRACKED_FEEDS, WEB_EVENTS, Feed
 from tillhouse.sources.landing import open_landing
-from tillhouse.sources.warehouse import Warehouse, open_raw_layer
+from tillhouse.sources.warehouse import ContinuedExport, Warehouse, open_raw_layer
 from tillhouse.streaming.arrivals import arrivals_stream
 from tillhouse.streaming.changes import catch_up, staging_streams
 from tillhouse.streaming.running import run_streams
@@ -61,16 +61,21 @@ def landing_to_marts(
 ) -> DataFrame:
     """Carry new files through raw and staging into all three marts; return the daily revenue.
 
-    Staging starts from the first load in ``data_dir``, which is also the landing area unless
-    ``landing_dir`` names another. From there on it follows the warehouse's own raw tables.
+    The first load is in ``data_dir``: the warehouse itself, or an export whose own change logs then
+    play no role. It is also the landing area unless ``landing_dir`` names another.
     """
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    backfill_missing(open_raw_layer(spark, data_dir), warehouse, FEEDS, now or wall_clock())
+    source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    if not isinstance(source, Warehouse):
+        source = ContinuedExport(spark, data_dir, warehouse)
+    elif source != warehouse:
+        raise ValueError(f"{data_dir} is a warehouse, so it must also be the warehouse_dir.")
+
+    backfill_missing(source, warehouse, FEEDS, now or wall_clock())
     loading = arrivals_stream(open_landing(spark, landing_dir or data_dir), warehouse, now)
     run_streams([loading])
-    catch_up(warehouse, warehouse, TRACKED_FEEDS, MARTS, now)
+    catch_up(source, warehouse, TRACKED_FEEDS, MARTS, now)
     if every:
-        following = staging_streams(warehouse, warehouse, TRACKED_FEEDS, MARTS, now)
+        following = staging_streams(source, warehouse, TRACKED_FEEDS, MARTS, now)
         run_streams([loading, *following], every)
     return mart_table(warehouse, DAILY_REVENUE).read().orderBy("jour")
 
