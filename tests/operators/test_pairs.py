@@ -19,12 +19,14 @@ def test_pairs_are_exact_when_groups_span_several_blocks(spark, at_least):
     expected = [(*pair, *map(supports.get, pair), n) for pair, n in shared.items() if n >= at_least]
 
     memberships = [(number, member) for number, group in enumerate(groups) for member in group]
+    memberships += random.choices(memberships, k=60)
     found = frequent_pairs(frame(spark, "group int, member int", memberships), at_least, 4)
-    assert bag(found) == bag(expected)
+    assert bag(found) == bag([(*row, len(groups)) for row in expected])
 
 
 def test_a_giant_group_counts_without_its_five_billion_pairs_being_listed(spark):
     giant = spark.range(100_000).selectExpr("0L AS group", "id AS member")
     small = frame(spark, "group int, member int", [(1, 5), (1, 6)])
     others = spark.range(100_000).selectExpr("id + 2 AS group", "id AS member")
-    assert bag(frequent_pairs(giant.union(small).union(others), 2)) == {(5, 6, 3, 3, 2): 1}
+    found = frequent_pairs(giant.union(small).union(others), 2)
+    assert bag(found) == {(5, 6, 3, 3, 2, 100_002): 1}

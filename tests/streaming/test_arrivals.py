@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import add_file, bag, rows_of, run_sql, write_files
 from tillhouse.cli import sql
 from tillhouse.plans.history.jobs import rebuild_dropped_orders
-from tillhouse.plans.ingest.jobs import ingest_all_feeds
+from tillhouse.plans.ingest.jobs import ingest_all_feeds, load_orders
 from tillhouse.schemas import ORDER_ITEMS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import load_spec
@@ -48,6 +48,15 @@ def test_a_file_name_is_loaded_once(spark, tmp_path, warehouse_dir, land):
     }
 
 
+def test_loose_files_belong_to_the_feed_that_they_are_named_after(spark, tmp_path, warehouse_dir):
+    landing_dir = write_files(tmp_path / "in", {"orders.csv": "id\nO1", "ordersX.csv": "id\nX"})
+    load_orders(spark, landing_dir, warehouse_dir)
+    write_files(landing_dir, {"orders_day2.csv": "id\nO2", "orders_old/a.csv": "id\nX"})
+    jobs.load_new_files(spark, landing_dir, warehouse_dir)
+    stored = Warehouse(spark, warehouse_dir).stored_rows(ORDERS)
+    assert bag(stored.select("order_id")) == {("O1",): 1, ("O2",): 1}
+
+
 def test_a_delivery_that_was_half_loaded_is_completed(spark, tmp_path, warehouse_dir, monkeypatch):
     landing_dir, load_more = write_files(tmp_path / "landing", MONDAY), arrivals.load_more
 

@@ -10,7 +10,7 @@ from tests.messy_shop import Deliveries
 from tillhouse.defaults import NOW
 from tillhouse.plans.marts import refresh
 from tillhouse.plans.marts.definitions import MARTS
-from tillhouse.plans.staging.applying import run_log
+from tillhouse.plans.staging import applying
 from tillhouse.plans.staging.jobs import stage_orders
 from tillhouse.schemas import ORDER_ITEMS, ORDERS, TRACKED_FEEDS, WEB_EVENTS
 from tillhouse.sources.export import Export
@@ -29,7 +29,7 @@ def assert_current(warehouse, data_dir, marts=()):
         "merged_orders": warehouse.staging(ORDERS).read(),
         "merged_order_items": warehouse.staging(ORDER_ITEMS).read(),
         "appended_web_events": warehouse.staging(WEB_EVENTS).read(),
-        "staging_run_log": run_log(warehouse, TRACKED_FEEDS),
+        "staging_run_log": applying.run_log(warehouse, TRACKED_FEEDS),
         **{f"refreshed_{mart.name}": refresh.mart_table(warehouse, mart).read() for mart in marts},
     }
     for spec, rows in stored.items():
@@ -45,6 +45,13 @@ def test_everything_is_current_after_each_delivery(spark, deliveries, warehouse_
         assert_current(Warehouse(spark, warehouse_dir), deliveries.folder, MARTS)
 
 
+def test_a_long_backlog_is_merged_in_several_commits(spark, messy_dir, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(applying, "BATCHES_PER_MERGE", 4)
+    merged = jobs.stream_merge_orders(spark, messy_dir, warehouse_dir)
+    assert bag(merged) == bag(run_sql(messy_dir, load_spec("merged_orders")))
+    assert Warehouse(spark, warehouse_dir).staging(ORDERS).increments_since_compaction() == 2
+
+
 def test_a_run_that_fails_between_two_steps_resumes(spark, messy_dir, warehouse_dir, monkeypatch):
     apply_batches = changes.apply_batches
 

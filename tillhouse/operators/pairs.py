@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.sieve import candidate_rows, ruled_out_rows
 from tillhouse.session import materialize
 
 # Groups up to this size are paired within one row, which is cheaper than setting them aside.
@@ -26,25 +27,37 @@ _OPEN_QUESTIONS = """
                   g -> named_struct('group', g, 'member', first))))
 """
 
+# The most that those groups can add. A member that set none aside is in no large group at all.
+_MOST_TO_GAIN = """
+    IF(size(first_aside) > 0 AND size(second_aside) > 0, size(first_aside) + size(second_aside), 0)
+"""
+
 
 def frequent_pairs(
     memberships: DataFrame, at_least: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each ``first`` and larger ``second`` member that have ``at_least`` groups in common.
 
-    ``memberships`` has one row per ``group`` and ``member``, and is read several times. The result
-    counts the ``shared`` groups, and each member's own as ``first_groups`` and ``second_groups``.
+    ``memberships`` has rows of a ``group`` and a ``member``, which may repeat. The result counts
+    each member's groups as ``first_groups`` and ``second_groups``, the ``shared`` ones, and
+    ``all_groups``.
     """
-    supports = memberships.groupBy("member").agg(F.count("*").alias("groups"))
-    supports = materialize(supports.where(F.col("groups") >= at_least))
-    eligible = materialize(_with_group_size(lookup(memberships, supports, ["member"], "left_semi")))
+    small, large = _small_and_large(memberships, block_size)
+    supports = materialize(
+        small.select(F.explode("members").alias("member"))
+        .unionByName(large.select("member"))
+        .groupBy("member")
+        .agg(F.count("*").alias("groups"))
+        .where(F.col("groups") >= at_least)
+    )
+    all_groups = small.select("group").union(large.select("group").distinct()).agg(F.count("*"))
 
-    large = eligible.where(F.col("size") > block_size)
-    largest = top_per_group(large, ["member"], [F.desc("size"), "group"], at_least - 1)
+    eligible = _with_group_size(lookup(large, supports, ["member"], "left_semi"))
+    largest = top_per_group(eligible, ["member"], [F.desc("size"), "group"], at_least - 1)
     set_aside = materialize(largest.select("group", "member"))
-    left_in_large = large.drop("size").join(set_aside, ["group", "member"], "left_anti")
-    small = eligible.where(F.col("size") <= block_size)
-    candidates = _count_pairs(small.unionByName(_with_group_size(left_in_large)), block_size)
+    remaining = eligible.drop("size").join(set_aside, ["group", "member"], "left_anti")
+    tiles = small.selectExpr("members AS firsts", "members AS seconds")
+    candidates = _count_pairs(tiles.unionByName(_tiles(remaining, block_size)))
 
     aside_lists = set_aside.groupBy("member").agg(F.collect_list("group").alias("aside"))
     members = supports.join(aside_lists, "member", "left").selectExpr(
@@ -53,7 +66,19 @@ def frequent_pairs(
     for side in ("first", "second"):
         facts = members.toDF(side, f"{side}_groups", f"{side}_aside")
         candidates = lookup(candidates, facts, [side])
-    return _completed(candidates, large, at_least)
+    return _completed(candidates, large, at_least).withColumn("all_groups", all_groups.scalar())
+
+
+def _small_and_large(memberships: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The ``members`` of each group that surely fits a block, and the memberships of the others."""
+    memberships = materialize(memberships)
+    sizes = memberships.groupBy("group").count()
+    crowded = materialize(sizes.where(F.col("count") > block_size).select("group"))
+    members = F.collect_set("member").alias("members")
+    return (
+        materialize(ruled_out_rows(memberships, crowded).groupBy("group").agg(members)),
+        materialize(candidate_rows(memberships, crowded).distinct()),
+    )
 
 
 def _with_group_size(memberships: DataFrame) -> DataFrame:
@@ -61,36 +86,40 @@ def _with_group_size(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, sizes.where("size > 1"), ["group"])
 
 
-def _count_pairs(memberships: DataFrame, block_size: int) -> DataFrame:
-    """How many groups each pair has ``shared``. No row holds more than two blocks of a group."""
+def _tiles(memberships: DataFrame, block_size: int) -> DataFrame:
+    """For each two blocks of each group, the members of one as ``firsts`` and the ``seconds``."""
     blocks = f"ceil(size / {block_size})"
     return (
-        memberships.selectExpr(
-            "group",
-            "member",
-            f"pmod(xxhash64(member), {blocks}) AS block",
-            f"explode(sequence(0L, {blocks} - 1)) AS partner",
-        )
-        .groupBy(
-            "group",
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
+        _with_group_size(memberships)
+        .withColumn("own", F.expr(f"pmod(xxhash64(member), {blocks})"))
+        .withColumn("other", F.expr(f"explode(sequence(0L, {blocks} - 1))"))
+        .withColumn("leads", F.expr("explode(array(true, false))"))
+        .groupBy("group", F.expr("IF(leads, own, other)"), F.expr("IF(leads, other, own)"))
+        .agg(
+            F.expr("collect_list(member) FILTER (WHERE leads) AS firsts"),
+            F.expr("collect_list(member) FILTER (WHERE NOT leads) AS seconds"),
         )
-        .agg(F.collect_list(F.struct("member", "block")).alias("members"))
-        .selectExpr("low_block = high_block AS one_block", "members", "explode(members) AS a")
-        .selectExpr("one_block", "a", "explode(members) AS b")
-        .where("a.member < b.member AND (one_block OR a.block != b.block)")
-        .groupBy(F.expr("a.member AS first"), F.expr("b.member AS second"))
+        .select("firsts", "seconds")
+    )
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    return (
+        tiles.selectExpr("explode(firsts) AS first", "seconds")
+        .selectExpr("first", "explode(seconds) AS second")
+        .where("first < second")
+        .groupBy("first", "second")
         .agg(F.count("*").alias("shared"))
     )
 
 
 def _completed(candidates: DataFrame, large: DataFrame, at_least: int) -> DataFrame:
     """Add to each count the groups that one member set aside and the other is in."""
-    hopeful = candidates.where(f"shared + size(first_aside) + size(second_aside) >= {at_least}")
+    hopeful = candidates.where(f"shared + {_MOST_TO_GAIN} >= {at_least}")
+    answers = large.withColumn("is_member", F.lit(True))
     return (
-        lookup(hopeful.selectExpr("*", _OPEN_QUESTIONS), large, ["group", "member"], "left")
+        lookup(hopeful.selectExpr("*", _OPEN_QUESTIONS), answers, ["group", "member"], "left")
         .groupBy("first", "second", "first_groups", "second_groups")
-        .agg(F.expr("max(shared) + count(size) AS shared"))
+        .agg(F.expr("max(shared) + count(is_member) AS shared"))
         .where(F.col("shared") >= at_least)
     )

@@ -33,9 +33,10 @@ def latest_orders(
     The ``first_look`` newest orders nearly always fill the tile, and finding them takes no shuffle.
     Only if they do not are all orders joined.
     """
-    newest = materialize(orders.orderBy(F.desc("order_date")).limit(first_look))
-    # The limit may have cut through the orders of the earliest time among them.
-    whole = newest.where(F.col("order_date") > newest.agg(F.min("order_date")).scalar())
+    newest = materialize(orders.orderBy(F.desc("order_date"), "order_id").limit(first_look))
+    # The limit may have cut through the rows of the last order among them.
+    last = newest.orderBy("order_date", F.desc("order_id")).limit(1)
+    whole = newest.join(F.broadcast(last), ["order_date", "order_id"], "left_anti")
     buyers = candidate_rows(customers, newest.select("customer_id"))
     tile = materialize(_newest_pairs(whole, buyers, count))
     if tile.count() < count:

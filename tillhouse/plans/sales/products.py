@@ -64,15 +64,13 @@ def revenue_by_tag(orders: DataFrame, items: DataFrame, catalogue: DataFrame) ->
 def basket_pairs(orders: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
     """The product pairs that share at least ``min_baskets`` orders, with confidence and lift."""
     lines = rows_with_keys(items.select("order_id", "product_id"), orders, ["order_id"])
-    baskets = materialize(lines.distinct().toDF("group", "member"))
-    all_baskets = baskets.agg(F.count_distinct("group")).scalar()
-    return frequent_pairs(baskets, min_baskets).select(
-        F.col("first").alias("product_a"),
-        F.col("second").alias("product_b"),
-        F.col("shared").alias("baskets"),
-        F.expr("shared / first_groups AS confidence_ab"),
-        F.expr("shared / second_groups AS confidence_ba"),
-        (F.expr("shared / first_groups") / (F.col("second_groups") / all_baskets)).alias("lift"),
+    return frequent_pairs(lines.toDF("group", "member"), min_baskets).selectExpr(
+        "first AS product_a",
+        "second AS product_b",
+        "shared AS baskets",
+        "shared / first_groups AS confidence_ab",
+        "shared / second_groups AS confidence_ba",
+        "shared / first_groups / (second_groups / all_groups) AS lift",
     )
 
 

@@ -8,6 +8,7 @@ It comes in two forms that offer the same views, each naming a row's file in ``f
   small files are best kept.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -85,7 +86,10 @@ class PackedLanding:
 
 @dataclass(frozen=True)
 class FolderLanding:
-    """The files below ``root``. Spark skips files of zero bytes, so they count as not landed."""
+    """The files below ``root``. Spark skips files of zero bytes, so they count as not landed.
+
+    A loose file such as ``orders.csv`` or ``orders_monday.csv`` counts as lying in ``orders/``.
+    """
 
     spark: SparkSession
     root: str
@@ -136,11 +140,14 @@ class FolderLanding:
         return replace(self, delivered=[row.file_name for row in arrived.collect()])
 
     def _paths(self, folder: str) -> list[str]:
+        """Where the files of ``folder`` are, or with an empty name all files."""
+        own = re.compile(rf"{folder}(/.+|(_[^/]*)?\..+)" if folder else ".+")
         if self.delivered is not None:
-            names = (name for name in self.delivered if name.startswith(f"{folder}/") or not folder)
-            return [f"{self.root}/{name}" for name in names]
-        path = f"{self.root}/{folder}"
-        return [path] if folders.has_files(self.spark, path) else []
+            return [f"{self.root}/{name}" for name in self.delivered if own.fullmatch(name)]
+        pattern = f"{folders.literal(self.root)}/{folder}{{,_*}}.*"
+        loose = folders.matching(self.spark, pattern) if folder else []
+        nested = f"{self.root}/{folder}"
+        return [*loose, nested] if folders.has_files(self.spark, nested) else loose
 
     def _read(self, reader: DataFrameReader, folder: str) -> DataFrame:
         paths = [folders.literal(path) for path in self._paths(folder)]

@@ -211,10 +211,11 @@ class Table:
         labels = (f"{name}-{value:d}" for name, value in marks.items())
         path = ".".join([f"{self.path}/v{number:06d}", kind, *labels])
 
+        # Changes and reports come thinly spread over many tasks, each of which would leave a file.
         rows = self._conform(rows)
         if kind in (APPEND, PATCH):
-            rows = rows.withColumn("written_in", F.lit(number))
-        parts = {"rows": rows, **reports}
+            rows = rows.withColumn("written_in", F.lit(number)).hint("rebalance")
+        parts = {"rows": rows, **{name: each.hint("rebalance") for name, each in reports.items()}}
         draft = f"{self.path}/draft-{uuid.uuid4().hex}"
         in_parallel(self.spark, lambda name: parts[name].write.parquet(f"{draft}/{name}"), parts)
 

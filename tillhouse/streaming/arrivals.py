@@ -42,7 +42,7 @@ def arrivals_stream(
 
             in_parallel(warehouse.spark, load_feed, TRACKED_FEEDS)
 
-    folder = F.substring_index("file_name", "/", 1)
-    tracked = landing.arrivals().where(folder.isin([feed.name for feed in TRACKED_FEEDS]))
+    names = "|".join(feed.name for feed in TRACKED_FEEDS)
+    tracked = landing.arrivals().where(F.col("file_name").rlike(f"^({names})"))
     loads = "-".join(str(warehouse.load_number(feed)) for feed in TRACKED_FEEDS)
     return Stream(tracked, load, warehouse.checkpoint(f"arrivals-{loads}"))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import inserts
 from tillhouse.plans.staging.cleaning import clean
-from tillhouse.schemas import COUNT, MOMENT, TEXT, WEB_EVENTS, schema_of
-from tillhouse.session import cached
-from tillhouse.sources.table import Table, patch_of
+from tillhouse.schemas import ACTION, COUNT, DELETE, INSERT, MOMENT, TEXT, WEB_EVENTS, schema_of
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import RawLayer, Warehouse
 from tillhouse.streaming.running import Stream, compact_if_due
 
@@ -40,8 +39,7 @@ def stream(source: RawLayer, warehouse: Warehouse, now: datetime | None) -> Stre
     windows = table(warehouse)
 
     def overwrite(changed: DataFrame, _epoch: int) -> None:
-        with cached(changed):
-            windows.patch(patch_of(changed.select(*windows.keys), changed))
+        windows.patch(changed.withColumn(ACTION, F.explode(F.lit([DELETE, INSERT]))))
         compact_if_due(windows)
 
     events = clean(WEB_EVENTS, inserts(source.change_log(WEB_EVENTS).stream()), now)
