@@ -43,6 +43,13 @@ def test_captured_changes_lead_from_one_state_to_the_other(spark, before, after)
     assert bag(changes.table_as_of(start, captured)) == bag(after)
 
 
+def test_too_many_deletes_to_filter_give_the_same_state(spark, monkeypatch):
+    monkeypatch.setattr(changes, "USEFUL_KEYS", 1)
+    kept, gone = ("a", None), ("b", "x")
+    log = log_of(spark, [(kept, "DELETE", 1), (gone, "DELETE", 1), (gone, "DELETE", 2)])
+    assert bag(changes.table_as_of(frame(spark, COLUMNS, [kept, kept, gone]), log)) == {kept: 1}
+
+
 def test_netting_leaves_one_pair_of_a_chain_of_updates(spark):
     entries = [
         (("a", "1"), "DELETE", 1),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment
 from tillhouse.operators.expand import repeat_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sieve import candidate_rows, ruled_out_rows
+from tillhouse.operators.sieve import USEFUL_KEYS, candidate_rows, ruled_out_rows
 from tillhouse.schemas import (
     ACTION,
     BATCH_ID,
@@ -77,18 +77,23 @@ def table_as_of(first_load: DataFrame, log: DataFrame, at: datetime | None = Non
 def copies_as_of(first_load: DataFrame, log: DataFrame, **moments: datetime | None) -> DataFrame:
     """The table at several named moments: rows with the number of copies they stand for at each.
 
-    Only rows that the log may have deleted are shuffled and summed. All others are passed on one
-    by one, so a row can occur more than once.
+    Unless the deletes are too many to tell, only rows that may have been deleted are shuffled and
+    summed. All others are passed on one by one, so a row can occur more than once.
     """
+
+    def settled(rows: DataFrame) -> DataFrame:
+        never_negative = {name: F.greatest(name, F.lit(0)) for name in moments}
+        return _summed(rows, list(moments)).withColumns(never_negative)
+
     loaded = first_load.withColumns({name: F.lit(1) for name in moments})
     logged = log.withColumns({name: _weight(until=at) for name, at in moments.items()})
     entries = loaded.unionByName(logged.drop(*CHANGE_COLUMNS))
 
     hashable = (field.name for field in first_load.schema if field.dataType != JSON)
     deleted = entries.where(" OR ".join(f"{name} < 0" for name in moments)).select(*hashable)
-    contested = _summed(candidate_rows(entries, deleted), list(moments))
-    never_negative = contested.withColumns({name: F.greatest(name, F.lit(0)) for name in moments})
-    return ruled_out_rows(entries, deleted).unionByName(never_negative)
+    if deleted.count() > USEFUL_KEYS:
+        return settled(entries)
+    return ruled_out_rows(entries, deleted).unionByName(settled(candidate_rows(entries, deleted)))
 
 
 def net_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:

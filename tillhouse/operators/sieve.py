@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 WORDS = 2**21
 
+# With more keys than this, the filter lets so much through that it is not worth a second scan.
+USEFUL_KEYS = 16 * WORDS
+
 # A key sets six bits of one word. The top of its hash picks the bits and the bottom the word.
 _BITS = " | ".join(f"shiftleft(1L, int((key_hash >> {shift}) & 63))" for shift in range(28, 64, 6))
 

@@ -29,8 +29,8 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """All changes logged so far."""
-        paths = map(folders.literal, folders.matching(self.spark, self.pattern))
-        return later_than(self.spark.read.schema(self.schema).parquet(*paths), self.starts_after)
+        paths = folders.matching(self.spark, self.pattern)
+        return later_than(folders.read_parquet(self.spark, paths, self.schema), self.starts_after)
 
     def stream(self) -> DataFrame:
         """The changes as they are logged. A trigger takes all new files, so it cuts no batch."""

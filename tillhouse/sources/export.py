@@ -26,10 +26,10 @@ class Export:
         """A glob pattern for one table; a file stream accepts a single file only in this form."""
         return f"{folders.literal(self.root)}/{{{name}}}.parquet"
 
-    def table(self, name: str, schema: StructType) -> DataFrame:
-        """The table called ``name``."""
-        path = folders.literal(f"{self.root}/{name}.parquet")
-        return self.spark.read.schema(_with_json_as_text(schema)).parquet(path)
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table called ``name``; without a schema, with whatever columns it has."""
+        reader = self.spark.read.schema(_with_json_as_text(schema)) if schema else self.spark.read
+        return reader.parquet(folders.literal(f"{self.root}/{name}.parquet"))
 
     def load_number(self, _feed: Feed) -> int:
         """A number that changes whenever the raw table is loaded afresh; an export never is."""

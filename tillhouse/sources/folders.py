@@ -1,8 +1,10 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,6 +43,14 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet files at exactly these paths; without any, a table that Spark knows is empty."""
+    if paths:
+        return spark.read.schema(schema).parquet(*map(literal, paths))
+    nulls = (f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished folder its final name, so that readers see all of it at once."""
     file_system, source = _resolve(spark, draft)

@@ -60,7 +60,7 @@ class PackedLanding:
 
     def parquet_records(self, folder: str) -> DataFrame:
         """The records of the Parquet files, with whatever fields they have."""
-        return self.export.spark.read.parquet(self.export.pattern(f"landing_{folder}"))
+        return self.export.table(f"landing_{folder}")
 
     def arrivals(self) -> DataFrame:
         """A stream with a row for each text file as it lands."""

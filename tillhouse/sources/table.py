@@ -123,7 +123,7 @@ class Table:
 
     def report(self, name: str, schema: StructType) -> DataFrame:
         """The reports called ``name`` of all writes since the table was last replaced."""
-        return self.spark.read.schema(schema).parquet(*self._report_paths().get(name, ()))
+        return folders.read_parquet(self.spark, self._report_paths().get(name, ()), schema)
 
     def increments_pattern(self) -> str:
         """A glob pattern for the rows of all appends and patches, present and future."""
@@ -143,8 +143,10 @@ class Table:
 
     def compact(self) -> None:
         """Write the rows and reports out in one piece, so that readers need no earlier folder."""
-        found = self._report_paths()
-        reports = {name: self.spark.read.parquet(*paths) for name, paths in found.items()}
+        reports = {
+            name: self.spark.read.parquet(*map(folders.literal, paths))
+            for name, paths in self._report_paths().items()
+        }
         self._publish(COMPACT, self.read(), None, reports)
 
     def _in_use(self, version: int | None = None) -> list[Version]:
@@ -161,12 +163,12 @@ class Table:
         parts = f"{folders.literal(self.path)}/v{{{numbers}}}.*/*"
         found: dict[str, list[str]] = {}
         for path in folders.matching(self.spark, parts):
-            found.setdefault(path.rpartition("/")[2], []).append(folders.literal(path))
+            found.setdefault(path.rpartition("/")[2], []).append(path)
         return {name: paths for name, paths in found.items() if name != "rows"}
 
     def _rows(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
-        paths = (f"{folders.literal(each.path)}/rows" for each in versions)
-        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+        paths = [f"{each.path}/rows" for each in versions]
+        return folders.read_parquet(self.spark, paths, schema or self.schema)
 
     def _apply(
         self, rows: DataFrame, increments: Sequence[Version], concerning: DataFrame | None = None
