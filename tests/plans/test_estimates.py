@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import rows_of, run_sql
 from tillhouse.plans.sales.jobs import approx_basket_percentiles, approx_frequent_products
 from tillhouse.plans.sales.products import frequent_products
+from tillhouse.plans.sales.revenue import basket_percentiles
 from tillhouse.plans.web.jobs import approx_daily_visitors
 from tillhouse.specs import load_spec
 
@@ -49,6 +50,15 @@ def test_percentiles_are_amounts_of_nearly_the_right_rank(spark, folder):
             assert min(abs(rank - share * count) for rank in ranks) <= 0.001 * count + 1
 
 
+def test_percentiles_stay_close_when_many_tasks_share_a_month(spark):
+    orders = spark.range(0, 10**6, 1, 40).selectExpr(
+        "DATE '2026-01-01' AS order_date", "decimal(id * 7919 % 1000000) AS total_amount"
+    )
+    ((_, count, *estimates),) = basket_percentiles(orders).collect()
+    expected = [share * count for share in (0.5, 0.9, 0.99)]
+    assert list(map(int, estimates)) == pytest.approx(expected, abs=0.001 * count)
+
+
 def test_visitor_counts_are_within_five_percent(spark, folder):
     exact = f"""
         WITH events AS (SELECT *, "timestamp"::DATE AS day FROM ({load_spec("staged_web_events")}))

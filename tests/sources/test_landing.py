@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import EXPORT_TABLES, arrow_table, bag, write_files
+from tests.helpers import EXPORT_TABLES, add_file, arrow_table, bag, write_files
 from tests.messy_shop import messy_shop
 from tillhouse.plans.ingest import jobs
 from tillhouse.plans.ingest.records import read_records
-from tillhouse.schemas import FEEDS, ORDERS
+from tillhouse.schemas import FEEDS, ORDERS, WEB_EVENTS
 from tillhouse.sources.landing import open_landing
 
 
@@ -49,6 +49,18 @@ def test_a_large_csv_file_is_split_and_loses_only_its_header(spark, tmp_path):
     assert bag(records.select("order_id")) == {("O1",): 1000}
 
 
+@pytest.mark.parametrize(
+    ("feed", "body"),
+    [(ORDERS, "id" + "\nO1" * 999), (WEB_EVENTS, str([1] * 999))],
+    ids=["csv", "json"],
+)
+def test_the_records_of_one_packed_file_are_shared_among_tasks(spark, tmp_path, feed, body):
+    add_file(tmp_path, "landing_files", [(f"{feed.name}/large", "2026-09-15", body)])
+    records = read_records(open_landing(spark, str(tmp_path)), feed)
+    tasks = bag(records.select(F.spark_partition_id()))
+    assert (len(tasks), tasks.total()) == (spark.sparkContext.defaultParallelism, 999)
+
+
 def test_a_filter_on_the_name_leaves_other_files_unread(spark, tmp_path):
     # The archive is corrupt on purpose, so that opening it would fail.
     folder = write_files(tmp_path, {"web_events/a.json": "1", "web_events/b.gz": "no archive"})

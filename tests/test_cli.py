@@ -43,3 +43,9 @@ def test_sql_sees_the_tables_by_name(spark, messy_dir):
         FROM stg_orders LEFT JOIN stg_order_items USING (order_id) GROUP BY 1"""
     found = cli.sql(spark.newSession(), messy_dir, statement)
     assert bag(found) == bag(run_sql(messy_dir, load_spec("daily_revenue")))
+
+
+def test_sql_can_look_back_in_time(spark, messy_dir):
+    a_minute_ago = datetime(2026, 9, 14, 23, 59)
+    found = cli.sql(spark.newSession(), messy_dir, "SELECT * FROM past_orders", as_of=a_minute_ago)
+    assert bag(found) == bag(run_sql(messy_dir, load_spec("orders_a_minute_ago")))

@@ -45,9 +45,15 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def sql(spark: SparkSession, data_dir: str, statement: str, now: datetime = NOW) -> DataFrame:
+def sql(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str,
+    now: datetime = NOW,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Run Spark SQL over the raw tables, change logs, staging tables, their reports and marts."""
-    register_views(spark, data_dir, now)
+    register_views(spark, data_dir, now, as_of)
     return spark.sql(statement)
 
 

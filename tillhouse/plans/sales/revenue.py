@@ -11,7 +11,7 @@ from tillhouse.schemas import MONEY
 from tillhouse.session import materialize
 
 # A percentile's rank is off by at most the month's number of orders divided by this.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2500
 
 
 def category_rollup(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.functions.jsons import STRICT_JSON
 from tillhouse.functions.text import null_if_token
 from tillhouse.operators.expand import computed_once
 from tillhouse.schemas import JSON, TEXT, schema_of
-from tillhouse.sources.splits import spread
+from tillhouse.sources.splits import deal_out, spread
 
 # Fields may be enclosed in double quotes, within which a doubled quote means one.
 CSV_OPTIONS = {"escape": '"'}
@@ -31,7 +31,7 @@ def text_schema(fields: Sequence[str]) -> StructType:
 def read_csv(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each non-empty ``line`` as text ``fields``. Missing ones are null, extra ones dropped."""
     record = F.from_csv("line", text_schema(fields).simpleString(), CSV_OPTIONS)
-    parsed = computed_once(spread(lines.where("line != ''")), record=record)
+    parsed = computed_once(lines.where("line != ''"), record=record)
     return without_null_tokens(parsed.select("file_name", "record.*"), fields)
 
 
@@ -45,7 +45,7 @@ def read_json(documents: DataFrame) -> DataFrame:
 
     An empty body has no records. A malformed one gives a single row with a null record.
     """
-    return spread(_json_records(documents, "body", F.col("body").rlike(r"^\s*\[")))
+    return deal_out(_json_records(spread(documents), "body", F.col("body").rlike(r"^\s*\[")))
 
 
 def read_json_lines(lines: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def _json_records(texts: DataFrame, text: str, is_list: Column) -> DataFrame:
     enveloped = F.concat(F.lit(f'{{"parts":{{"{opening}":'), as_list, F.lit(f',"{closing}":[]}}}}'))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unparsed"}
     parsed = computed_once(
-        spread(texts.where(f"{text} != ''")),
+        texts.where(f"{text} != ''"),
         envelope=F.from_json(enveloped, _ENVELOPE, options),
         is_list=is_list,
     )

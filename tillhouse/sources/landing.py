@@ -20,6 +20,7 @@ from tillhouse.sources import folders
 from tillhouse.sources.changelog import ANY_FILE_AGE
 from tillhouse.sources.export import Export
 from tillhouse.sources.formats import CSV_OPTIONS, read_csv, text_schema, without_null_tokens
+from tillhouse.sources.splits import deal_out
 
 _PACKED_FILES = schema_of(file_name=TEXT, modified_at=MOMENT, body=TEXT)
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -81,7 +82,7 @@ class PackedLanding:
 
     def _numbered_lines(self, folder: str) -> DataFrame:
         lines = F.posexplode(F.split("body", "\r?\n")).alias("number", "line")
-        return self._files_in(folder).select("file_name", lines)
+        return deal_out(self._files_in(folder).select("file_name", lines))
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ class FolderLanding:
 
     def listing(self) -> DataFrame:
         """The name, size and arrival time of each file. No file is opened."""
-        return self._read(self.spark.read.format("binaryFile"), "").select(
+        return self._read(self.spark.read.format("binaryFile")).select(
             "file_name",
             F.col("length").alias("size_bytes"),
             F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
@@ -140,17 +141,17 @@ class FolderLanding:
         return replace(self, delivered=[row.file_name for row in arrived.collect()])
 
     def _paths(self, folder: str) -> list[str]:
-        """Where the files of ``folder`` are, or with an empty name all files."""
-        own = re.compile(rf"{folder}(/.+|(_[^/]*)?\..+)" if folder else ".+")
+        """The files of ``folder``, or folders that hold them."""
         if self.delivered is not None:
-            return [f"{self.root}/{name}" for name in self.delivered if own.fullmatch(name)]
-        pattern = f"{folders.literal(self.root)}/{folder}{{,_*}}.*"
-        loose = folders.matching(self.spark, pattern) if folder else []
+            own = re.compile(rf"{folder}(/|\.|_[^/]*\.)")
+            return [f"{self.root}/{name}" for name in self.delivered if own.match(name)]
+        loose = folders.matching(self.spark, f"{folders.literal(self.root)}/{folder}{{,_*}}.*")
         nested = f"{self.root}/{folder}"
         return [*loose, nested] if folders.has_files(self.spark, nested) else loose
 
-    def _read(self, reader: DataFrameReader, folder: str) -> DataFrame:
-        paths = [folders.literal(path) for path in self._paths(folder)]
+    def _read(self, reader: DataFrameReader, folder: str | None = None) -> DataFrame:
+        """The rows of the files of ``folder``, or of all files, each with its ``file_name``."""
+        paths = [folders.literal(path) for path in (self._paths(folder) if folder else [self.root])]
         return reader.option("recursiveFileLookup", True).load(paths).select(self._file_name(), "*")
 
     def _file_name(self) -> Column:

@@ -11,17 +11,23 @@ ENOUGH_FILES = 8
 ENOUGH_BYTES_PER_CORE = 256 * 2**20
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Share ``rows`` evenly among all cores. For the records of files of very uneven size."""
+    return rows.repartition(_cores(rows))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal ``rows`` out to all cores before costly work, unless their input is already in pieces.
+    """Deal ``rows`` out before costly work, unless their input is already in enough pieces.
 
-    A Parquet row group or a JSON document is read by one task, which would otherwise parse all of
-    it alone. A micro-batch, whose files are not known, is always dealt out.
+    A Parquet row group is read by one task, which would otherwise parse all its text alone. A
+    micro-batch, whose files are not known, is always dealt out.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     files = [] if rows.isStreaming else rows.inputFiles()
     if len(files) >= ENOUGH_FILES:
         return rows
-    if sum(folders.size(spark, unquote(file)) for file in files) >= cores * ENOUGH_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores)
+    size = sum(folders.size(rows.sparkSession, unquote(file)) for file in files)
+    return rows if size >= _cores(rows) * ENOUGH_BYTES_PER_CORE else deal_out(rows)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

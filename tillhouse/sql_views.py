@@ -3,6 +3,7 @@
 =====================  ==========================================================================
 ``raw_<feed>``         The raw table.
 ``<feed>_changes``     Its change log, with the feed in the singular as in ``order_changes``.
+``past_<feed>``        The raw table as it was at the time ``as_of``, if one is given.
 ``stg_<feed>``         The staging table, or the cleaned raw rows if there is none yet.
 ``quarantine_<feed>``  The rows and changes that did not fit the staging table.
 ``conflicts_<feed>``   The keys that a batch left unchanged because it contradicted itself.
@@ -16,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tillhouse.defaults import NOW
+from tillhouse.operators.changes import table_as_of
 from tillhouse.plans.ingest.loading import load_history
 from tillhouse.plans.marts.definitions import MARTS
 from tillhouse.plans.marts.refresh import mart_table
@@ -25,7 +27,9 @@ from tillhouse.schemas import FEEDS, TRACKED_FEEDS
 from tillhouse.sources.warehouse import Warehouse, open_raw_layer
 
 
-def register_views(spark: SparkSession, data_dir: str, now: datetime = NOW) -> list[str]:
+def register_views(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, as_of: datetime | None = None
+) -> list[str]:
     """Register the views, each showing its table as it is at this moment. Returns their names."""
     source, warehouse = open_raw_layer(spark, data_dir), Warehouse(spark, data_dir)
     views = {"load_history": load_history(warehouse, FEEDS)}
@@ -34,7 +38,9 @@ def register_views(spark: SparkSession, data_dir: str, now: datetime = NOW) -> l
         views[f"stg_{feed.name}"] = staged(spark, data_dir, feed, now)
         views[f"quarantine_{feed.name}"] = quarantine(warehouse, feed)
     for feed in TRACKED_FEEDS:
-        views[feed.log_name] = source.change_log(feed).read()
+        views[feed.log_name] = log = source.change_log(feed).read()
+        if as_of:
+            views[f"past_{feed.name}"] = table_as_of(source.first_load(feed), log, as_of)
         if feed.keys:
             views[f"conflicts_{feed.name}"] = conflicts(warehouse, feed)
     for mart in MARTS:
