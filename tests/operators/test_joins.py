@@ -1,11 +1,14 @@
 """Joins with hot and null keys."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, executed_plan, frame
+from tillhouse.operators import joins
 from tillhouse.operators.joins import (
     BROADCAST_ROWS,
     broadcast_if_few,
+    join_dimension,
     left_join_many,
     lookup,
     rows_with_keys,
@@ -13,7 +16,7 @@ from tillhouse.operators.joins import (
 )
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def skewed(spark):
     """Rows of which a third share one key, in a session that takes small partitions for large."""
     session = spark.newSession()
@@ -25,7 +28,9 @@ def skewed(spark):
     return rows.selectExpr("string(IF(id % 3 = 0, 0, id)) AS key", "xxhash64(id) AS value")
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates(skewed, capsys):
+@pytest.mark.parametrize("partitions", [64, 2500])
+def test_a_hot_key_is_split_even_between_two_aggregates(skewed, capsys, partitions):
+    skewed.sparkSession.conf.set("spark.sql.shuffle.partitions", partitions)
     joined = lookup(skewed, skewed.groupBy("key").count(), ["key"], "left")
     assert "skew=true" in executed_plan(joined.groupBy("key").max("value", "count"), capsys)
 
@@ -35,6 +40,18 @@ def test_a_hot_key_is_split_on_the_right_of_a_left_join(skewed, capsys):
     assert "skew=true" in executed_plan(joined, capsys)
 
 
+def test_a_large_dimension_is_joined_evenly_without_adaptive_execution(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    skewed.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = skewed.union(skewed.limit(3000).selectExpr("NULL", "value"))
+    names = frame(skewed.sparkSession, "key, name", zip(["0", "0", "1", None], "abcd"))
+
+    joined = join_dimension(rows, names, "key")
+    assert bag(joined) == bag(rows.join(names, "key", "left"))
+    tasks = bag(joined.select(F.spark_partition_id()))
+    assert max(tasks.values()) < tasks.total() / 10
+
+
 @pytest.mark.parametrize("count", [BROADCAST_ROWS, BROADCAST_ROWS + 1])
 def test_only_a_side_that_was_counted_small_is_broadcast(shuffling_spark, capsys, count):
     side = broadcast_if_few(shuffling_spark.range(5), count)

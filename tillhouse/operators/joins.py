@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A side is broadcast only if Spark, or a count, finds it to be small. Otherwise both are shuffled,
-and adaptive execution splits the partitions of hot keys.
+A side is broadcast only if Spark, or a count, finds it to be small. Otherwise both are shuffled.
+Where hot keys are the rule they are then salted; elsewhere adaptive execution splits them.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import materialize
+
 # The most rows, of a few short columns, that are broadcast on the strength of a count.
 BROADCAST_ROWS = 500_000
 
@@ -37,6 +39,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return splittable(rows.join(splittable(table, keys), list(keys), how), keys)
 
 
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows``, which are expected to have hot keys, to a narrow ``dimension``.
+
+    A small dimension is broadcast. Otherwise each hot key is salted: its rows are divided into as
+    many parts as they would fill partitions, and its dimension rows are copied to every part.
+    """
+    if dimension.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(dimension), key, "left")
+
+    hot = F.broadcast(_hot_keys(rows, key))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        with_parts = side.join(hot, key, "left").fillna(1, "parts")
+        return with_parts.withColumn("salt", F.expr(salt)).drop("parts")
+
+    # The partition is part of the salt so that even exact copies of one row are divided.
+    one_part = f"pmod(xxhash64({', '.join(rows.columns)}, spark_partition_id()), parts)"
+    every_part = "explode(sequence(0L, parts - 1))"
+    joined = salted(rows, one_part).join(salted(dimension, every_part), [key, "salt"], "left")
+    return joined.drop("salt")
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. A null key matches nothing."""
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
@@ -57,3 +81,11 @@ def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) ->
     """
     matched = splittable(rows, keys).join(splittable(details, keys), list(keys))
     return matched.unionByName(rows_without_keys(rows, details, keys), allowMissingColumns=True)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that fill several ``parts`` of a shuffle. They are fewer than its partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(rows.groupBy(key).count())
+    parts = F.ceil(F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
+    return materialize(counts.select(key, parts.alias("parts")).where("parts > 1"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_amount
-from tillhouse.operators.joins import left_join_many, lookup
+from tillhouse.operators.joins import join_dimension, left_join_many, lookup
 from tillhouse.schemas import MONEY
 
 
@@ -20,7 +20,7 @@ def sales_per_order_and_category(
     orders: DataFrame, items: DataFrame, products: DataFrame, period: Column
 ) -> DataFrame:
     """The ``revenue`` and ``units`` per order id, ``period`` of the order and ``category``."""
-    lines = with_category(_priced(items), products)
+    lines = join_dimension(_priced(items), product_categories(products), "product_id")
     return _sold(lines.groupBy("order_id", "category").agg(*sales_totals()), orders, period)
 
 
@@ -29,10 +29,9 @@ def sales_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("revenue", "units")]
 
 
-def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each row's product ``category``: the smallest if it has several, null if it has none."""
-    categories = products.groupBy("product_id").agg(F.min("category").alias("category"))
-    return lookup(rows, categories, ["product_id"], "left")
+def product_categories(products: DataFrame) -> DataFrame:
+    """Each product's ``category``: the smallest if it has several, null if it has none."""
+    return products.groupBy("product_id").agg(F.min("category").alias("category"))
 
 
 def order_lines_with_products(
@@ -40,7 +39,7 @@ def order_lines_with_products(
 ) -> DataFrame:
     """Each combination of an order, a line of it and that line's product; missing ones are null."""
     described = products.selectExpr("product_id", "name AS product_name", "category", "brand")
-    lines = items.join(described, "product_id", "left")
+    lines = join_dimension(items, described, "product_id")
     return left_join_many(orders, lines, ["order_id"]).select(
         "order_id",
         "customer_id",
