@@ -52,6 +52,20 @@ class _Advance(NamedTuple):
         return former.unionByName(written).select(unit)
 
 
+class _Lag(NamedTuple):
+    """How far a mart is behind its fact tables. Marts that lag alike share the work on it."""
+
+    unit: str
+    advances: tuple[_Advance, ...]
+
+
+class _Affected(NamedTuple):
+    """For each fact table, the rows of the touched units ``before`` and ``after`` a lag."""
+
+    before: list[DataFrame]
+    after: list[DataFrame]
+
+
 def mart_table(warehouse: Warehouse, mart: Mart) -> Table:
     """Where ``mart`` is stored."""
     return warehouse.mart(mart.name, mart.schema)
@@ -64,32 +78,28 @@ def build_mart(
     mart_table(warehouse, mart).replace(mart.rows_from(mart.totals_at(now, staged), staged))
 
 
-def refresh_mart(warehouse: Warehouse, mart: Mart, now: datetime) -> None:
-    """Bring the stored mart up to date with the staging tables; if it is, nothing is written.
+def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart], now: datetime) -> None:
+    """Bring the stored marts up to date with the staging tables. One that is, is not written.
 
-    It is computed in full only if it is new, its window has moved, a staging table was backfilled
-    again or a large share of the rows has changed.
+    A mart is computed in full only if it is new, its window has moved, a staging table was
+    backfilled again or a large share of the rows has changed.
     """
-    stored = mart_table(warehouse, mart)
-    seen, wanted = stored.marks(), _marks_when_fresh(warehouse, mart, now)
-    if seen == wanted:
-        return
+    wanted = {mart: _marks_when_fresh(warehouse, mart, now) for mart in marts}
+    stale = [mart for mart in marts if mart_table(warehouse, mart).marks() != wanted[mart]]
+    lags = {mart: _lag(warehouse, mart, wanted[mart]) for mart in stale}
+    distinct = list(set(lags.values()) - {None})
+    affected = dict(zip(distinct, in_parallel(warehouse.spark, _affected_rows, distinct)))
 
-    staged = {feed: warehouse.staging(feed).read(wanted[feed.name]) for feed in mart.inputs}
-    advances = [
-        _Advance(warehouse.staging(feed), seen.get(feed.name, -1), wanted[feed.name])
-        for feed in mart.facts
-    ]
-    if seen.get(WINDOW_MARK) == wanted.get(WINDOW_MARK) and _changed_little(advances):
-        totals = materialize(_corrected_totals(stored, mart, advances, now))
-    else:
-        totals = materialize(mart.totals_at(now, staged))
-    stored.replace(mart.rows_from(totals, staged), wanted, totals=totals)
+    def refresh(mart: Mart) -> None:
+        stored, marks = mart_table(warehouse, mart), wanted[mart]
+        staged = {feed: warehouse.staging(feed).read(marks[feed.name]) for feed in mart.inputs}
+        if rows := affected.get(lags[mart]):
+            totals = materialize(_corrected_totals(stored, mart, rows, now))
+        else:
+            totals = materialize(mart.totals_at(now, staged))
+        stored.replace(mart.rows_from(totals, staged), marks, totals=totals)
 
-
-def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart], now: datetime) -> None:
-    """Refresh several marts side by side."""
-    in_parallel(warehouse.spark, lambda mart: refresh_mart(warehouse, mart, now), marts)
+    in_parallel(warehouse.spark, refresh, stale)
 
 
 def _marks_when_fresh(warehouse: Warehouse, mart: Mart, now: datetime) -> Marks:
@@ -99,25 +109,34 @@ def _marks_when_fresh(warehouse: Warehouse, mart: Mart, now: datetime) -> Marks:
     return marks
 
 
-def _changed_little(advances: Sequence[_Advance]) -> bool:
-    """Whether no table was replaced and few rows were written. Only file footers are read."""
-    if any(each.seen < each.table.replaced_in() for each in advances):
-        return False
-    written = sum(each.written().count() for each in advances)
-    return written < FULL_REFRESH_SHARE * sum(each.table.rows_to_scan() for each in advances)
+def _lag(warehouse: Warehouse, mart: Mart, wanted: Marks) -> _Lag | None:
+    """What the stored totals lack; None if they cannot be built upon."""
+    seen = mart_table(warehouse, mart).marks()
+    advances = tuple(
+        _Advance(warehouse.staging(feed), seen.get(feed.name, -1), wanted[feed.name])
+        for feed in mart.facts
+    )
+    same_window = seen.get(WINDOW_MARK) == wanted.get(WINDOW_MARK)
+    same_tables = all(each.seen >= each.table.replaced_in() for each in advances)
+    return _Lag(mart.unit, advances) if same_window and same_tables else None
 
 
-def _corrected_totals(
-    stored: Table, mart: Mart, advances: Sequence[_Advance], now: datetime
-) -> DataFrame:
-    """The stored totals, less what the touched units used to add, plus what they add now."""
-    touched = reduce(DataFrame.unionByName, (each.touched(mart.unit) for each in advances))
+def _affected_rows(lag: _Lag) -> _Affected | None:
+    """The rows that a lag concerns; None if, going by the file footers, they are too many."""
+    unit, advances = lag
+    written = sum(each.written().count() for each in advances)
+    if written >= FULL_REFRESH_SHARE * sum(each.table.rows_to_scan() for each in advances):
+        return None
+    touched = reduce(DataFrame.unionByName, (each.touched(unit) for each in advances))
     with cached(touched):
-        affected = (each.table.read(each.seen, concerning=touched) for each in advances)
-        before = in_parallel(stored.spark, materialize, affected)
-    after = [each.applied_to(rows) for each, rows in zip(advances, before)]
+        found = (each.table.read(each.seen, concerning=touched) for each in advances)
+        before = in_parallel(touched.sparkSession, materialize, found)
+    return _Affected(before, [each.applied_to(rows) for each, rows in zip(advances, before)])
 
-    gained, lost = (mart.totals_at(now, dict(zip(mart.facts, rows))) for rows in (after, before))
+
+def _corrected_totals(stored: Table, mart: Mart, affected: _Affected, now: datetime) -> DataFrame:
+    """The stored totals, less what the touched units used to add, plus what they add now."""
+    lost, gained = (mart.totals_at(now, dict(zip(mart.facts, rows))) for rows in affected)
     group, *measures = gained.columns
     return (
         stored.report("totals", gained.schema)
