@@ -21,8 +21,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2000 shuffle partitions Spark otherwise averages block sizes, which hides hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A stream that runs for months must not fill the shared folder with intermediate results.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch is many short queries; these three make each cheaper to build and compile.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
