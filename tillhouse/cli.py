@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
@@ -81,8 +82,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
     job, output, show = options.pop("job"), options.pop("output"), options.pop("show")
+    spark = build_session()
+    if options.get("every"):
+        # PySpark's own handler calls into the JVM, which fails if it interrupts another such call.
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, signal.default_int_handler)
     try:
-        result = job(build_session(), **options)
+        result = job(spark, **options)
     except KeyboardInterrupt:
         raise SystemExit("Stopped. Run the same command again to resume.") from None
     if output:

@@ -58,7 +58,6 @@ def run_streams(streams: Sequence[Stream], every: str | None = None) -> None:
             queries.append(stream.start(every))
         running = queries
         while running:
-            # Waiting here rather than inside the JVM lets an interrupt through cleanly.
             time.sleep(_POLL_SECONDS)
             running = [query for query in running if not _has_finished(query)]
     finally:
