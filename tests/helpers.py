@@ -89,6 +89,12 @@ def write_files(folder, bodies):
     return str(folder)
 
 
+def land_packed(folder, bodies):
+    """Like ``write_files``, but as rows of the table of landed files."""
+    add_file(folder, "landing_files", [(name, "2026-09-15", body) for name, body in bodies.items()])
+    return str(folder)
+
+
 def rows_of(result):
     """The rows of a DataFrame or Arrow table in their order, as tuples of plain values."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -102,12 +108,11 @@ def bag(result):
 
 
 def run_sql(folder, statement):
-    """What DuckDB answers over the tables of the export in ``folder``."""
+    """What DuckDB answers over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in EXPORT_TABLES:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(table)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

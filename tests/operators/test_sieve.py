@@ -12,9 +12,9 @@ def test_no_wanted_row_is_missed_however_full_the_filter_is(spark, words):
     wanted = [(None,), *((f"k{n}",) for n in range(100))]
     table, keys = frame(spark, "id, value int", rows), frame(spark, "id", wanted)
 
-    candidates = bag(candidate_rows(table, keys, words))
+    candidates = bag(candidate_rows(table, keys, words=words))
     assert bag([row for row in rows if row[:1] in wanted]) <= candidates
-    assert candidates + bag(ruled_out_rows(table, keys, words)) == bag(rows)
+    assert candidates + bag(ruled_out_rows(table, keys, words=words)) == bag(rows)
 
 
 def test_five_keys_to_a_word_let_about_one_stranger_in_a_hundred_through(spark):
@@ -26,3 +26,9 @@ def test_without_keys_everything_is_ruled_out(spark):
     table, no_keys = spark.range(10), spark.range(0)
     assert candidate_rows(table, no_keys).isEmpty()
     assert ruled_out_rows(table, no_keys).count() == 10
+
+
+def test_a_row_passes_if_any_of_several_keys_is_wanted(spark):
+    table = frame(spark, "a, b", [("1", "x"), ("2", "y"), ("3", "z")])
+    found = candidate_rows(table, frame(spark, "a", [("1",)]), frame(spark, "b", [("y",)]))
+    assert bag(found) == bag([("1", "x"), ("2", "y")])

@@ -11,6 +11,7 @@ from tillhouse.plans.ingest.loading import load_history
 from tillhouse.schemas import FEEDS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import load_spec
+from tillhouse.streaming.jobs import load_new_files
 
 FILES = {
     "orders/a.csv": "id,buyer\nO1,C1,2026-09-01,paid,18.50\nO2\n",
@@ -52,7 +53,7 @@ def test_a_repeated_first_load_replaces_the_tables(spark, landing_dir, warehouse
     assert ("orders", 3, 1, 4) in second
     for feed in FEEDS:
         (version,) = Warehouse(spark, warehouse_dir).raw(feed).versions()
-        assert spark.read.parquet(f"{version.path}/rows").schema == feed.raw
+        assert spark.read.parquet(f"{version.path}/rows").drop("piece").schema == feed.raw
 
 
 def test_rejected_files_come_with_all_their_reasons(spark, landing_dir):
@@ -85,3 +86,30 @@ def test_a_preview_shows_up_to_ten_unchanged_records_of_each_file(spark, messy_d
     sizes = Counter(name for name, _ in landed)
     assert bag(shown) < bag(landed)
     assert Counter(name for name, _ in shown) == {name: min(n, 10) for name, n in sizes.items()}
+
+
+def test_a_text_preview_follows_the_ending_or_the_chosen_format(spark, landing_dir, caplog):
+    write_files(landing_dir, {"notes/n.txt": "[1.50]\n\n2\n3"})
+    shown = {x.file_name: x for x in jobs.preview_landed_files(spark, landing_dir, 1).collect()}
+    assert FILES.keys() - shown.keys() == {"orders/header_only.csv", "web_events/cut.json"}
+    assert shown["orders/again.csv"].fields == ["O2", None]
+    assert "web_events/cut.json cannot be read" in caplog.text
+
+    chosen = jobs.preview_landed_files(spark, landing_dir, 2, "notes/%", "jsonl").collect()
+    assert sorted((row.record_no, row.record) for row in chosen) == [(1, "[1.50]"), (2, "2")]
+
+
+def test_only_named_files_are_loaded_and_never_again(spark, landing_dir, warehouse_dir, empty_dir):
+    names = ["orders/a.csv", "orders/bad.csv", "orders/a.csv", "order_items/none.csv"]
+    for _ in range(2):
+        found = jobs.load_named_files(
+            spark, empty_dir, names, warehouse_dir, landing_dir=landing_dir
+        )
+        assert sorted(rows_of(found)) == [
+            ("order_items/none.csv", "missing", 0, 0),
+            ("orders/a.csv", "loaded", 2, 2),
+            ("orders/bad.csv", "rejected", 0, 2),
+        ]
+    load_new_files(spark, landing_dir, warehouse_dir)
+    log = Warehouse(spark, warehouse_dir).change_log(ORDERS).read()
+    assert bag(log.select("meta_action", "batch_id")) == {("INSERT", 1): 2, ("INSERT", 2): 2}

@@ -126,6 +126,20 @@ def test_a_refresh_follows_deleted_and_late_orders(spark, tmp_path, monkeypatch,
     }
 
 
+def test_all_marts_share_one_scan_of_each_fact_table(spark, tmp_path, monkeypatch):
+    warehouse, scans, candidate_rows = small_shop(spark, tmp_path), [], refresh.candidate_rows
+
+    def counting(rows, *wanted):
+        scans.append(rows.columns)
+        return candidate_rows(rows, *wanted)
+
+    monkeypatch.setattr(refresh, "candidate_rows", counting)
+    deletion = patch_of(frame(spark, "order_id", [("O3",)]), frame(spark, ORDER, []))
+    warehouse.staging(ORDERS).patch(deletion)
+    refresh_marts(warehouse, MARTS, NOW)
+    assert sorted(scans) == sorted(feed.staged.names for feed in (CUSTOMERS, ORDERS, ORDER_ITEMS))
+
+
 def test_the_top_products_move_on_with_the_calendar(spark, tmp_path):
     warehouse = small_shop(spark, tmp_path)
     refresh_marts(warehouse, MARTS, NOW + timedelta(days=1))

@@ -1,14 +1,16 @@
 """Deleting, restoring and rolling back, and what each leaves in the change log."""
 
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
 
-from tests.helpers import bag, frame, rows_of, write_export
+from tests.helpers import ORDER, add_file, bag, frame, rows_of, write_export
 from tillhouse.plans.history import jobs
-from tillhouse.schemas import ORDERS
+from tillhouse.plans.marts.jobs import dashboard_revenue_last_days
+from tillhouse.schemas import EDITABLE_FEEDS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.jobs import stream_merge_orders
+from tillhouse.streaming.jobs import recover_warehouse, repair_staging, stream_merge_orders
 
 NOW = datetime(2026, 9, 15)
 
@@ -47,9 +49,10 @@ def test_a_restore_keeps_later_work_and_a_second_adds_nothing(spark, data_dir, w
     assert logged(spark, warehouse_dir) == {("O1", "INSERT", False): 2}
 
 
-def test_a_rollback_also_undoes_updates_and_inserts(spark, data_dir, warehouse_dir):
-    found = jobs.roll_back_orders(spark, data_dir, warehouse_dir, seconds_ago=60)
-    assert bag(found) == bag(FIRST_LOAD[:3])
+def test_a_rollback_also_undoes_updates_and_inserts_once(spark, data_dir, warehouse_dir):
+    for _ in range(2):
+        found = jobs.roll_back_orders(spark, data_dir, warehouse_dir, seconds_ago=60)
+        assert bag(found) == bag(FIRST_LOAD[:3])
     assert logged(spark, warehouse_dir) == {
         ("O1", "INSERT", False): 2,
         ("O2", "DELETE", True): 1,
@@ -75,3 +78,70 @@ def test_staging_follows_a_delete_and_its_restore(spark, data_dir, warehouse_dir
     jobs.restore_deleted_orders(spark, warehouse_dir, warehouse_dir, later)
     assert bag(stream_merge_orders(spark, warehouse_dir, warehouse_dir)) == bag(FIRST_LOAD)
     assert bag(jobs.orders_as_of(spark, warehouse_dir, later, seconds_ago=10)) == bag(survivors)
+
+
+def test_a_dropped_table_comes_back_with_its_past(spark, data_dir, warehouse_dir):
+    jobs.delete_orders_by_key(spark, data_dir, warehouse_dir, count=1)
+    shutil.rmtree(f"{warehouse_dir}/raw")
+    with pytest.raises(FileNotFoundError, match="dropped"):
+        Warehouse(spark, warehouse_dir).stored_rows(ORDERS)
+
+    rebuilt = jobs.rebuild_dropped_orders(spark, warehouse_dir, warehouse_dir)
+    assert bag(rebuilt) == bag(FIRST_LOAD[2:])
+    assert bag(jobs.orders_as_of(spark, warehouse_dir)) == bag(FIRST_LOAD)
+    restored = jobs.restore_deleted_orders(spark, warehouse_dir, warehouse_dir)
+    assert bag(restored.drop("restored")) == bag(FIRST_LOAD)
+
+    shutil.rmtree(f"{warehouse_dir}/history")
+    with pytest.raises(FileNotFoundError, match="no history"):
+        jobs.rebuild_dropped_orders(spark, warehouse_dir, warehouse_dir)
+
+
+def test_each_capture_is_a_batch_that_staging_consumes(spark, data_dir, warehouse_dir, tmp_path):
+    extracts = [[*FIRST_LOAD, order("O4")], [order("O2", "5.00"), order("O4")]]
+    for number, rows in enumerate(extracts):
+        path = f"{tmp_path}/extract{number}"
+        frame(spark, ORDER, rows).write.parquet(path)
+        jobs.capture_order_changes(spark, data_dir, warehouse_dir, extract_path=path)
+    log = Warehouse(spark, warehouse_dir).change_log(ORDERS).read()
+    assert bag(log.select("batch_id")) == {(1,): 1, (2,): 5}
+    assert bag(stream_merge_orders(spark, warehouse_dir, warehouse_dir)) == bag(extracts[-1])
+
+
+def versions(spark, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+    layers = (warehouse.history, warehouse.staging)
+    return [layer(feed).latest() for layer in layers for feed in EDITABLE_FEEDS]
+
+
+def test_recovery_wins_revenue_back_once(spark, tmp_path, warehouse_dir):
+    lines = [("O1", "P1", 1, "7.00"), ("O2", "P1", 1, "3.00"), ("O2", None, 1, "1.00")]
+    mistake = ("DELETE", False, 1, "2026-09-14 23:59:30")
+    folder = write_export(
+        tmp_path / "export",
+        raw_orders=FIRST_LOAD,
+        raw_order_items=lines,
+        order_changes=[(*order("O1"), *mistake)] * 2,
+        order_item_changes=[(*lines[0], *mistake), (*lines[2], *mistake)],
+    )
+    for recovered in (("14.00", 1), ("0.00", 0)):
+        found = recover_warehouse(spark, folder, warehouse_dir)
+        assert rows_of(found) == [("2026-09-01", "17.00", 3, *recovered)]
+        assert versions(spark, warehouse_dir) == [2, 2, 3, 3]
+    stored = map(Warehouse(spark, warehouse_dir).stored_rows, EDITABLE_FEEDS)
+    assert list(map(bag, stored)) == [bag(FIRST_LOAD), bag(lines)]
+
+
+def test_repaired_staging_goes_on_merging(spark, tmp_path, warehouse_dir):
+    line, update = ("O2", "P1", 2, "3.00"), (True, 1, "2026-09-10")
+    log = [(*line, "DELETE", *update), ("O2", "P1", 0, "3.00", "INSERT", *update)]
+    folder = write_export(
+        tmp_path / "export", raw_orders=FIRST_LOAD, raw_order_items=[line], order_item_changes=log
+    )
+    for corrections in ([("order_items", "O2", *[None] * 4, *line[1:], -1)], []):
+        assert rows_of(repair_staging(spark, folder, warehouse_dir)) == corrections
+        assert rows_of(dashboard_revenue_last_days(spark, warehouse_dir))[0][1] is None
+
+    add_file(folder, "order_item_changes", [(*line, "INSERT", False, 2, "2026-09-11")])
+    assert repair_staging(spark, folder, warehouse_dir).isEmpty()
+    assert rows_of(dashboard_revenue_last_days(spark, warehouse_dir))[0][1] == "6.00"

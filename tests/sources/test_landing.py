@@ -1,16 +1,19 @@
 """A tree of real files loads like the same files packed into tables."""
 
+import json
 from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import EXPORT_TABLES, add_file, arrow_table, bag, write_files
+from tests.helpers import EXPORT_TABLES, add_file, arrow_table, bag, land_packed, write_files
 from tests.messy_shop import messy_shop
 from tillhouse.plans.ingest import jobs
 from tillhouse.plans.ingest.records import read_records
+from tillhouse.plans.staging.jobs import stage_web_events
 from tillhouse.schemas import FEEDS, ORDERS, WEB_EVENTS
+from tillhouse.sources import landing
 from tillhouse.sources.landing import open_landing
 
 
@@ -65,9 +68,64 @@ def test_a_filter_on_the_name_leaves_other_files_unread(spark, tmp_path):
     # The archive is corrupt on purpose, so that opening it would fail.
     folder = write_files(tmp_path, {"web_events/a.json": "1", "web_events/b.gz": "no archive"})
     wanted = open_landing(spark, folder).documents("web_events").where("file_name LIKE '%.json'")
-    assert bag(wanted) == {("web_events/a.json", "1"): 1}
+    assert bag(wanted.drop("place")) == {("web_events/a.json", "1"): 1}
 
 
 def test_feeds_without_a_folder_load_as_empty_tables(spark, tmp_path):
     summary = jobs.ingest_all_feeds(spark, write_files(tmp_path, {"orders/a.csv": "id\nO1\n"}))
     assert bag(summary.drop("feed")) == {(1, 0, 1): 1, (0, 0, 0): 4}
+
+
+both_forms = pytest.mark.parametrize("land", [write_files, land_packed])
+
+
+@both_forms
+def test_empty_files_and_blank_first_lines(spark, tmp_path, land):
+    folder = land(tmp_path, {"orders/blank.csv": "\nO1\r\n  \n\nO2", "orders/empty.csv": ""})
+    assert bag(jobs.list_landing(spark, folder).select("size_bytes")) == {(11,): 1, (0,): 1}
+    loaded = jobs.load_orders(spark, folder).select("order_id")
+    assert bag(loaded) == bag([("O1",), ("  ",), ("O2",)])
+    assert open_landing(spark, folder).file_names("orders").count() == 2
+
+
+@both_forms
+def test_numbers_stay_as_they_were_written(spark, tmp_path, warehouse_dir, land):
+    ids = ["1.50", "10.0", "1e400", "-1E+3", "9" * 20]
+    events = [
+        f'{{"device":[0.10,"\\":1.50,"],"event_id":{x},"n":0.{"1" * 41},"timestamp":"2026-09-01"}}'
+        for x in ids
+    ]
+    bodies = {"web_events/a.json": f"[{', '.join(events)}]", "web_events/bad.jsonl": "[1.5, 01.5]"}
+    loaded = jobs.load_web_events(spark, land(tmp_path / "in", bodies), warehouse_dir).collect()
+    assert {row.event_id: row.event for row in loaded} == dict(zip(ids, events))
+
+    add_file(tmp_path, "raw_web_events", [(event,) for event in events])
+    for data_dir in (warehouse_dir, str(tmp_path)):
+        staged = stage_web_events(spark, data_dir).select("event_id", "device")
+        assert bag(staged) == bag([(x, '[0.10,"\\":1.50,"]') for x in ids])
+
+
+def test_a_corrupt_parquet_file_is_rejected_alone(spark, tmp_path):
+    # One file is cut off on purpose, and the types of the other two disagree.
+    folder = write_files(tmp_path, {"customers/cut.parquet": "PAR1 and no footer"})
+    pq.write_table(arrow_table("customer_id", [("C1",)]), tmp_path / "customers/text.parquet")
+    pq.write_table(arrow_table("customer_id int", [(2,)]), tmp_path / "customers/number.parquet")
+    assert bag(jobs.load_customers(spark, folder).select("customer_id")) == {("C1",): 1, ("2",): 1}
+    rejected = bag(jobs.rejected_files(spark, folder))
+    assert rejected == {("customers/cut.parquet", "unreadable Parquet", 1): 1}
+
+
+def test_a_large_json_array_is_read_in_splits(spark, tmp_path, monkeypatch):
+    nested, brackets = {"a": [{"b": 1}, {"c": {}}], "d": '}, {"\\'}, {"e": "[{" * 90 + "},{"}
+    tricky = [nested, brackets, 7, [{}, {}], {}]
+    array = json.dumps([{"n": n, "x": x} if n % 4 else x for n, x in enumerate(tricky * 40)])
+    texts = [array, array[:-9], array[:-1] + ",]", json.dumps({"one": tricky}), array + ", {}"]
+    folder = write_files(tmp_path, {f"web_events/{n}.json": text for n, text in enumerate(texts)})
+    whole = bag(jobs.load_web_events(spark, folder))
+
+    monkeypatch.setattr(landing, "LARGEST_WHOLE_DOCUMENT", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    assert bag(jobs.load_web_events(session, folder)) == whole and whole.total() == 201
+    bodies = open_landing(session, folder).documents("web_events")
+    assert bodies.agg(F.max(F.length("body"))).first()[0] < 600

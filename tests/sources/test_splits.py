@@ -25,3 +25,17 @@ def test_one_huge_file_is_not_shuffled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(splits, "ENOUGH_BYTES_PER_CORE", 1)
     rows = table_in_files(spark, tmp_path, 1)
     assert splits.spread(rows) is rows
+
+
+def test_the_tasks_for_a_large_input_follow_its_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "50k")
+    rows = table_in_files(session, tmp_path, splits.ENOUGH_FILES)
+
+    def tasks(copies):
+        records = rows.selectExpr("id", f"explode(sequence(1, {copies}))").selectExpr("xxhash64(*)")
+        dealt = splits.deal_out(records).withColumn("task", F.spark_partition_id())
+        return len(dealt.toArrow()["task"].unique())
+
+    assert tasks(1) < spark.sparkContext.defaultParallelism < tasks(200)

@@ -1,10 +1,13 @@
 """Stored tables: what readers see, and what a failed write leaves behind."""
 
+import shutil
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame
-from tillhouse.schemas import COUNT, TEXT, schema_of
+from tillhouse.schemas import COUNT, DAY, TEXT, schema_of
 from tillhouse.sources import folders
 from tillhouse.sources.table import Table, patch_of
 
@@ -33,11 +36,26 @@ def test_a_patch_removes_only_rows_that_were_written_before_it(table, rows):
     table.append(rows((None, 8)))
     expected = bag([("a", 7), ("b", 3), ("c", 6), (None, 8)])
     assert bag(table.read()) == expected
-    assert bag(table.read(concerning=rows(("a", 0)).select("id"))) == {("a", 7): 1}
+    assert bag(table.find(rows(("a", 0)).select("id")).select("amount")) == {(7,): 1}
+    assert bag(table.changes_after(2).drop("id")) == bag(
+        [(1, "DELETE"), (2, "DELETE"), (4, "DELETE"), (5, "DELETE"), (7, "INSERT")]
+    )
+
+
+def test_a_patch_rewrites_only_the_partitions_that_lose_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), schema_of(id=TEXT, day=DAY), ["id"], "day")
+    days = [("a", "2026-07-01"), ("b", "2026-08-01"), ("c", "2026-08-02"), ("d", "2026-09-01")]
+    table.replace(frame(spark, "id, day date", days))
+    moved = frame(spark, "id, day date", [("b", "2026-07-31")])
+    table.patch(patch_of(frame(spark, "id", [("b",), ("d",)]), moved))
 
-    table.compact()
-    assert (bag(table.read()), table.increments_since_compaction()) == (expected, 0)
-    assert table.read(version=2).count() == 6
+    superseded = table.superseded()
+    assert [path.split("/")[-2] for path in superseded] == ["month=202608", "month=202609"]
+    for path in superseded:
+        shutil.rmtree(path.removeprefix("file:"))
+    assert bag(table.read()) == bag([days[0], ("b", "2026-07-31"), days[2]])
+    assert table.last_month() == datetime(2026, 8, 1)
+    assert bag(table.read(since=datetime(2026, 8, 20))) == {days[2]: 1}
 
 
 def test_a_reader_keeps_the_version_it_started_with(table, rows):
@@ -50,7 +68,6 @@ def test_a_reader_keeps_the_version_it_started_with(table, rows):
 def test_marks_and_reports_last_until_the_table_is_replaced(table, rows):
     table.replace(rows(), {"load": 1}, notes=rows(("first", 1)))
     table.append(rows(), {"batch": -2}, notes=rows(("second", 2)))
-    table.compact()
     assert (table.marks(), table.report("notes", SCHEMA).count()) == ({"load": 1, "batch": -2}, 2)
 
     table.replace(rows())

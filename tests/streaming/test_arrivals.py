@@ -1,16 +1,24 @@
 """Files are loaded once as they land, and carried on to the marts. All records are made up."""
 
+import shutil
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import add_file, bag, rows_of, run_sql, write_files
+from tests.helpers import CUSTOMER, arrow_table, bag, land_packed, rows_of, run_sql, write_files
 from tillhouse.cli import sql
+from tillhouse.functions.dates import wall_clock
 from tillhouse.plans.history.jobs import rebuild_dropped_orders
+from tillhouse.plans.ingest import loading
 from tillhouse.plans.ingest.jobs import ingest_all_feeds, load_orders
+from tillhouse.plans.marts import refresh
 from tillhouse.schemas import ORDER_ITEMS, ORDERS
+from tillhouse.sources import landing
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import load_spec
-from tillhouse.streaming import arrivals, jobs
+from tillhouse.streaming import jobs, running
 
 MONDAY = {
     "orders/monday.csv": "id\nO1,C1,2026-09-07,paid,20\n",
@@ -19,16 +27,12 @@ MONDAY = {
 TUESDAY = {
     "orders/tuesday.csv": "id\nO2,C1,2026-09-07,paid,7\nO3,C1,2026-09-08,paid,5\n",
     "orders/resent.csv": MONDAY["orders/monday.csv"],
+    "orders/empty.csv": "",
     "order_items/broken.csv": "id\nO3,P1,many,5\n",
     "web_events/tuesday.jsonl": '{"event_id": "E1", "timestamp": "2026-09-08", "context": 1}\n',
 }
 
 
-def land_packed(folder, bodies):
-    add_file(folder, "landing_files", [(name, "2026-09-15", body) for name, body in bodies.items()])
-    return str(folder)
-
-
 @pytest.mark.parametrize("land", [write_files, land_packed])
 def test_a_file_name_is_loaded_once(spark, tmp_path, warehouse_dir, land):
     for delivery in (MONDAY, TUESDAY, MONDAY):
@@ -36,6 +40,7 @@ def test_a_file_name_is_loaded_once(spark, tmp_path, warehouse_dir, land):
     assert sorted(rows_of(history.drop("reason", "bad_records"))) == [
         ("order_items/broken.csv", 2, "rejected", 0),
         ("order_items/monday.csv", 1, "loaded", 2),
+        ("orders/empty.csv", 2, "loaded", 0),
         ("orders/monday.csv", 1, "loaded", 1),
         ("orders/resent.csv", 2, "loaded", 1),
         ("orders/tuesday.csv", 2, "loaded", 2),
@@ -58,7 +63,7 @@ def test_loose_files_belong_to_the_feed_that_they_are_named_after(spark, tmp_pat
 
 
 def test_a_delivery_that_was_half_loaded_is_completed(spark, tmp_path, warehouse_dir, monkeypatch):
-    landing_dir, load_more = write_files(tmp_path / "landing", MONDAY), arrivals.load_more
+    landing_dir, load_more = write_files(tmp_path / "landing", MONDAY), loading.load_more
 
     def fail_at_lines(delivery, warehouse, feed, *arguments):
         if feed is ORDER_ITEMS:
@@ -66,7 +71,7 @@ def test_a_delivery_that_was_half_loaded_is_completed(spark, tmp_path, warehouse
         load_more(delivery, warehouse, feed, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
-        patched.setattr(arrivals, "load_more", fail_at_lines)
+        patched.setattr(loading, "load_more", fail_at_lines)
         jobs.load_new_files(spark, landing_dir, warehouse_dir)
     jobs.load_new_files(spark, landing_dir, warehouse_dir)
     warehouse = Warehouse(spark, warehouse_dir)
@@ -93,6 +98,7 @@ def test_a_later_delivery_revises_the_marts(spark, tmp_path, warehouse_dir):
 def test_a_rebuilt_table_remembers_its_files(spark, tmp_path, warehouse_dir):
     landing_dir = write_files(tmp_path / "landing", MONDAY)
     jobs.load_new_files(spark, landing_dir, warehouse_dir)
+    shutil.rmtree(f"{warehouse_dir}/raw/orders")
     rebuild_dropped_orders(spark, warehouse_dir, warehouse_dir)
     jobs.load_new_files(spark, landing_dir, warehouse_dir)
     assert Warehouse(spark, warehouse_dir).stored_rows(ORDERS).count() == 1
@@ -102,3 +108,66 @@ def test_staging_that_starts_over_keeps_the_exported_first_load(spark, messy_dir
     jobs.stream_merge_orders(spark, messy_dir, warehouse_dir)
     mart = jobs.landing_to_marts(spark, messy_dir, warehouse_dir)
     assert bag(mart) == bag(run_sql(messy_dir, load_spec("daily_revenue_after_delivery")))
+
+
+def test_a_delivery_read_in_parts_is_one_batch_even_after_a_crash(
+    spark, tmp_path, empty_dir, warehouse_dir, monkeypatch
+):
+    lines = {f"order_items/{n}.csv": "id\nO1,P1,1,10\n" for n in range(3)}
+    folder = write_files(tmp_path / "in", {"orders/a.csv": MONDAY["orders/monday.csv"], **lines})
+    accepted, parts_read = loading._accepted, []
+
+    def fail_once_midway(part, feed, *arguments):
+        parts_read.append(feed)
+        if feed is ORDER_ITEMS and parts_read.count(feed) == 2:
+            raise RuntimeError("cluster lost")
+        return accepted(part, feed, *arguments)
+
+    monkeypatch.setattr(landing, "FILES_PER_READ", 1)
+    monkeypatch.setattr(loading, "_accepted", fail_once_midway)
+    with pytest.raises(StreamingQueryException, match="lost"):
+        jobs.landing_to_marts(spark, empty_dir, warehouse_dir, landing_dir=folder)
+    assert Warehouse(spark, warehouse_dir).change_log(ORDER_ITEMS).read().isEmpty()
+    mart = jobs.landing_to_marts(spark, empty_dir, warehouse_dir, landing_dir=folder)
+    assert rows_of(mart) == [("2026-09-07", "30.00", 1)]
+
+
+def test_a_scheduled_run_follows_the_clock(spark, tmp_path, empty_dir, warehouse_dir, monkeypatch):
+    today = wall_clock()
+    monkeypatch.setattr(running, "NOW", today - timedelta(days=30))
+    # Each run stops once it has caught up, as if it had been interrupted then.
+    monkeypatch.setattr(jobs, "run_streams", lambda streams, _=None: running.run_streams(streams))
+    for name in ("O1", "O2"):
+        folder = write_files(tmp_path / "in", {f"orders/{name}.csv": f"id\n{name},C1,{today}"})
+        mart = jobs.landing_to_marts(
+            spark, empty_dir, warehouse_dir, every="1 hour", landing_dir=folder
+        )
+    assert rows_of(mart) == [(str(today.date()), None, 2)]
+    log = Warehouse(spark, warehouse_dir).change_log(ORDERS).read()
+    first, second = log.orderBy("batch_id").collect()
+    assert today < first.commit_ts < second.commit_ts
+
+
+def test_an_order_finds_a_customer_who_lands_later(spark, tmp_path, warehouse_dir, monkeypatch):
+    def sections():
+        state = jobs.append_customers_and_products(
+            spark, warehouse_dir, warehouse_dir, landing_dir=folder
+        )
+        return bag([tuple(value for value in row if value is not None) for row in rows_of(state)])
+
+    monkeypatch.setattr(refresh, "FULL_REFRESH_SHARE", 100)
+    folder = write_files(tmp_path / "in", MONDAY)
+    ingest_all_feeds(spark, folder, warehouse_dir)
+    assert sections() == {("top_products", "P1", "20.00"): 1}
+
+    ana = arrow_table(CUSTOMER, [("C1", None, " A@shop.example", "Ana", "Roy", "2026-01-10")])
+    pq.write_table(ana, f"{folder}/customers_tuesday.parquet")
+    write_files(folder, {"products/new.json": '{"product_id": "P1", "name": "Mouse"}', **TUESDAY})
+    for _ in range(2):
+        assert sections() == {
+            ("customers", "C1", "a@shop.example"): 1,
+            ("products", "P1", "Mouse"): 1,
+            ("top_products", "P1", "Mouse", "20.00"): 1,
+            ("customer_cohorts", "2026-01", 1, 1, "100.0"): 1,
+            ("latest_orders", "2026-09-07 00:00:00", "PAID", "20.00", "Ana Roy"): 1,
+        }

@@ -1,6 +1,7 @@
 """Staging and marts end up the same however the change logs are cut, stopped or replayed."""
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from tillhouse.schemas import ORDER_ITEMS, ORDERS, TRACKED_FEEDS, WEB_EVENTS
 from tillhouse.sources.export import Export
 from tillhouse.sources.warehouse import BATCH_MARK, Warehouse
 from tillhouse.specs import load_spec
-from tillhouse.streaming import changes, jobs, running
+from tillhouse.streaming import changes, jobs
 
 
 @pytest.fixture
@@ -29,6 +30,7 @@ def assert_current(warehouse, data_dir, marts=()):
         "merged_orders": warehouse.staging(ORDERS).read(),
         "merged_order_items": warehouse.staging(ORDER_ITEMS).read(),
         "appended_web_events": warehouse.staging(WEB_EVENTS).read(),
+        "order_conflicts": applying.conflicts(warehouse, ORDERS),
         "staging_run_log": applying.run_log(warehouse, TRACKED_FEEDS),
         **{f"refreshed_{mart.name}": refresh.mart_table(warehouse, mart).read() for mart in marts},
     }
@@ -38,7 +40,6 @@ def assert_current(warehouse, data_dir, marts=()):
 
 def test_everything_is_current_after_each_delivery(spark, deliveries, warehouse_dir, monkeypatch):
     monkeypatch.setattr(refresh, "FULL_REFRESH_SHARE", 100)
-    monkeypatch.setattr(running, "COMPACT_AFTER", 2)
     for batches in ([1], [2, 4], [5, 10, 11, 12]):
         deliveries.log(batches)
         jobs.refresh_warehouse(spark, deliveries.folder, warehouse_dir)
@@ -49,7 +50,7 @@ def test_a_long_backlog_is_merged_in_several_commits(spark, messy_dir, warehouse
     monkeypatch.setattr(applying, "BATCHES_PER_MERGE", 4)
     merged = jobs.stream_merge_orders(spark, messy_dir, warehouse_dir)
     assert bag(merged) == bag(run_sql(messy_dir, load_spec("merged_orders")))
-    assert Warehouse(spark, warehouse_dir).staging(ORDERS).increments_since_compaction() == 2
+    assert Warehouse(spark, warehouse_dir).staging(ORDERS).latest() == 3
 
 
 def test_a_run_that_fails_between_two_steps_resumes(spark, messy_dir, warehouse_dir, monkeypatch):
@@ -82,11 +83,30 @@ def test_a_batch_that_comes_late_is_still_applied_in_its_turn(spark, deliveries,
     assert bag(mart) == bag(run_sql(deliveries.folder, load_spec("refreshed_customer_cohorts")))
 
 
-def test_the_second_half_of_a_batch_is_not_taken_for_a_replay(spark, deliveries, warehouse_dir):
-    for part in (slice(0, 30), slice(30, 60)):
-        deliveries.log([1], part=part)
+def test_each_late_part_is_one_version_that_is_right(spark, deliveries, warehouse_dir):
+    warehouse, first, second = Warehouse(spark, warehouse_dir), slice(0, 30), slice(30, None)
+    parts = [([2], first), ([5, 10], first), ([2], second), ([5, 10], second)]
+    for count, (batches, part) in enumerate(parts, start=1):
+        deliveries.log(batches, part=part)
         jobs.scheduled_staging_run(spark, deliveries.folder, warehouse_dir)
-    assert_current(Warehouse(spark, warehouse_dir), deliveries.folder)
+        assert_current(warehouse, deliveries.folder)
+        for table in map(warehouse.staging, TRACKED_FEEDS):
+            assert table.replaced_in() == 1 and table.latest() <= 1 + count
+
+
+def test_a_batch_in_several_files_waits_until_it_is_marked_whole(spark, deliveries, warehouse_dir):
+    commits = Path(deliveries.folder, "order_changes.commits")
+    commits.mkdir()
+    table = Warehouse(spark, warehouse_dir).staging(ORDERS)
+    for part in (slice(0, 30), slice(30, None)):
+        deliveries.log([1], part=part)
+        jobs.stream_merge_orders(spark, deliveries.folder, warehouse_dir)
+        assert table.latest() == 1
+
+    (commits / "1").touch()
+    merged = jobs.stream_merge_orders(spark, deliveries.folder, warehouse_dir)
+    assert bag(merged) == bag(run_sql(deliveries.folder, load_spec("merged_orders")))
+    assert table.latest() == 2
 
 
 def test_without_a_backfill_only_logged_rows_are_staged(spark, deliveries):

@@ -7,7 +7,7 @@ from tests.helpers import add_file, bag, run_sql
 from tests.messy_shop import Deliveries
 from tillhouse.sources.table import Table
 from tillhouse.specs import load_spec
-from tillhouse.streaming.views import jobs
+from tillhouse.streaming.views import carts, jobs
 
 each_view = pytest.mark.parametrize(
     ("job", "spec"),
@@ -72,3 +72,18 @@ def test_a_late_order_clears_an_addition_for_good(spark, tmp_path, warehouse_dir
     assert abandoned() == 0
     add_file(tmp_path, "web_event_changes", [cart_addition("10:00", 3)])
     assert abandoned() == 0
+
+
+def test_a_busy_account_brings_only_its_nearby_hours(spark, tmp_path, warehouse_dir, monkeypatch):
+    settle_carts, looked_at = carts.settle_carts, []
+
+    def counting(stored, activity):
+        looked_at.append(stored.count())
+        return settle_carts(stored, activity)
+
+    monkeypatch.setattr(carts, "settle_carts", counting)
+    add_file(tmp_path, "order_changes", [])
+    for times in ([f"{hour:02d}:00" for hour in range(24)], ["12:30"]):
+        add_file(tmp_path, "web_event_changes", [cart_addition(time, 1) for time in times])
+        jobs.stream_abandoned_carts(spark, str(tmp_path), warehouse_dir)
+    assert looked_at == [0, 3]

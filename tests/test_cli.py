@@ -21,6 +21,8 @@ def test_the_help_lists_every_job(capsys):
         ("stage_orders in --now 2026-01-02T03:04", "now", datetime(2026, 1, 2, 3, 4)),
         ("refresh_warehouse in --now clock", "now", None),
         ("refresh_warehouse in --every", "every", "5 minutes"),
+        ("refresh_warehouse in --every", "now", "auto"),
+        ("load_named_files in --file-names a b", "file_names", ["a", "b"]),
         ("refresh_warehouse in --no-backfill", "backfill", False),
         ("category_revenue_forecast in --start 2026-01-02", "start", date(2026, 1, 2)),
         ("approx_frequent_products in --min-share 0.5", "min_share", 0.5),

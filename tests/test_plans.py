@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from tests.helpers import frame
 from tillhouse.defaults import NOW
-from tillhouse.plans.marts.jobs import dashboard_average_basket
+from tillhouse.plans.marts.definitions import TOP_PRODUCTS
+from tillhouse.plans.marts.jobs import dashboard_average_basket, dashboard_latest_day_orders
+from tillhouse.plans.sales.jobs import top_products_per_category
 from tillhouse.plans.staging.tables import staged
-from tillhouse.schemas import COUNT, ORDER_ITEMS, TEXT, WEB_EVENTS, schema_of
-from tillhouse.sources.table import Table, patch_of
+from tillhouse.schemas import ORDER_ITEMS, ORDERS, WEB_EVENTS
+from tillhouse.streaming.jobs import refresh_top_products
 
 
 @pytest.fixture
@@ -38,12 +39,26 @@ def test_each_event_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(purchases).count("from_json") == 1
 
 
-def test_a_stored_table_is_narrowed_before_it_is_shuffled(shuffling_spark, tmp_path, plan_of):
-    rows = frame(shuffling_spark, "id, amount int", [("a", 1), ("b", 2)])
-    table = Table(shuffling_spark, str(tmp_path), schema_of(id=TEXT, amount=COUNT), ["id"])
-    table.replace(rows)
-    table.patch(patch_of(rows.select("id"), rows))
+@pytest.fixture(scope="module")
+def merged_dir(spark, sample_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("merged"))
+    refresh_top_products(spark, sample_dir, folder)
+    return folder
 
-    plan = plan_of(table.read(concerning=rows.select("id")), "simple")
-    from_filter_to_scan = re.search(r"BroadcastHashJoin.*?LeftSemi.*?FileScan", plan, re.DOTALL)
-    assert "Exchange" not in from_filter_to_scan[0]
+
+def test_a_merged_table_is_read_without_a_join(shuffling_spark, merged_dir, plan_of):
+    plan = plan_of(dashboard_average_basket(shuffling_spark, merged_dir))
+    assert "Join" not in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "month"),
+    [
+        (top_products_per_category, 202608),
+        (lambda *where: staged(*where, ORDERS, NOW, TOP_PRODUCTS.window_start(NOW)), 202608),
+        (dashboard_latest_day_orders, 202609),
+    ],
+)
+def test_recent_orders_skip_older_months(shuffling_spark, merged_dir, plan_of, job, month):
+    scans = re.findall(r"Location: .*/orders/.*\n(.*)", plan_of(job(shuffling_spark, merged_dir)))
+    assert scans and all(re.match(f"PartitionFilters: .* >= {month}", scan) for scan in scans)

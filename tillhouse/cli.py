@@ -14,6 +14,7 @@ from tillhouse.defaults import NOW, REFRESH_INTERVAL
 from tillhouse.functions.dates import wall_clock
 from tillhouse.session import build_session
 from tillhouse.sql_views import register_views
+from tillhouse.streaming.running import AUTO, Present
 
 Job = Callable[..., DataFrame]
 
@@ -103,6 +104,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         return
     if parameter.annotation is bool:
         how = {"action": argparse.BooleanOptionalAction}
+    elif parameter.annotation == Sequence[str]:
+        how = {"nargs": "+"}
     elif parameter.name == "every":
         how = {"nargs": "?", "const": REFRESH_INTERVAL}
     else:
@@ -115,7 +118,9 @@ def _time(text: str) -> datetime:
     return wall_clock() if text == CLOCK else datetime.fromisoformat(text)
 
 
-def _time_or_running_clock(text: str) -> datetime | None:
+def _present(text: str) -> Present:
+    if text == AUTO:
+        return AUTO
     return None if text == CLOCK else datetime.fromisoformat(text)
 
 
@@ -127,5 +132,6 @@ _READERS = {
     float: float,
     date: date.fromisoformat,
     datetime: _time,
-    datetime | None: _time_or_running_clock,
+    datetime | None: _time,
+    Present: _present,
 }

@@ -8,6 +8,15 @@ from datetime import date, datetime
 
 NOW = datetime(2026, 9, 15)
 
+# The files of a manual load for which no names are given.
+SECOND_DAY_FILES = (
+    "orders/orders_0000001.csv",
+    "orders/orders_0000002.csv",
+    "order_items/order_items_0000001.csv",
+    "web_events/web_events_0000001.json",
+    "web_events/web_events_0000001.jsonl",
+)
+
 # How far back the product rankings look.
 RANKING_DAYS = 30
 

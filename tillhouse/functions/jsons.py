@@ -13,17 +13,39 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The JSON type for the first letters of each variant type. All other types are numbers.
 _JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
 
+# Begins with a noncharacter, which Unicode keeps for a program's own use.
+_SHIELD = "﷐number:"
+_MAY_BE_FRAGILE = r"(?:^|[\[:,])\s*+-?(?:\d++[.eE][-+.\deE]++|\d{19,}+)\s*+(?:[,\]}]|$)"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_NEXT_FRAGILE_NUMBER = (
+    rf'\G((?:{_STRING}|[^"\d-]++|-?\d{{1,18}}+(?![\d.eE]))*+)({_NUMBER})(?=\s*+(?:[,\]}}]|$))'
+)
+
 
 def as_variant(rows: DataFrame, column: str) -> Column:
     """A semi-structured column as a variant; null where its text is not JSON."""
     return F.col(column) if rows.schema[column].dataType == JSON else F.try_parse_json(column)
 
 
-def as_struct(rows: DataFrame, column: str, fields: T.StructType) -> Column:
-    """The wanted fields of a semi-structured column, read in one pass; null for a non-object."""
-    if rows.schema[column].dataType == JSON:
-        return F.col(column).try_cast(fields)
-    return F.from_json(column, fields, STRICT_JSON)
+def shield_numbers(text: Column) -> Column:
+    """JSON text with each number that Spark's parsers might alter turned into a marked string.
+
+    They would make 1.5 of 1.50, and infinity of 1e400. Malformed text stays malformed.
+    """
+    shielded = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_SHIELD}$2"')
+    return F.when(text.rlike(_MAY_BE_FRAGILE), shielded).otherwise(text)
+
+
+def unshield_numbers(text: Column) -> Column:
+    """A field or JSON text that came out of :func:`shield_numbers`, with its numbers as written."""
+    restored = F.regexp_replace(text, f'"?{_SHIELD}([^"]*)"?', "$1")
+    return F.when(text.contains(_SHIELD), restored).otherwise(text)
+
+
+def as_struct(text: str, fields: T.StructType) -> Column:
+    """The wanted fields of a column of JSON text, with shielded numbers; null for a non-object."""
+    return F.from_json(shield_numbers(F.col(text)), fields, STRICT_JSON)
 
 
 def json_text(record: str, field: str) -> Column:

@@ -98,13 +98,27 @@ def copies_as_of(first_load: DataFrame, log: DataFrame, **moments: datetime | No
 
 def net_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fewest changes with the effect of ``log``: opposite changes to equal rows cancel."""
-    return _as_changes(log.withColumn("copies", _weight()).drop(*CHANGE_COLUMNS), keys)
+    weighted = log.withColumn("copies", _weight()).drop(*CHANGE_COLUMNS)
+    return _as_changes(_net_copies(weighted), keys)
 
 
 def capture_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that turn one full state of a table into another, copy for copy."""
+    return _as_changes(count_differences(before, after), keys)
+
+
+def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row that two states hold unequally often, with the ``copies`` it gained."""
     removed, added = before.withColumn("copies", F.lit(-1)), after.withColumn("copies", F.lit(1))
-    return _as_changes(removed.unionByName(added), keys)
+    return _net_copies(removed.unionByName(added))
+
+
+def undo_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """What ``rows`` were before ``changes``, all of which took effect among these rows."""
+    deleted, inserted = (
+        changes.where(F.col(ACTION) == action).select(*rows.columns) for action in (DELETE, INSERT)
+    )
+    return rows.union(deleted).exceptAll(inserted)
 
 
 def presence_periods(first_load: DataFrame, log: DataFrame) -> DataFrame:
@@ -149,9 +163,12 @@ def _summed(weighted: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
 
 
-def _as_changes(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows with signed ``copies`` as the fewest changes with that effect."""
-    changed = materialize(_summed(weighted, ["copies"]).where("copies != 0"))
+def _net_copies(weighted: DataFrame) -> DataFrame:
+    return materialize(_summed(weighted, ["copies"]).where("copies != 0"))
+
+
+def _as_changes(changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct rows with signed ``copies`` as changes."""
     action = F.expr(f"IF(copies > 0, '{INSERT}', '{DELETE}')")
     counted = changed.withColumns({ACTION: action, "copies": F.abs("copies")})
     return repeat_rows(flag_updates(counted, keys), "copies")

@@ -74,6 +74,13 @@ def rows_without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str])
     return lookup(rows, unwanted.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
+def join_nulls_equal(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which a null equals a null."""
+    wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
+    same = " AND ".join(f"{name} <=> wanted_{name}" for name in keys.columns)
+    return rows.join(wanted, F.expr(same), how)
+
+
 def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which the hot keys may be on either side.
 

@@ -7,6 +7,8 @@ it lets next to none through for a million keys, about 1% for ten million, and f
 Callers therefore do their exact work on whatever it lets through.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,27 +21,33 @@ USEFUL_KEYS = 16 * WORDS
 _BITS = " | ".join(f"shiftleft(1L, int((key_hash >> {shift}) & 63))" for shift in range(28, 64, 6))
 
 
-def candidate_rows(rows: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataFrame:
-    """All rows that equal a row of ``wanted`` in its columns, nulls being equal, and some others.
+def candidate_rows(rows: DataFrame, *wanted: DataFrame, words: int = WORDS) -> DataFrame:
+    """All rows that equal a row of any ``wanted`` in its columns, nulls equal, and some others.
 
     The columns must have the same types on both sides.
     """
-    return _sift(rows, wanted, words, "left_semi")
+    return _sift(rows, wanted, words).where("candidate").select(*rows.columns)
 
 
-def ruled_out_rows(rows: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataFrame:
+def ruled_out_rows(rows: DataFrame, *wanted: DataFrame, words: int = WORDS) -> DataFrame:
     """Exactly the rows that :func:`candidate_rows` leaves out."""
-    return _sift(rows, wanted, words, "left_anti")
+    return _sift(rows, wanted, words).where("NOT candidate").select(*rows.columns)
 
 
-def _sift(rows: DataFrame, wanted: DataFrame, words: int, how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(wanted.columns)}) AS key_hash"
+def _sift(rows: DataFrame, wanted: Sequence[DataFrame], words: int) -> DataFrame:
     word = f"pmod(key_hash, {words})"
-    sieve = (
-        wanted.selectExpr(key_hash)
-        .groupBy(F.expr(f"{word} AS sieve_word"))
-        .agg(F.expr(f"bit_or({_BITS}) AS sieve_bits"))
-    )
-    all_bits_set = F.expr(f"{word} = sieve_word AND ({_BITS}) & ~sieve_bits = 0")
-    hashed = rows.selectExpr("*", key_hash)
-    return hashed.join(F.broadcast(sieve), all_bits_set, how).drop("key_hash")
+    rows = rows.withColumn("candidate", F.lit(False))
+    for keys in wanted:
+        key_hash = f"xxhash64({', '.join(keys.columns)}) AS key_hash"
+        sieve = (
+            keys.selectExpr(key_hash)
+            .groupBy(F.expr(f"{word} AS sieve_word"))
+            .agg(F.expr(f"bit_or({_BITS}) AS sieve_bits"))
+        )
+        rows = (
+            rows.selectExpr("*", key_hash)
+            .join(F.broadcast(sieve), F.expr(f"{word} = sieve_word"), "left")
+            .withColumn("candidate", F.expr(f"candidate OR ({_BITS}) & ~sieve_bits <=> 0"))
+            .select(*rows.columns)
+        )
+    return rows

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import NETTED_SINCE, NOW, ORDER_ITEMS_READ_UNTIL, ORDERS_READ_UNTIL
 from tillhouse.operators.changes import (
-    as_batch,
     capture_changes,
     committed,
     copies_as_of,
@@ -16,9 +15,8 @@ from tillhouse.operators.changes import (
     presence_periods,
     table_as_of,
 )
-from tillhouse.plans.history import recovery, reports
-from tillhouse.plans.ingest.loading import load_history
-from tillhouse.schemas import BATCH_ID, COMMIT_TS, ORDERS, TRACKED_FEEDS, Feed
+from tillhouse.plans.history import raw_tables, recovery, reports
+from tillhouse.schemas import ORDERS, TRACKED_FEEDS, Feed
 from tillhouse.sources import folders
 from tillhouse.sources.changelog import later_than
 from tillhouse.sources.warehouse import BATCH_MARK, RawLayer, Warehouse, open_raw_layer
@@ -113,27 +111,34 @@ def capture_order_changes(
     data_dir: str,
     warehouse_dir: str | None = None,
     now: datetime = NOW,
-    batch_id: int = 1,
     extract_path: str | None = None,
 ) -> DataFrame:
-    """Derive the changes from the raw orders to a later full copy, and store them as one batch.
+    """Derive the changes from the raw orders to a later full copy, and log them as the next batch.
 
     The copy is the Parquet table at ``extract_path``, by default ``order_extract`` in ``data_dir``.
+    The warehouse's raw orders then equal it, and its staging follows them like any other change.
     """
     extract_path = extract_path or f"{folders.literal(data_dir)}/order_extract.parquet"
-    before = open_raw_layer(spark, data_dir).stored_rows(ORDERS)
+    warehouse = _with_orders(spark, data_dir, warehouse_dir)
     after = spark.read.schema(ORDERS.raw).parquet(extract_path)
-    batch = as_batch(capture_changes(before, after, ORDERS.keys), batch_id, now)
-    stored = Warehouse.at(spark, warehouse_dir).store("captured_order_changes", batch)
-    return stored.drop(BATCH_ID, COMMIT_TS)
+    changes = capture_changes(warehouse.stored_rows(ORDERS), after, ORDERS.keys)
+    return recovery.commit(warehouse, ORDERS, changes, now)
 
 
 def rebuild_dropped_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write the raw orders table anew from its first load and its change log."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    _rebuild(open_raw_layer(spark, data_dir), warehouse, None)
+    """Write the raw orders table anew from its first load and its change log.
+
+    These stay as they are, so every past state can still be read. Without them the job fails.
+    """
+    source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    if isinstance(source, Warehouse):
+        raw_tables.require_history(source, ORDERS)
+    if warehouse.history(ORDERS).exists():
+        raw_tables.rebuild(warehouse, ORDERS)
+    else:
+        raw_tables.copy_logged_state(source, warehouse, ORDERS)
     return warehouse.stored_rows(ORDERS)
 
 
@@ -173,14 +178,11 @@ def restore_deleted_orders(
     table, in which ``restored`` marks the rows that this run put back.
     """
     source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    table = warehouse.raw(ORDERS)
-    if not table.exists():
-        _rebuild(source, warehouse, now)
-    damaged = table.latest()
+    raw_tables.copy_logged_state(source, warehouse, ORDERS, now)
+    damaged = warehouse.stored_rows(ORDERS).withColumn("restored", F.lit(False))
     past = recovery.rows_before_deletes(source, ORDERS, now - timedelta(seconds=seconds_ago))
-    recovery.restore_deleted(warehouse, ORDERS, past, now)
-    put_back = table.written_between(damaged, table.latest()).withColumn("restored", F.lit(True))
-    return table.read(damaged).withColumn("restored", F.lit(False)).unionByName(put_back)
+    put_back = recovery.restore_deleted(warehouse, ORDERS, past, now)
+    return damaged.union(put_back.select(*ORDERS.raw.names, F.lit(True)))
 
 
 def roll_back_orders(
@@ -195,8 +197,7 @@ def roll_back_orders(
     Only the orders that have changed since are written, as one more batch of the change log.
     """
     source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    if not warehouse.raw(ORDERS).exists():
-        _rebuild(source, warehouse, None)
+    raw_tables.copy_logged_state(source, warehouse, ORDERS)
     recovery.roll_back(source, warehouse, ORDERS, now - timedelta(seconds=seconds_ago), now)
     return warehouse.stored_rows(ORDERS)
 
@@ -212,17 +213,8 @@ def _history(source: RawLayer, feed: Feed) -> tuple[DataFrame, DataFrame]:
     return source.first_load(feed), source.change_log(feed).read()
 
 
-def _rebuild(source: RawLayer, warehouse: Warehouse, at: datetime | None) -> None:
-    """Replace the stored raw orders. The load history is kept, or their files would load again."""
-    first_load, log = _history(source, ORDERS)
-    table, last_batch = warehouse.raw(ORDERS), log.agg(F.max(BATCH_ID)).first()[0] or 0
-    marks = {**table.marks(), BATCH_MARK: max(last_batch, warehouse.last_batch())}
-    table.replace(table_as_of(first_load, log, at), marks, files=load_history(warehouse, [ORDERS]))
-
-
 def _with_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The warehouse, given a copy of the raw orders in ``data_dir`` unless it has its own."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    if not warehouse.raw(ORDERS).exists():
-        warehouse.raw(ORDERS).replace(open_raw_layer(spark, data_dir).stored_rows(ORDERS))
+    raw_tables.copy_stored_rows(open_raw_layer(spark, data_dir), warehouse, ORDERS)
     return warehouse

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import (
     as_batch,
+    capture_changes,
     committed,
-    flag_updates,
-    net_changes,
     plain_changes,
     table_as_of,
 )
-from tillhouse.operators.joins import rows_with_keys, rows_without_keys
+from tillhouse.operators.joins import join_nulls_equal, rows_with_keys
 from tillhouse.operators.sieve import candidate_rows
+from tillhouse.plans.history.raw_tables import log_batch
 from tillhouse.schemas import ACTION, DELETE, INSERT, ORDERS, Feed
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import BATCH_MARK, RawLayer, Warehouse
@@ -30,36 +30,47 @@ def first_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
     return rows.select(key).orderBy(key).limit(count)
 
 
-def delete_rows(warehouse: Warehouse, feed: Feed, doomed: DataFrame, at: datetime) -> int:
-    """Delete every row whose key is in ``doomed``, logging each one. Returns their number."""
+def commit(
+    warehouse: Warehouse, feed: Feed, changes: DataFrame, at: datetime, batch_id: int | None = None
+) -> DataFrame:
+    """Log ``changes``, if there are any, as one batch, by default the next. Returns them."""
+    changes, batch_id = materialize(changes), batch_id or warehouse.last_batch() + 1
+    if not changes.isEmpty():
+        log_batch(warehouse, feed, as_batch(changes, batch_id, at), {BATCH_MARK: batch_id})
+    return changes
+
+
+def delete_rows(warehouse: Warehouse, feed: Feed, doomed: DataFrame, at: datetime) -> DataFrame:
+    """Delete every row whose key is in ``doomed``. Returns the changes logged."""
     rows = rows_with_keys(warehouse.stored_rows(feed), doomed, feed.keys)
-    return _commit(warehouse, feed, plain_changes(rows, DELETE), at)
+    return commit(warehouse, feed, plain_changes(rows, DELETE), at)
 
 
-def restore_deleted(warehouse: Warehouse, feed: Feed, past: DataFrame, at: datetime) -> int:
-    """Insert again the ``past`` rows whose key the table now lacks. Returns their number.
+def restore_deleted(
+    warehouse: Warehouse, feed: Feed, past: DataFrame, at: datetime, batch_id: int | None = None
+) -> DataFrame:
+    """Insert again the ``past`` rows whose key, nulls equal, is gone. Returns the changes logged.
 
     Later inserts and updates stay as they are, and a second call finds nothing to add.
     """
-    identified = past.dropna(subset=list(feed.keys))
-    present = warehouse.raw(feed).read(concerning=identified.select(*feed.keys))
-    missing = rows_without_keys(identified, present, feed.keys)
-    return _commit(warehouse, feed, plain_changes(missing, INSERT), at)
+    stored = warehouse.stored_rows(feed).select(*feed.keys)
+    missing = join_nulls_equal(past, candidate_rows(stored, past.select(*feed.keys)), "anti")
+    return commit(warehouse, feed, plain_changes(missing, INSERT), at, batch_id)
 
 
 def roll_back(
     source: RawLayer, warehouse: Warehouse, feed: Feed, to: datetime, at: datetime
-) -> int:
+) -> DataFrame:
     """Give each key that ``source`` has changed since ``to`` the rows that it had then.
 
-    Unlike a restore this also undoes inserts and updates. Returns the number of changes logged.
+    Unlike a restore this also undoes inserts and updates. Only rows that differ are logged, so a
+    second call logs nothing. Returns the changes.
     """
-    since = committed(source.change_log(feed).read(), after=to)
-    changed = net_changes(since, feed.keys).select(*feed.keys)
-    present = plain_changes(warehouse.raw(feed).read(concerning=changed), DELETE)
-    past = plain_changes(_past_rows(source, feed, changed, to), INSERT)
-    changes = materialize(rows_with_keys(present.unionByName(past), changed, feed.keys))
-    return _commit(warehouse, feed, flag_updates(changes, feed.keys), at)
+    changed = committed(source.change_log(feed).read(), after=to).select(*feed.keys)
+    stored = candidate_rows(warehouse.stored_rows(feed), changed)
+    present = join_nulls_equal(stored, changed, "semi")
+    past = join_nulls_equal(_past_rows(source, feed, changed, to), changed, "semi")
+    return commit(warehouse, feed, capture_changes(present, past, feed.keys), at)
 
 
 def rows_before_deletes(source: RawLayer, feed: Feed, at: datetime) -> DataFrame:
@@ -107,11 +118,3 @@ def _figures(phase: str, orders: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.sum("total_amount").alias("amount_sum"),
     )
-
-
-def _commit(warehouse: Warehouse, feed: Feed, changes: DataFrame, at: datetime) -> int:
-    """Publish ``changes``, if there are any. They must delete all rows of a key or none."""
-    changes, batch_id = materialize(changes), warehouse.last_batch() + 1
-    if count := changes.count():
-        warehouse.raw(feed).patch(as_batch(changes, batch_id, at), {BATCH_MARK: batch_id})
-    return count

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, midnight_before, moment
-from tillhouse.functions.numbers import line_amount
+from tillhouse.functions.numbers import line_amount, money_or_zero
 from tillhouse.functions.text import upper_trimmed
 from tillhouse.operators.changes import copies_as_of
 from tillhouse.plans.staging.cleaning import screen
@@ -135,3 +135,14 @@ def restated_days(source: RawLayer, reported_at: datetime, now: datetime) -> Dat
             "orders_after",
         )
     )
+
+
+def recovered_days(damaged: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The ``repaired`` daily mart, with what each day has gained over the ``damaged`` one."""
+    before = damaged.toDF("jour", "revenue_before", "orders_before")
+    revenue = money_or_zero("ca_jour") - money_or_zero("revenue_before")
+    return repaired.join(before, "jour", "left").select(
+        *repaired.columns,
+        revenue.alias("revenue_recovered"),
+        F.expr("nb_commandes_jour - coalesce(orders_before, 0) AS orders_recovered"),
+    )

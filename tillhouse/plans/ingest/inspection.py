@@ -1,9 +1,10 @@
 """Looking into landed files without loading them."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -11,7 +12,12 @@ from tillhouse.operators.ordering import top_per_group
 from tillhouse.plans.ingest.records import read_records
 from tillhouse.schemas import Feed
 from tillhouse.session import materialize
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.formats import csv_fields, read_json, read_json_lines, record_text
+from tillhouse.sources.landing import UNREADABLE, Landing
+
+logger = logging.getLogger(__name__)
+
+TEXT_FORMATS = ("csv", "json", "jsonl")
 
 
 def file_problems(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
@@ -58,6 +64,48 @@ def repeated_files(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
 
 def preview_files(records: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` records of each file, each as the text of a JSON object."""
+    records = records.where(~F.col(UNREADABLE)).drop(UNREADABLE)
     fields = [f"`{name}`" for name in records.columns if name != "file_name"]
     chosen = top_per_group(records, ["file_name"], [F.xxhash64("file_name", *fields)], count)
     return chosen.select("file_name", F.to_json(F.struct(*fields)).alias("record"))
+
+
+def preview_texts(
+    landing: Landing, chosen: Column, count: int, file_format: str | None = None
+) -> DataFrame:
+    """The first ``count`` records of the ``chosen`` files: CSV ``fields``, or a JSON ``record``.
+
+    Without a ``file_format``, each file is read by the ending of its name. A file with malformed
+    JSON anywhere gives no row and is logged.
+    """
+    if file_format not in (None, *TEXT_FORMATS):
+        raise ValueError(f"The format must be one of {', '.join(TEXT_FORMATS)}.")
+
+    def read_as(ending: str) -> DataFrame:
+        by_name = F.col("file_name").endswith(f".{ending}")
+        files = landing.only(chosen if file_format else chosen & by_name)
+        if ending == "csv":
+            records = files.lines_after_header().where("line != ''")
+            return records.selectExpr("*", "0 AS element", "CAST(NULL AS VARIANT) AS record")
+        by_line = ending == "jsonl"
+        records = read_json_lines(files.lines()) if by_line else read_json(files.documents())
+        return records.withColumn("line", F.lit(None).cast("string"))
+
+    formats = [file_format] if file_format else TEXT_FORMATS
+    records = reduce(DataFrame.unionByName, map(read_as, formats))
+    records = records.withColumn("readable", F.isnotnull("line") | F.isnotnull("record"))
+    # A malformed record sorts first, so it is among those kept wherever it stands in its file.
+    first = materialize(
+        top_per_group(records, ["file_name"], ["readable", "place", "element"], count).withColumn(
+            "readable", F.expr("bool_and(readable) OVER (PARTITION BY file_name)")
+        )
+    )
+    malformed = first.where("NOT readable AND position = 1").select("file_name")
+    for (name,) in malformed.hint("rebalance").toLocalIterator():
+        logger.warning("%s cannot be read as JSON.", name)
+    return first.where("readable").select(
+        "file_name",
+        F.col("position").alias("record_no"),
+        csv_fields("line").alias("fields"),
+        record_text().alias("record"),
+    )

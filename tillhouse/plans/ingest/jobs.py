@@ -1,15 +1,32 @@
-"""Jobs that inspect the landing area and make the first load."""
+"""Jobs that inspect the landing area, make the first load and load single files."""
+
+import re
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.jsons import json_text
-from tillhouse.plans.ingest.inspection import file_problems, preview_files, repeated_files
-from tillhouse.plans.ingest.loading import load_afresh, load_summary
-from tillhouse.schemas import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_EVENTS, Feed
+from tillhouse.defaults import NOW, SECOND_DAY_FILES
+from tillhouse.functions.jsons import as_struct, unshield_numbers
+from tillhouse.functions.text import null_if_token
+from tillhouse.plans.history.raw_tables import copy_stored_rows
+from tillhouse.plans.ingest import inspection, loading
+from tillhouse.schemas import (
+    CUSTOMERS,
+    FEEDS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    TEXT,
+    WEB_EVENTS,
+    Feed,
+    schema_of,
+)
 from tillhouse.session import in_parallel
-from tillhouse.sources.landing import open_landing
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.landing import names_in, open_landing
+from tillhouse.sources.warehouse import Warehouse, open_raw_layer
 
 
 def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -19,7 +36,24 @@ def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def preview_customer_files(spark: SparkSession, landing_dir: str, records: int = 10) -> DataFrame:
     """Show a few records of each landed customer file as JSON, without checking or loading it."""
-    return preview_files(open_landing(spark, landing_dir).parquet_records(CUSTOMERS.name), records)
+    landed = open_landing(spark, landing_dir).parquet_records(CUSTOMERS.name)
+    return inspection.preview_files(landed, records)
+
+
+def preview_landed_files(
+    spark: SparkSession,
+    landing_dir: str,
+    records: int = 10,
+    names_like: str = "%",
+    file_format: str | None = None,
+) -> DataFrame:
+    """Show the first records of landed CSV and JSON files, without checking or loading them.
+
+    A file is read as ``csv``, ``json`` or ``jsonl`` by the ending of its name, unless
+    ``file_format`` says otherwise. One that cannot be read so is logged and not shown.
+    """
+    landing, chosen = open_landing(spark, landing_dir), F.col("file_name").like(names_like)
+    return inspection.preview_texts(landing, chosen, records, file_format)
 
 
 def load_customers(
@@ -69,30 +103,64 @@ def load_web_events(
 ) -> DataFrame:
     """Load the event JSON files into the raw events table, each record whole whatever its shape.
 
-    Events are stored as variants and shown here as JSON text. Only malformed JSON rejects a file.
+    Events are stored as JSON text, with numbers as written. Only malformed JSON rejects a file.
     """
-    return _loaded(spark, landing_dir, warehouse_dir, WEB_EVENTS).select(
-        "file_name",
-        json_text("event", "event_id").alias("event_id"),
-        F.to_json("event").alias("event"),
-    )
+    events = _loaded(spark, landing_dir, warehouse_dir, WEB_EVENTS)
+    event_id = unshield_numbers(null_if_token("fields.event_id")).alias("event_id")
+    parsed = events.withColumn("fields", as_struct("event", schema_of(event_id=TEXT)))
+    return parsed.select("file_name", event_id, "event")
 
 
 def ingest_all_feeds(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, money_scale: int = 2
 ) -> DataFrame:
     """Make the first load: create the five raw tables afresh and count their files and rows."""
-    return load_summary(_load(spark, landing_dir, warehouse_dir, FEEDS, money_scale), FEEDS)
+    return loading.load_summary(_load(spark, landing_dir, warehouse_dir, FEEDS, money_scale), FEEDS)
+
+
+def load_named_files(
+    spark: SparkSession,
+    data_dir: str,
+    file_names: Sequence[str] = SECOND_DAY_FILES,
+    warehouse_dir: str | None = None,
+    now: datetime = NOW,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Append the landed files with exactly these names to the raw tables, and no others.
+
+    The raw tables are the warehouse's, which start as copies of those in ``data_dir``. That is also
+    the landing area unless ``landing_dir`` names another. Returns for each name whether its file is
+    ``loaded``, ``rejected`` or ``missing``; one that was handled before is not loaded again.
+    """
+    source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    names_of: dict[Feed, list[str]] = {}
+    for name in dict.fromkeys(file_names):
+        names_of.setdefault(_feed_of(name), []).append(name)
+    feeds, landing = list(names_of), open_landing(spark, landing_dir or data_dir)
+
+    in_parallel(spark, lambda feed: copy_stored_rows(source, warehouse, feed), feeds)
+    landed = landing.landed([feed.name for feed in feeds])
+    named = landed.where(F.col("file_name").isin(list(file_names)))
+    loading.load_delivery(landing, named, warehouse, feeds, loading.next_run(warehouse), now)
+    outcomes = (loading.outcome_of_files(warehouse, *entry) for entry in names_of.items())
+    return reduce(DataFrame.unionByName, outcomes)
 
 
 def rejected_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Check the landing area without loading it: which files would be rejected, and why."""
-    return file_problems(open_landing(spark, landing_dir), FEEDS)
+    return inspection.file_problems(open_landing(spark, landing_dir), FEEDS)
 
 
 def resent_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Find the files that were sent again under a new name, whose records would load twice."""
-    return repeated_files(open_landing(spark, landing_dir), FEEDS)
+    return inspection.repeated_files(open_landing(spark, landing_dir), FEEDS)
+
+
+def _feed_of(file_name: str) -> Feed:
+    for feed in FEEDS:
+        if re.match(names_in(feed.name), file_name):
+            return feed
+    raise ValueError(f"{file_name} belongs to no feed.")
 
 
 def _load(
@@ -103,7 +171,7 @@ def _load(
     money_scale: int,
 ) -> Warehouse:
     landing, warehouse = open_landing(spark, landing_dir), Warehouse.at(spark, warehouse_dir)
-    in_parallel(spark, lambda feed: load_afresh(landing, warehouse, feed, money_scale), feeds)
+    in_parallel(spark, lambda x: loading.load_afresh(landing, warehouse, x, money_scale), feeds)
     return warehouse
 
 

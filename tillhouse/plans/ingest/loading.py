@@ -5,7 +5,7 @@ therefore always true of the table, and it is what keeps a file from being loade
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import as_batch, plain_changes
 from tillhouse.operators.joins import broadcast_if_few, lookup
+from tillhouse.plans.history.raw_tables import follow_history, log_batch, start_history
 from tillhouse.plans.ingest.records import read_records
-from tillhouse.schemas import COUNT, INSERT, ORDINAL, TEXT, Feed, schema_of
-from tillhouse.session import materialize
+from tillhouse.schemas import COUNT, FEEDS, INSERT, ORDINAL, TEXT, Feed, schema_of
+from tillhouse.session import cached, in_parallel, materialize
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import BATCH_MARK, Warehouse
 
@@ -33,11 +34,30 @@ LOAD_HISTORY = schema_of(
 def load_afresh(landing: Landing, warehouse: Warehouse, feed: Feed, money_scale: int = 2) -> None:
     """Replace the raw table of ``feed`` with its landed files. Its change log starts anew."""
     rows, files = _accepted(landing, feed, money_scale, run_no=0)
-    warehouse.raw(feed).replace(rows, {BATCH_MARK: warehouse.last_batch()}, files=files)
+    start_history(warehouse, feed, rows, files=files)
+
+
+def load_delivery(
+    landing: Landing,
+    files: DataFrame,
+    warehouse: Warehouse,
+    feeds: Sequence[Feed],
+    run_no: int,
+    committed_at: datetime,
+) -> None:
+    """Append those of some landed ``files`` that were not handled before, as one batch."""
+    batch_id, known = warehouse.last_batch() + 1, load_history(warehouse, feeds).select("file_name")
+    with cached(files.join(known, "file_name", "left_anti")) as new_files:
+
+        def load(feed: Feed) -> None:
+            parts = landing.in_parts(new_files, feed.name)
+            load_more(parts, warehouse, feed, run_no, batch_id, committed_at)
+
+        in_parallel(warehouse.spark, load, feeds)
 
 
 def load_more(
-    delivery: Landing,
+    parts: Iterable[Landing],
     warehouse: Warehouse,
     feed: Feed,
     run_no: int,
@@ -45,18 +65,41 @@ def load_more(
     committed_at: datetime,
     money_scale: int = 2,
 ) -> None:
-    """Append the files of a delivery to the raw table, as one batch of plain inserts."""
-    rows, files = _accepted(delivery, feed, money_scale, run_no)
+    """Append the ``parts`` of a delivery as one batch of plain inserts, once all have been read."""
+    accepted = [_accepted(part, feed, money_scale, run_no) for part in parts]
+    if not accepted:
+        # An earlier attempt may have logged the files and then failed.
+        follow_history(warehouse, feed)
+        return
+    rows, files = (reduce(DataFrame.unionByName, each) for each in zip(*accepted))
     batch = as_batch(plain_changes(rows, INSERT), batch_id, committed_at)
-    warehouse.raw(feed).append(batch, {BATCH_MARK: batch_id, RUN_MARK: run_no}, files=files)
+    log_batch(warehouse, feed, batch, {BATCH_MARK: batch_id, RUN_MARK: run_no}, files=files)
+
+
+def next_run(warehouse: Warehouse) -> int:
+    """One more than the last run in the load history."""
+    return 1 + max(warehouse.history(feed).marks().get(RUN_MARK, 0) for feed in FEEDS)
 
 
 def load_history(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """The verdict on each file that the raw tables of ``feeds`` were offered."""
-    histories = (warehouse.raw(feed).report("files", LOAD_HISTORY) for feed in feeds)
+    histories = (warehouse.history(feed).report("files", LOAD_HISTORY) for feed in feeds)
     return reduce(DataFrame.unionByName, histories)
 
 
+def outcome_of_files(warehouse: Warehouse, feed: Feed, names: Sequence[str]) -> DataFrame:
+    """For each name its ``status``, its ``rows_loaded``, and the ``table_rows`` of the feed."""
+    size = warehouse.stored_rows(feed).agg(F.count("*").alias("table_rows"))
+    asked = size.withColumn("file_name", F.explode(F.lit(list(names))))
+    handled = load_history(warehouse, [feed]).where(F.col("file_name").isin(list(names)))
+    return asked.join(handled, "file_name", "left").selectExpr(
+        "file_name",
+        "coalesce(status, 'missing') AS status",
+        "coalesce(rows_loaded, 0) AS rows_loaded",
+        "table_rows",
+    )
+
+
 def load_summary(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """Per feed, its loaded and rejected files and the rows that its raw table holds."""
 

@@ -11,8 +11,8 @@ from tillhouse.functions.numbers import parse_count, parse_money
 from tillhouse.functions.text import fits_widths
 from tillhouse.operators.rules import Rule, first_broken
 from tillhouse.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, WEB_EVENTS, Feed
-from tillhouse.sources.formats import read_json, read_json_lines
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.formats import read_csv, read_json, read_json_lines, record_text
+from tillhouse.sources.landing import UNREADABLE, Landing
 
 
 def read_records(landing: Landing, feed: Feed, money_scale: int = 2) -> DataFrame:
@@ -27,14 +27,15 @@ def read_records(landing: Landing, feed: Feed, money_scale: int = 2) -> DataFram
 def _customers(landing: Landing, _money_scale: int) -> DataFrame:
     found = landing.parquet_records(CUSTOMERS.name)
     fields = (F.col(name) if name in found.columns else F.lit(None) for name in CUSTOMERS.raw.names)
-    texts = found.select("file_name", *(field.cast("string") for field in fields))
-    texts = texts.toDF("file_name", *CUSTOMERS.raw.names)
+    texts = found.select("file_name", UNREADABLE, *(field.cast("string") for field in fields))
+    texts = texts.toDF("file_name", UNREADABLE, *CUSTOMERS.raw.names)
     typed = {"signup_date": parse_date(F.col("signup_date"))}
-    return _checked(texts, CUSTOMERS, typed, _required("customer_id"))
+    readable = Rule("unreadable Parquet", ~F.col(UNREADABLE))
+    return _checked(texts, CUSTOMERS, typed, readable, _required("customer_id"))
 
 
 def _orders(landing: Landing, money_scale: int) -> DataFrame:
-    texts = landing.csv_records(ORDERS.name, ORDERS.raw.names)
+    texts = read_csv(landing.lines_after_header(ORDERS.name), ORDERS.raw.names)
     typed = {
         "order_date": parse_timestamp(F.col("order_date")),
         "total_amount": parse_money(F.col("total_amount"), money_scale),
@@ -43,7 +44,7 @@ def _orders(landing: Landing, money_scale: int) -> DataFrame:
 
 
 def _order_items(landing: Landing, money_scale: int) -> DataFrame:
-    texts = landing.csv_records(ORDER_ITEMS.name, ORDER_ITEMS.raw.names)
+    texts = read_csv(landing.lines_after_header(ORDER_ITEMS.name), ORDER_ITEMS.raw.names)
     typed = {
         "quantity": parse_count(F.col("quantity")),
         "unit_price": parse_money(F.col("unit_price"), money_scale),
@@ -52,7 +53,8 @@ def _order_items(landing: Landing, money_scale: int) -> DataFrame:
 
 
 def _products(landing: Landing, money_scale: int) -> DataFrame:
-    texts = read_json(landing.documents(PRODUCTS.name)).withColumns(
+    records = read_json(landing.documents(PRODUCTS.name))
+    texts = records.withColumn("record", F.parse_json(record_text())).withColumns(
         {
             **{name: json_text("record", name) for name in (*PRODUCTS.widths, "price")},
             "attributes": json_subtree("record", "attributes"),
@@ -65,11 +67,10 @@ def _products(landing: Landing, money_scale: int) -> DataFrame:
 
 def _web_events(landing: Landing, _money_scale: int) -> DataFrame:
     by_line = F.col("file_name").endswith(".jsonl")
-    records = read_json(landing.documents(WEB_EVENTS.name).where(~by_line)).unionByName(
-        read_json_lines(landing.lines(WEB_EVENTS.name).where(by_line))
-    )
+    arrays = read_json(landing.only(~by_line).documents(WEB_EVENTS.name))
+    records = arrays.unionByName(read_json_lines(landing.only(by_line).lines(WEB_EVENTS.name)))
     problem = first_broken([_well_formed()]).alias("problem")
-    return records.select(F.col("record").alias("event"), "file_name", problem)
+    return records.select(record_text().alias("event"), "file_name", problem)
 
 
 def _required(name: str) -> Rule:

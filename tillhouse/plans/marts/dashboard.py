@@ -7,10 +7,11 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.text import full_name
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.sieve import candidate_rows
 from tillhouse.plans.marts.definitions import product_ranking
 from tillhouse.session import materialize
 
+LATEST_ORDER_COUNT = 20
+
 # How many of the newest orders are tried first for the table of latest orders.
 FIRST_LOOK = 200
 
@@ -37,7 +38,7 @@ def latest_orders(
     # The limit may have cut through the rows of the last order among them.
     last = newest.orderBy("order_date", F.desc("order_id")).limit(1)
     whole = newest.join(F.broadcast(last), ["order_date", "order_id"], "left_anti")
-    buyers = candidate_rows(customers, newest.select("customer_id"))
+    buyers = customers.join(F.broadcast(newest.select("customer_id")), "customer_id", "left_semi")
     tile = materialize(_newest_pairs(whole, buyers, count))
     if tile.count() < count:
         tile = _newest_pairs(orders, customers, count)

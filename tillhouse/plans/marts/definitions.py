@@ -19,8 +19,7 @@ from pyspark.sql.types import DecimalType, StructType
 from tillhouse.defaults import RANKING_DAYS
 from tillhouse.functions.dates import day_of, midnight_before, moment, month_key
 from tillhouse.functions.numbers import line_amount, money_or_zero, percent
-from tillhouse.operators.joins import left_join_many, lookup, rows_without_keys
-from tillhouse.operators.sieve import candidate_rows
+from tillhouse.operators.joins import left_join_many
 from tillhouse.schemas import (
     COUNT,
     CUSTOMERS,
@@ -33,7 +32,6 @@ from tillhouse.schemas import (
     Feed,
     schema_of,
 )
-from tillhouse.session import materialize
 
 TOP_PRODUCT_COUNT = 20
 
@@ -68,6 +66,10 @@ class Mart:
         """All staging tables that the mart depends on."""
         return (*self.facts, *self.dimensions)
 
+    def window_start(self, now: datetime) -> datetime | None:
+        """The time from which orders count, if not all do."""
+        return None if self.window_days is None else midnight_before(now, self.window_days)
+
     def totals_at(self, now: datetime, staged: Mapping[Feed, DataFrame]) -> DataFrame:
         """The totals of the given clean rows, as of ``now``."""
         if self.window_days is not None:
@@ -123,12 +125,10 @@ def product_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     An order without lines counts as an unpriced line of the null product.
     """
-    copies = materialize(orders.groupBy("order_id").agg(F.count("*").alias("copies")))
-    items = candidate_rows(items, copies.select("order_id"))
-    lines = materialize(lookup(items, copies, ["order_id"]))
-    bare_orders = rows_without_keys(copies, lines, ["order_id"])
     return (
-        lines.unionByName(bare_orders, allowMissingColumns=True)
+        orders.groupBy("order_id")
+        .agg(F.count("*").alias("copies"))
+        .join(items, "order_id", "left")
         .groupBy("product_id")
         .agg(
             money_or_zero(F.sum(line_amount() * F.col("copies"))).alias("revenue"),

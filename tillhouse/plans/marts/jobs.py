@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import NOW
+from tillhouse.plans.customers.profiles import customer_profiles
 from tillhouse.plans.marts import dashboard
 from tillhouse.plans.marts.definitions import (
     CUSTOMER_COHORTS,
@@ -15,7 +16,7 @@ from tillhouse.plans.marts.definitions import (
 )
 from tillhouse.plans.marts.refresh import build_mart, mart_table
 from tillhouse.plans.staging.tables import staged, staged_all
-from tillhouse.schemas import CUSTOMERS, ORDERS
+from tillhouse.schemas import CUSTOMERS, FEEDS, ORDERS
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -46,6 +47,17 @@ def mart_customer_cohorts(
     return _built(spark, data_dir, warehouse_dir, CUSTOMER_COHORTS, now).orderBy("mois_inscription")
 
 
+def mart_customer_profiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Build one profile per customer: account, orders, revenue, best category and web activity.
+
+    The best category is the one that they spent most on, with ties to the first by name.
+    """
+    profiles = customer_profiles(*staged_all(spark, data_dir, FEEDS, now))
+    return Warehouse.at(spark, warehouse_dir).store("customer_profiles", profiles)
+
+
 def dashboard_revenue_last_days(
     spark: SparkSession, data_dir: str, now: datetime = NOW, days: int = 14
 ) -> DataFrame:
@@ -61,7 +73,10 @@ def dashboard_top_ten_products(
 
 
 def dashboard_latest_orders(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, count: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    count: int = dashboard.LATEST_ORDER_COUNT,
 ) -> DataFrame:
     """Table: the newest orders with their customers' names."""
     orders, customers = staged_all(spark, data_dir, (ORDERS, CUSTOMERS), now)
@@ -72,7 +87,8 @@ def dashboard_latest_day_orders(
     spark: SparkSession, data_dir: str, now: datetime = NOW
 ) -> DataFrame:
     """Figure: the number of orders on the latest day that has any."""
-    return dashboard.latest_day_order_count(staged(spark, data_dir, ORDERS, now))
+    last_month = Warehouse(spark, data_dir).staging(ORDERS).last_month()
+    return dashboard.latest_day_order_count(staged(spark, data_dir, ORDERS, now, last_month))
 
 
 def dashboard_average_basket(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -83,8 +99,8 @@ def dashboard_average_basket(spark: SparkSession, data_dir: str, now: datetime =
 def _built(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, mart: Mart, now: datetime
 ) -> DataFrame:
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    inputs = {feed: staged(spark, data_dir, feed, now) for feed in mart.inputs}
+    warehouse, since = Warehouse.at(spark, warehouse_dir), mart.window_start(now)
+    inputs = {feed: staged(spark, data_dir, feed, now, since) for feed in mart.inputs}
     build_mart(warehouse, mart, inputs, now)
     return mart_table(warehouse, mart).read()
 

@@ -1,23 +1,24 @@
 """Storing marts, and keeping them equal to their definition over the staging tables.
 
 A refreshed mart carries its totals and the staging versions that they reflect. The next refresh
-looks up which orders or customers were written since, picks their rows out of one scan of each
-staging table, and corrects the totals by the difference. Only those rows are joined and shuffled.
+takes the rows that the merges since have deleted and inserted, picks the other rows of the same
+orders or customers out of one scan of each staging table, and corrects the totals by the
+difference. All marts share that scan, and only the rows picked are joined and shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import midnight_before
+from tillhouse.operators.changes import plain_changes, undo_changes
+from tillhouse.operators.sieve import candidate_rows
 from tillhouse.plans.marts.definitions import Mart
-from tillhouse.schemas import Feed
-from tillhouse.session import cached, in_parallel, materialize
-from tillhouse.sources.table import Marks, Table
+from tillhouse.schemas import INSERT, Feed
+from tillhouse.session import in_parallel, materialize
+from tillhouse.sources.table import ROWS, Marks, Table
 from tillhouse.sources.warehouse import Warehouse
 
 # The mark that holds the first day of a mart's window, as yyyyMMdd.
@@ -26,44 +27,8 @@ WINDOW_MARK = "since"
 # Once this share of the staged rows has been written, computing a mart in full is cheaper.
 FULL_REFRESH_SHARE = 0.2
 
-
-class _Advance(NamedTuple):
-    """A staging table, the version that a mart has ``seen`` of it, and its ``latest`` version."""
-
-    table: Table
-    seen: int
-    latest: int
-
-    def written(self) -> DataFrame:
-        """The rows added and the keys removed since."""
-        return self.table.written_between(self.seen, self.latest)
-
-    def applied_to(self, rows: DataFrame) -> DataFrame:
-        """Some rows of the version seen, with all removals and additions since."""
-        return self.table.roll_forward(rows, self.seen, self.latest)
-
-    def touched(self, unit: str) -> DataFrame:
-        """The ``unit`` of every row that entered or left the table."""
-        written = self.written()
-        if unit in self.table.keys:
-            return written.select(unit)
-        # A removal names only the key, so the unit that the row belonged to must be looked up.
-        former = self.table.read(self.seen, concerning=written.select(*self.table.keys))
-        return former.unionByName(written).select(unit)
-
-
-class _Lag(NamedTuple):
-    """How far a mart is behind its fact tables. Marts that lag alike share the work on it."""
-
-    unit: str
-    advances: tuple[_Advance, ...]
-
-
-class _Affected(NamedTuple):
-    """For each fact table, the rows of the touched units ``before`` and ``after`` a lag."""
-
-    before: list[DataFrame]
-    after: list[DataFrame]
+# For each fact table of a mart, the changes that its totals lack.
+_Lag = Mapping[Feed, DataFrame]
 
 
 def mart_table(warehouse: Warehouse, mart: Mart) -> Table:
@@ -86,57 +51,77 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart], now: datetime) ->
     """
     wanted = {mart: _marks_when_fresh(warehouse, mart, now) for mart in marts}
     stale = [mart for mart in marts if mart_table(warehouse, mart).marks() != wanted[mart]]
-    lags = {mart: _lag(warehouse, mart, wanted[mart]) for mart in stale}
-    distinct = list(set(lags.values()) - {None})
-    affected = dict(zip(distinct, in_parallel(warehouse.spark, _affected_rows, distinct)))
+    lags = {mart: lag for mart in stale if (lag := _lag(warehouse, mart, wanted[mart]))}
+    if lags and _too_many(warehouse, lags):
+        lags = {}
+    touched = _touched_rows(warehouse, lags)
 
     def refresh(mart: Mart) -> None:
-        stored, marks = mart_table(warehouse, mart), wanted[mart]
-        staged = {feed: warehouse.staging(feed).read(marks[feed.name]) for feed in mart.inputs}
-        if rows := affected.get(lags[mart]):
-            totals = materialize(_corrected_totals(stored, mart, rows, now))
+        stored, since = mart_table(warehouse, mart), mart.window_start(now)
+        staged = {feed: warehouse.staging(feed).read(since) for feed in mart.inputs}
+        if mart in lags:
+            totals = materialize(_corrected_totals(stored, mart, lags[mart], touched, now))
         else:
             totals = materialize(mart.totals_at(now, staged))
-        stored.replace(mart.rows_from(totals, staged), marks, totals=totals)
+        stored.replace(mart.rows_from(totals, staged), wanted[mart], totals=totals)
 
     in_parallel(warehouse.spark, refresh, stale)
 
 
 def _marks_when_fresh(warehouse: Warehouse, mart: Mart, now: datetime) -> Marks:
     marks = {feed.name: warehouse.staging(feed).latest() for feed in mart.inputs}
-    if mart.window_days is not None:
-        marks[WINDOW_MARK] = int(f"{midnight_before(now, mart.window_days):%Y%m%d}")
+    if start := mart.window_start(now):
+        marks[WINDOW_MARK] = int(f"{start:%Y%m%d}")
     return marks
 
 
 def _lag(warehouse: Warehouse, mart: Mart, wanted: Marks) -> _Lag | None:
     """What the stored totals lack; None if they cannot be built upon."""
     seen = mart_table(warehouse, mart).marks()
-    advances = tuple(
-        _Advance(warehouse.staging(feed), seen.get(feed.name, -1), wanted[feed.name])
-        for feed in mart.facts
-    )
-    same_window = seen.get(WINDOW_MARK) == wanted.get(WINDOW_MARK)
-    same_tables = all(each.seen >= each.table.replaced_in() for each in advances)
-    return _Lag(mart.unit, advances) if same_window and same_tables else None
-
-
-def _affected_rows(lag: _Lag) -> _Affected | None:
-    """The rows that a lag concerns; None if, going by the file footers, they are too many."""
-    unit, advances = lag
-    written = sum(each.written().count() for each in advances)
-    if written >= FULL_REFRESH_SHARE * sum(each.table.rows_to_scan() for each in advances):
+    tables = {feed: warehouse.staging(feed) for feed in mart.facts}
+    same_tables = all(seen.get(feed.name, -1) >= tables[feed].replaced_in() for feed in tables)
+    if not same_tables or seen.get(WINDOW_MARK) != wanted.get(WINDOW_MARK):
         return None
-    touched = reduce(DataFrame.unionByName, (each.touched(unit) for each in advances))
-    with cached(touched):
-        found = (each.table.read(each.seen, concerning=touched) for each in advances)
-        before = in_parallel(touched.sparkSession, materialize, found)
-    return _Affected(before, [each.applied_to(rows) for each, rows in zip(advances, before)])
-
-
-def _corrected_totals(stored: Table, mart: Mart, affected: _Affected, now: datetime) -> DataFrame:
+    return {
+        feed: table.changes_after(seen[feed.name])
+        if feed.editable
+        else plain_changes(table.report(ROWS, feed.staged, seen[feed.name]), INSERT)
+        for feed, table in tables.items()
+    }
+
+
+def _too_many(warehouse: Warehouse, lags: Mapping[Mart, _Lag]) -> bool:
+    """Whether a large share of the staged rows has changed. Only file footers are read."""
+    changes = {feed: rows for lag in lags.values() for feed, rows in lag.items()}
+    weighted = [
+        *(rows.select(F.lit(1.0)) for rows in changes.values()),
+        *(warehouse.staging(feed).read().select(F.lit(-FULL_REFRESH_SHARE)) for feed in changes),
+    ]
+    excess = reduce(DataFrame.union, weighted).toDF("weight").agg(F.sum("weight")).first()[0]
+    return (excess or 0) >= 0
+
+
+def _touched_rows(warehouse: Warehouse, lags: Mapping[Mart, _Lag]) -> dict[Feed, DataFrame]:
+    """From one scan of each fact table, the present rows of at least all changed units."""
+
+    def scan(feed: Feed) -> DataFrame:
+        changed: dict[str, list[DataFrame]] = {}
+        for mart, lag in lags.items():
+            if feed in lag:
+                changed.setdefault(mart.unit, []).extend(x.select(mart.unit) for x in lag.values())
+        units = (reduce(DataFrame.union, ids) for ids in changed.values())
+        return materialize(candidate_rows(warehouse.staging(feed).read(), *units))
+
+    feeds = list({feed for lag in lags.values() for feed in lag})
+    return dict(zip(feeds, in_parallel(warehouse.spark, scan, feeds)))
+
+
+def _corrected_totals(
+    stored: Table, mart: Mart, lag: _Lag, touched: Mapping[Feed, DataFrame], now: datetime
+) -> DataFrame:
     """The stored totals, less what the touched units used to add, plus what they add now."""
-    lost, gained = (mart.totals_at(now, dict(zip(mart.facts, rows))) for rows in affected)
+    former = {feed: undo_changes(touched[feed], changes) for feed, changes in lag.items()}
+    lost, gained = mart.totals_at(now, former), mart.totals_at(now, touched)
     group, *measures = gained.columns
     return (
         stored.report("totals", gained.schema)

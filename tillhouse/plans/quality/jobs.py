@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import NOW
 from tillhouse.operators.changes import inserts, table_as_of
 from tillhouse.plans.quality import audits, profiles
-from tillhouse.plans.staging.applying import apply_batches
+from tillhouse.plans.staging.applying import apply_pending
 from tillhouse.plans.staging.cleaning import clean
 from tillhouse.plans.staging.tables import backfill, staged_all, valid_catalogue
 from tillhouse.schemas import FEEDS, ORDER_ITEMS, ORDERS, WEB_EVENTS
@@ -44,7 +44,7 @@ def reconcile_raw_and_staging(spark: SparkSession, data_dir: str, now: datetime
     if not warehouse.staging(ORDERS).exists():
         warehouse = Warehouse.at(spark, None)
         backfill(source, warehouse, ORDERS, now)
-        apply_batches(source, warehouse, ORDERS, log, now)
+        apply_pending(source, warehouse, ORDERS, now)
     expected = clean(ORDERS, table_as_of(source.first_load(ORDERS), log), now)
     return audits.drifted_keys(expected, warehouse.staging(ORDERS).read(), ORDERS.keys)
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import NOW, RANKING_DAYS
+from tillhouse.functions.dates import midnight_before
 from tillhouse.plans.marts.definitions import recent_orders
 from tillhouse.plans.sales import facts, products, revenue
 from tillhouse.plans.staging.tables import staged, staged_all, valid_catalogue
@@ -48,7 +49,8 @@ def top_products_per_category(
     count: int = 5,
 ) -> DataFrame:
     """Rank the best-selling products of every category over the last days."""
-    orders, *others = staged_all(spark, data_dir, (ORDERS, ORDER_ITEMS, PRODUCTS), now)
+    since = midnight_before(now, days)
+    orders, *others = staged_all(spark, data_dir, (ORDERS, ORDER_ITEMS, PRODUCTS), now, since)
     return products.category_leaders(recent_orders(orders, now, days), *others, count)
 
 

@@ -10,7 +10,6 @@ from tillhouse.functions.text import lower_trimmed
 from tillhouse.operators.joins import rows_with_keys
 from tillhouse.operators.ordering import running_totals, top_per_group
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.operators.sieve import candidate_rows
 from tillhouse.plans.sales.facts import product_categories, sales_per_product
 from tillhouse.session import materialize
 
@@ -22,7 +21,6 @@ def category_leaders(
     orders: DataFrame, items: DataFrame, products: DataFrame, count: int
 ) -> DataFrame:
     """The ``count`` products with the most revenue in each category; ties go to the smaller id."""
-    items = candidate_rows(items, orders.select("order_id"))
     sold = sales_per_product(orders, items).join(product_categories(products), "product_id", "left")
     leaders = top_per_group(sold, ["category"], [F.desc("revenue"), "product_id"], count)
     return leaders.select("category", "position", "product_id", "revenue")

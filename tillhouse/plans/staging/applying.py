@@ -1,7 +1,7 @@
 """Applying logged changes to a staging table.
 
-Each write publishes the changed rows, the last batch they cover and the reports on them in one
-step. Batches up to that mark are skipped, so offering the same changes again does nothing.
+Each write publishes the changed rows, the last batch they cover and a ledger of what it consumed in
+one step. Offering the same changes again therefore does nothing.
 """
 
 import logging
@@ -12,14 +12,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import inserts, net_changes
+from tillhouse.operators.changes import inserts, net_changes, undo_changes
+from tillhouse.operators.joins import rows_with_keys, rows_without_keys
 from tillhouse.operators.merge import merge_changes
-from tillhouse.plans.staging.cleaning import screen
-from tillhouse.plans.staging.tables import backfill
+from tillhouse.plans.staging.cleaning import clean, screen
 from tillhouse.schemas import BATCH_ID, COUNT, TEXT, Feed, schema_of
-from tillhouse.session import cached
-from tillhouse.sources.changelog import later_than
-from tillhouse.sources.table import Table, patch_of
+from tillhouse.session import cached, materialize
+from tillhouse.sources.changelog import PART, later_than
+from tillhouse.sources.table import Marks, Table, Version, patch_of
 from tillhouse.sources.warehouse import BATCH_MARK, RawLayer, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,53 +27,63 @@ logger = logging.getLogger(__name__)
 # The most batches in one merge, a day's worth. It bounds the list that a key is replayed from.
 BATCHES_PER_MERGE = 288
 
-LEDGER = schema_of(batch_id=COUNT, change_rows=COUNT, row_change=COUNT)
+# The mark that holds the earliest batch of which a write applied anything.
+FIRST_MARK = "from"
+
+LEDGER = schema_of(batch_id=COUNT, part=COUNT, change_rows=COUNT, row_change=COUNT)
 
 
 def apply_batches(
-    source: RawLayer, warehouse: Warehouse, feed: Feed, offered: DataFrame, now: datetime
+    source: RawLayer, warehouse: Warehouse, feed: Feed, arrived: DataFrame, now: datetime
 ) -> None:
-    """Apply, by ascending id, the batches in some ``offered`` rows of the log that are still new.
+    """Apply, by ascending id, the whole batches that are new once some rows have ``arrived``.
 
-    Keyed feeds are merged. Events have no key: their INSERTs are appended and DELETEs ignored.
+    Editable feeds are merged. Of the others the INSERTs are appended and the DELETEs ignored.
     Without new changes nothing is written.
 
-    A batch can only be applied whole and in its turn. If part of one turns up after it or a later
-    one was applied, the table is filled again from the first load and the whole log.
+    If part of a batch turns up after it or a later one was applied, only the keys of that part are
+    worked out again, and published in one step.
     """
     table, log = warehouse.staging(feed), source.change_log(feed)
-    with cached(offered):
-        batches, applied = _batch_ids(offered), table.marks().get(BATCH_MARK)
-        pending = [batch for batch in batches if applied is None or batch > applied]
-        if pending == batches or _has_all_changes(table, log.read(), batches[0], applied):
-            _apply_in_order(table, feed, offered, pending, now)
-            return
+    applied = table.marks().get(BATCH_MARK)
+    with cached(log.whole_batches(arrived, applied)) as changes:
+        batches = _batch_ids(changes)
+        passed = [batch for batch in batches if applied is not None and batch <= applied]
+        if passed:
+            _apply_late_parts(table, feed, log.read_parts(), passed, now)
+        for start in range(len(passed), len(batches), BATCHES_PER_MERGE):
+            run = batches[start : start + BATCHES_PER_MERGE]
+            logged = changes.where(F.col(BATCH_ID).between(run[0], run[-1]))
+            _write(table, feed, logged, logged, {FIRST_MARK: run[0], BATCH_MARK: run[-1]}, now)
+
 
-    logger.warning("A batch of %s came late or in parts; staging it from the start.", feed.name)
-    backfill(source, warehouse, feed, now)
-    whole_log = log.read()
-    _apply_in_order(table, feed, whole_log, _batch_ids(whole_log), now)
+def apply_pending(source: RawLayer, warehouse: Warehouse, feed: Feed, now: datetime) -> None:
+    """Apply, without a stream, all batches after the last that the table has."""
+    applied = warehouse.staging(feed).marks().get(BATCH_MARK)
+    pending = later_than(source.change_log(feed).read_parts(), applied)
+    apply_batches(source, warehouse, feed, pending, now)
 
 
 def apply_net_backlog(table: Table, feed: Feed, log: DataFrame, now: datetime) -> None:
-    """Apply all pending batches of a keyed feed as one batch of their net changes.
+    """Apply all pending batches of an editable feed as one batch of their net changes.
 
     Changes that undo each other never reach the table, so a row that was deleted and restored
     during the backlog stays.
     """
     pending = later_than(log, table.marks().get(BATCH_MARK))
-    last_batch = pending.agg(F.max(BATCH_ID)).first()[0]
-    if last_batch is None:
+    first, last = pending.agg(F.min(BATCH_ID), F.max(BATCH_ID)).first()
+    if last is None:
         return
-    net = net_changes(pending, feed.keys).withColumn(BATCH_ID, F.lit(last_batch).cast(COUNT))
+    net = net_changes(pending.drop(PART), feed.keys).withColumn(BATCH_ID, F.lit(last).cast(COUNT))
     with cached(net):
-        _write(table, feed, pending, net, last_batch, now)
+        _write(table, feed, pending, net, {FIRST_MARK: first, BATCH_MARK: last}, now)
 
 
 def conflicts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The keys that a batch left unchanged because its changes to them contradicted each other."""
+    table = warehouse.staging(feed)
     schema = schema_of(**dict.fromkeys(feed.keys, TEXT), batch_id=COUNT)
-    return warehouse.staging(feed).report("conflicts", schema)
+    return table.report("conflicts", schema).exceptAll(table.report("conflicts_undone", schema))
 
 
 def run_log(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
@@ -81,21 +91,22 @@ def run_log(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
 
     def entries(feed: Feed) -> DataFrame:
         table = warehouse.staging(feed)
-        opening = table.read(table.replaced_in()).agg(F.count("*").alias("row_change"))
-        ledger = table.report("ledger", LEDGER).unionByName(opening, allowMissingColumns=True)
+        closing = table.read().agg(F.expr("-count(*) AS row_change"))
+        ledger = table.report("ledger", LEDGER).unionByName(closing, allowMissingColumns=True)
         return ledger.withColumn("owner", F.lit(feed.name))
 
     steps = F.array(*(F.lit(feed.name) for feed in feeds))
-    so_far = Window.partitionBy("step").orderBy(F.asc_nulls_first(BATCH_ID))
+    backwards = Window.partitionBy("step").orderBy(F.desc_nulls_first(BATCH_ID))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return (
         reduce(DataFrame.unionByName, map(entries, feeds))
         .withColumn("step", F.explode(steps))
         .groupBy(BATCH_ID, "step")
         .agg(
-            F.expr("sum(IF(owner = step, change_rows, 0)) AS change_rows"),
+            F.expr("coalesce(sum(change_rows) FILTER (WHERE owner = step), 0) AS change_rows"),
             F.expr("sum(IF(owner = step, row_change, 0)) AS row_change"),
         )
-        .withColumn("staged_rows", F.sum("row_change").over(so_far))
+        .withColumn("staged_rows", -F.sum("row_change").over(later))
         .dropna(subset=BATCH_ID)
         .selectExpr(BATCH_ID, "step", "change_rows", "change_rows > 0 AS ran", "staged_rows")
     )
@@ -106,33 +117,19 @@ def _batch_ids(changes: DataFrame) -> list[int]:
     return sorted(row[0] for row in changes.select(BATCH_ID).distinct().collect())
 
 
-def _has_all_changes(table: Table, log: DataFrame, first_batch: int, last_batch: int) -> bool:
-    """Whether the table has consumed as many changes of some batches as the log holds."""
-    in_range = F.col(BATCH_ID).between(first_batch, last_batch)
-    consumed = table.report("ledger", LEDGER).where(in_range).agg(F.sum("change_rows"))
-    return consumed.first()[0] == log.where(in_range).count()
-
-
-def _apply_in_order(
-    table: Table, feed: Feed, changes: DataFrame, batches: Sequence[int], now: datetime
-) -> None:
-    for start in range(0, len(batches), BATCHES_PER_MERGE):
-        run = batches[start : start + BATCHES_PER_MERGE]
-        logged = changes.where(F.col(BATCH_ID).between(run[0], run[-1]))
-        _write(table, feed, logged, logged, run[-1], now)
-
-
 def _write(
-    table: Table, feed: Feed, logged: DataFrame, changes: DataFrame, last_batch: int, now: datetime
+    table: Table, feed: Feed, logged: DataFrame, changes: DataFrame, marks: Marks, now: datetime
 ) -> None:
     """Clean and apply ``changes``, and record the ``logged`` rows they stand for as consumed."""
-    marks = {BATCH_MARK: last_batch}
-    if feed.keys:
+    changes = changes.drop(PART)
+    if feed.editable:
         kept, quarantined = screen(feed, changes, now).kept_and_quarantined()
-        merge = merge_changes(table.read(concerning=kept.select(*feed.keys)), kept, feed.keys)
+        found = table.find(kept.select(*feed.keys))
+        merge = merge_changes(found.select(*feed.staged.names), kept, feed.keys)
         table.patch(
             patch_of(merge.removed_keys, merge.added_rows),
             marks,
+            found,
             quarantine=quarantined,
             conflicts=merge.conflicts,
             ledger=_ledger(logged, merge.growth),
@@ -147,10 +144,78 @@ def _write(
         )
 
 
+def _apply_late_parts(
+    table: Table, feed: Feed, log: DataFrame, batches: Sequence[int], now: datetime
+) -> None:
+    """Apply the files of some earlier ``batches`` that the ledger lacks, if there are any."""
+    consumed = table.report("ledger", LEDGER).selectExpr(BATCH_ID, PART, "change_rows AS consumed")
+    parts = materialize(
+        log.selectExpr(BATCH_ID, PART, "1 AS logged")
+        .unionByName(consumed, allowMissingColumns=True)
+        .where(F.col(BATCH_ID).isin(batches))
+        .groupBy(BATCH_ID, PART)
+        .agg(F.count("logged").alias("logged"), F.expr("coalesce(sum(consumed), 0) AS consumed"))
+        .withColumn("missing", F.expr(f"sum(logged - consumed) OVER (PARTITION BY {BATCH_ID})"))
+        .where("missing > 0 AND logged != consumed")
+    )
+    first, rewritten = parts.agg(F.min(BATCH_ID), F.max("consumed")).first()
+    if rewritten:
+        raise ValueError(f"The log of {feed.name} was rewritten with more rows; stage it afresh.")
+    if first is None:
+        return
+    logger.warning("Part of batch %d of %s came late.", first, feed.name)
+    late = materialize(rows_with_keys(later_than(log, first - 1), parts, [BATCH_ID, PART]))
+    if feed.editable:
+        _replay(table, feed, log, late, first, now)
+    else:
+        _write(table, feed, late, late, {FIRST_MARK: first}, now)
+
+
+def _replay(
+    table: Table, feed: Feed, log: DataFrame, late: DataFrame, first: int, now: datetime
+) -> None:
+    """Take the keys of ``late`` changes back to before batch ``first``, and merge them anew."""
+    kept, quarantined = screen(feed, late.drop(PART), now).kept_and_quarantined()
+    keys, start = materialize(kept.select(*feed.keys).distinct()), _version_before(table, first)
+    found = table.find(keys)
+
+    def own(rows: DataFrame) -> DataFrame:
+        return rows_with_keys(rows, keys, feed.keys)
+
+    present = own(found.select(*feed.staged.names))
+    base = materialize(undo_changes(present, own(table.changes_after(start.number))))
+    since = own(later_than(log, start.marks.get(BATCH_MARK)))
+    consumed = rows_with_keys(since, table.report("ledger", LEDGER), [BATCH_ID, PART])
+    earlier = materialize(clean(feed, consumed.drop(PART), now))
+    old, new = (merge_changes(base, x, feed.keys) for x in (earlier, earlier.unionByName(kept)))
+
+    rows = rows_without_keys(base, new.removed_keys, feed.keys).unionByName(new.added_rows)
+    growth = new.growth.union(old.growth.withColumn("row_change", -F.col("row_change")))
+    table.patch(
+        patch_of(keys, rows),
+        {FIRST_MARK: first},
+        found,
+        quarantine=quarantined,
+        conflicts=new.conflicts.exceptAll(old.conflicts),
+        conflicts_undone=old.conflicts.exceptAll(new.conflicts),
+        ledger=_ledger(late, growth),
+    )
+
+
+def _version_before(table: Table, batch: int) -> Version:
+    """The last version before ``batch`` whose own batches no later write has gone back to."""
+    filled, *later = table.versions()
+    for version in reversed(later):
+        if version.marks.get(BATCH_MARK, batch - 1) < batch:
+            return version
+        batch = min(batch, version.marks[FIRST_MARK])
+    return filled
+
+
 def _ledger(logged: DataFrame, growth: DataFrame) -> DataFrame:
     return (
-        logged.selectExpr(BATCH_ID, "1L AS change_rows", "0L AS row_change")
+        logged.selectExpr(BATCH_ID, PART, "1L AS change_rows", "0L AS row_change")
         .unionByName(growth, allowMissingColumns=True)
-        .groupBy(BATCH_ID)
+        .groupBy(BATCH_ID, PART)
         .agg(F.sum("change_rows").alias("change_rows"), F.sum("row_change").alias("row_change"))
     )

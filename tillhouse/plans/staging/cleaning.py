@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import not_future, parse_timestamp
-from tillhouse.functions.jsons import as_struct
+from tillhouse.functions.jsons import as_struct, unshield_numbers
 from tillhouse.functions.text import fits_widths, lower_trimmed, null_if_token, upper_trimmed
 from tillhouse.operators.expand import computed_once
 from tillhouse.operators.rules import Rule, all_hold, first_broken, needs_quarantine
@@ -76,12 +76,16 @@ class Screening:
         outcome = F.coalesce(first_broken(self.rules), F.lit("kept"))
         return self.rows.select(outcome.alias("outcome"))
 
+    def kept_or_quarantined(self) -> DataFrame:
+        """Both results as one, in which only the quarantined rows have a ``reason``."""
+        either = self.rows.where(all_hold(self.rules) | needs_quarantine(self.rules))
+        return either.select(*self._staging_form(), *self._quarantine_form())
+
     def kept_and_quarantined(self) -> tuple[DataFrame, DataFrame]:
         """Both results, without parsing any row twice."""
         if not self.parsed:
             return self.kept(), self.quarantined()
-        either = self.rows.where(all_hold(self.rules) | needs_quarantine(self.rules))
-        rows = materialize(either.select(*self._staging_form(), *self._quarantine_form()))
+        rows = materialize(self.kept_or_quarantined())
         kept, quarantined = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
         return kept.drop(*QUARANTINE.names), quarantined.select(*QUARANTINE.names)
 
@@ -160,9 +164,9 @@ def _flattened(events: DataFrame) -> DataFrame:
 
     def text(name: str) -> Column:
         parent = "fields.context" if name in _CONTEXT_FIELDS else "fields"
-        return null_if_token(f"{parent}.{name}")
+        return unshield_numbers(null_if_token(f"{parent}.{name}"))
 
-    parsed = computed_once(spread(events), fields=as_struct(events, "event", _EVENT_FIELDS))
+    parsed = computed_once(spread(events), fields=as_struct("event", _EVENT_FIELDS))
     texts = parsed.withColumns(
         {**{name: text(name) for name in WEB_EVENTS.widths}, "timestamp_text": text("timestamp")}
     )

@@ -85,5 +85,5 @@ def _caught_up(
     source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     backfill_missing(source, warehouse, [feed], now)
     table = warehouse.staging(feed)
-    apply_net_backlog(table, feed, source.change_log(feed).read(), now)
+    apply_net_backlog(table, feed, source.change_log(feed).read_parts(), now)
     return table.read()

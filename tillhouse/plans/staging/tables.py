@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.staging.cleaning import QUARANTINE, clean, screen
 from tillhouse.schemas import PRODUCTS, Feed
 from tillhouse.session import in_parallel
+from tillhouse.sources.table import OUTPUT, ROWS
 from tillhouse.sources.warehouse import RawLayer, Warehouse, open_raw_layer
 
 # The mark that tells which first load a staging table was filled from.
@@ -16,9 +17,13 @@ LOAD_MARK = "load"
 
 def backfill(source: RawLayer, warehouse: Warehouse, feed: Feed, now: datetime) -> None:
     """Replace a staging table with the cleaned first load. All logged changes become pending."""
-    marks = {LOAD_MARK: source.load_number(feed)}
-    kept, quarantined = screen(feed, source.first_load(feed), now).kept_and_quarantined()
-    warehouse.staging(feed).replace(kept, marks, quarantine=quarantined)
+    table, marks = warehouse.staging(feed), {LOAD_MARK: source.load_number(feed)}
+    screened = screen(feed, source.first_load(feed), now)
+    if screened.parsed:
+        output = f"IF(reason IS NULL, '{ROWS}', 'quarantine') AS {OUTPUT}"
+        table.replace(screened.kept_or_quarantined().selectExpr("*", output), marks)
+    else:
+        table.replace(screened.kept(), marks, quarantine=screened.quarantined())
 
 
 def backfill_missing(
@@ -46,19 +51,28 @@ def quarantine(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.staging(feed).report("quarantine", QUARANTINE)
 
 
-def staged(spark: SparkSession, data_dir: str, feed: Feed, now: datetime) -> DataFrame:
-    """The staging table of ``feed`` if ``data_dir`` has one, else its raw rows, cleaned."""
+def staged(
+    spark: SparkSession, data_dir: str, feed: Feed, now: datetime, since: datetime | None = None
+) -> DataFrame:
+    """The staging table of ``feed`` if ``data_dir`` has one, else its raw rows, cleaned.
+
+    A caller that needs no orders from before ``since`` lets the table skip their months.
+    """
     table = Warehouse(spark, data_dir).staging(feed)
     if table.exists():
-        return table.read()
+        return table.read(since)
     return clean(feed, open_raw_layer(spark, data_dir).stored_rows(feed), now)
 
 
 def staged_all(
-    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], now: datetime
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[Feed],
+    now: datetime,
+    since: datetime | None = None,
 ) -> list[DataFrame]:
     """:func:`staged` for each of several feeds."""
-    return [staged(spark, data_dir, feed, now) for feed in feeds]
+    return [staged(spark, data_dir, feed, now, since) for feed in feeds]
 
 
 def valid_catalogue(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:

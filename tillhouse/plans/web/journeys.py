@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.graphs import page_rank
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import previous_value
-from tillhouse.operators.sieve import candidate_rows
 from tillhouse.operators.temporal import as_of_join, followed_within, within_reach
 from tillhouse.session import materialize
 
@@ -32,13 +31,12 @@ def view_conversion(
     """Per viewed product, its signed-in viewers and those who ordered it within ``horizon``."""
     keys = ["user_id", "product_id"]
     views = materialize(_product_views(events).select(*keys, "event_id", "timestamp"))
-    placed = materialize(
+    placed = (
         orders.where(within_reach("order_date", views, "timestamp", horizon))
         .selectExpr("order_id", "customer_id AS user_id", "order_date")
         .distinct()
     )
-    lines = candidate_rows(items.select("order_id", "product_id"), placed.select("order_id"))
-    bought = lookup(lines.distinct(), placed, ["order_id"])
+    bought = lookup(items.select("order_id", "product_id").distinct(), placed, ["order_id"])
     return (
         followed_within(views, "timestamp", bought, "order_date", keys, horizon)
         .groupBy("product_id")

@@ -48,6 +48,7 @@ class Feed:
         staged: Schema of its staging table.
         widths: The most characters that each text column may hold.
         log_name: Name of its change log, if its changes are tracked.
+        dated_by: The column by whose month its staging table is partitioned, if any.
     """
 
     name: str
@@ -56,6 +57,12 @@ class Feed:
     staged: T.StructType
     widths: Mapping[str, int]
     log_name: str | None = None
+    dated_by: str | None = None
+
+    @property
+    def editable(self) -> bool:
+        """Whether its rows get updated and deleted by key. Other feeds only grow."""
+        return bool(self.keys and self.log_name)
 
 
 _CUSTOMER = schema_of(
@@ -86,6 +93,7 @@ ORDERS = Feed(
     staged=extended(_ORDER, total_amount=STAGED_MONEY),
     widths={"order_id": 20, "customer_id": 20, "status": 20},
     log_name="order_changes",
+    dated_by="order_date",
 )
 
 _ORDER_ITEM = schema_of(order_id=TEXT, product_id=TEXT, quantity=COUNT)
@@ -111,7 +119,8 @@ _EVENT_WIDTHS = {
 WEB_EVENTS = Feed(
     name="web_events",
     keys=(),
-    raw=schema_of(file_name=TEXT, event=JSON),
+    # An event is JSON text, since a variant would round its numbers.
+    raw=schema_of(file_name=TEXT, event=TEXT),
     staged=schema_of(**dict.fromkeys(_EVENT_WIDTHS, TEXT), timestamp=MOMENT),
     widths=_EVENT_WIDTHS,
     log_name="web_event_changes",
@@ -119,3 +128,4 @@ WEB_EVENTS = Feed(
 
 FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, WEB_EVENTS)
 TRACKED_FEEDS = tuple(feed for feed in FEEDS if feed.log_name)
+EDITABLE_FEEDS = tuple(feed for feed in FEEDS if feed.editable)

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A stream that runs for months must not fill the shared folder with intermediate results.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A table is read as a list of partition folders; a few hundred need no listing job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A micro-batch is many short queries; these three make each cheaper to build and compile.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -9,34 +9,61 @@ from pyspark.sql.types import StructType
 from tillhouse.schemas import BATCH_ID, CHANGE_COLUMNS, extended
 from tillhouse.sources import folders
 
-# A file stream skips files that are a week older than the newest one it has seen, which would lose
-# a late delivery that kept its modification time.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# The column that tells apart the files in which a batch came.
+PART = "part"
+_PART = f"xxhash64(_metadata.file_name, _metadata.file_size) AS {PART}"
 
 
 @dataclass(frozen=True)
 class ChangeLog:
     """The Parquet files that match ``pattern``, without the batches up to ``starts_after``.
 
-    Whoever writes the log should publish each batch whole, and batches in ascending order.
-    Staging stays right otherwise, but at the price of starting over.
+    A writer that cannot publish a batch in one step keeps a folder of ``commits``. A file there
+    that is named after a batch id says that all batches up to it are whole, and no later batch is
+    read. Without that folder, whatever has arrived of a batch counts as the batch.
     """
 
     spark: SparkSession
     pattern: str
     table_schema: StructType
     starts_after: int | None = None
+    commits: str | None = None
 
     def read(self) -> DataFrame:
-        """All changes logged so far."""
+        """All whole batches logged so far."""
+        return self.read_parts().drop(PART)
+
+    def read_parts(self) -> DataFrame:
+        """All whole batches logged so far, each row with its ``part``."""
         paths = folders.matching(self.spark, self.pattern)
-        return later_than(folders.read_parquet(self.spark, paths, self.schema), self.starts_after)
+        rows = folders.read_parquet(self.spark, paths, self.schema)
+        rows = later_than(rows.selectExpr("*", _PART if paths else f"0L {PART}"), self.starts_after)
+        if self.commits is None:
+            return rows
+        markers = folders.matching(self.spark, f"{folders.literal(self.commits)}/[0-9]*")
+        whole_until = max((int(path.rpartition("/")[2]) for path in markers), default=None)
+        return rows.where(F.col(BATCH_ID) <= F.lit(whole_until))
 
     def stream(self) -> DataFrame:
-        """The changes as they are logged. A trigger takes all new files, so it cuts no batch."""
-        reader = self.spark.readStream.schema(self.schema).options(**ANY_FILE_AGE)
+        """The changes as their files appear, for readers that do not care about batches."""
+        reader = self.spark.readStream.schema(self.schema).options(**folders.ANY_FILE_AGE)
         return later_than(reader.parquet(self.pattern), self.starts_after)
 
+    def arrivals(self) -> DataFrame:
+        """A stream for :meth:`whole_batches`, which also triggers when a batch is marked whole."""
+        rows = self.stream().selectExpr("*", _PART)
+        if self.commits is None:
+            return rows
+        markers = folders.file_stream(self.spark, self.commits).selectExpr(f"length AS {PART}")
+        return rows.unionByName(markers, allowMissingColumns=True)
+
+    def whole_batches(self, arrived: DataFrame, applied: int | None) -> DataFrame:
+        """What a reader that has ``applied`` some batches may take, now that rows have arrived."""
+        if self.commits is None:
+            return arrived
+        stragglers = arrived.where(F.col(BATCH_ID) <= F.lit(applied))
+        return later_than(self.read_parts(), applied).unionByName(stragglers)
+
     @property
     def schema(self) -> StructType:
         """The table's columns followed by the change columns."""

@@ -3,6 +3,9 @@
 The folder holds ``raw_<feed>.parquet``, the first load of each feed, and the change logs
 ``order_changes.parquet``, ``order_item_changes.parquet`` and ``web_event_changes.parquet``. Each is
 one file or a folder of files. Semi-structured values are JSON text. An export is only ever read.
+
+A system that writes a batch as several files also keeps a folder such as ``order_changes.commits``,
+and puts a file named after the batch id there once the batch is whole.
 """
 
 from dataclasses import dataclass
@@ -45,9 +48,11 @@ class Export:
 
     def change_log(self, feed: Feed) -> ChangeLog:
         """What happened to the raw table since the first load."""
-        if not folders.exists(self.spark, f"{self.root}/{feed.log_name}.parquet"):
+        path = f"{self.root}/{feed.log_name}"
+        if not folders.exists(self.spark, f"{path}.parquet"):
             raise FileNotFoundError(f"{self.root} has no change log for {feed.name}.")
-        return ChangeLog(self.spark, self.pattern(feed.log_name), _with_json_as_text(feed.raw))
+        commits = f"{path}.commits" if folders.exists(self.spark, f"{path}.commits") else None
+        return ChangeLog(self.spark, self.pattern(feed.log_name), feed.raw, commits=commits)
 
 
 def _with_json_as_text(schema: StructType) -> StructType:

@@ -6,6 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A file stream skips files that are a week older than the newest one it has seen, which would lose
+# a late delivery that kept its modification time.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -37,20 +43,62 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When the file at ``path`` was last written, in milliseconds since 1970."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The URI, as ``value``, of each file that Spark has listed for ``rows``, empty ones too."""
+    spark = rows.sparkSession
+    sequences = _java_class(spark, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(rows._jdf.inputFiles())
+    text = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark)
+
+
+def file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the files below ``folder``. One is opened only for its ``content``."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).load(literal(folder))
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """The Parquet files at exactly these paths; without any, a table that Spark knows is empty."""
+def read_parquet(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, base: str | None = None
+) -> DataFrame:
+    """The Parquet files at exactly these paths; without any, a table that Spark knows is empty.
+
+    Given a ``base``, the paths may be partitions of different folders below it.
+    """
     if paths:
-        return spark.read.schema(schema).parquet(*map(literal, paths))
+        layout = {"basePath": base, "ignoreInvalidPartitionPaths": True} if base else {}
+        return spark.read.schema(schema).options(**layout).parquet(*map(literal, paths))
     nulls = (f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in schema)
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def write_apart(rows: DataFrame, column: str, folder: str) -> None:
+    """Write ``rows`` in one pass, each to the new subfolder of ``folder`` that ``column`` names."""
+    spark = rows.sparkSession
+    rows.write.partitionBy(column).mode("append").parquet(folder)
+    for path in matching(spark, f"{literal(folder)}/{column}=*"):
+        publish(spark, path, f"{folder}/{path.rpartition('=')[2]}")
+
+
+def make(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Could not create {path}.")
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished folder its final name, so that readers see all of it at once."""
     file_system, source = _resolve(spark, draft)

@@ -9,41 +9,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType
 
-from tillhouse.functions.jsons import STRICT_JSON
-from tillhouse.functions.text import null_if_token
+from tillhouse.functions.jsons import STRICT_JSON, shield_numbers, unshield_numbers
+from tillhouse.functions.text import NULL_TOKENS, null_if_token
 from tillhouse.operators.expand import computed_once
 from tillhouse.schemas import JSON, TEXT, schema_of
 from tillhouse.sources.splits import deal_out, spread
 
 # Fields may be enclosed in double quotes, within which a doubled quote means one.
-CSV_OPTIONS = {"escape": '"'}
+_CSV_OPTIONS = {"escape": '"'}
+_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 
 _ENVELOPE = schema_of(parts=MapType(TEXT, ArrayType(JSON)), unparsed=TEXT)
 
 
-def text_schema(fields: Sequence[str]) -> StructType:
-    """The schema with which CSV is read: by position, and as text so that no value is lost."""
-    return schema_of(**dict.fromkeys(fields, TEXT))
-
-
 def read_csv(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each non-empty ``line`` as text ``fields``. Missing ones are null, extra ones dropped."""
-    record = F.from_csv("line", text_schema(fields).simpleString(), CSV_OPTIONS)
+    schema = schema_of(**dict.fromkeys(fields, TEXT))
+    record = F.from_csv("line", schema.simpleString(), _CSV_OPTIONS)
     parsed = computed_once(lines.where("line != ''"), record=record)
-    return without_null_tokens(parsed.select("file_name", "record.*"), fields)
+    # Spark's reader knows only one null token.
+    return parsed.select("file_name", *(null_if_token(f"record.{x}").alias(x) for x in fields))
+
+
+def csv_fields(line: str) -> Column:
+    """All fields of a line, however many, unquoted and with null for each null token."""
+
+    def value(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(field.like('"%"'), inner).otherwise(field)
+        return F.when(~text.isin(*NULL_TOKENS), text)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD)), value)
 
 
-def without_null_tokens(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``records`` with null for each null token in ``fields``; Spark's readers know only one."""
-    return records.withColumns({name: null_if_token(name) for name in fields})
+def record_text() -> Column:
+    """A ``record`` of :func:`read_json` as JSON text, with every number as the file wrote it."""
+    return unshield_numbers(F.to_json("record"))
 
 
 def read_json(documents: DataFrame) -> DataFrame:
     """A variant ``record`` for each element of a ``body`` that is an array, else for the body.
 
-    An empty body has no records. A malformed one gives a single row with a null record.
+    Records are counted by ``element`` from 0, and their numbers are shielded. An empty body has no
+    records. A malformed one gives a single row with a null record.
     """
     return deal_out(_json_records(spread(documents), "body", F.col("body").rlike(r"^\s*\[")))
 
@@ -61,7 +71,8 @@ def _json_records(texts: DataFrame, text: str, is_list: Column) -> DataFrame:
     Each record becomes a variant of its own, so their size limit applies to records, not to files.
     """
     opening, closing = uuid.uuid4().hex, uuid.uuid4().hex
-    as_list = F.when(is_list, F.col(text)).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    exact = shield_numbers(F.col(text))
+    as_list = F.when(is_list, exact).otherwise(F.concat(F.lit("["), exact, F.lit("]")))
     enveloped = F.concat(F.lit(f'{{"parts":{{"{opening}":'), as_list, F.lit(f',"{closing}":[]}}}}'))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unparsed"}
     parsed = computed_once(
@@ -75,5 +86,6 @@ def _json_records(texts: DataFrame, text: str, is_list: Column) -> DataFrame:
         AND map_keys(envelope.parts) = array('{opening}', '{closing}')
         AND (is_list OR array_size({records}) = 1)
     """
-    record = F.explode(F.expr(f"IF({well_formed}, {records}, array(NULL))"))
-    return parsed.select("file_name", record.alias("record"))
+    each = F.posexplode(F.expr(f"IF({well_formed}, {records}, array(NULL))"))
+    others = (name for name in texts.columns if name != text)
+    return parsed.select(*others, each.alias("element", "record"))

@@ -1,93 +1,124 @@
 """The landing area, where delivered files wait in one folder per feed.
 
-It comes in two forms that offer the same views, each naming a row's file in ``file_name``:
+It comes in two forms that offer the same views. Each names a row's file in ``file_name``, and its
+order there in ``place``. A view takes one folder, or without one all files.
 
-- :class:`FolderLanding` is a tree of real files. CSV, JSON-lines and Parquet files are read in
-  splits, so one huge file is shared among many tasks. A filter on the name skips files unread.
+- :class:`FolderLanding` is a tree of real files. They are read in splits, so one huge file is
+  shared among many tasks. A filter on the name skips files unread.
 - :class:`PackedLanding` holds the files as rows of Parquet tables, which is how great numbers of
   small files are best kept.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import CUSTOMERS, MOMENT, TEXT, schema_of
 from tillhouse.sources import folders
-from tillhouse.sources.changelog import ANY_FILE_AGE
 from tillhouse.sources.export import Export
-from tillhouse.sources.formats import CSV_OPTIONS, read_csv, text_schema, without_null_tokens
+from tillhouse.sources.json_arrays import SEPARATOR, as_short_arrays
 from tillhouse.sources.splits import deal_out
 
 _PACKED_FILES = schema_of(file_name=TEXT, modified_at=MOMENT, body=TEXT)
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_PACKED_NAMES = schema_of(file_name=TEXT)
+_PACKED_RECORDS = f"landing_{CUSTOMERS.name}"
 
-# The most file names that one delivery of a real folder brings back to the job.
-FILES_PER_DELIVERY = 20_000
+# Marks the one row that stands for a Parquet file which cannot be read.
+UNREADABLE = "_unreadable"
+_BAD_PARQUET = re.compile("FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|CANNOT_MERGE|PARQUET_TYPE")
 
+# The most file names that are handed to one reader. A larger delivery is read in several parts.
+FILES_PER_READ = 20_000
 
-@dataclass(frozen=True)
+# A larger JSON file is not held as one text, but cut between the elements of its array.
+LARGEST_WHOLE_DOCUMENT = 64 * 2**20
+
+
+@dataclass(frozen=True, eq=False)
 class PackedLanding:
-    """Text files as rows of ``landing_files``, Parquet records as rows of ``landing_<folder>``."""
+    """Text files as rows of ``landing_files``, Parquet records as rows of ``landing_customers``."""
 
     export: Export
     delivered: DataFrame | None = None
+    wanted: Column | str = "true"
+
+    def only(self, wanted: Column) -> "PackedLanding":
+        """The text files whose ``file_name`` meets a condition."""
+        return replace(self, wanted=wanted)
 
     def listing(self) -> DataFrame:
         """The name, size and arrival time of each text file."""
         size = F.octet_length("body").cast("bigint").alias("size_bytes")
-        return self._files().select("file_name", size, "modified_at")
+        return self._texts().select("file_name", size, "modified_at")
 
     def file_names(self, folder: str) -> DataFrame:
         """The files in ``folder``, including those without records."""
         if folder == CUSTOMERS.name:
             return self.parquet_records(folder).select("file_name").distinct()
-        return self._files_in(folder).select("file_name")
+        return self._texts(folder).select("file_name")
 
-    def documents(self, folder: str) -> DataFrame:
+    def documents(self, folder: str | None = None) -> DataFrame:
         """The whole ``body`` of each file."""
-        return self._files_in(folder).select("file_name", "body")
+        return self._texts(folder).select("file_name", "body", F.lit(0).alias("place"))
 
-    def lines(self, folder: str) -> DataFrame:
+    def lines(self, folder: str | None = None) -> DataFrame:
         """Each ``line`` of each file."""
-        return self._numbered_lines(folder).drop("number")
+        lines = F.posexplode(F.split("body", "\r?\n")).alias("place", "line")
+        return deal_out(self._texts(folder).select("file_name", lines))
 
-    def csv_records(self, folder: str, fields: Sequence[str]) -> DataFrame:
-        """The records after each file's header, as text ``fields``."""
-        return read_csv(self._numbered_lines(folder).where("number > 0"), fields)
+    def lines_after_header(self, folder: str | None = None) -> DataFrame:
+        """Each ``line`` but the first of each file."""
+        return self.lines(folder).where("place > 0")
 
     def parquet_records(self, folder: str) -> DataFrame:
         """The records of the Parquet files, with whatever fields they have."""
-        return self.export.table(f"landing_{folder}")
-
-    def arrivals(self) -> DataFrame:
-        """A stream with a row for each text file as it lands."""
-        reader = self.export.spark.readStream.schema(_PACKED_FILES).options(**ANY_FILE_AGE)
-        return reader.parquet(self.export.pattern("landing_files"))
-
-    def delivery(self, arrived: DataFrame) -> "PackedLanding":
-        """The landing area narrowed to some rows of :meth:`arrivals`."""
-        return replace(self, delivered=arrived)
-
-    def _files(self) -> DataFrame:
-        if self.delivered is not None:
-            return self.delivered
-        return self.export.table("landing_files", _PACKED_FILES)
-
-    def _files_in(self, folder: str) -> DataFrame:
-        return self._files().where(F.col("file_name").startswith(f"{folder}/"))
-
-    def _numbered_lines(self, folder: str) -> DataFrame:
-        lines = F.posexplode(F.split("body", "\r?\n")).alias("number", "line")
-        return deal_out(self._files_in(folder).select("file_name", lines))
-
-
-@dataclass(frozen=True)
+        records = self.export.table(f"landing_{folder}").withColumn(UNREADABLE, F.lit(False))
+        if self.delivered is None:
+            return records
+        return records.join(self._texts(folder).select("file_name").distinct(), "file_name", "semi")
+
+    def arrivals(self, names: Sequence[str]) -> DataFrame:
+        """A stream of the files as they land, among them all of the folders called ``names``."""
+        reader = self.export.spark.readStream.options(**folders.ANY_FILE_AGE)
+        files = reader.schema(_PACKED_FILES).parquet(self.export.pattern("landing_files"))
+        if CUSTOMERS.name not in names:
+            return files
+        records = reader.schema(_PACKED_NAMES).parquet(self.export.pattern(_PACKED_RECORDS))
+        return files.unionByName(records, allowMissingColumns=True)
+
+    def landed(self, names: Sequence[str], arrived: DataFrame | None = None) -> DataFrame:
+        """The files that ``arrived`` with a trigger, or all that :meth:`arrivals` would give."""
+        if arrived is not None:
+            return arrived
+        if CUSTOMERS.name not in names:
+            return self._texts()
+        return self._texts().unionByName(self.file_names(CUSTOMERS.name), allowMissingColumns=True)
+
+    def in_parts(self, files: DataFrame, folder: str) -> Iterator["PackedLanding"]:
+        """The landing area narrowed to some :meth:`landed` files, if ``folder`` has any of them."""
+        delivery = replace(self, delivered=files)
+        if not delivery._texts(folder).isEmpty():
+            yield delivery
+
+    def _texts(self, folder: str | None = None) -> DataFrame:
+        files = self.delivered
+        if files is None:
+            files = self.export.table("landing_files", _PACKED_FILES)
+        prefix = f"{folder}/" if folder else ""
+        return files.where(self.wanted).where(F.col("file_name").startswith(prefix))
+
+
+@dataclass(frozen=True, eq=False)
 class FolderLanding:
-    """The files below ``root``. Spark skips files of zero bytes, so they count as not landed.
+    """The files below ``root``.
 
     A loose file such as ``orders.csv`` or ``orders_monday.csv`` counts as lying in ``orders/``.
     """
@@ -95,68 +126,136 @@ class FolderLanding:
     spark: SparkSession
     root: str
     delivered: Sequence[str] | None = None
+    wanted: Column | str = "true"
+
+    def only(self, wanted: Column) -> "FolderLanding":
+        """The files whose ``file_name`` meets a condition."""
+        return replace(self, wanted=wanted)
 
     def listing(self) -> DataFrame:
         """The name, size and arrival time of each file. No file is opened."""
-        return self._read(self.spark.read.format("binaryFile")).select(
+        files = self._sizes().select("file_name", "length", F.unix_millis("modificationTime"))
+        # Spark lists files of zero bytes, but its scans pass over them.
+        empty = self.file_names().join(files, "file_name", "left_anti").toLocalIterator()
+        found = [(name, 0, folders.modified(self.spark, self._path(name))) for (name,) in empty]
+        schema = "file_name string, size_bytes long, millis long"
+        return self.spark.createDataFrame(found, schema).union(files).selectExpr(
             "file_name",
-            F.col("length").alias("size_bytes"),
-            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+            "size_bytes",
+            "timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01') AS modified_at",
         )
 
-    def file_names(self, folder: str) -> DataFrame:
-        """The files in ``folder``, including those without records."""
-        return self._read(self.spark.read.format("binaryFile"), folder).select("file_name")
-
-    def documents(self, folder: str) -> DataFrame:
-        """The whole ``body`` of each file."""
-        reader = self.spark.read.format("text").option("wholetext", True)
-        return self._read(reader.schema("body string"), folder)
-
-    def lines(self, folder: str) -> DataFrame:
+    def file_names(self, folder: str | None = None) -> DataFrame:
+        """The files in ``folder``, including those without records or bytes."""
+        return folders.input_files(self._sizes(folder)).select(self._file_name("value"))
+
+    def documents(self, folder: str | None = None) -> DataFrame:
+        """The ``body`` of each JSON file. A large array comes as several shorter ones."""
+        large = F.col("_metadata.file_size") > LARGEST_WHOLE_DOCUMENT
+        reader = self.spark.read.format("text").option("wholetext", True).schema("body string")
+        start = F.expr("named_struct('split', 0L, 'row', 0L)")
+        whole = self._read(reader, folder, ~large).withColumn("place", start)
+        if self._sizes(folder).where(F.col("length") > LARGEST_WHOLE_DOCUMENT).isEmpty():
+            return whole
+        return whole.unionByName(as_short_arrays(self._cut_at(SEPARATOR, folder, large)))
+
+    def lines(self, folder: str | None = None) -> DataFrame:
         """Each ``line`` of each file."""
-        return self._read(self.spark.read.format("text").schema("line string"), folder)
-
-    def csv_records(self, folder: str, fields: Sequence[str]) -> DataFrame:
-        """The records after each file's header, as text ``fields``."""
-        reader = self.spark.read.format("csv").options(header=True, **CSV_OPTIONS)
-        return without_null_tokens(self._read(reader.schema(text_schema(fields)), folder), fields)
+        line = F.regexp_replace("text", r"\r\z", "").alias("line")
+        return self._cut_at("\n", folder).select("file_name", "place", line)
+
+    def lines_after_header(self, folder: str | None = None) -> DataFrame:
+        """Each ``line`` but the first of each file.
+
+        Spark's own CSV reader takes the first line that is not blank for the header, and drops
+        lines of spaces. Only a task can tell a file's first line without a shuffle.
+        """
+
+        def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            begun: set[str] = set()
+            for batch in batches:
+                opening = np.flatnonzero(batch["place"].field("split").to_numpy() == 0)
+                names = batch["file_name"].take(opening).dictionary_encode()
+                _, firsts = np.unique(names.indices.to_numpy(), return_index=True)
+                keep = np.ones(len(batch), bool)
+                for name, first in zip(names.dictionary.to_pylist(), opening[firsts]):
+                    keep[first] = name in begun
+                    begun.add(name)
+                yield batch.filter(keep)
+
+        lines = self.lines(folder)
+        return lines.mapInArrow(drop_headers, lines.schema)
 
     def parquet_records(self, folder: str) -> DataFrame:
         """The records of the Parquet files, with whatever fields they have."""
-        if not self._paths(folder):
-            return self.file_names(folder)
-        return self._read(self.spark.read.format("parquet").option("mergeSchema", True), folder)
-
-    def arrivals(self) -> DataFrame:
-        """A stream with a row for each file as it lands. No file is opened."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        reader = reader.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_DELIVERY, **ANY_FILE_AGE
-        )
-        return reader.load(folders.literal(self.root)).select(self._file_name())
-
-    def delivery(self, arrived: DataFrame) -> "FolderLanding":
-        """The landing area narrowed to some rows of one micro-batch of :meth:`arrivals`."""
-        return replace(self, delivered=[row.file_name for row in arrived.collect()])
+        records = self.file_names(folder).limit(0).withColumn(UNREADABLE, F.lit(False))
+        for part in self.in_parts(self.file_names(folder), folder):
+            records = _combined(records, part._read_parquet(folder))
+        return records
+
+    def arrivals(self, _names: Sequence[str]) -> DataFrame:
+        """A stream that triggers whenever a file lands. No file is opened."""
+        return folders.file_stream(self.spark, self.root).select("path")
+
+    def landed(self, _names: Sequence[str], _arrived: DataFrame | None = None) -> DataFrame:
+        """All files, whichever arrived with a trigger: a stream gives no row for empty ones."""
+        return self.file_names()
+
+    def in_parts(self, files: DataFrame, folder: str) -> Iterator["FolderLanding"]:
+        """The landing area narrowed to the :meth:`landed` files in ``folder``, part by part."""
+        own = files.where(F.col("file_name").rlike(names_in(folder))).toLocalIterator()
+        while names := [row.file_name for row in islice(own, FILES_PER_READ)]:
+            yield replace(self, delivered=names)
+
+    def _read_parquet(self, folder: str) -> DataFrame:
+        """Read the delivered files together if Spark can, and else halve them until it can."""
+        try:
+            reader = self.spark.read.format("parquet").option("mergeSchema", True)
+            records = self._read(reader, folder)
+            records.write.format("noop").mode("append").save()
+            return records.withColumn(UNREADABLE, F.lit(False))
+        except (PySparkException, Py4JJavaError) as error:
+            if not _BAD_PARQUET.search(str(error)):
+                raise
+        if len(self.delivered) == 1:
+            return self.file_names(folder).withColumn(UNREADABLE, F.lit(True))
+        halves = (replace(self, delivered=self.delivered[start::2]) for start in (0, 1))
+        return _combined(*(half._read_parquet(folder) for half in halves))
+
+    def _cut_at(
+        self, separator: str, folder: str | None, which: Column | str = "true"
+    ) -> DataFrame:
+        """The ``text`` between each two separators."""
+        reader = self.spark.read.format("text").option("lineSep", separator).schema("text string")
+        split, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        place = F.struct(split.alias("split"), row.alias("row"))
+        return self._read(reader, folder, which).withColumn("place", place)
+
+    def _sizes(self, folder: str | None = None) -> DataFrame:
+        return self._read(self.spark.read.format("binaryFile"), folder)
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
     def _paths(self, folder: str) -> list[str]:
         """The files of ``folder``, or folders that hold them."""
         if self.delivered is not None:
-            own = re.compile(rf"{folder}(/|\.|_[^/]*\.)")
-            return [f"{self.root}/{name}" for name in self.delivered if own.match(name)]
+            return [self._path(name) for name in self.delivered]
         loose = folders.matching(self.spark, f"{folders.literal(self.root)}/{folder}{{,_*}}.*")
-        nested = f"{self.root}/{folder}"
+        nested = self._path(folder)
         return [*loose, nested] if folders.has_files(self.spark, nested) else loose
 
-    def _read(self, reader: DataFrameReader, folder: str | None = None) -> DataFrame:
+    def _read(
+        self, reader: DataFrameReader, folder: str | None, which: Column | str = "true"
+    ) -> DataFrame:
         """The rows of the files of ``folder``, or of all files, each with its ``file_name``."""
         paths = [folders.literal(path) for path in (self._paths(folder) if folder else [self.root])]
-        return reader.option("recursiveFileLookup", True).load(paths).select(self._file_name(), "*")
+        rows = reader.option("recursiveFileLookup", True).load(paths).where(which)
+        return rows.select(self._file_name("_metadata.file_path"), "*").where(self.wanted)
 
-    def _file_name(self) -> Column:
-        """A row's file relative to the root. Spark gives a URI, in which a plus is a plus."""
-        path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+    def _file_name(self, uri: str) -> Column:
+        """A file's name relative to the root. In the URIs that Spark gives, a plus is a plus."""
+        path = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
         below_root = len(folders.absolute(self.spark, self.root)) + 2
         without_host = F.regexp_replace(path, "^[^/]*(//[^/]*)?", "")
         return F.substr(without_host, F.lit(below_root)).alias("file_name")
@@ -170,3 +269,16 @@ def open_landing(spark: SparkSession, folder: str) -> Landing:
     if folders.matching(spark, f"{folders.literal(folder)}/landing_*.parquet"):
         return PackedLanding(Export(spark, folder))
     return FolderLanding(spark, folder)
+
+
+def names_in(folder: str) -> str:
+    """A regular expression for the names of the files that belong to ``folder``."""
+    return rf"^{folder}(/|\.|_[^/]*\.)"
+
+
+def _combined(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The records of two sets of files. A field whose types differ becomes text."""
+    types = dict(some.dtypes)
+    differing = (name for name, kind in others.dtypes if types.get(name, kind) != kind)
+    texts = {name: F.col(f"`{name}`").cast("string") for name in differing}
+    return some.withColumns(texts).unionByName(others.withColumns(texts), allowMissingColumns=True)

@@ -12,8 +12,11 @@ ENOUGH_BYTES_PER_CORE = 256 * 2**20
 
 
 def deal_out(rows: DataFrame) -> DataFrame:
-    """Share ``rows`` evenly among all cores. For the records of files of very uneven size."""
-    return rows.repartition(_cores(rows))
+    """Share ``rows`` evenly among tasks. For the records of files of very uneven size.
+
+    A small input gets a task per core. For any other, Spark sizes the tasks by their bytes.
+    """
+    return rows.repartition(_cores(rows)) if _in_few_pieces(rows) else rows.hint("rebalance")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -22,11 +25,17 @@ def spread(rows: DataFrame) -> DataFrame:
     A Parquet row group is read by one task, which would otherwise parse all its text alone. A
     micro-batch, whose files are not known, is always dealt out.
     """
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if len(files) >= ENOUGH_FILES:
-        return rows
+    if rows.isStreaming or _in_few_pieces(rows):
+        return rows.repartition(_cores(rows))
+    return rows if rows.inputFiles() else deal_out(rows)
+
+
+def _in_few_pieces(rows: DataFrame) -> bool:
+    files = rows.inputFiles()
+    if not 0 < len(files) < ENOUGH_FILES:
+        return False
     size = sum(folders.size(rows.sparkSession, unquote(file)) for file in files)
-    return rows if size >= _cores(rows) * ENOUGH_BYTES_PER_CORE else deal_out(rows)
+    return size < _cores(rows) * ENOUGH_BYTES_PER_CORE
 
 
 def _cores(rows: DataFrame) -> int:

@@ -1,46 +1,48 @@
-"""A stored table: numbered folders of plain Parquet, each published by one rename.
+"""A stored table: partitioned Parquet in numbered folders, each published by one rename.
 
 Spark cannot overwrite Parquet that it is reading, nor write several outputs as one. So each write
 goes to a draft folder, which gets its final name only when everything in it is complete::
 
     staging/orders/
-        v000001.full/            rows/  quarantine/
-        v000002.patch.batch-9/   rows/  quarantine/  conflicts/  ledger/
-
-A ``full`` or ``compact`` folder holds the whole table, an ``append`` folder more rows, and a
-``patch`` folder INSERT rows to add and DELETE rows whose keys lose all their earlier rows. A write
-therefore costs what it changes, and a read is a union and one anti-join.
-
-*Marks* in the folder's name record how far the writer had read its input, and *reports* beside the
-rows describe the write. Rows, marks and reports appear together or not at all, which is what lets a
-job resume after a failure without losing or repeating anything. A table has one writer at a time.
-Nothing is ever overwritten or deleted.
+        v000001.full/            rows/month=202608/piece=0/  rows/month=202609/piece=0/
+        v000002.patch.batch-9/   rows/month=202609/piece=0/  changes/  quarantine/
+
+A write holds only the partitions that it touched, and the table is the latest copy of each. Reading
+it is therefore a plain scan. *Marks* in the folder's name record how far the writer had read its
+input, and *reports* beside the rows describe the write. All appear together or not at all, which
+lets a job resume after a failure without losing or repeating anything. A table has one writer at a
+time, and nothing is ever overwritten or deleted.
 """
 
 import logging
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import broadcast_if_few, join_nulls_equal
 from tillhouse.operators.sieve import candidate_rows
-from tillhouse.schemas import ACTION, CHANGE_COLUMNS, DELETE, INSERT, ORDINAL, TEXT, extended
-from tillhouse.session import in_parallel
+from tillhouse.schemas import ACTION, CHANGE_COLUMNS, COUNT, DELETE, INSERT, TEXT, extended
+from tillhouse.session import in_parallel, materialize
 from tillhouse.sources import folders
 
 logger = logging.getLogger(__name__)
 
-FULL, COMPACT, APPEND, PATCH = "full", "compact", "append", "patch"
+FULL, APPEND, PATCH = "full", "append", "patch"
+ROWS = "rows"
+# A column by which rows of a table without keys can name a report to go to instead.
+OUTPUT = "output"
 
-Marks = Mapping[str, int]
+# A piece is what this many tasks of one write added. It bounds what changing one row rewrites.
+TASKS_PER_PIECE = 8
 
-# What appends and patches store beside the table's own columns.
-_INCREMENT_COLUMNS = {ACTION: TEXT, "written_in": ORDINAL}
+Marks = Mapping[str, int]
 
 
 class Version(NamedTuple):
@@ -58,25 +60,23 @@ class Version(NamedTuple):
         pairs = (mark.split("-", 1) for mark in marks)
         return cls(int(number), kind, {name: int(value) for name, value in pairs}, path)
 
-    @property
-    def is_increment(self) -> bool:
-        """Whether it builds on the versions before it."""
-        return self.kind in (APPEND, PATCH)
-
 
 @dataclass(frozen=True)
 class Table:
-    """The table stored at ``path``. Patches address its rows by ``keys``, nulls being equal."""
+    """The table at ``path``: in pieces if it has ``keys``, and by the month of ``dated_by``."""
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
+    dated_by: str | None = None
 
     def versions(self) -> list[Version]:
         """The versions since the table was last replaced, oldest first; none if it is new."""
         found = folders.matching(self.spark, f"{folders.literal(self.path)}/v[0-9]*")
-        return _from_last(sorted(map(Version.at, found), key=lambda each: each.number), FULL)
+        versions = sorted(map(Version.at, found), key=lambda each: each.number)
+        start = max((i for i, each in enumerate(versions) if each.kind == FULL), default=0)
+        return versions[start:]
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -95,132 +95,135 @@ class Table:
         versions = self.versions()
         return versions[-1].marks if versions else {}
 
-    def increments_since_compaction(self) -> int:
-        """How many appends and patches a reader has to apply."""
-        return sum(each.is_increment for each in self._in_use())
-
-    def rows_to_scan(self) -> int:
-        """How many rows a reader has to scan, removed ones included."""
-        return self._rows(self._in_use()).count()
-
-    def read(self, version: int | None = None, concerning: DataFrame | None = None) -> DataFrame:
-        """The rows at ``version``, by default the latest. Later writes do not affect the result.
-
-        ``concerning`` holds the values of some columns that the reader cares about. Most rows with
-        other values are then left out straight after the scan.
-        """
-        in_use = self._in_use(version)
-        whole = self._rows([each for each in in_use if not each.is_increment])
-        return self._apply(whole, [each for each in in_use if each.is_increment], concerning)
-
-    def written_between(self, since: int, until: int) -> DataFrame:
-        """The rows added and the keys removed by the versions after ``since`` up to ``until``."""
-        return self._rows(self._increments(since, until))
-
-    def roll_forward(self, rows: DataFrame, since: int, until: int) -> DataFrame:
-        """Apply the versions after ``since`` up to ``until`` to ``rows`` read at ``since``."""
-        return self._apply(rows, self._increments(since, until))
-
-    def report(self, name: str, schema: StructType) -> DataFrame:
-        """The reports called ``name`` of all writes since the table was last replaced."""
-        return folders.read_parquet(self.spark, self._report_paths().get(name, ()), schema)
-
-    def increments_pattern(self) -> str:
-        """A glob pattern for the rows of all appends and patches, present and future."""
-        return f"{folders.literal(self.path)}/v*.{{{APPEND},{PATCH}}}*/rows"
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The rows as they are now, skipping any partitions of months before ``since``."""
+        rows = self._scan(self._partitions().values())
+        if since and self.dated_by:
+            rows = rows.where(f"month >= {since:%Y%m}")
+        return rows.select(*self.schema.names)
+
+    def last_month(self) -> datetime | None:
+        """The start of the latest month of a dated table that has rows."""
+        months = ((int(re.split("[=/]", name)[1]), x) for name, x in self._partitions().items())
+        for month, path in sorted(months, reverse=True):
+            if folders.matching(self.spark, f"{folders.literal(path)}/*"):
+                return datetime(*divmod(month, 100), 1)
+        return None
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """All rows that equal one of ``wanted`` in its columns, and a few more, with partitions."""
+        return materialize(candidate_rows(self._scan(self._partitions().values()), wanted))
+
+    def report(self, name: str, schema: StructType, after: int = 0) -> DataFrame:
+        """The reports called ``name`` of all versions, or of those ``after`` a number."""
+        return folders.read_parquet(self.spark, self._below(name, after), schema)
+
+    def changes_after(self, number: int) -> DataFrame:
+        """The whole rows that the patches after a version deleted and inserted."""
+        return self.report("changes", extended(self.schema, **{ACTION: TEXT}), number)
+
+    def superseded(self) -> list[str]:
+        """The partition folders that have a later copy, which only running readers still need."""
+        return sorted(set(self._below(self._layout())) - set(self._partitions().values()))
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, **reports: DataFrame) -> None:
         """Start the table afresh with ``rows``, forgetting earlier marks and reports."""
-        self._publish(FULL, rows, marks, reports)
+        self._publish(FULL, self._draft(), self._placed(rows), marks, reports)
 
     def append(self, rows: DataFrame, marks: Marks | None = None, **reports: DataFrame) -> None:
         """Add ``rows``."""
-        self._publish(APPEND, rows, marks, reports)
-
-    def patch(self, changes: DataFrame, marks: Marks | None = None, **reports: DataFrame) -> None:
-        """Remove all rows with the key of a DELETE in ``changes``, then add its INSERTs."""
-        self._publish(PATCH, changes, marks, reports)
-
-    def compact(self) -> None:
-        """Write the rows and reports out in one piece, so that readers need no earlier folder."""
-        reports = {
-            name: self.spark.read.parquet(*map(folders.literal, paths))
-            for name, paths in self._report_paths().items()
-        }
-        self._publish(COMPACT, self.read(), None, reports)
-
-    def _in_use(self, version: int | None = None) -> list[Version]:
-        """The versions that make up the table at ``version``."""
-        upto = [each for each in self.versions() if version is None or each.number <= version]
-        return _from_last(upto, FULL, COMPACT)
-
-    def _increments(self, since: int, until: int) -> list[Version]:
-        between = (each for each in self.versions() if since < each.number <= until)
-        return [each for each in between if each.is_increment]
-
-    def _report_paths(self) -> dict[str, list[str]]:
-        numbers = ",".join(f"{each.number:06d}" for each in self._in_use())
-        parts = f"{folders.literal(self.path)}/v{{{numbers}}}.*/*"
-        found: dict[str, list[str]] = {}
-        for path in folders.matching(self.spark, parts):
-            found.setdefault(path.rpartition("/")[2], []).append(path)
-        return {name: paths for name, paths in found.items() if name != "rows"}
-
-    def _rows(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
-        paths = [f"{each.path}/rows" for each in versions]
-        return folders.read_parquet(self.spark, paths, schema or self.schema)
-
-    def _apply(
-        self, rows: DataFrame, increments: Sequence[Version], concerning: DataFrame | None = None
-    ) -> DataFrame:
-        """What is left of ``rows`` and of the rows of ``increments`` after all their removals."""
-
-        def narrowed(found: DataFrame) -> DataFrame:
-            return found if concerning is None else candidate_rows(found, concerning)
-
-        if not increments:
-            return narrowed(rows)
-        if all(each.kind == APPEND for each in increments):
-            return narrowed(rows.unionByName(self._rows(increments)))
-
-        changes = self._rows(increments, extended(self.schema, **_INCREMENT_COLUMNS))
-        added = changes.where(f"NOT {ACTION} <=> '{DELETE}'").drop(ACTION)
-        removals = (
-            changes.where(f"{ACTION} = '{DELETE}'")
-            .groupBy(*(F.expr(f"{key} AS removed_{key}") for key in self.keys))
-            .agg(F.expr("max(written_in) AS removed_in"))
-        )
-        same_key = " AND ".join(f"{key} <=> removed_{key}" for key in self.keys)
-        removed = F.expr(f"{same_key} AND written_in < removed_in")
-        return (
-            narrowed(rows.withColumn("written_in", F.lit(0)).unionByName(added))
-            .join(splittable(removals, removals.columns), removed, "left_anti")
-            .drop("written_in")
-        )
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their declared types, and any change columns that come along."""
-        declared = (f"CAST({each.name} AS {each.dataType.simpleString()})" for each in self.schema)
-        others = set(rows.columns) - set(self.schema.names)
-        logged = [name for name in CHANGE_COLUMNS if name in others]
-        return rows.selectExpr(*declared, *logged).toDF(*self.schema.names, *logged)
+        self._publish(APPEND, self._draft(), self._placed(rows.hint("rebalance")), marks, reports)
+
+    def patch(
+        self,
+        changes: DataFrame,
+        marks: Marks | None = None,
+        found: DataFrame | None = None,
+        **reports: DataFrame,
+    ) -> None:
+        """Remove all rows with the key of a DELETE in ``changes``, nulls equal; add its INSERTs.
+
+        A caller that has already ``found`` the rows of these keys spares the table another scan.
+        """
+        draft, columns = self._draft(), self._partition_columns()
+        doomed = changes.where(F.col(ACTION) == DELETE).select(*self.keys)
+        removed = join_nulls_equal(self.find(doomed) if found is None else found, doomed, "semi")
+        added = self._placed(changes.where(F.col(ACTION) == INSERT).hint("rebalance"))
+        patch_of(removed.hint("rebalance"), added).write.parquet(f"{draft}/changes")
+
+        schema = extended(self._stored_schema(), **{ACTION: TEXT})
+        written = folders.read_parquet(self.spark, [f"{draft}/changes"], schema)
+        removed, added = (written.where(F.col(ACTION) == x).drop(ACTION) for x in (DELETE, INSERT))
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in columns))
+        touched = dict(removed.groupBy(name).count().collect())
+        gone = broadcast_if_few(removed.select(*self.keys), sum(touched.values()))
+        kept = join_nulls_equal(self._scan(map(self._partitions().get, touched)), gone, "anti")
+        self._publish(PATCH, draft, kept.unionByName(added), marks, reports, touched)
+
+    def _partition_columns(self) -> list[str]:
+        return [name for name, used in (("month", self.dated_by), ("piece", self.keys)) if used]
+
+    def _layout(self) -> str:
+        return "/".join([ROWS, *(f"{name}=*" for name in self._partition_columns())])
+
+    def _stored_schema(self) -> StructType:
+        return extended(self.schema, **dict.fromkeys(self._partition_columns(), COUNT))
+
+    def _below(self, pattern: str, after: int = 0) -> list[str]:
+        """The paths that match ``pattern`` in the versions after a number, oldest first."""
+        found = folders.matching(self.spark, f"{folders.literal(self.path)}/v[0-9]*/{pattern}")
+        depth, first = pattern.count("/") + 1, max(after + 1, self.replaced_in())
+        numbered = sorted((Version.at(path.rsplit("/", depth)[0]).number, path) for path in found)
+        return [path for number, path in numbered if number >= first]
+
+    def _partitions(self) -> dict[str, str]:
+        """The folder with the latest copy of each partition, by the partition's name."""
+        depth = len(self._partition_columns())
+        return {"/".join(path.split("/")[-depth:]): path for path in self._below(self._layout())}
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        return folders.read_parquet(self.spark, list(paths), self._stored_schema(), self.path)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The declared columns in their types, any change columns, and a new partition."""
+        declared = (f"CAST({x.name} AS {x.dataType.simpleString()}) {x.name}" for x in self.schema)
+        others = {*rows.columns} - {*self.schema.names}
+        along = [name for name in (*CHANGE_COLUMNS, OUTPUT) if name in others]
+        month = f"coalesce(year({self.dated_by}) * 100L + month({self.dated_by}), 101)"
+        piece = f"{self.latest() * 10**6}L + spark_partition_id() DIV {TASKS_PER_PIECE}"
+        places = {"month": f"{month} AS month", "piece": f"{piece} AS piece"}
+        return rows.selectExpr(*declared, *along, *map(places.get, self._partition_columns()))
+
+    def _draft(self) -> str:
+        return f"{self.path}/draft-{uuid.uuid4().hex}"
 
     def _publish(
-        self, kind: str, rows: DataFrame, marks: Marks | None, reports: Mapping[str, DataFrame]
+        self,
+        kind: str,
+        draft: str,
+        rows: DataFrame,
+        marks: Marks | None,
+        reports: Mapping[str, DataFrame],
+        rewritten: Iterable[str] = (),
     ) -> None:
         number = self.latest() + 1
         marks = {**(self.marks() if kind != FULL else {}), **(marks or {})}
         labels = (f"{name}-{value:d}" for name, value in marks.items())
         path = ".".join([f"{self.path}/v{number:06d}", kind, *labels])
 
-        # Changes and reports come thinly spread over many tasks, each of which would leave a file.
-        rows = self._conform(rows)
-        if kind in (APPEND, PATCH):
-            rows = rows.withColumn("written_in", F.lit(number)).hint("rebalance")
-        parts = {"rows": rows, **{name: each.hint("rebalance") for name, each in reports.items()}}
-        draft = f"{self.path}/draft-{uuid.uuid4().hex}"
-        in_parallel(self.spark, lambda name: parts[name].write.parquet(f"{draft}/{name}"), parts)
-
+        def write(name: str) -> None:
+            if name != ROWS:
+                # Reports come thinly spread over many tasks, each of which would leave a file.
+                reports[name].hint("rebalance").write.parquet(f"{draft}/{name}")
+            elif OUTPUT in rows.columns:
+                folders.write_apart(rows, OUTPUT, draft)
+            else:
+                rows.write.partitionBy(self._partition_columns()).parquet(f"{draft}/{ROWS}")
+
+        in_parallel(self.spark, write, [ROWS, *reports])
+        # A partition that lost all its rows needs an empty copy.
+        for name in rewritten:
+            folders.make(self.spark, f"{draft}/{ROWS}/{name}")
         if self.latest() >= number:
             raise OSError(f"Another job wrote to {self.path} meanwhile; nothing was published.")
         folders.publish(self.spark, draft, path)
@@ -232,9 +235,3 @@ def patch_of(removed_keys: DataFrame, added_rows: DataFrame) -> DataFrame:
     return added_rows.withColumn(ACTION, F.lit(INSERT)).unionByName(
         removed_keys.withColumn(ACTION, F.lit(DELETE)), allowMissingColumns=True
     )
-
-
-def _from_last(versions: list[Version], *kinds: str) -> list[Version]:
-    """The last version of one of ``kinds`` and all after it; all if there is none."""
-    start = max((i for i, each in enumerate(versions) if each.kind in kinds), default=0)
-    return versions[start:]

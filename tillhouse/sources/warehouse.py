@@ -2,7 +2,8 @@
 
 ::
 
-    raw/<feed>          as loaded; its appends and patches are also its change log
+    history/<feed>      the first load of an editable feed, and each batch of its change log
+    raw/<feed>          the current rows; for a feed that only grows, also its history
     staging/<feed>      cleaned and typed
     marts/<name>        aggregates and other published results
     checkpoints/<name>  how far each stream has read
@@ -15,14 +16,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import TRACKED_FEEDS, Feed
+from tillhouse.schemas import FEEDS, Feed
 from tillhouse.session import scratch_folder
 from tillhouse.sources import folders
 from tillhouse.sources.changelog import ChangeLog
 from tillhouse.sources.export import Export
-from tillhouse.sources.table import FULL, Table
+from tillhouse.sources.table import APPEND, FULL, ROWS, Table
 
-# The mark that holds the last batch a raw or staging table includes.
+# The mark that holds the last batch that a history or a staging table includes.
 BATCH_MARK = "batch"
 
 
@@ -54,13 +55,20 @@ class Warehouse:
         """The warehouse in ``root``, or without one a new warehouse in the shared folder."""
         return cls(spark, root or scratch_folder(spark))
 
+    def history(self, feed: Feed) -> Table:
+        """The first load of a feed, to which the batches of its change log are appended."""
+        layer = "history" if feed.editable else "raw"
+        return Table(self.spark, f"{self.root}/{layer}/{feed.name}", feed.raw)
+
     def raw(self, feed: Feed) -> Table:
-        """The raw table of a feed."""
-        return Table(self.spark, f"{self.root}/raw/{feed.name}", feed.raw, feed.keys)
+        """The current raw table of a feed."""
+        keys = feed.keys if feed.editable else ()
+        return Table(self.spark, f"{self.root}/raw/{feed.name}", feed.raw, keys)
 
     def staging(self, feed: Feed) -> Table:
         """The staging table of a feed."""
-        return Table(self.spark, f"{self.root}/staging/{feed.name}", feed.staged, feed.keys)
+        path, keys = f"{self.root}/staging/{feed.name}", feed.keys if feed.editable else ()
+        return Table(self.spark, path, feed.staged, keys, feed.dated_by)
 
     def mart(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> Table:
         """A table of published results."""
@@ -78,39 +86,34 @@ class Warehouse:
 
     def last_batch(self) -> int:
         """The newest batch in any raw table. The change logs share one numbering."""
-        return max(self.raw(feed).marks().get(BATCH_MARK, 0) for feed in TRACKED_FEEDS)
+        return max(self.history(feed).marks().get(BATCH_MARK, 0) for feed in FEEDS)
 
     def load_number(self, feed: Feed) -> int:
         """A number that changes whenever the raw table is loaded afresh."""
-        return self.raw(feed).replaced_in()
+        return self.history(feed).replaced_in()
 
     def first_load(self, feed: Feed) -> DataFrame:
         """The raw table as it stood when its change log began."""
-        return self.raw(feed).read(self.load_number(feed))
+        loads = (each for each in self.history(feed).versions() if each.kind == FULL)
+        return folders.read_parquet(self.spark, [f"{each.path}/{ROWS}" for each in loads], feed.raw)
 
     def stored_rows(self, feed: Feed) -> DataFrame:
         """The raw table as it is stored, which here includes every logged change."""
-        return self.raw(feed).read()
-
-    def change_log(self, feed: Feed) -> ChangeLog:
-        """What happened to the raw table since the first load."""
         table = self.raw(feed)
-        loads = (each.marks.get(BATCH_MARK) for each in table.versions() if each.kind == FULL)
-        return ChangeLog(self.spark, table.increments_pattern(), feed.raw, next(loads, None))
-
-
-@dataclass(frozen=True)
-class ContinuedExport(Export):
-    """The first load of an export, continued by the files that a warehouse has loaded since."""
-
-    warehouse: Warehouse
+        if not table.exists() and self.history(feed).exists():
+            raise FileNotFoundError(f"{table.path} was dropped; rebuild it from its history.")
+        return table.read()
 
     def change_log(self, feed: Feed) -> ChangeLog:
-        """The warehouse's log, in place of the export's own."""
-        return self.warehouse.change_log(feed)
+        """What happened to the raw table since the first load."""
+        history = self.history(feed)
+        loads = (each.marks.get(BATCH_MARK) for each in history.versions() if each.kind == FULL)
+        batches = f"{folders.literal(history.path)}/v*.{APPEND}*/{ROWS}"
+        return ChangeLog(self.spark, batches, feed.raw, next(loads, None))
 
 
 def open_raw_layer(spark: SparkSession, folder: str) -> RawLayer:
     """The raw tables in ``folder``, whether it is a warehouse or an export."""
-    kind = Warehouse if folders.exists(spark, f"{folder}/raw") else Export
+    layers = f"{folders.literal(folder)}/{{history,raw}}"
+    kind = Warehouse if folders.matching(spark, layers) else Export
     return kind(spark, folder)

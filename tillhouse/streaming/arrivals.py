@@ -1,48 +1,40 @@
 """Loading files into the raw tables as they land."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_clock
-from tillhouse.plans.ingest.loading import RUN_MARK, load_history, load_more
-from tillhouse.schemas import TRACKED_FEEDS, Feed
-from tillhouse.session import cached, in_parallel
+from tillhouse.plans.ingest.loading import load_delivery, next_run
+from tillhouse.schemas import Feed
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.running import Stream, compact_if_due
+from tillhouse.streaming.running import Stream
 
 
 def arrivals_stream(
-    landing: Landing, warehouse: Warehouse, now: datetime | None, run_no: int | None = None
+    landing: Landing,
+    warehouse: Warehouse,
+    feeds: Sequence[Feed],
+    now: datetime | None,
+    run_no: int | None = None,
 ) -> Stream:
-    """Append each micro-batch of new order, line and event files as one batch of the change logs.
+    """Append all new files of ``feeds`` that a trigger finds, however many, as one batch.
 
-    The checkpoint spares listing and reading old files. The load history is what guarantees that
-    no name is loaded twice: it also covers a repeated micro-batch and a lost checkpoint.
+    The checkpoint spares reading old files. The load history is what guarantees that no name is
+    loaded twice: it also covers a repeated micro-batch and a lost checkpoint.
 
     Args:
         now: The commit time of the batches; None for the time at which each is loaded.
         run_no: What to call this run in the load history; by default one more than the last.
     """
-    if run_no is None:
-        run_no = 1 + max(warehouse.raw(feed).marks().get(RUN_MARK, 0) for feed in TRACKED_FEEDS)
+    names = [feed.name for feed in feeds]
+    run_no = next_run(warehouse) if run_no is None else run_no
 
     def load(arrived: DataFrame, _epoch: int) -> None:
-        batch_id, committed_at = warehouse.last_batch() + 1, now or wall_clock()
-        known = load_history(warehouse, TRACKED_FEEDS).select("file_name")
-        with cached(arrived.join(known, "file_name", "left_anti")) as new_files:
-            delivery = landing.delivery(new_files)
-
-            def load_feed(feed: Feed) -> None:
-                if not delivery.file_names(feed.name).isEmpty():
-                    load_more(delivery, warehouse, feed, run_no, batch_id, committed_at)
-                    compact_if_due(warehouse.raw(feed))
-
-            in_parallel(warehouse.spark, load_feed, TRACKED_FEEDS)
-
-    names = "|".join(feed.name for feed in TRACKED_FEEDS)
-    tracked = landing.arrivals().where(F.col("file_name").rlike(f"^({names})"))
-    loads = "-".join(str(warehouse.load_number(feed)) for feed in TRACKED_FEEDS)
-    return Stream(tracked, load, warehouse.checkpoint(f"arrivals-{loads}"))
+        files = landing.landed(names, arrived)
+        load_delivery(landing, files, warehouse, feeds, run_no, now or wall_clock())
+
+    loads = ".".join(f"{feed.name}-{warehouse.load_number(feed)}" for feed in feeds)
+    return Stream(landing.arrivals(names), load, warehouse.checkpoint(f"arrivals.{loads}"))

@@ -12,8 +12,9 @@ from tillhouse.plans.marts.definitions import Mart
 from tillhouse.plans.marts.refresh import refresh_marts
 from tillhouse.plans.staging.applying import apply_batches
 from tillhouse.schemas import Feed
+from tillhouse.sources.changelog import PART
 from tillhouse.sources.warehouse import RawLayer, Warehouse
-from tillhouse.streaming.running import Stream, compact_if_due, run_streams
+from tillhouse.streaming.running import Stream, run_streams
 
 
 def catch_up(
@@ -37,15 +38,15 @@ def staging_streams(
 ) -> list[Stream]:
     """The streams that apply the change logs of ``feeds`` and keep ``marts`` fresh.
 
-    Orders and lines share a stream, so that a micro-batch applies them in the order of ``feeds``
-    and refreshes the marts only after both. Events depend on neither and have their own.
+    The feeds of the marts share a stream, so that a micro-batch applies them in the order of
+    ``feeds`` and refreshes the marts only after all. Events have their own.
 
     Args:
         now: What counts as the present; None for the time of each micro-batch.
     """
     streams = [_follow(source, warehouse, [feed], [], now) for feed in feeds if not feed.keys]
-    if merged := [feed for feed in feeds if feed.keys]:
-        streams.append(_follow(source, warehouse, merged, marts, now))
+    if keyed := [feed for feed in feeds if feed.keys]:
+        streams.append(_follow(source, warehouse, keyed, marts, now))
     return streams
 
 
@@ -61,12 +62,11 @@ def _follow(
     def apply(changes: DataFrame, _epoch: int) -> None:
         present = now or wall_clock()
         for feed, log in logs.items():
-            own = changes.where(F.col("feed") == feed.name).select(*log.schema.names)
+            own = changes.where(F.col("feed") == feed.name).select(*log.schema.names, PART)
             apply_batches(source, warehouse, feed, own, present)
-            compact_if_due(warehouse.staging(feed))
         refresh_marts(warehouse, marts, present)
 
-    tagged = (log.stream().withColumn("feed", F.lit(feed.name)) for feed, log in logs.items())
+    tagged = (log.arrivals().withColumn("feed", F.lit(feed.name)) for feed, log in logs.items())
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
     # A table that was backfilled again must be offered its log from the start.
     name = ".".join(f"{feed.name}-{warehouse.staging(feed).replaced_in()}" for feed in feeds)

@@ -1,19 +1,23 @@
 """Jobs that follow the landing area and the change logs.
 
 Each runs until it has caught up and then returns its stored result. Given ``every``, such as
-``"5 minutes"``, it keeps running at that interval instead; pass ``now=None`` with it to follow the
-clock. A job that is stopped resumes where it was when run again with the same ``warehouse_dir``.
+``"5 minutes"``, it keeps running at that interval instead, and follows the clock unless ``now`` is
+given. A job that is stopped resumes where it was when run again with the same ``warehouse_dir``.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import NOW
 from tillhouse.functions.dates import wall_clock
+from tillhouse.plans.history import recovery, reports
+from tillhouse.plans.history.raw_tables import copy_logged_state, copy_stored_rows
 from tillhouse.plans.ingest.loading import load_history
+from tillhouse.plans.marts.dashboard import LATEST_ORDER_COUNT, latest_orders
 from tillhouse.plans.marts.definitions import (
     CUSTOMER_COHORTS,
     DAILY_REVENUE,
@@ -22,22 +26,34 @@ from tillhouse.plans.marts.definitions import (
     Mart,
     product_ranking,
 )
-from tillhouse.plans.marts.refresh import mart_table
-from tillhouse.plans.staging.applying import conflicts, run_log
+from tillhouse.plans.marts.refresh import mart_table, refresh_marts
+from tillhouse.plans.staging.applying import apply_pending, conflicts, run_log
+from tillhouse.plans.staging.repair import repair_table
 from tillhouse.plans.staging.tables import backfill_missing, start_empty
-from tillhouse.schemas import FEEDS, ORDER_ITEMS, ORDERS, TRACKED_FEEDS, WEB_EVENTS, Feed
+from tillhouse.schemas import (
+    CUSTOMERS,
+    EDITABLE_FEEDS,
+    FEEDS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    TRACKED_FEEDS,
+    WEB_EVENTS,
+    Feed,
+)
+from tillhouse.session import in_parallel
 from tillhouse.sources.landing import open_landing
-from tillhouse.sources.warehouse import ContinuedExport, Warehouse, open_raw_layer
+from tillhouse.sources.warehouse import Warehouse, open_raw_layer
 from tillhouse.streaming.arrivals import arrivals_stream
 from tillhouse.streaming.changes import catch_up, staging_streams
-from tillhouse.streaming.running import run_streams
+from tillhouse.streaming.running import AUTO, Present, present, run_streams
 
 
 def load_new_files(
     spark: SparkSession,
     landing_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
     run_no: int | None = None,
 ) -> DataFrame:
@@ -46,8 +62,9 @@ def load_new_files(
     A file is known by its name. One that was loaded or rejected before is skipped, while the same
     content under a new name is loaded again.
     """
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    run_streams([arrivals_stream(open_landing(spark, landing_dir), warehouse, now, run_no)], every)
+    landing, warehouse = open_landing(spark, landing_dir), Warehouse.at(spark, warehouse_dir)
+    loading = arrivals_stream(landing, warehouse, TRACKED_FEEDS, present(now, every), run_no)
+    run_streams([loading], every)
     return load_history(warehouse, TRACKED_FEEDS)
 
 
@@ -55,36 +72,99 @@ def landing_to_marts(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
     landing_dir: str | None = None,
+    all_feeds: bool = False,
 ) -> DataFrame:
     """Carry new files through raw and staging into all three marts; return the daily revenue.
 
-    The first load is in ``data_dir``: the warehouse itself, or an export whose own change logs then
-    play no role. It is also the landing area unless ``landing_dir`` names another.
+    These are the order, line and event files, and with ``all_feeds`` also those of customers and
+    products. The first load is in ``data_dir``: the warehouse itself, or an export, which is copied
+    without its change logs. It is also the landing area unless ``landing_dir`` names another.
     """
-    source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    if not isinstance(source, Warehouse):
-        source = ContinuedExport(spark, data_dir, warehouse)
-    elif source != warehouse:
-        raise ValueError(f"{data_dir} is a warehouse, so it must also be the warehouse_dir.")
-
-    backfill_missing(source, warehouse, FEEDS, now or wall_clock())
-    loading = arrivals_stream(open_landing(spark, landing_dir or data_dir), warehouse, now)
-    run_streams([loading])
-    catch_up(source, warehouse, TRACKED_FEEDS, MARTS, now)
-    if every:
-        following = staging_streams(source, warehouse, TRACKED_FEEDS, MARTS, now)
-        run_streams([loading, *following], every)
+    feeds = FEEDS if all_feeds else TRACKED_FEEDS
+    warehouse = _carried(spark, data_dir, warehouse_dir, now, every, landing_dir, feeds, MARTS)
     return mart_table(warehouse, DAILY_REVENUE).read().orderBy("jour")
 
 
+def append_customers_and_products(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = NOW,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Carry new customer and product files to the marts, so that earlier orders find them.
+
+    The folders are as for ``landing_to_marts``. Nothing is overwritten: a known id gets one more
+    row. Returns, by ``section``, both staging tables, the two marts that depend on them and the
+    latest orders.
+    """
+    feeds, marts = (CUSTOMERS, PRODUCTS), (CUSTOMER_COHORTS, TOP_PRODUCTS)
+    warehouse = _carried(spark, data_dir, warehouse_dir, now, None, landing_dir, feeds, marts)
+    customers, products, orders = (warehouse.staging(feed).read() for feed in (*feeds, ORDERS))
+    sections = {
+        "customers": customers.select("customer_id", "email"),
+        "products": products.selectExpr("product_id", "name AS product_name"),
+        "top_products": mart_table(warehouse, TOP_PRODUCTS).read(),
+        "customer_cohorts": mart_table(warehouse, CUSTOMER_COHORTS).read(),
+        "latest_orders": latest_orders(orders, customers, LATEST_ORDER_COUNT),
+    }
+    return _stacked("section", sections)
+
+
+def recover_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = NOW,
+    seconds_ago: int = 60,
+) -> DataFrame:
+    """Undo a mistaken delete of orders and lines, from the raw tables through to the marts.
+
+    Rows whose key existed some seconds ago and is now gone are logged as one batch of plain inserts
+    and merged like any other. Returns the daily revenue, with what this run won back on each day.
+    """
+    source = open_raw_layer(spark, data_dir)
+    warehouse = _followed(spark, data_dir, warehouse_dir, now, None, EDITABLE_FEEDS, MARTS)
+    damaged = mart_table(warehouse, DAILY_REVENUE).read()
+    in_parallel(spark, lambda feed: copy_logged_state(source, warehouse, feed, now), EDITABLE_FEEDS)
+    batch_id = warehouse.last_batch() + 1
+
+    def restore(feed: Feed) -> None:
+        past = recovery.rows_before_deletes(source, feed, now - timedelta(seconds=seconds_ago))
+        recovery.restore_deleted(warehouse, feed, past, now, batch_id)
+
+    in_parallel(spark, restore, EDITABLE_FEEDS)
+    for feed in EDITABLE_FEEDS:
+        apply_pending(warehouse, warehouse, feed, now)
+    refresh_marts(warehouse, MARTS, now)
+    return reports.recovered_days(damaged, mart_table(warehouse, DAILY_REVENUE).read())
+
+
+def repair_staging(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Make staged orders and lines agree with the raw tables again, and refresh the marts.
+
+    Merging leaves drift behind: a line whose quantity was updated to 0, say, keeps its old row.
+    Returns each corrected row with the ``copies`` that it gained, negative if it lost some.
+    """
+    source = open_raw_layer(spark, data_dir)
+    warehouse = _followed(spark, data_dir, warehouse_dir, now, None, EDITABLE_FEEDS)
+    backfill_missing(source, warehouse, _inputs([], MARTS), now)
+    repaired = in_parallel(spark, lambda x: repair_table(source, warehouse, x, now), EDITABLE_FEEDS)
+    refresh_marts(warehouse, MARTS, now)
+    corrections = _stacked("table_name", {x.name: y for x, y in zip(EDITABLE_FEEDS, repaired)})
+    return corrections.select(*corrections.drop("copies").columns, "copies")
+
+
 def stream_merge_orders(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Keep staging orders current by merging logged inserts, updates and deletes on the order id.
@@ -99,7 +179,7 @@ def stream_merge_order_items(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Keep staging order lines current by merging logged changes on order id and product id."""
@@ -111,7 +191,7 @@ def stream_append_web_events(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Keep staging events current by flattening and appending every logged INSERT.
@@ -126,7 +206,7 @@ def scheduled_staging_run(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """The recurring run: apply orders, then their lines, and events beside them.
@@ -141,7 +221,7 @@ def refresh_warehouse(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
     backfill: bool = True,
 ) -> DataFrame:
@@ -176,7 +256,7 @@ def refresh_daily_revenue(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the daily revenue mart fresh. Late, moved and deleted orders revise old days."""
@@ -187,7 +267,7 @@ def refresh_top_products(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the top products mart fresh. Totals are kept for all products, so any can move up."""
@@ -199,7 +279,7 @@ def refresh_customer_cohorts(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the cohort mart fresh. A customer who loses their only order stops being active."""
@@ -211,25 +291,64 @@ def _followed(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None,
-    now: datetime | None,
+    now: Present,
     every: str | None,
     feeds: Sequence[Feed],
     marts: Sequence[Mart] = (),
 ) -> Warehouse:
     source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    needed = {*feeds, *(feed for mart in marts for feed in mart.inputs)}
-    backfill_missing(source, warehouse, needed, now or wall_clock())
+    now = present(now, every)
+    backfill_missing(source, warehouse, _inputs(feeds, marts), now or wall_clock())
     catch_up(source, warehouse, feeds, marts, now)
     if every:
         run_streams(staging_streams(source, warehouse, feeds, marts, now), every)
     return warehouse
 
 
+def _carried(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    now: Present,
+    every: str | None,
+    landing_dir: str | None,
+    feeds: Sequence[Feed],
+    marts: Sequence[Mart],
+) -> Warehouse:
+    source, warehouse = open_raw_layer(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    now = present(now, every)
+
+    def prepare(feed: Feed) -> None:
+        if feed in feeds:
+            copy_stored_rows(source, warehouse, feed)
+            backfill_missing(warehouse, warehouse, [feed], now or wall_clock())
+        elif not warehouse.staging(feed).exists():
+            backfill_missing(source, warehouse, [feed], now or wall_clock())
+
+    in_parallel(spark, prepare, _inputs(feeds, marts))
+    loading = arrivals_stream(open_landing(spark, landing_dir or data_dir), warehouse, feeds, now)
+    run_streams([loading])
+    catch_up(warehouse, warehouse, feeds, marts, now)
+    if every:
+        run_streams([loading, *staging_streams(warehouse, warehouse, feeds, marts, now)], every)
+    return warehouse
+
+
+def _inputs(feeds: Sequence[Feed], marts: Sequence[Mart]) -> set[Feed]:
+    return {*feeds, *(feed for mart in marts for feed in mart.inputs)}
+
+
+def _stacked(label: str, parts: dict[str, DataFrame]) -> DataFrame:
+    """Tables with different columns as one, whose first column holds their names."""
+    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+
+
 def _refreshed(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None,
-    now: datetime | None,
+    now: Present,
     every: str | None,
     mart: Mart,
 ) -> DataFrame:

@@ -2,19 +2,22 @@
 
 import time
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from datetime import datetime
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.defaults import NOW
 from tillhouse.session import cached
 from tillhouse.sources.table import Table
 
 # The mark that holds the last micro-batch written to a table.
 EPOCH_MARK = "epoch"
 
-# How many appends and patches a table collects before it is written out in one piece: a day's.
-COMPACT_AFTER = 288
+# What a streaming job takes as the present: a fixed time, None for the clock, or by default AUTO.
+AUTO = "auto"
+Present = datetime | Literal["auto"] | None
 
 _POLL_SECONDS = 0.05
 
@@ -47,6 +50,13 @@ class Stream(NamedTuple):
         )
 
 
+def present(now: Present, every: str | None) -> datetime | None:
+    """Resolve AUTO: a job that keeps running follows the clock, and a single run does not."""
+    if now == AUTO:
+        return None if every else NOW
+    return now
+
+
 def run_streams(streams: Sequence[Stream], every: str | None = None) -> None:
     """Run the streams side by side until they have caught up, or with ``every`` until stopped.
 
@@ -66,12 +76,14 @@ def run_streams(streams: Sequence[Stream], every: str | None = None) -> None:
 
 
 def patching(
-    table: Table, subject: str, changes_for: Callable[[DataFrame, DataFrame], DataFrame]
+    table: Table,
+    concerning: Callable[[DataFrame], DataFrame],
+    changes_for: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
     """A writer that patches ``table`` with ``changes_for(stored, micro_batch)``, once per batch.
 
-    ``stored`` has all rows of the table that share their ``subject`` column with the micro-batch,
-    and all or none of the rows of any other subject.
+    ``stored`` has all rows of the table that agree with a row of ``concerning(micro_batch)``, and
+    all or none of those with any other values in its columns.
     """
 
     def write(micro_batch: DataFrame, epoch: int) -> None:
@@ -80,19 +92,13 @@ def patching(
             raise ValueError(f"{table.path} is ahead of its checkpoint; the two belong together.")
         if epoch > written:
             with cached(micro_batch):
-                stored = table.read(concerning=micro_batch.select(subject))
-                table.patch(changes_for(stored, micro_batch), {EPOCH_MARK: epoch})
-        compact_if_due(table)
+                found = table.find(concerning(micro_batch))
+                changes = changes_for(found.select(*table.schema.names), micro_batch)
+                table.patch(changes, {EPOCH_MARK: epoch}, found)
 
     return write
 
 
-def compact_if_due(table: Table) -> None:
-    """Keep the number of folders that a reader of ``table`` must combine within bounds."""
-    if table.increments_since_compaction() >= COMPACT_AFTER:
-        table.compact()
-
-
 def _has_finished(query: StreamingQuery) -> bool:
     """Whether the query has ended. If it failed, its error is raised."""
     if query.isActive:

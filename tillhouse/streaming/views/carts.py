@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import moment, time_bucket
 from tillhouse.operators.changes import inserts
 from tillhouse.operators.temporal import followed_within
 from tillhouse.plans.staging.cleaning import clean
 from tillhouse.schemas import (
     ACTION,
+    COUNT,
     DELETE,
     INSERT,
     MOMENT,
@@ -28,13 +29,14 @@ from tillhouse.streaming.running import Stream, patching
 GRACE_PERIOD = timedelta(hours=1)
 
 _NAME = "cart_activity"
-_SCHEMA = schema_of(user_id=TEXT, product_id=TEXT, happened_at=MOMENT)
+_SCHEMA = schema_of(user_id=TEXT, product_id=TEXT, happened_at=MOMENT, period=COUNT)
 
 
 def table(warehouse: Warehouse) -> Table:
     """The uncleared cart additions and, with a null product, the times of all orders.
 
-    Orders are remembered because an addition may arrive long after the order that clears it.
+    Orders are remembered because an addition may arrive long after the order that clears it. Each
+    row has the number of its ``period``, in a calendar cut into grace periods.
     """
     return warehouse.mart(_NAME, _SCHEMA, _SCHEMA.names)
 
@@ -42,7 +44,12 @@ def table(warehouse: Warehouse) -> Table:
 def abandoned(warehouse: Warehouse, now: datetime) -> DataFrame:
     """The uncleared additions whose grace period is over."""
     additions = table(warehouse).read().dropna().withColumnRenamed("happened_at", "added_at")
-    return additions.where(F.col("added_at") <= moment(now - GRACE_PERIOD))
+    return additions.where(F.col("added_at") <= moment(now - GRACE_PERIOD)).drop("period")
+
+
+def nearby_periods(activity: DataFrame) -> DataFrame:
+    """The users and periods in which a stored row can clear, or be cleared by, new ``activity``."""
+    return activity.selectExpr("user_id", "explode(sequence(period - 1, period + 1)) AS period")
 
 
 def settle_carts(stored: DataFrame, activity: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def settle_carts(stored: DataFrame, activity: DataFrame) -> DataFrame:
         .agg(F.bool_and("is_new").alias("is_new"))
     )
     orders = known.where("product_id IS NULL")
-    return (
+    return materialize(
         followed_within(known, "happened_at", orders, "happened_at", ["user_id"], GRACE_PERIOD)
         .withColumn("cleared", F.expr("followed AND product_id IS NOT NULL"))
         .where("is_new != cleared")
@@ -72,5 +79,6 @@ def stream(source: RawLayer, warehouse: Warehouse, now: datetime | None) -> Stre
     )
     placed = orders.selectExpr("customer_id AS user_id", "order_date AS happened_at")
     activity = additions.dropna().unionByName(placed, allowMissingColumns=True)
-    write = patching(table(warehouse), "user_id", settle_carts)
+    activity = activity.withColumn("period", time_bucket("happened_at", GRACE_PERIOD))
+    write = patching(table(warehouse), nearby_periods, settle_carts)
     return Stream(activity, write, warehouse.checkpoint(_NAME))

@@ -1,13 +1,10 @@
 """Jobs that keep the live views. They run and resume like :mod:`tillhouse.streaming.jobs`."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.defaults import NOW
 from tillhouse.functions.dates import wall_clock
 from tillhouse.sources.warehouse import Warehouse, open_raw_layer
-from tillhouse.streaming.running import run_streams
+from tillhouse.streaming.running import AUTO, Present, present, run_streams
 from tillhouse.streaming.views import carts, traffic, unique_events, visits
 
 
@@ -15,11 +12,11 @@ def stream_traffic_windows(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Keep event counts per five-minute window and event type, revised by late events."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    warehouse, now = Warehouse.at(spark, warehouse_dir), present(now, every)
     run_streams([traffic.stream(open_raw_layer(spark, data_dir), warehouse, now)], every)
     return traffic.table(warehouse).read()
 
@@ -28,11 +25,11 @@ def stream_unique_web_events(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the first arrival of each event id, since staging appends resent events again."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    warehouse, now = Warehouse.at(spark, warehouse_dir), present(now, every)
     run_streams([unique_events.stream(open_raw_layer(spark, data_dir), warehouse, now)], every)
     return unique_events.table(warehouse).read()
 
@@ -41,11 +38,11 @@ def stream_user_visits(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Group each signed-in user's events into visits that end after 30 idle minutes."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    warehouse, now = Warehouse.at(spark, warehouse_dir), present(now, every)
     run_streams([visits.stream(open_raw_layer(spark, data_dir), warehouse, now)], every)
     return visits.table(warehouse).read()
 
@@ -54,10 +51,10 @@ def stream_abandoned_carts(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    now: datetime | None = NOW,
+    now: Present = AUTO,
     every: str | None = None,
 ) -> DataFrame:
     """Find cart additions that no order followed within an hour. A late order still clears them."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    warehouse, now = Warehouse.at(spark, warehouse_dir), present(now, every)
     run_streams([carts.stream(open_raw_layer(spark, data_dir), warehouse, now)], every)
     return carts.abandoned(warehouse, now or wall_clock())

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.changes import inserts
 from tillhouse.plans.staging.cleaning import clean
 from tillhouse.schemas import ACTION, COUNT, DELETE, INSERT, MOMENT, TEXT, WEB_EVENTS, schema_of
+from tillhouse.session import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import RawLayer, Warehouse
-from tillhouse.streaming.running import Stream, compact_if_due
+from tillhouse.streaming.running import Stream
 
 _NAME = "traffic_windows"
 _SCHEMA = schema_of(window_start=MOMENT, event_type=TEXT, events=COUNT, signed_in_events=COUNT)
@@ -39,8 +40,7 @@ def stream(source: RawLayer, warehouse: Warehouse, now: datetime | None) -> Stre
     windows = table(warehouse)
 
     def overwrite(changed: DataFrame, _epoch: int) -> None:
-        windows.patch(changed.withColumn(ACTION, F.explode(F.lit([DELETE, INSERT]))))
-        compact_if_due(windows)
+        windows.patch(materialize(changed).withColumn(ACTION, F.explode(F.lit([DELETE, INSERT]))))
 
     events = clean(WEB_EVENTS, inserts(source.change_log(WEB_EVENTS).stream()), now)
     return Stream(count_windows(events), overwrite, warehouse.checkpoint(_NAME), "update")

@@ -30,7 +30,7 @@ def first_arrivals(stored: DataFrame, events: DataFrame) -> DataFrame:
     Remaining ties go to the smallest values. The stored table is the memory of what was seen, so a
     repeat is recognised however late it comes, and an earlier batch that comes late still wins.
     """
-    rivals = materialize(stored.withColumn("is_new", F.lit(False)))
+    rivals = stored.withColumn("is_new", F.lit(False))
     precedence = map(F.asc_nulls_last, (BATCH_ID, "timestamp", *WEB_EVENTS.widths, "is_new"))
     arrivals = events.select(*_SCHEMA.names).withColumn("is_new", F.lit(True)).unionByName(rivals)
     first = top_per_group(arrivals, ["event_id"], list(precedence), 1)
@@ -41,5 +41,5 @@ def first_arrivals(stored: DataFrame, events: DataFrame) -> DataFrame:
 def stream(source: RawLayer, warehouse: Warehouse, now: datetime | None) -> Stream:
     """Add the events of each micro-batch that are first of their id."""
     events = clean(WEB_EVENTS, inserts(source.change_log(WEB_EVENTS).stream()), now)
-    write = patching(table(warehouse), "event_id", first_arrivals)
+    write = patching(table(warehouse), lambda batch: batch.select("event_id"), first_arrivals)
     return Stream(events, write, warehouse.checkpoint(_NAME))

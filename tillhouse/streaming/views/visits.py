@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import time_bucket
+from tillhouse.functions.dates import duration, time_bucket
 from tillhouse.operators.changes import inserts
 from tillhouse.operators.temporal import number_runs
 from tillhouse.plans.staging.cleaning import clean
@@ -34,7 +34,7 @@ def extend_visits(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The patch that works ``events`` into the stored visits, extending and uniting them.
 
     Events within one half hour always share a visit, so they are combined first. That leaves even
-    a crawler with at most 48 fragments a day.
+    a crawler with at most 48 fragments a day, and only the stored visits near them are looked at.
     """
     fragments = (
         events.groupBy("user_id", time_bucket("timestamp", LONGEST_PAUSE).alias("bucket"))
@@ -46,7 +46,12 @@ def extend_visits(stored: DataFrame, events: DataFrame) -> DataFrame:
         )
         .selectExpr(*_SCHEMA.names, "true AS is_new")
     )
-    spans = fragments.unionByName(stored.withColumn("is_new", F.lit(False)))
+    pause = duration(LONGEST_PAUSE)
+    reach = events.groupBy("user_id").agg(
+        (F.min("timestamp") - pause).alias("earliest"), (F.max("timestamp") + pause).alias("latest")
+    )
+    near = stored.join(reach, "user_id").where("visit_end >= earliest AND visit_start <= latest")
+    spans = fragments.unionByName(near.selectExpr(*_SCHEMA.names, "false AS is_new"))
     affected = materialize(
         number_runs(spans, "user_id", "visit_start", "visit_end", LONGEST_PAUSE)
         .withColumn("affected", F.expr("bool_or(is_new) OVER (PARTITION BY user_id, run)"))
@@ -65,5 +70,5 @@ def stream(source: RawLayer, warehouse: Warehouse, now: datetime | None) -> Stre
     """Work the signed-in events of each micro-batch into the visits."""
     events = clean(WEB_EVENTS, inserts(source.change_log(WEB_EVENTS).stream()), now)
     signed_in = events.select("user_id", "timestamp", "event_type").dropna(subset="user_id")
-    write = patching(table(warehouse), "user_id", extend_visits)
+    write = patching(table(warehouse), lambda batch: batch.select("user_id"), extend_visits)
     return Stream(signed_in, write, warehouse.checkpoint(_NAME))
