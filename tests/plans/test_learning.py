@@ -115,6 +115,14 @@ def test_later_orders_do_not_leak_into_a_prediction(spark, sample_dir, job, cuto
     assert predictions(now=cutoff) == pytest.approx(predictions())
 
 
+def test_later_orders_do_not_leak_into_a_recommendation(spark, sample_dir):
+    def scores(**arguments):
+        found = rows_of(jobs.product_recommendations(spark, sample_dir, **arguments))
+        return {row[:-1]: row[-1] for row in found}
+
+    assert scores(now=datetime(2026, 8, 1)) == pytest.approx(scores())
+
+
 @pytest.mark.parametrize(
     "job", [jobs.customer_segments, jobs.repeat_purchase_scores, jobs.category_revenue_forecast]
 )
