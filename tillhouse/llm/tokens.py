@@ -1,6 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,6 +24,11 @@ _CACHE_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 4096
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# Latin letters after at most one space, which the byte-level pre-tokenizer never splits.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+# Byte-level BPE spells the unprintable bytes, in their order, with the characters from U+0100 on.
+_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_SPELLING = [256 + _UNPRINTABLE.index(x) if x in _UNPRINTABLE else x for x in range(256)]
 
 
 def default_tokenizer() -> str:
@@ -83,9 +89,9 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length: int
 class Encoder:
     """Gives a tokenizer's own ids, but asks it only once about each distinct word.
 
-    No byte-level BPE token reaches from a word into the white space after it, so a text's ids are
-    those of its words, each taken with the white space before it. Other kinds of tokenizer are
-    given whole texts.
+    No byte-level BPE token reaches from a word into the white space or punctuation after it, so a
+    text's ids are those of the parts between such places. Other kinds of tokenizer are given whole
+    texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -95,6 +101,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_white_space(self._tokenizer)
+        self._merge = self._tokenizer.model.tokenize
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +127,14 @@ class Encoder:
         return self._ids.take(places)
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([each.ids for each in encoded], self._ids.type)
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        return pa.array(map(self._encode_word, texts), self._ids.type)
+
+    def _encode_word(self, word: str) -> list[int]:
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            spelled = word.encode().decode("latin-1").translate(_SPELLING)
+            return [token.id for token in self._merge(spelled)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
@@ -137,15 +149,20 @@ def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(each.content.split() == [each.content] for each in added)
+        and all(re.fullmatch(r"<[\w|/]+>", each.content) for each in added)
         and not any(each.lstrip or each.rstrip for each in added)
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places where a space or line feed follows a character that is surely no white space."""
+    """Places in UTF-8 text that surely lie between two byte-level tokens."""
+    before, after = data[:-1], data[1:]
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+    ends[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
     after_wide = np.flatnonzero(ends[1:] & (data >= 0x80)) + 1
     ends[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
+
+    is_letter = (data | 0x20) - ord("a") < 26
+    ends[1:-1] |= ends[:-2] & (before == ord("\n")) & is_letter[1:]
+    ends[1:-1] |= is_letter[:-1] & (after >= ord("!")) & (after <= ord(".")) & (after != ord("'"))
     return ends
