@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import stored
 from tillhouse.llm.packing_plan import Layout, plan_packing
 from tillhouse.llm.tokens import SEQUENCE_LENGTH
+from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.operators.ordering import running_totals
 
 
@@ -17,13 +18,17 @@ def pack_by_patterns(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> Data
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, as made by
     ``token_pieces``; any other length is a ``ValueError``. Only the histogram of lengths leaves the
     cluster. The plan made from it has one place per piece, and the n-th piece in order of length
-    takes the n-th place, so a very common length is spread over many tasks like any other.
+    takes the n-th place, so a very common length is spread over many tasks like any other. The
+    ranking moves only keys, not the token ids.
 
     Equal lengths are ordered by id. Repeated rows and null ids get places of their own, an empty
     table stays empty, and other columns are kept unless they bear one of the two new names.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    places = _places(plan_packing(_histogram(pieces, capacity)))
+    number = F.monotonically_increasing_id().alias("number")
+    rows = stored(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), number))
+    keys = rows.select("row.length", "row.doc_id", "row.piece", "number")
+    histogram = _histogram(keys, capacity)
+    places = _places(plan_packing(histogram))
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(rank: pa.Array) -> pa.Array:
@@ -35,9 +40,9 @@ def pack_by_patterns(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> Data
         fields = {"sequence_id": sequence + repeat, "offset": offset + copy * length}
         return pa.record_batch(fields).to_struct_array()
 
-    rows = pieces.select(F.struct("*").alias("row"))
-    ranked = running_totals(rows, ["row.length", "row.doc_id", "row.piece"], rank=F.lit(1))
-    return ranked.select("row", place(F.col("rank") - 1).alias("place")).select("row.*", "place.*")
+    ranked = running_totals(keys, keys.columns, rank=F.lit(1))
+    placed = ranked.select("number", place(F.col("rank") - 1).alias("place"))
+    return rows.join(broadcast_if_few(placed, histogram.sum()), "number").select("row.*", "place.*")
 
 
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
