@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.credentials import redact_secrets
 from tillhouse.llm.frames import stored
-from tillhouse.llm.jobs import packed_pieces, read_table
+from tillhouse.llm.jobs import read_table
 from tillhouse.llm.mixing import mix_sources, tempered_weights
 from tillhouse.llm.near_duplicates.groups import drop_near_duplicates
+from tillhouse.llm.pattern_packing import pack_by_patterns
 from tillhouse.llm.quality import drop_low_quality
+from tillhouse.llm.tokens import default_tokenizer, token_pieces
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give every piece its place in a training sequence."""
-    return packed_pieces(docs)
+    """Tokenise the documents, and give every piece of token ids its place in a sequence."""
+    return pack_by_patterns(token_pieces(docs, default_tokenizer()))
 
 
 STAGES = [
