@@ -1,13 +1,9 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import random
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 
-from tillhouse.specs import load_spec
-
 DOCUMENT = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string"})
 
 # Names that the operators use for columns of their own.
@@ -58,10 +54,3 @@ def odd_rows():
         (None, prose(102), "de", "b"),
         (None, None, None, None),
     ]
-
-
-def run_spec(folder, table, name):
-    """What DuckDB answers to the statement ``name`` over one table in ``folder``."""
-    with duckdb.connect() as database:
-        database.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
-        return database.sql(load_spec(name)).to_arrow_table()

@@ -11,7 +11,7 @@ from tillhouse.llm.frames import stored
 def test_each_stage_takes_effect(spark):
     clean = [(n, prose(n), "en", "big" if n < 200 else f"small{n % 4}") for n in range(264)]
     # The password is made up for the test.
-    planted = {300: "too short", 301: prose(5) + " more", 302: prose(302) + " password=made-up-word"}
+    planted = {300: "too short", 301: prose(5) + " more", 302: prose(302) + " password=made-up-1"}
     rows = clean[:-1] + [(doc_id, text, "en", "small3") for doc_id, text in planted.items()]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
 

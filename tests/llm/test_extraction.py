@@ -41,11 +41,15 @@ def test_a_substring_counts_once_per_page(pages):
             seen[tuple(page[at : at + 3])].add(number)
     tokens = np.array([token for page in pages for token in page], int)
     owners = np.array([number for number, page in enumerate(pages) for _ in page], int)
-    found = {tuple(tokens[at : at + 3]): n for at, n in zip(*shared_substrings(tokens, owners, 3, 2))}
+    starts, counts = shared_substrings(tokens, owners, 3, 2)
+    found = {tuple(tokens[at : at + 3]): count for at, count in zip(starts, counts)}
     assert found == {window: len(on) for window, on in seen.items() if len(on) > 1}
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <b> <td> <![ <!-- &# x <article> </div>".split())))
+SCRAPS = "< > </ <p> </p> <li> <b> <td> <![ <!-- &# x <article> </div>".split()
+
+
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_breaks_the_reader(parts):
     page = read_page("".join(parts))
     assert all(block == " ".join(block.split()) != "" for block in page.blocks)

@@ -14,7 +14,7 @@ from tests.helpers import bag
 from tests.llm.corpus import CLASHING, documents, odd_rows
 from tests.llm.test_tokens import expected_pieces
 from tillhouse.llm import packing_plan
-from tillhouse.llm.jobs import packed_pieces
+from tillhouse.llm.jobs import pack_documents
 from tillhouse.llm.pattern_packing import pack_by_patterns
 
 
@@ -75,8 +75,9 @@ def test_a_very_common_length_and_other_columns_survive(shuffling_spark):
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
-def test_documents_are_packed_whole(spark, rows):
-    packed = packed_pieces(documents(spark, rows, clashing=True)).collect()
+def test_documents_are_packed_whole(spark, tmp_path, rows):
+    documents(spark, rows, clashing=True).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = pack_documents(spark, str(tmp_path)).collect()
     wanted = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(rows, 2048)]
     assert bag([row[:5] for row in packed]) == bag(wanted)
     count_gapless_sequences([(x.sequence_id, x.offset, x.length) for x in packed], 2048)

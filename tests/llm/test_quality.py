@@ -63,7 +63,8 @@ def test_a_bad_host_takes_its_good_pages_along_but_a_small_one_is_spared(spark,
     judged = judge_documents(documents(spark, rows)).collect()
     assert {row.host for row in judged if row.host_rejected} == {"spam.example"}
     kept = Counter(row.host for row in judged if row.kept)
-    assert [kept[x] for x in ("site0.example", "spam.example", "small.example", None)] == [18, 0, 1, 1]
+    expected = {"site0.example": 18, "spam.example": 0, "small.example": 1, None: 1}
+    assert {host: kept[host] for host in expected} == expected
     assert drop_low_quality(documents(spark, rows)).count() == kept.total()
 
 

@@ -13,8 +13,8 @@ def split_by_hand(rows, limit, prefix=1):
     if sum(size for *_, size in rows) <= limit or len({hashed for _, hashed, _ in rows}) == 1:
         return [(doc_id, prefix, prefix.bit_length() - 1) for doc_id, *_ in rows]
     bit = 64 - prefix.bit_length()
-    halves = ([row for row in rows if row[1] >> bit & 1 == side] for side in (0, 1))
-    return [x for side, half in enumerate(halves) for x in split_by_hand(half, limit, 2 * prefix + side)]
+    low, high = ([row for row in rows if row[1] >> bit & 1 == side] for side in (0, 1))
+    return split_by_hand(low, limit, 2 * prefix) + split_by_hand(high, limit, 2 * prefix + 1)
 
 
 def sized_rows(spark, count):
@@ -34,7 +34,9 @@ def test_only_oversized_buckets_are_split(shuffling_spark, limit):
 
 
 def test_growth_moves_rows_only_into_the_halves_of_their_shard(spark):
-    before, after = ({x.doc_id: x for x in shards_of(sized_rows(spark, n), 6000)} for n in (900, 1200))
+    before, after = (
+        {row.doc_id: row for row in shards_of(sized_rows(spark, n), 6000)} for n in (900, 1200)
+    )
     splits = {key: after[key].shard_depth - row.shard_depth for key, row in before.items()}
     assert all(after[key].shard_id >> splits[key] == row.shard_id for key, row in before.items())
     assert min(splits.values()) == 0 < max(splits.values())

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag
-from tests.llm.corpus import run_spec
+from tests.helpers import bag, run_sql
 from tillhouse.llm.jobs import nearest_embeddings
 from tillhouse.llm.top_k import SortedLists, quantize, top_inner_products
+from tillhouse.specs import load_spec
 
 
 def brute_force(rows, k):
@@ -58,5 +58,5 @@ def test_components_are_rounded_down_unless_they_are_not_finite(spark):
 
 
 def test_the_job_agrees_with_its_sql(spark, sample_dir):
-    expected = run_spec(sample_dir, "embeddings", "nearest_embeddings")
+    expected = run_sql(sample_dir, load_spec("nearest_embeddings"))
     assert bag(nearest_embeddings(spark, sample_dir)) == bag(expected)
