@@ -51,9 +51,11 @@ def test_a_repeated_first_load_replaces_the_tables(spark, landing_dir, warehouse
     first, second = (bag(jobs.ingest_all_feeds(spark, landing_dir, warehouse_dir)) for _ in "12")
     assert first == second
     assert ("orders", 3, 1, 4) in second
+    warehouse = Warehouse(spark, warehouse_dir)
     for feed in FEEDS:
-        (version,) = Warehouse(spark, warehouse_dir).raw(feed).versions()
-        assert spark.read.parquet(f"{version.path}/rows").drop("piece").schema == feed.raw
+        (version,) = warehouse.history(feed).versions()
+        assert spark.read.parquet(f"{version.path}/rows").schema == feed.raw
+        assert len(warehouse.raw(feed).versions()) == 1
 
 
 def test_rejected_files_come_with_all_their_reasons(spark, landing_dir):

@@ -185,10 +185,10 @@ class Table:
         return folders.read_parquet(self.spark, list(paths), self._stored_schema(), self.path)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their types, any change columns, and a new partition."""
+        """The declared columns in their types, those of a log or report, and a new partition."""
         declared = (f"CAST({x.name} AS {x.dataType.simpleString()}) {x.name}" for x in self.schema)
-        others = {*rows.columns} - {*self.schema.names}
-        along = [name for name in (*CHANGE_COLUMNS, OUTPUT) if name in others]
+        others = (name for name in rows.columns if name not in self.schema.names)
+        along = [name for name in others if name in CHANGE_COLUMNS or OUTPUT in rows.columns]
         month = f"coalesce(year({self.dated_by}) * 100L + month({self.dated_by}), 101)"
         piece = f"{self.latest() * 10**6}L + spark_partition_id() DIV {TASKS_PER_PIECE}"
         places = {"month": f"{month} AS month", "piece": f"{piece} AS piece"}
