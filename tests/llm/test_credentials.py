@@ -30,8 +30,8 @@ def base_spans(text):
 
 def test_base_findings_equal_those_of_plain_matching(spark, tmp_path):
     chance = random.Random(1)
-    parts = ["Token", "secret", "API_KEY", "=", ": ", '"', " ", "🙂é", "\n\n", "abc", "AKIA", "toKen"]
-    parts += [ACCESS, HEX, "passwd=", "long-value"]
+    parts = ["Token", "secret", "API_KEY", "=", ": ", '"', " ", "🙂é", "\n\n", "abc", "AKIA"]
+    parts += ["to\N{KELVIN SIGN}en", ACCESS, HEX, "passwd=", "long-value"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(300)]
     rows = [*odd_rows(), *enumerate(texts, 200), (7, HEX), (7, HEX), (None, f"token={HEX}")]
     documents(spark, rows, clashing=True).write.parquet(f"{tmp_path}/documents.parquet")
@@ -58,6 +58,8 @@ LINKING = {
     f"{ACCESS}\n{BARE_KEY}": [ACCESS, BARE_KEY],
     f"host: db.example.com {HEX}": ["db.example.com", HEX],
     "🙂 sql://ann:hush@db.example.com:5432/x": ["ann", "hush", "db.example.com:5432"],
+    "ann@example.com on 192.0.2.1": [],
+    "ann@example.com on 192.0.2.1, pwd=abcd": ["ann@example.com", "192.0.2.1", "abcd"],
     "password: made-up-word": ["made-up-word"],
 }
 

@@ -69,6 +69,8 @@ DETECTORS = (
         min_length=2,
     ),
     Detector("identifier", "identifier", rf"{_NAME_START}(ASIA[A-Z0-9]{{16}})(?![A-Za-z0-9])"),
+    # An email address, which is what many services take for a user name.
+    Detector("identifier", "identifier", r"(?<![\w.+:/-])([\w.+-]++@[\w-]++(?:\.[\w-]++)++)"),
     Detector("endpoint", "endpoint", r"://(?:[^\s/@]++@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::\d+)?)"),
     Detector(
         "endpoint",
@@ -77,7 +79,7 @@ DETECTORS = (
         r"(?![A-Za-z+]++://)([A-Za-z0-9.-]*[A-Za-z0-9](?::\d+)?)",
         min_length=2,
     ),
-    Detector("endpoint", "endpoint", r"(?<![\d.])(\d{1,3}(?:\.\d{1,3}){3}:\d{2,5})(?!\d)"),
+    Detector("endpoint", "endpoint", r"(?<![\d.])(\d{1,3}(?:\.\d{1,3}){3}(?::\d{2,5})?)(?!\.?\d)"),
     Detector("blank_line", "scope_end", r"(\n[\x20\t\r]*+\n)"),
 )
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.base)
