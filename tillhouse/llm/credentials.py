@@ -20,19 +20,25 @@ PLACEHOLDER = "[REDACTED]"
 
 
 class Detector(NamedTuple):
-    """Reports the one group, which ends the ``pattern``, of each match where it is long enough."""
+    """Reports the one group, which ends the ``pattern``, of each match where it is long enough.
+
+    A detector without which there is no finding has a ``clue``: a pattern that is part of each of
+    its matches, and far cheaper to look for.
+    """
 
     kind: str
     role: str
     pattern: str
     min_length: int = 1
     base: bool = False
+    clue: str | None = None
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _NAME_START = r"(?<![A-Za-z0-9])"
 _VALUE = r"""([^\s"',;]+)"""
 _KEY_CHARACTER = "[A-Za-z0-9+/]"
+_SEPARATOR, _LONG_RUN = "[:=]", f"{_KEY_CHARACTER}{{32}}"
 
 DETECTORS = (
     Detector(
@@ -41,15 +47,17 @@ DETECTORS = (
         rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
         min_length=8,
         base=True,
+        clue=_SEPARATOR,
     ),
-    Detector("access", "identifier", r"(AKIA[A-Z0-9]{12,})", base=True),
-    Detector("hex", "secret", r"([0-9a-f]{32,})", base=True),
+    Detector("access", "identifier", r"(AKIA[A-Z0-9]{12,})", base=True, clue="AKIA"),
+    Detector("hex", "secret", r"([0-9a-f]{32,})", base=True, clue=_LONG_RUN),
     Detector(
         "secret",
         "secret",
         r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|private|secret)[_-]?key)"
         rf"{_ASSIGNED}{_VALUE}",
         min_length=4,
+        clue=_SEPARATOR,
     ),
     # A bare key of 40 base64 characters in mixed case.
     Detector(
@@ -57,9 +65,10 @@ DETECTORS = (
         "secret",
         rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{40}}(?![A-Za-z0-9+/=]))"
         rf"(?=[^A-Z]{{0,39}}[A-Z])(?=[^a-z]{{0,39}}[a-z])({_KEY_CHARACTER}{{40}})",
+        clue=_LONG_RUN,
     ),
     # The password, and below the user, in scheme://user:password@host.
-    Detector("secret", "secret", r"://[^\s/:@]++:([^\s/@]++)(?=@)"),
+    Detector("secret", "secret", r"://[^\s/:@]++:([^\s/@]++)(?=@)", clue=_SEPARATOR),
     Detector("identifier", "identifier", r"://([^\s/:@]++)(?=:[^\s/@]++@)"),
     Detector(
         "identifier",
@@ -160,9 +169,7 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
 
 def _candidates(docs: DataFrame) -> DataFrame:
     """Every detector's spans in each distinct text that could hold a finding, with their scope."""
-    essential = [each for each in DETECTORS if each.base or each.role == "secret"]
-    suspicious = F.col("text").rlike("|".join(each.pattern for each in essential))
-    texts = docs.select(row_key("text").alias("key"), text_of("text")).where(suspicious)
+    texts = docs.select(row_key("text").alias("key"), text_of("text")).where(_suspicious())
     per_detector = F.posexplode(F.array(*map(_matches, DETECTORS))).alias("detector", "matches")
     matches = (
         texts.select("key", per_detector)
@@ -190,6 +197,15 @@ def _candidates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _suspicious() -> Column:
+    """Whether a base detector or one for secrets matches. Most texts fail on the clues alone."""
+    text, suspicious = F.col("text"), F.lit(False)
+    for clue in dict.fromkeys(each.clue for each in DETECTORS if each.clue):
+        patterns = "|".join(each.pattern for each in DETECTORS if each.clue == clue)
+        suspicious |= text.rlike(clue) & text.rlike(patterns)
+    return suspicious
+
+
 def _matches(detector: Detector) -> Column:
     """Per match, how far its end lies past that of the last one, and the length of its group."""
     pattern = F.lit(detector.pattern)
