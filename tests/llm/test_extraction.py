@@ -65,6 +65,8 @@ MARKUP = {
     "<div class='cookieBar'>c</div><p>a<span hidden>h</span></p><div id=comments><p>r</div>": "a",
     "x<article><header><h1>T</h1>by</header><p>a<div class=ad>b</div><article>r</article>": "T\na",
     "<article><p>a teaser for another</article><article><h1>T</h1><p>a</article>": "T\na",
+    "<div><h1>T</h1><p>the whole text</div><div><article>a remark</article>": "T\nthe whole text",
+    "<article class=with-comments><h1>T</h1><h2><a>part</a></h2><p>a</article>x": "T\npart\na",
     "<form><div class=has-sidebar><h1>T</h1><p>the text<div class=sidebar>s": "T\nthe text",
     "<div><a>Home</a> | <a>About</a></div><p><a>all link</a></p>": "all link",
     "<div>" * 5000 + "deep": "deep",

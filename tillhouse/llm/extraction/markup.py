@@ -68,6 +68,10 @@ class _Element:
     furniture: bool = False
     in_article: bool = False
 
+    @property
+    def span(self) -> range:
+        return range(self.first, self.end)
+
 
 def read_page(html: str) -> Page:
     """Cut ``html``, however broken, into blocks, with references decoded and white space folded."""
@@ -76,43 +80,61 @@ def read_page(html: str) -> Page:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     blocks, elements = reader.blocks, [each for each in reader.elements if each.end > each.first]
-    lengths = (0 if links else len(text) for text, links in zip(blocks, reader.mostly_links))
-    sizes = [0, *accumulate(lengths)]
-    titled = {each.first for each in elements if each.tag == "h1"}
-    titles = [0, *accumulate(index in titled for index in range(len(blocks)))]
+    titles = {each.first for each in elements if each.tag == "h1"}
+    prose = {n for n, links in enumerate(reader.mostly_links) if not links} | titles
+    standing, furniture = _without_furniture(elements, _Scales(blocks, prose, titles))
+    for element in furniture:
+        prose -= set(element.span) - titles if element.in_article else set(element.span)
+
+    scales = _Scales(blocks, prose, titles)
+    articles = [each for each in standing if each.tag == "article" and scales.stands_out(each)]
+    mains = [each for each in standing if each.tag == "main"]
+    root = max(articles or mains, key=scales.weigh, default=_Element("", 0, len(blocks)))
+    eligible = [index for index in root.span if index in prose]
+    if articles:
+        return Page(blocks, eligible, True, None, [])
+    headline = next((index for index in eligible if index in titles), None)
+    containers = {(each.first, each.end) for each in standing if each.tag in _CONTAINERS}
+    return Page(blocks, eligible, False, headline, sorted(containers))
+
+
+class _Scales:
+    """Weighs elements by those of their blocks that are ``counted``."""
 
-    def weight(element: _Element) -> tuple[bool, int]:
+    def __init__(self, blocks: list[str], counted: set[int], titles: set[int]) -> None:
+        self._sizes = [0, *accumulate(len(x) * (n in counted) for n, x in enumerate(blocks))]
+        self._titles = [0, *accumulate(n in counted and n in titles for n in range(len(blocks)))]
+
+    def weigh(self, element: _Element) -> tuple[bool, float]:
+        """Whether it holds a headline, and its share of the text."""
         first, end = element.first, element.end
-        return titles[end] > titles[first], sizes[end] - sizes[first]
+        share = (self._sizes[end] - self._sizes[first]) / max(self._sizes[-1], 1)
+        return self._titles[end] > self._titles[first], share
+
+    def stands_out(self, element: _Element) -> bool:
+        has_title, share = self.weigh(element)
+        return has_title or share > 0.5
 
-    def wraps_page(element: _Element) -> bool:
-        has_title, size = weight(element)
-        return element.tag in ("div", "form") and has_title and size > sizes[-1] / 2
+    def wraps_page(self, element: _Element) -> bool:
+        has_title, share = self.weigh(element)
+        return has_title and share > 0.5
 
-    ruled_out, standing, skip_to = [False] * len(blocks), [], 0
+
+def _without_furniture(
+    elements: list[_Element], scales: _Scales
+) -> tuple[list[_Element], list[_Element]]:
+    """The elements outside all furniture, and the outermost pieces of furniture.
+
+    A form around the whole page, or a wrapper with a name like ``has-sidebar``, is no furniture.
+    """
+    standing, furniture = [], []
     for element in elements:
-        if element.first < skip_to:
+        if furniture and element.first < furniture[-1].end:
             continue
-        if element.furniture and not wraps_page(element):
-            skip_to = element.end
-            for index in range(element.first, element.end):
-                ruled_out[index] = not (element.in_article and index in titled)
-        else:
-            standing.append(element)
-
-    articles = [each for each in standing if each.tag == "article" and weight(each)[1]]
-    mains = [each for each in standing if each.tag == "main"]
-    root = max(articles or mains, key=weight, default=_Element("", 0, len(blocks)))
-    eligible = [
-        index
-        for index in range(root.first, root.end)
-        if not ruled_out[index] and (index in titled or not reader.mostly_links[index])
-    ]
-    if articles:
-        return Page(blocks, eligible, True, None, [])
-    headline = next((index for index in eligible if index in titled), None)
-    containers = {(each.first, each.end) for each in standing if each.tag in _CONTAINERS}
-    return Page(blocks, eligible, False, headline, sorted(containers))
+        may_wrap = element.tag == "form" or element.tag not in _FURNITURE
+        goes = element.furniture and not (may_wrap and scales.wraps_page(element))
+        (furniture if goes else standing).append(element)
+    return standing, furniture
 
 
 class _Reader(HTMLParser):
@@ -177,7 +199,7 @@ class _Reader(HTMLParser):
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self.blocks.append(text)
-            is_prose = self._open_blocks[-1] == "p"
+            is_prose = self._open_blocks[-1] in ("p", "h2", "h3", "h4")
             self.mostly_links.append(self._linked > 0.6 * len(text) and not is_prose)
         self._parts, self._linked = [], 0
 
