@@ -110,6 +110,15 @@ def test_staging_that_starts_over_keeps_the_exported_first_load(spark, messy_dir
     assert bag(mart) == bag(run_sql(messy_dir, load_spec("daily_revenue_after_delivery")))
 
 
+def test_one_run_can_carry_all_five_feeds(spark, messy_dir, warehouse_dir):
+    mart = jobs.landing_to_marts(spark, messy_dir, warehouse_dir, all_feeds=True)
+    assert bag(mart) == bag(run_sql(messy_dir, load_spec("daily_revenue_after_delivery")))
+    state = load_spec("state_with_new_customers_and_products")
+    expected = f"SELECT customer_id, email FROM ({state}) WHERE section = 'customers'"
+    staged = sql(spark, warehouse_dir, "SELECT customer_id, email FROM stg_customers")
+    assert bag(staged) == bag(run_sql(messy_dir, expected))
+
+
 def test_a_delivery_read_in_parts_is_one_batch_even_after_a_crash(
     spark, tmp_path, empty_dir, warehouse_dir, monkeypatch
 ):

@@ -117,14 +117,22 @@ def test_without_a_backfill_only_logged_rows_are_staged(spark, deliveries):
     assert sizes["stg_customers"] > 0
 
 
-def test_a_scheduled_stream_picks_up_batches_while_it_runs(spark, deliveries, warehouse_dir):
+@pytest.mark.parametrize("marked", [False, True])
+def test_a_scheduled_stream_picks_up_batches_as_they_come(spark, deliveries, warehouse_dir, marked):
+    commits = Path(deliveries.folder, "order_changes.commits")
+    if marked:
+        commits.mkdir()
+        deliveries.log([1, 2])
     stage_orders(spark, deliveries.folder, warehouse_dir)
     source, warehouse = Export(spark, deliveries.folder), Warehouse(spark, warehouse_dir)
     (stream,) = changes.staging_streams(source, warehouse, [ORDERS], [], NOW)
     query, deadline = stream.start(every="1 second"), time.monotonic() + 120
     try:
         for batch in (1, 2):
-            deliveries.log([batch])
+            if marked:
+                (commits / str(batch)).touch()
+            else:
+                deliveries.log([batch])
             while warehouse.staging(ORDERS).marks().get(BATCH_MARK) != batch:
                 assert not query.awaitTermination(0.2) and time.monotonic() < deadline
     finally:
