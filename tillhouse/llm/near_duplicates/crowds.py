@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import owners_of
 from tillhouse.llm.frames import stored
+from tillhouse.llm.near_duplicates.components import components, stars
 from tillhouse.llm.near_duplicates.shingles import Similarity
-from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import lookup, rows_with_keys
+from tillhouse.operators.joins import broadcast_if_few, lookup, rows_with_keys
 
 BLOCK_SHINGLES = 2**18
 # What a document counts for besides its shingles, which bounds the documents of a block.
@@ -32,14 +32,15 @@ def remaining_links(
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Pairs of ``group`` and ``other`` that join all ``groups`` linked in an incomplete region."""
-    members = stored(
+    members = (
         forest.where("incomplete")
         .join(groups, "doc_id", "left")
         .select("region", "doc_id", F.coalesce("group", "doc_id").alias("group"))
     )
     mixed = members.groupBy("region").agg(F.expr("min(group) < max(group) AS mixed")).where("mixed")
-    unsettled = rows_with_keys(members, mixed, ["region"]).drop("region").distinct()
-    suspects = _suspects(sets.join(stored(unsettled), "doc_id"), similarity)
+    unsettled = stored(rows_with_keys(members, mixed, ["region"]).drop("region").distinct())
+    count = unsettled.count()
+    suspects = _suspects(sets.join(broadcast_if_few(unsettled, count), "doc_id"), count, similarity)
     return (
         _deal_into_tiles(suspects, block_shingles)
         .join(sets, "doc_id")
@@ -49,8 +50,8 @@ def remaining_links(
     )
 
 
-def _suspects(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that may link to another group, in a ``cluster`` that holds all such links.
+def _suspects(sets: DataFrame, count: int, similarity: Similarity) -> DataFrame:
+    """Those of ``count`` documents that may link to another group, all within their ``cluster``.
 
     With shingles ordered by frequency, two sets share at most as many as either has left from the
     rarest shared one on. So linked sets meet at a shingle where both have enough left.
@@ -81,8 +82,8 @@ def _suspects(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .select("doc_id", "group", "size", "first")
         .distinct()
     )
-    clusters = connected_components(meetings.select("doc_id", "first")).toDF("doc_id", "cluster")
-    return stored(
+    clusters = components(meetings.select("doc_id", "first"), count).toDF("doc_id", "cluster")
+    return (
         meetings.groupBy("doc_id")
         .agg(F.min("group").alias("group"), (F.max("size") + _DOCUMENT_WEIGHT).alias("weight"))
         .join(clusters, "doc_id", "left")
@@ -121,17 +122,12 @@ def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     sets, groups = tile["shingles"].combine_chunks(), tile["group"].to_numpy()
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
     linked = similarity.links(_overlaps(sets.flatten().to_numpy(), sizes), sizes[:, None], sizes)
-    smallest, unseen = groups.copy(), np.ones(len(groups), bool)
-    for seed in np.argsort(groups):
-        reached = linked[seed] & unseen
-        while reached.any():
-            smallest[reached], unseen[reached] = groups[seed], False
-            reached = linked[reached].any(axis=0) & unseen
-    return pa.table({"group": groups, "other": smallest}).filter(groups != smallest)
+    pairs = groups[np.array(np.nonzero(np.triu(linked, 1)))]
+    return pa.table(list(stars(pairs)), names=["group", "other"])
 
 
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many shingles each two sets share, as a product of incidence matrices."""
+    """How many shingles each two different sets share, as a product of incidence matrices."""
     _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     shared = counts[codes] > 1
     rows = owners_of(sizes)[shared]
@@ -141,5 +137,4 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         incidence = np.zeros((len(sizes), _COLUMNS_AT_ONCE), np.float32)
         incidence[rows[parts == part], columns[parts == part]] = 1
         overlaps += (incidence @ incidence.T).astype(np.int64)
-    np.fill_diagonal(overlaps, sizes)
     return overlaps

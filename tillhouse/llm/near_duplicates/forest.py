@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import batches
-from tillhouse.llm.frames import stored
 from tillhouse.llm.near_duplicates.shingles import Similarity
 from tillhouse.operators.joins import lookup
 
@@ -58,28 +57,28 @@ def candidate_pairs(forest: DataFrame, similarity: Similarity) -> DataFrame:
     which is as a rule the text that the others were derived from.
     """
     in_crowd = F.col("depth") > similarity.root_depth
-    mates = forest.where(~in_crowd).select("doc_id", F.explode("mates").alias("other"))
-    deepest = F.max(F.when(F.size("mates") > 0, F.struct("depth", "mates")))
-    crowded = stored(
+    mates = forest.where(~in_crowd).select("doc_id", F.explode("mates").alias("mate"))
+    leaves = F.collect_list(F.struct("depth", F.get("mates", 0).alias("mate"), "region"))
+    members = (
         forest.where(in_crowd)
         .groupBy("doc_id")
-        .agg(
-            F.struct(F.sum("depth").alias("depth"), "doc_id").alias("standing"),
-            deepest["mates"][0].alias("other"),
-            F.collect_list("region").alias("regions"),
+        .agg(F.sum("depth").alias("depth"), leaves.alias("leaves"))
+        .selectExpr(
+            "doc_id",
+            "depth",
+            "array_max(filter(leaves, leaf -> leaf.mate IS NOT NULL)).mate AS mate",
+            "explode(leaves.region) AS region",
         )
     )
-    members = crowded.select("doc_id", "standing", F.explode("regions").alias("region"))
-    centres = members.groupBy("region").agg(F.max("standing").alias("centre"))
-    to_centre = (
+    centres = members.groupBy("region").agg(F.expr("max(struct(depth, doc_id)) AS centre"))
+    return (
         lookup(members, centres, ["region"])
         .groupBy("doc_id")
-        .agg(F.max("centre")["doc_id"].alias("other"))
-    )
-    neighbours = mates.union(crowded.select("doc_id", "other")).selectExpr(
-        "greatest(doc_id, other) AS doc_id", "least(doc_id, other) AS other"
+        .agg(F.explode(F.expr("array(max(centre).doc_id, max(mate))")).alias("other"))
+        .union(mates.selectExpr("greatest(doc_id, mate)", "least(doc_id, mate)"))
+        .where("doc_id != other")
+        .distinct()
     )
-    return neighbours.union(to_centre).where("doc_id != other").distinct()
 
 
 def _leaves(batch: pa.RecordBatch, root_depth: int) -> pa.RecordBatch:

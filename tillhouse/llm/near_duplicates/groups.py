@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import stored, text_of
+from tillhouse.llm.near_duplicates.components import components
 from tillhouse.llm.near_duplicates.crowds import remaining_links
 from tillhouse.llm.near_duplicates.forest import candidate_pairs, grow_forest
 from tillhouse.llm.near_duplicates.shingles import Similarity, full_sets, sketch
-from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import broadcast_if_few, lookup
 from tillhouse.operators.ordering import top_per_group
 
@@ -32,13 +32,14 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     copies = lookup(linkable, originals.selectExpr("digest", "doc_id AS other"), ["digest"])
 
     forest = stored(grow_forest(originals, similarity))
-    involved = stored(forest.select("doc_id").distinct())
-    needed = texts.join(broadcast_if_few(involved, involved.count()), "doc_id", "left_semi")
+    involved = forest.select("doc_id").distinct()
+    count = involved.count()
+    needed = texts.join(broadcast_if_few(involved, count), "doc_id", "left_semi")
     sets = stored(full_sets(needed.distinct(), similarity))
     links = _confirmed(candidate_pairs(forest, similarity), sets, similarity)
-    groups = connected_components(links.union(copies.select("doc_id", "other")))
+    groups = components(links.union(copies.select("doc_id", "other")), sketches.count())
     groups = groups.toDF("doc_id", "group")
-    merged = connected_components(remaining_links(forest, groups, sets, similarity))
+    merged = components(remaining_links(forest, groups, sets, similarity), count)
 
     grouped = sketches.join(groups, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(group, doc_id) AS node"
