@@ -74,6 +74,20 @@ def test_a_run_that_fails_between_two_steps_resumes(spark, messy_dir, warehouse_
     assert [warehouse.staging(feed).latest() for feed in TRACKED_FEEDS] == [2, 2, 2]
 
 
+def test_lines_never_show_before_their_orders(spark, messy_dir, warehouse_dir, monkeypatch):
+    apply_batches = changes.apply_batches
+
+    def fail_at_orders(source, warehouse, feed, *arguments):
+        if feed is ORDERS:
+            raise RuntimeError("cluster lost")
+        apply_batches(source, warehouse, feed, *arguments)
+
+    monkeypatch.setattr(changes, "apply_batches", fail_at_orders)
+    with pytest.raises(StreamingQueryException, match="lost"):
+        jobs.refresh_daily_revenue(spark, messy_dir, warehouse_dir)
+    assert Warehouse(spark, warehouse_dir).staging(ORDER_ITEMS).latest() == 1
+
+
 def test_a_batch_that_comes_late_is_still_applied_in_its_turn(spark, deliveries, warehouse_dir):
     for batches in ([2, 5], [1, 10], [11]):
         deliveries.log(batches)

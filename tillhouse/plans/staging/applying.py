@@ -5,7 +5,8 @@ one step. Offering the same changes again therefore does nothing.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -34,17 +35,22 @@ LEDGER = schema_of(batch_id=COUNT, part=COUNT, change_rows=COUNT, row_change=COU
 
 
 def apply_batches(
-    source: RawLayer, warehouse: Warehouse, feed: Feed, arrived: DataFrame, now: datetime
+    source: RawLayer,
+    warehouse: Warehouse,
+    feed: Feed,
+    arrived: DataFrame,
+    now: datetime,
+    wait: Callable[[], None] | None = None,
 ) -> None:
     """Apply, by ascending id, the whole batches that are new once some rows have ``arrived``.
 
     Editable feeds are merged. Of the others the INSERTs are appended and the DELETEs ignored.
-    Without new changes nothing is written.
+    Without new changes nothing is written, and nothing shows before ``wait`` has returned.
 
     If part of a batch turns up after it or a later one was applied, only the keys of that part are
     worked out again, and published in one step.
     """
-    table, log = warehouse.staging(feed), source.change_log(feed)
+    table, log = replace(warehouse.staging(feed), wait=wait), source.change_log(feed)
     applied = table.marks().get(BATCH_MARK)
     with cached(log.whole_batches(arrived, applied)) as changes:
         batches = _batch_ids(changes)

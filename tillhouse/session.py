@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -87,3 +88,23 @@ def in_parallel(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [job.result() for job in running]
+
+
+def in_turn(
+    spark: SparkSession, work: Callable[[Item, Callable[[], None]], None], items: Iterable[Item]
+) -> None:
+    """Submit ``work(item, wait)`` side by side, for work of which only the last step has an order.
+
+    ``wait()`` returns once the work on all earlier items is done, and raises if any has failed.
+    """
+
+    def wait_for(jobs: Iterable[Future]) -> None:
+        for job in jobs:
+            job.result()
+
+    running: list[Future] = []
+    with ThreadPoolExecutor() as pool:
+        for item in items:
+            wait = partial(wait_for, tuple(running))
+            running.append(pool.submit(inheritable_thread_target(spark)(work), item, wait))
+    wait_for(running)

@@ -17,7 +17,7 @@ time, and nothing is ever overwritten or deleted.
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -63,13 +63,17 @@ class Version(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """The table at ``path``: in pieces if it has ``keys``, and by the month of ``dated_by``."""
+    """The table at ``path``: in pieces if it has ``keys``, and by the month of ``dated_by``.
+
+    Each write calls ``wait`` just before it becomes visible.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
     dated_by: str | None = None
+    wait: Callable[[], None] | None = None
 
     def versions(self) -> list[Version]:
         """The versions since the table was last replaced, oldest first; none if it is new."""
@@ -224,6 +228,8 @@ class Table:
         # A partition that lost all its rows needs an empty copy.
         for name in rewritten:
             folders.make(self.spark, f"{draft}/{ROWS}/{name}")
+        if self.wait:
+            self.wait()
         if self.latest() >= number:
             raise OSError(f"Another job wrote to {self.path} meanwhile; nothing was published.")
         folders.publish(self.spark, draft, path)

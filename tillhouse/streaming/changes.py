@@ -1,6 +1,6 @@
 """Following the change logs into the staging tables and on into the marts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -12,6 +12,7 @@ from tillhouse.plans.marts.definitions import Mart
 from tillhouse.plans.marts.refresh import refresh_marts
 from tillhouse.plans.staging.applying import apply_batches
 from tillhouse.schemas import Feed
+from tillhouse.session import in_turn
 from tillhouse.sources.changelog import PART
 from tillhouse.sources.warehouse import RawLayer, Warehouse
 from tillhouse.streaming.running import Stream, run_streams
@@ -38,7 +39,7 @@ def staging_streams(
 ) -> list[Stream]:
     """The streams that apply the change logs of ``feeds`` and keep ``marts`` fresh.
 
-    The feeds of the marts share a stream, so that a micro-batch applies them in the order of
+    The feeds of the marts share a stream, so that a micro-batch publishes them in the order of
     ``feeds`` and refreshes the marts only after all. Events have their own.
 
     Args:
@@ -61,9 +62,12 @@ def _follow(
 
     def apply(changes: DataFrame, _epoch: int) -> None:
         present = now or wall_clock()
-        for feed, log in logs.items():
-            own = changes.where(F.col("feed") == feed.name).select(*log.schema.names, PART)
-            apply_batches(source, warehouse, feed, own, present)
+
+        def apply_own(feed: Feed, wait: Callable[[], None]) -> None:
+            own = changes.where(F.col("feed") == feed.name).select(*logs[feed].schema.names, PART)
+            apply_batches(source, warehouse, feed, own, present, wait)
+
+        in_turn(warehouse.spark, apply_own, feeds)
         refresh_marts(warehouse, marts, present)
 
     tagged = (log.arrivals().withColumn("feed", F.lit(feed.name)) for feed, log in logs.items())
