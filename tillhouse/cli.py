@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
 
@@ -36,9 +37,9 @@ _SUBJECTS = (
 CLOCK = "clock"
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job by its name."""
-    modules = (import_module(f"tillhouse.{subject}.jobs") for subject in _SUBJECTS)
+def all_jobs(subjects: Sequence[str] = _SUBJECTS) -> dict[str, Job]:
+    """Every job of some subpackages, by default those of the warehouse, by its name."""
+    modules = (import_module(f"tillhouse.{subject}.jobs") for subject in subjects)
     return {
         name: job
         for module in modules
@@ -59,11 +60,11 @@ def sql(
     return spark.sql(statement)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of the command line."""
-    parser = argparse.ArgumentParser("tillhouse", description="Run a job of the shop's warehouse.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser of the command line for ``jobs``, by default those of the warehouse."""
+    parser = argparse.ArgumentParser("tillhouse", description="Run a job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**all_jobs(), "sql": sql}.items():
+    for name, job in (jobs or {**all_jobs(), "sql": sql}).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0].replace("%", "%%"), description=about
@@ -77,11 +78,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the command line names, and print or store its result."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     spark = build_session()
     if options.get("every"):
@@ -109,7 +110,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.name == "every":
         how = {"nargs": "?", "const": REFRESH_INTERVAL}
     else:
-        how = {"type": _READERS[parameter.annotation]}
+        how = {"type": _READERS.get(parameter.annotation, json.loads)}
     option = "--" + parameter.name.replace("_", "-")
     command.add_argument(option, default=parameter.default, help="default: %(default)s", **how)
 
