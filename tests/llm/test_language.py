@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from tests.llm.corpus import documents, odd_rows
-from tillhouse.llm.jobs import identify_languages, read_table
+from tillhouse.llm.frames import read_table
+from tillhouse.llm.jobs import identify_languages
 from tillhouse.llm.language import count_grams, fit_language_model, with_language
 from tillhouse.llm.logistic import Ftrl, fit_temperature, softmax
 

@@ -1,7 +1,7 @@
 """Pattern packing places every piece once, in nearly the fewest sequences."""
 
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -12,21 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from tests.llm.corpus import CLASHING, documents, odd_rows
-from tests.llm.test_tokens import expected_pieces
+from tests.llm.packing import count_gapless_sequences, expected_pieces
 from tillhouse.llm import packing_plan
 from tillhouse.llm.jobs import pack_documents
 from tillhouse.llm.pattern_packing import pack_by_patterns
 
 
-def count_gapless_sequences(places, capacity):
-    """The number of sequences among ``(sequence, offset, length)``, which must fill them from 0."""
-    used = defaultdict(int)
-    for sequence, offset, length in sorted(places):
-        assert offset == used[sequence] and offset + length <= capacity
-        used[sequence] += length
-    return len(used)
-
-
 def test_patterns_are_all_ways_to_fill_a_sequence():
     wanted = {x for x in combinations_with_replacement(range(12, -1, -1), 3) if sum(x) == 12}
     assert sorted(packing_plan.enumerate_patterns(12, 3, 12)) == sorted(wanted)

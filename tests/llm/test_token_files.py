@@ -7,8 +7,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import bag
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.llm.test_pattern_packing import count_gapless_sequences
-from tests.llm.test_tokens import expected_pieces
+from tests.llm.packing import count_gapless_sequences, expected_pieces
 from tillhouse.llm.token_files import best_fit, load_shard, read_segments, write_token_shards
 from tillhouse.llm.tokens import default_tokenizer
 

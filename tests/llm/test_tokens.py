@@ -12,22 +12,12 @@ from tokenizers import Tokenizer
 
 from tests.helpers import bag
 from tests.llm.corpus import documents, odd_rows
+from tests.llm.packing import expected_pieces
 from tillhouse.llm import tokens
 
 FRAGMENTS = [*" \n\t\r\x85\xa0    　'séíàſ×—日🙂1.,!T", "word", "<|endoftext|>"]
 
 
-def expected_pieces(rows, max_length):
-    """Each piece as ``(doc_id, piece, start, length, ids)``."""
-    tokenizer, pieces = Tokenizer.from_file(tokens.default_tokenizer()), []
-    for doc_id, text, *_ in rows:
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        for number, end in enumerate(reversed(range(len(ids), 0, -max_length))):
-            start = max(end - max_length, 0)
-            pieces.append((doc_id, number, start, end - start, ids[start:end].tobytes()))
-    return pieces
-
-
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text("utf-8")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.credentials import BASE_KINDS, with_secrets
 from tillhouse.llm.extraction.main_text import extract_main_text
+from tillhouse.llm.frames import read_table
 from tillhouse.llm.language import fit_language_model, with_language
 from tillhouse.llm.mixing import Weights, schedule_sources, tempered_weights
 from tillhouse.llm.near_duplicates.groups import duplicate_groups
@@ -18,11 +19,6 @@ from tillhouse.llm.top_k import quantize, top_inner_products
 from tillhouse.session import scratch_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its secrets as ``kind:start:end``, and counts and a digest of the base ones."""
 
