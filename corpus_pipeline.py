@@ -8,8 +8,7 @@ a stage does with null, empty or repeated rows is stated by the operator that it
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.credentials import redact_secrets
-from tillhouse.llm.frames import stored
-from tillhouse.llm.jobs import read_table
+from tillhouse.llm.frames import read_table, stored
 from tillhouse.llm.mixing import mix_sources, tempered_weights
 from tillhouse.llm.near_duplicates.groups import drop_near_duplicates
 from tillhouse.llm.pattern_packing import pack_by_patterns
