@@ -41,7 +41,8 @@ class ChangeLog:
         if self.commits is None:
             return rows
         markers = folders.matching(self.spark, f"{folders.literal(self.commits)}/[0-9]*")
-        whole_until = max((int(path.rpartition("/")[2]) for path in markers), default=None)
+        names = (path.rpartition("/")[2] for path in markers)
+        whole_until = max((int(name) for name in names if name.isdigit()), default=None)
         return rows.where(F.col(BATCH_ID) <= F.lit(whole_until))
 
     def stream(self) -> DataFrame:

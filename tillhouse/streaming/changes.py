@@ -74,4 +74,6 @@ def _follow(
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
     # A table that was backfilled again must be offered its log from the start.
     name = ".".join(f"{feed.name}-{warehouse.staging(feed).replaced_in()}" for feed in feeds)
-    return Stream(rows, apply, warehouse.checkpoint(name))
+    # Commit markers are one more source, which an older checkpoint would not know.
+    marked = "".join(f".{feed.name}-marked" for feed, log in logs.items() if log.commits)
+    return Stream(rows, apply, warehouse.checkpoint(name + marked))
