@@ -1,6 +1,8 @@
 """Array helpers for the work that tasks do on Arrow batches of texts without nulls."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,6 +16,8 @@ ROW_BYTES = 64
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Words(NamedTuple):
     """The words of several texts, in order, as indexes into their ``vocabulary``."""
@@ -29,6 +33,22 @@ class Words(NamedTuple):
         return hashed[self.codes]
 
 
+def releasing_memory(step: Step) -> Step:
+    """Make ``step`` hand its memory back to the system when its task is done.
+
+    Spark reuses Python workers. Their allocators would otherwise hold on to the peak of every kind
+    of work that they have done, for as long as the session lasts.
+    """
+
+    def run(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(incoming)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2**20
 ) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,7 @@ def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     hashes = similarity.trees * similarity.root_depth
     multipliers = np.random.default_rng(0).integers(2**32, size=hashes, dtype=np.uint32) | 1
 
+    @batches.releasing_memory
     def run(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.slices(incoming, "text"):
             sets = list(_hashed_sets(batch["text"], similarity.width))
@@ -61,6 +62,7 @@ def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``doc_id``, all its distinct ``shingles`` as 64-bit hashes."""
 
+    @batches.releasing_memory
     def run(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.slices(incoming, "text"):
             sets = [each.view(np.int64) for each in _hashed_sets(batch["text"], similarity.width)]

@@ -144,6 +144,7 @@ def _verdicts(docs: DataFrame, address: str, rules: Rules) -> DataFrame:
     )
 
 
+@batches.releasing_memory
 def _measure(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches.slices(incoming, "text"):
         texts = batch["text"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillhouse.llm.batches import binary_rows, offsets_of, owners_of, slices, utf8
+from tillhouse.llm.batches import binary_rows, offsets_of, owners_of, releasing_memory, slices, utf8
 from tillhouse.llm.frames import text_of
 
 SEQUENCE_LENGTH = 2048
@@ -59,9 +59,10 @@ def token_pieces(
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
+    @releasing_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        for batch in slices(batches, "text", 2**22):
+        for batch in slices(batches, "text", 2**21):
             ids, offsets = encoder.encode(batch["text"])
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
             yield _cut(batch["doc_id"], ended, np.diff(offsets) + 1, max_length)
