@@ -1,7 +1,8 @@
 """Language identification by logistic regression on TF-IDF weighted character n-grams."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import batches
 from tillhouse.llm.frames import stored, text_of
 from tillhouse.llm.logistic import Ftrl, fit_temperature, softmax
+from tillhouse.operators.joins import join_dimension
 from tillhouse.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -53,7 +55,7 @@ class LanguageModel:
     idf: np.ndarray
     features: np.ndarray
     weights: np.ndarray
-    temperature: float = 1.0
+    temperature: float
 
     def logits(self, grams: Grams) -> np.ndarray:
         """A row per text and a column per language."""
@@ -78,27 +80,25 @@ def fit_language_model(
     separate parts of a sample, drawn by a hash of the text, of at most ``per_language`` distinct
     texts of each language and ``max_sample`` in all. Without such rows the model knows no language.
     """
-    labelled = docs.select(F.col("lang").cast("string"), text_of("text"))
-    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    labelled = docs.select(F.col("lang").cast("string"), text_of("text")).dropna()
+    sizes = stored(labelled.groupBy("lang").count())
+    labelled = labelled.where(F.col("text").rlike(_LETTER))
     idf = _inverse_document_frequencies(labelled)
-    sample = _sample(labelled, per_language, max_sample)
-    if not len(sample):
-        return LanguageModel([], idf, np.zeros(0, int), np.zeros((0, 0), np.float32))
-
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    lengths = pc.list_value_length(sample["features"]).to_numpy()
-    flat = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "counts"))
-    grams = Grams(len(sample), batches.owners_of(lengths), *flat)
-    cuts = batches.offsets_of(lengths)[1:-1]
-    rows = list(zip(np.split(grams.features, cuts), np.split(grams.tf_idf(idf), cuts)))
-
-    calibrating = sample["position"].to_numpy() % CALIBRATION_STRIDE == 0
-    training = np.flatnonzero(~calibrating)
-    weights = trainer.fit([rows[at] for at in training], labels[training], FEATURES, len(languages))
+    quota = min(per_language, max_sample // max(sizes.count(), 1))
+    sample = _vectorized(_sample(labelled, sizes, quota), idf)
+    examples = sorted(sample.collect(), key=lambda each: (each.position, each.lang))
+    if not examples:
+        return LanguageModel([], idf, np.zeros(0, int), np.zeros((0, 0), np.float32), 1.0)
+
+    languages, labels = np.unique([each.lang for each in examples], return_inverse=True)
+    rows = [(np.frombuffer(x.features, "i4"), np.frombuffer(x.values, "f4")) for x in examples]
+    set_aside = np.array([each.position % CALIBRATION_STRIDE == 0 for each in examples])
+    training = list(compress(rows, ~set_aside))
+    weights = trainer.fit(training, labels[~set_aside], FEATURES, len(languages))
+    logits = [values @ weights[features] for features, values in compress(rows, set_aside)]
+    temperature = fit_temperature(np.array(logits, float), labels[set_aside])
     used = np.flatnonzero(weights.any(axis=1))
-    model = LanguageModel(languages.tolist(), idf, used, weights[used])
-    temperature = fit_temperature(model.logits(grams)[calibrating], labels[calibrating])
-    return replace(model, temperature=temperature)
+    return LanguageModel(languages.tolist(), idf, used, weights[used], temperature)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -172,13 +172,20 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + frequencies.max()) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, per_language: int, max_sample: int) -> pa.Table:
-    """The n-grams of the sampled texts, each with its ``position`` among those of its language."""
-    keyed = labelled.withColumn("key", F.xxhash64("text"))
-    ranked = top_per_group(keyed.select("lang", "key").distinct(), ["lang"], ["key"], per_language)
-    chosen = stored(ranked.orderBy("position", "lang").limit(max_sample))
+def _sample(labelled: DataFrame, sizes: DataFrame, quota: int) -> DataFrame:
+    """Up to ``quota`` distinct texts of each language, each with its ``position`` among them.
 
-    def describe(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The scan draws about twice as many as are needed, so no language shuffles more than that.
+    """
+    key = F.xxhash64("text")
+    drawn = join_dimension(labelled, sizes, "lang").where(F.pmod(key, "count") < 2 * quota)
+    return top_per_group(drawn.select("lang", "text").distinct(), ["lang"], [key], quota)
+
+
+def _vectorized(sample: DataFrame, idf: np.ndarray) -> DataFrame:
+    """The sample with each text's ``features`` and their ``values``, as bytes, in its place."""
+
+    def vectorize(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.slices(incoming, "text", _SLICE_BYTES):
             grams = count_grams(batch["text"])
             offsets = np.searchsorted(grams.owners, np.arange(grams.size + 1))
@@ -186,15 +193,9 @@ def _sample(labelled: DataFrame, per_language: int, max_sample: int) -> pa.Table
                 {
                     "lang": batch["lang"],
                     "position": batch["position"],
-                    "features": pa.ListArray.from_arrays(offsets, grams.features.astype(np.int32)),
-                    "counts": pa.ListArray.from_arrays(offsets, grams.counts.astype(np.int32)),
+                    "features": batches.binary_rows(grams.features.astype(np.int32), offsets),
+                    "values": batches.binary_rows(grams.tf_idf(idf), offsets),
                 }
             )
 
-    return (
-        keyed.join(F.broadcast(chosen), ["lang", "key"])
-        .distinct()
-        .mapInArrow(describe, "lang string, position int, features array<int>, counts array<int>")
-        .toArrow()
-        .sort_by([("position", "ascending"), ("lang", "ascending")])
-    )
+    return sample.mapInArrow(vectorize, "lang string, position int, features binary, values binary")
