@@ -1,6 +1,8 @@
 """Mixtures stay within one block of their target weights at every point."""
 
+import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from hypothesis import given
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import bag
 from tests.llm.corpus import documents, odd_rows
-from tillhouse.llm import mixing
+from tillhouse.llm import mixing, pfair
 
 
 def corpus(spark, **sizes):
@@ -25,14 +27,51 @@ def assert_fair(stream, shares):
 
 @given(st.lists(st.integers(0, 40), max_size=12))
 def test_no_source_is_ever_a_block_ahead_or_behind(shares):
-    slots = mixing.earliest_deadline_first(shares)
-    owners = {slot: source for source, own in enumerate(slots) for slot in own}
-    assert_fair([owners[slot] for slot in range(sum(shares))], dict(enumerate(shares)))
+    served = list(pfair.earliest_deadline_first(shares, range(sum(shares)), []))
+    assert len(served) == sum(shares)
+    assert_fair([source for _, source, _ in served], dict(enumerate(shares)))
+
+
+def slot_by_slot(shares, slots):
+    period, blocks = sum(shares), [0] * len(shares)
+    for slot in range(slots):
+        due, source, release = min(
+            (math.ceil(Fraction((block + 1) * period, share)), source, block * period // share)
+            for source, (block, share) in enumerate(zip(blocks, shares))
+            if share and block * period // share <= slot
+        )
+        yield source, blocks[source], release, due, slot
+        blocks[source] += 1
+
+
+@pytest.mark.parametrize(
+    ("shares", "slots", "stretch_slots"),
+    [
+        ([10**20 * n**3 + 1 for n in range(1, 40)], 3000, 211),
+        ([50, 0, 50, 7, 7, *[1] * 30], 45, 3),
+    ],
+    ids=["fine weights", "ties and short stretches"],
+)
+def test_stretches_side_by_side_give_the_sequential_schedule(spark, shares, slots, stretch_slots):
+    schedule = pfair.fair_schedule(spark, shares, slots, stretch_slots).collect()
+    assert sorted(map(tuple, schedule)) == sorted(slot_by_slot(shares, slots))
 
 
 def test_weights_become_the_smallest_whole_shares():
     assert mixing.whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
-    assert mixing.whole_shares([1 / 3, 0.123456789], max_period=100) == [72, 27]
+    assert mixing.whole_shares([0.3, 0.123456789]) == [100_000_000, 41_152_263]
+    assert mixing.whole_shares([10**9, 7000, 3000]) == [10**6, 7, 3]
+
+
+def test_weights_that_never_repeat_are_met_exactly(spark):
+    weights = {"a": 1 / 3, "b": math.pi / 10, "c": 0.123456789, "d": 1e-30}
+    docs = corpus(spark, a=300, b=900, c=300, d=3)
+    rows = mixing.schedule_sources(docs, weights, block_documents=1).collect()
+    chosen = sorted((row for row in rows if row.selected), key=lambda row: row.position)
+    assert len(rows) == 1503 and all(row.weight > 0 for row in rows)
+    assert [row.position for row in chosen] == list(range(len(chosen)))
+    assert sum(row.source == "a" for row in chosen) == 300
+    assert_fair([row.source for row in chosen], {x: Fraction(str(w)) for x, w in weights.items()})
 
 
 def test_the_mixture_is_fair_until_a_source_runs_out(shuffling_spark):

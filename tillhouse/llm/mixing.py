@@ -1,32 +1,26 @@
 """Interleaves sources so that every stretch of the stream has their target proportions.
 
-This is proportionate-fair scheduling (Baruah et al., 1996). Block j, from 0, of a source with share
-w is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Each slot goes to the
-released block with the earliest deadline. No deadline is then missed, so after any t slots each
-source has had more than w * t - 1 and fewer than w * t + 1 of them.
+Sources are cut into blocks, which take turns by the proportionate-fair schedule of ``pfair``. At no
+point is a source a whole block ahead of or behind its share.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import row_key, stored
-from tillhouse.operators.joins import broadcast_if_few
+from tillhouse.llm.pfair import fair_schedule
+from tillhouse.operators.joins import broadcast_if_few, lookup
 from tillhouse.operators.ordering import running_totals
 
 # The key None stands for all sources without a key of their own, the null source included.
 Weights = Mapping[str | None, float]
 
 BLOCK_DOCUMENTS = 8
-# The schedule repeats after at most this many slots; finer weights are rounded down to fit.
-MAX_PERIOD = 2**18
 
 
 def tempered_weights(
@@ -62,6 +56,9 @@ def schedule_sources(
     ``deadline`` and ``slot``, and its own ``position`` in the stream. The mixture ends at the first
     slot whose source has run out; later rows are returned too, but are not ``selected``.
 
+    Weights are never rounded. If they are so fine that the schedule would not repeat within the
+    corpus, it is worked out only that far, and unselected rows beyond it have null places.
+
     Equal deadlines go to the source that sorts first. A source without weight has null places, and
     a weight without rows is shared out among the rest. Repeated rows and null ids get places of
     their own, an empty table stays empty, and texts and other columns play no part.
@@ -89,86 +86,60 @@ def mix_sources(
     )
 
 
-def whole_shares(weights: Sequence[float], max_period: int = MAX_PERIOD) -> list[int]:
-    """The smallest integers in the proportions of ``weights``, at most ``max_period`` in all."""
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """The smallest integers in exactly the proportions of ``weights``, as written in decimals."""
     exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
+    total = sum(exact) or 1
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), max_period)
-    return [math.floor(share * period) for share in shares]
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period, whose length is the sum of the shares."""
-    period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    unreleased = [(0, source) for source, share in enumerate(shares) if share]
-    ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
+    period = math.lcm(*(share.denominator for share in shares))
+    return [int(share * period) for share in shares]
 
 
 def _schedule(rows: DataFrame, weights: Weights, block_documents: int, seed: int) -> DataFrame:
-    """Only one period is scheduled in turn; every later block's slot follows by arithmetic."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
     streams = [None, *sorted(source for source in weights if source is not None)]
     names = F.lit(streams[1:]).cast("array<string>")
     stream = F.coalesce(F.array_position(names, F.col("source").cast("string")), F.lit(0))
-    rows = stored(rows.withColumn("stream", stream.cast("int")))
+    rows = stored(rows.withColumn("stream", stream))
     counted = dict(rows.groupBy("stream").count().collect())
     sizes = [counted.get(number, 0) for number in range(len(streams))]
-
-    live = [number for number, name in enumerate(streams) if sizes[number] and weights.get(name)]
-    share_of = dict(zip(live, whole_shares([weights[streams[number]] for number in live])))
-    shares = [share_of.get(number, 0) for number in range(len(streams))]
-    period = sum(shares)
-    first_period = np.array([slot for own in earliest_deadline_first(shares) for slot in own] + [0])
-    firsts, divisors = np.cumsum([0, *shares]), np.maximum(shares, 1)
-
-    def slot_of(stream: np.ndarray, block: np.ndarray) -> np.ndarray:
-        periods, within = np.divmod(block, divisors[stream])
-        return periods * period + first_period[firsts[stream] + within]
-
-    @F.arrow_udf("long")
-    def slot(stream: pa.Array, block: pa.Array) -> pa.Array:
-        return pa.array(slot_of(stream.to_numpy(), block.to_numpy()))
-
-    def of_stream(values: Sequence[int]) -> Column:
-        return F.lit(list(values)).cast("array<long>")[F.col("stream")]
-
-    served = np.flatnonzero(shares)
-    end = min(slot_of(served, -(-np.array(sizes)[served] // block_documents)).tolist(), default=0)
-    ranked = running_totals(
-        rows, ["stream", F.xxhash64("doc_id", F.lit(seed)), "key"], rank=F.lit(1)
-    ).select(
-        *rows.columns,
-        (F.col("rank") - 1 - of_stream([0, *accumulate(sizes)])).alias("index"),
-        F.nullif(of_stream(shares), F.lit(0)).alias("share"),
+    shares = whole_shares([weights.get(x, 0) if size else 0 for x, size in zip(streams, sizes)])
+    period, blocks = sum(shares), [-(-size // block_documents) for size in sizes]
+
+    # One lap is scheduled, and later laps repeat it. A lap is the period, or, if that is longer,
+    # so many slots that some source must have run out.
+    lap = min(period, sum(blocks) + len(blocks))
+    per_lap = [max(x, 1) for x in shares] if lap == period else [x + 1 for x in blocks]
+    turns = stored(fair_schedule(rows.sparkSession, shares, lap)).withColumnRenamed("block", "turn")
+    turn = F.col("block") % _of_stream(per_lap)
+    delay = F.call_function("div", F.col("block"), _of_stream(per_lap)) * lap
+    missing = turns.withColumn("block", _of_stream(blocks)).where(F.col("turn") == turn)
+    end = missing.agg(F.min(F.col("slot") + delay)).first()[0] or 0
+
+    ranked = (
+        running_totals(rows, ["stream", F.xxhash64("doc_id", F.lit(seed)), "key"], rank=F.lit(1))
+        .withColumn("index", F.col("rank") - 1 - _of_stream([0, *accumulate(sizes)]))
+        .withColumn("weight", _of_stream([share / max(period, 1) for share in shares]))
+        .withColumn("block", F.expr(f"IF(weight > 0, index DIV {block_documents}, NULL)"))
+        .withColumn("turn", turn)
     )
-    block = F.expr(f"index DIV {block_documents}")
-    placed = ranked.withColumns(
-        {
-            "block": F.when(F.isnotnull("share"), block),
-            "slot": F.when(F.isnotnull("share"), slot("stream", block)),
-        }
+    placed = lookup(ranked, broadcast_if_few(turns, lap), ["stream", "turn"], "left").withColumns(
+        {name: F.col(name) + delay for name in ("release", "deadline", "slot")}
     )
     return placed.selectExpr(
         "doc_id",
         "source",
-        f"coalesce(share / {max(period, 1)}, 0) AS weight",
+        "weight",
         "block",
-        f"block * {period} DIV share AS release",
-        f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+        "release",
+        "deadline",
         "slot",
         f"slot * {block_documents} + index % {block_documents} AS position",
         f"(slot < {end}) IS TRUE AS selected",
         "key",
     )
+
+
+def _of_stream(values: list[int] | list[float]) -> Column:
+    return F.lit(values)[F.col("stream").cast("int")]
