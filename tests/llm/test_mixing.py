@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.helpers import bag
 from tests.llm.corpus import documents, odd_rows
 from tillhouse.llm import mixing, pfair
+from tillhouse.operators import joins
 
 
 def corpus(spark, **sizes):
@@ -92,10 +93,39 @@ def test_the_mixture_is_fair_until_a_source_runs_out(shuffling_spark):
     assert [row.doc_id for row in mixed.collect()] == [row.doc_id for row in chosen]
 
 
-def test_only_large_sources_are_damped_and_the_smallest_are_pooled(spark):
+def test_only_large_sources_are_damped(spark):
     docs = corpus(spark, big=324, a=40, b=20, c=16)
-    weights = mixing.tempered_weights(docs, block_documents=1, max_sources=2)
-    assert weights == {"big": 180, "a": 40, None: 36}
+    weights = mixing.tempered_weights(docs, block_documents=1)
+    assert dict(weights.collect()) == {"big": 180, "a": 40, "b": 20, "c": 16}
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_thousands_of_sources_each_have_their_own_weight_and_deadlines(
+    shuffling_spark, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    # The average size is 4, so a source of 16 counts for 8 documents, or 4 blocks.
+    sizes = {f"host{n:04}": 1 if n % 5 else 16 for n in range(5500)}
+    shares = {source: 4 if size == 16 else 1 for source, size in sizes.items()}
+    docs, period = corpus(shuffling_spark, **sizes), sum(shares.values())
+    weights = mixing.tempered_weights(docs, block_documents=2)
+    rows = mixing.schedule_sources(docs, weights, block_documents=2).collect()
+
+    assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+    for row in rows:
+        share = Fraction(shares[row.source], period)
+        assert row.weight == float(share)
+        assert row.release == math.floor(row.block / share) <= row.slot
+        assert row.deadline == math.ceil((row.block + 1) / share) > row.slot
+    first_lap = Counter(row.source for row in rows if row.selected and row.slot < period)
+    assert first_lap == {source: min(size, 8) for source, size in sizes.items()}
+
+
+@pytest.mark.parametrize("rows", [[("a", -1.0)], [("a", math.nan)], [("a", 1.0), ("a", 2.0)]])
+def test_an_unsound_table_of_weights_is_refused(spark, rows):
+    weights = spark.createDataFrame(rows, "source string, weight double")
+    with pytest.raises(ValueError, match="Weights must be"):
+        mixing.schedule_sources(corpus(spark, a=1), weights)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])

@@ -7,43 +7,36 @@ point is a source a whole block ahead of or behind its share.
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import row_key, stored
 from tillhouse.llm.pfair import fair_schedule
-from tillhouse.operators.joins import broadcast_if_few, lookup
+from tillhouse.operators.joins import broadcast_if_few, join_dimension, lookup
 from tillhouse.operators.ordering import running_totals
 
-# The key None stands for all sources without a key of their own, the null source included.
-Weights = Mapping[str | None, float]
+# A mapping, or a table with one row for each ``source`` and its ``weight``. The source None stands
+# for all sources without a weight of their own, the null source included.
+Weights = Mapping[str | None, float] | DataFrame
 
 BLOCK_DOCUMENTS = 8
 
 
 def tempered_weights(
-    docs: DataFrame,
-    exponent: float = 0.5,
-    block_documents: int = BLOCK_DOCUMENTS,
-    max_sources: int = 1000,
-) -> dict[str | None, int]:
-    """Weights that damp the large sources and use the others whole.
+    docs: DataFrame, exponent: float = 0.5, block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
+    """Per ``source``, a ``weight`` that damps it if it is large and else uses it whole.
 
     A source r times the average size, r > 1, counts for only ``r ** exponent`` times the average.
-    The ``max_sources`` largest have weights of their own, and all others share one undamped.
+    The rows without a source count as one source.
     """
     sizes = stored(docs.groupBy(F.col("source").cast("string")).count())
-    sources, total = sizes.agg(F.count("*"), F.sum("count")).first()
-    largest = sizes.where("source IS NOT NULL").orderBy(F.desc("count"), "source")
-    named = dict(largest.take(max_sources))
-    quotas = {
-        source: min(size, total / sources * (size * sources / total) ** exponent)
-        for source, size in named.items()
-    }
-    quotas[None] = (total or 0) - sum(named.values())
-    return {source: math.ceil(size / block_documents) for source, size in quotas.items() if size}
+    sources, total = (x or 1 for x in sizes.agg(F.count("*"), F.sum("count")).first())
+    size = F.col("count").cast("double")
+    quota = F.least(size, total / sources * (size * sources / total) ** exponent)
+    return sizes.select("source", F.ceil(quota / block_documents).alias("weight"))
 
 
 def schedule_sources(
@@ -86,7 +79,7 @@ def mix_sources(
     )
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
+def whole_shares(weights: Sequence[float | Fraction]) -> list[int]:
     """The smallest integers in exactly the proportions of ``weights``, as written in decimals."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
@@ -96,31 +89,41 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
 
 
 def _schedule(rows: DataFrame, weights: Weights, block_documents: int, seed: int) -> DataFrame:
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Weights must be finite and not negative.")
-    streams = [None, *sorted(source for source in weights if source is not None)]
-    names = F.lit(streams[1:]).cast("array<string>")
-    stream = F.coalesce(F.array_position(names, F.col("source").cast("string")), F.lit(0))
-    rows = stored(rows.withColumn("stream", stream))
-    counted = dict(rows.groupBy("stream").count().collect())
-    sizes = [counted.get(number, 0) for number in range(len(streams))]
-    shares = whole_shares([weights.get(x, 0) if size else 0 for x, size in zip(streams, sizes)])
-    period, blocks = sum(shares), [-(-size // block_documents) for size in sizes]
+    spark = rows.sparkSession
+    numbered = stored(_numbered(_amounts(spark, weights)))
+    rows = rows.withColumn("name", F.col("source").cast("string"))
+    rows = join_dimension(rows, numbered.select("name", "stream"), "name")
+    rows = stored(rows.fillna(0, "stream").drop("name"))
+    sizes = rows.groupBy("stream").count().join(numbered.drop("name"), "stream", "left")
+    blocks = F.expr(f"(count + {block_documents - 1}) DIV {block_documents}")
+    sizes = stored(sizes.fillna("0", "amount").withColumn("blocks", blocks))
+    share_of, shares = _shares(sizes)
+    period = sum(shares)
 
     # One lap is scheduled, and later laps repeat it. A lap is the period, or, if that is longer,
     # so many slots that some source must have run out.
-    lap = min(period, sum(blocks) + len(blocks))
-    per_lap = [max(x, 1) for x in shares] if lap == period else [x + 1 for x in blocks]
-    turns = stored(fair_schedule(rows.sparkSession, shares, lap)).withColumnRenamed("block", "turn")
-    turn = F.col("block") % _of_stream(per_lap)
-    delay = F.call_function("div", F.col("block"), _of_stream(per_lap)) * lap
-    missing = turns.withColumn("block", _of_stream(blocks)).where(F.col("turn") == turn)
-    end = missing.agg(F.min(F.col("slot") + delay)).first()[0] or 0
+    lap = min(period, (sizes.agg(F.sum("blocks")).first()[0] or 0) + len(shares))
+    rates = {
+        "amount": pa.array(list(share_of), pa.string()),
+        "weight": pa.array([x / max(period, 1) for x in share_of.values()], pa.float64()),
+        "share": pa.array([min(x, lap) for x in share_of.values()], pa.int64()),
+    }
+    per_lap = "greatest(share, 1)" if lap == period else "blocks + 1"
+    streams = running_totals(sizes, ["stream"], through=F.col("count"))
+    streams = lookup(streams, spark.createDataFrame(pa.table(rates)), ["amount"]).selectExpr(
+        "stream", "weight", "blocks", "through - count AS earlier", f"{per_lap} AS per_lap"
+    )
+    streams = broadcast_if_few(stored(streams), len(shares))
+
+    turns = stored(fair_schedule(spark, shares, lap)).withColumnRenamed("block", "turn")
+    turn, delay = F.expr("block % per_lap"), F.expr("block DIV per_lap") * lap
+    missing = lookup(turns, streams, ["stream"]).withColumnRenamed("blocks", "block")
+    end = missing.where(F.col("turn") == turn).agg(F.min(F.col("slot") + delay)).first()[0] or 0
 
+    order = ["stream", F.xxhash64("doc_id", F.lit(seed)), "key"]
     ranked = (
-        running_totals(rows, ["stream", F.xxhash64("doc_id", F.lit(seed)), "key"], rank=F.lit(1))
-        .withColumn("index", F.col("rank") - 1 - _of_stream([0, *accumulate(sizes)]))
-        .withColumn("weight", _of_stream([share / max(period, 1) for share in shares]))
+        lookup(running_totals(rows, order, rank=F.lit(1)), streams, ["stream"])
+        .withColumn("index", F.expr("rank - 1 - earlier"))
         .withColumn("block", F.expr(f"IF(weight > 0, index DIV {block_documents}, NULL)"))
         .withColumn("turn", turn)
     )
@@ -141,5 +144,36 @@ def _schedule(rows: DataFrame, weights: Weights, block_documents: int, seed: int
     )
 
 
-def _of_stream(values: list[int] | list[float]) -> Column:
-    return F.lit(values)[F.col("stream").cast("int")]
+def _amounts(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each source's ``name`` and the ``amount`` of its weight, as text so that no digit is lost."""
+    if isinstance(weights, DataFrame):
+        named = weights.select(F.col("source").cast("string").alias("name"), "weight")
+        sound = F.expr("count(*) = 1 AND every(weight >= 0 AND weight < double('inf')) AS sound")
+        if not named.groupBy("name").agg(sound).where("sound IS NOT TRUE").isEmpty():
+            raise ValueError("Weights must be finite, not negative, and one to a source.")
+        return named.select("name", F.col("weight").cast("string").alias("amount"))
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("Weights must be finite and not negative.")
+    columns = [list(weights), [str(weight) for weight in weights.values()]]
+    schema = pa.schema({"name": "string", "amount": "string"})
+    return spark.createDataFrame(pa.table(columns, schema=schema))
+
+
+def _numbered(amounts: DataFrame) -> DataFrame:
+    """Add the ``stream``, which is 0 for the null name and counts the others in their order."""
+    named = running_totals(amounts.where("name IS NOT NULL"), ["name"], stream=F.lit(1))
+    others = amounts.where("name IS NULL").withColumn("stream", F.lit(0))
+    return named.select(*others.columns).union(others)
+
+
+def _shares(streams: DataFrame) -> tuple[dict[str, int], list[int]]:
+    """The whole share of each distinct ``amount``, and that of each ``stream`` by its number."""
+    table = streams.select("stream", "amount").toArrow()
+    numbers, amounts = table["stream"].to_numpy(), table["amount"].combine_chunks()
+    encoded = amounts.dictionary_encode()
+    distinct = encoded.dictionary.to_pylist()
+    whole = whole_shares([Fraction(amount) for amount in distinct])
+    shares = [0] * (int(numbers.max(initial=0)) + 1)
+    for number, code in zip(numbers, encoded.indices.to_numpy()):
+        shares[number] = whole[code]
+    return dict(zip(distinct, whole)), shares
