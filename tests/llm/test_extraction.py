@@ -104,5 +104,28 @@ def test_an_unmarked_template_goes_but_quotations_and_copies_stay(shuffling_spar
     assert found[0].n_template_chars == len(top + bottom)
 
 
+def site(host, pages):
+    return [(number, f"https://{host}/{number}", html) for number, html in enumerate(pages)]
+
+
+@pytest.mark.parametrize("layout", ["{}", "<nav>Home</nav><div>{}</div>"], ids=["flat", "nested"])
+def test_each_section_of_a_large_host_loses_its_template(shuffling_spark, layout):
+    articles = [[prose(number, 30), prose(f"{number}b", 60)] for number in range(300)]
+    articles += [[prose("lead", 30), prose("copied", 200), f"Edition {n}"] for n in range(6)]
+    pages = [
+        layout.format(paragraphs(prose(f"top{n % 10}", 20), *own, prose(f"end{n % 10}", 20)))
+        for n, own in enumerate(articles)
+    ]
+    found = sorted(extract(shuffling_spark, site("hot.example", pages), slice_bytes=30_000))
+    assert [row.text for row in found] == ["\n".join(own) for own in articles]
+
+
+def test_a_notice_in_every_article_of_a_small_host_goes(spark):
+    articles, notice = [(prose(n, 30), prose(f"{n}b", 60)) for n in range(5)], prose("notice", 20)
+    pages = [f"<article>{paragraphs(lead, notice, rest)}</article>" for lead, rest in articles]
+    found = sorted(extract(spark, site("small.example", pages)))
+    assert [row[2:] for row in found] == [("\n".join(own), len(notice)) for own in articles]
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract(spark, []) == []

@@ -8,9 +8,11 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm import batches
 from tillhouse.llm.extraction.markup import Page, read_page
@@ -20,18 +22,29 @@ from tillhouse.operators.joins import join_dimension
 
 REPEAT_WORDS = 8
 SLICE_BYTES = 4 * 2**20
-# A passage is repeated if it is on two pages of its host, and on this share of them.
-REPEATED_SHARE = 0.2
-# A block counts as repeated if this share of its words is.
+# A block is template if it is on more than this many pages for each copy of its page's own text.
+PAGES_PER_COPY = 2
+# A block, or the text of a page, is on as many pages as this share of it is.
 COVERED_SHARE = 0.8
 # Repeated text that is longer than this, and most of an article, is a copy and not a notice.
 MAX_NOTICE_CHARS = 400
 
-# A slice is a random sample of its host, so it sees a repeated passage on far more than this share.
-_REPORTED_SHARE = REPEATED_SHARE / 8
+# The hash of a stand-in passage that every page has, so that its count is the size of the host.
+_EVERY_PAGE = 0
 _SLICE = ("host", "slice", "slices")
 _PARSED = "page_id long, url string, host string, slice long, slices long, page binary"
-_COUNTS = pa.schema({"host": "string", "slices": "int64", "passage": "int64", "pages": "int64"})
+_DIGESTS = pa.schema({"host": "string", "slice": "int64", "slices": "int64", "digest": "int64"})
+# The passages of a slice whose hashes fall into one part, and their pages, as packed arrays.
+_COUNTS = pa.schema(
+    {
+        "host": "string",
+        "slice": "int64",
+        "slices": "int64",
+        "part": "int64",
+        "passages": "binary",
+        "pages": "binary",
+    }
+)
 
 
 def extract_main_text(
@@ -40,16 +53,18 @@ def extract_main_text(
     """Per row, its ``page_id``, ``url``, main ``text``, and ``n_template_chars`` cut as repeats.
 
     The words of a host's pages are joined into one stream, whose suffix array shows the passages of
-    ``repeat_words`` or more that recur on distinct pages. Blocks that they cover are the template,
-    and the run of unique blocks is the article. Inside it, where authors quote each other, a block
-    goes only if it is on clearly more than half of the host's pages. What is unique but marked up
-    as an advert, comment or the like goes too. The blocks are joined by line feeds.
+    ``repeat_words`` or more that recur on distinct pages. A block is template if it is on three
+    pages whose other text differs, however large the host is, or on all of them. The run from the
+    first unique block to the last is the article, unless the markup names one. Inside it, where
+    authors quote each other, a block goes only if it is on all or clearly more than half of the
+    host's pages, and on three at least. What is unique but marked up as an advert, comment or the
+    like goes too. The blocks are joined by line feeds.
 
     A large host is dealt at random into slices of about ``slice_bytes``, each with its own suffix
-    array. Their counts are summed, so all pages of a host are cut by the same template.
+    array. All their counts are summed, so ``slice_bytes`` changes no result.
 
     Null or textless HTML gives the empty text, and a page without a host is judged by its markup
-    alone. Equal pages in a slice count once, and copies of an article keep it. Repeated rows and
+    alone. Equal pages of a host count once, and copies of an article keep it. Repeated rows and
     null ids are all returned, an empty table stays empty, and other columns are ignored.
     """
     rows = pages.select(
@@ -60,7 +75,7 @@ def extract_main_text(
     )
     size = F.sum(F.octet_length("html") + batches.ROW_BYTES)
     large = rows.groupBy("host").agg(F.ceil(size / slice_bytes).alias("slices")).where("slices > 1")
-    # Both uses below read this one shuffle, so each page is parsed once.
+    # All uses below read this one shuffle, so each page is parsed once.
     sliced = (
         join_dimension(rows, stored(large), "host")
         .fillna(1, "slices")
@@ -70,30 +85,29 @@ def extract_main_text(
         .repartition(*_SLICE)
         .groupBy(*_SLICE)
     )
-    counts = sliced.applyInArrow(
-        lambda table: _count_passages(table, repeat_words),
-        "host string, slices long, passage long, pages long",
-    )
-    return sliced.cogroup(_templates(counts).groupBy(*_SLICE)).applyInArrow(
-        lambda table, template: _cut(table, template, repeat_words),
+    return sliced.cogroup(_host_counts(sliced, repeat_words).groupBy(*_SLICE)).applyInArrow(
+        lambda table, counts: _cut(table, counts, repeat_words),
         "page_id long, url string, text string, n_template_chars long",
     )
 
 
-def _templates(counts: DataFrame) -> DataFrame:
-    """For each slice its host's repeated passages, which are at most a few pages' worth."""
-    summed = counts.groupBy("host", "slices", "passage").agg(F.sum("pages").alias("pages"))
+def _host_counts(sliced: GroupedData, repeat_words: int) -> DataFrame:
+    """For each slice of a divided host, its recurring passages and their pages in the whole host.
+
+    A passage may be on a single page of each slice, so none is left out before the sum. The hashes
+    are summed in as many parts as the host has slices, which makes a part as large as a slice.
+    """
+    counted_elsewhere = (
+        sliced.applyInArrow(_page_digests, from_arrow_schema(_DIGESTS))
+        .withColumn("first", F.min("slice").over(Window.partitionBy("host", "digest")))
+        .where("slice > first")
+    )
+    schema = from_arrow_schema(_COUNTS)
     return (
-        summed.withColumn("total", F.max("pages").over(Window.partitionBy("host")))
-        .where(f"passage IS NOT NULL AND pages >= {REPEATED_SHARE} * total")
-        .selectExpr(
-            "host",
-            "explode(sequence(0L, slices - 1)) AS slice",
-            "slices",
-            "passage",
-            # Three standard deviations above a half.
-            "pages >= total / 2 + 1.5 * sqrt(total) AS pervasive",
-        )
+        sliced.cogroup(counted_elsewhere.groupBy(*_SLICE))
+        .applyInArrow(lambda table, copies: _slice_counts(table, copies, repeat_words), schema)
+        .groupBy("host", "part")
+        .applyInArrow(_sum_counts, schema)
     )
 
 
@@ -116,41 +130,118 @@ def _unpack(packed: Iterable[bytes]) -> tuple[list[Page], batches.Words, np.ndar
     return pages, words, np.repeat(page_of_block, words.counts)
 
 
-def _count_passages(table: pa.Table, repeat_words: int) -> pa.Table:
-    """On how many pages of a slice each common passage lies. The null passage is on all of them."""
-    host, slices = table["host"][0].as_py(), table["slices"][0].as_py()
-    if not host:
+def _page_digests(table: pa.Table) -> pa.Table:
+    """A digest of each distinct page in a slice, if its host has other slices."""
+    if not _is_divided(table):
+        return _DIGESTS.empty_table()
+    digests = _digests(table["page"].unique())
+    keys = [pa.repeat(table[name][0], len(digests)) for name in _SLICE]
+    return pa.table([*keys, digests], schema=_DIGESTS)
+
+
+def _digests(packed: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, packed.to_pylist()), np.uint64).view(np.int64)
+
+
+def _is_divided(table: pa.Table) -> bool:
+    return table["host"][0].as_py() != "" and table["slices"][0].as_py() > 1
+
+
+def _slice_counts(table: pa.Table, copies: pa.Table, repeat_words: int) -> pa.Table:
+    """Every passage of a slice with its pages, of which those in ``copies`` count for nothing."""
+    if not _is_divided(table):
         return _COUNTS.empty_table()
-    pages, words, page_of_word = _unpack(table["page"].unique().to_pylist())
-    min_pages = max(2, math.ceil(_REPORTED_SHARE * len(pages)))
-    starts, counts = shared_substrings(words.codes, page_of_word, repeat_words, min_pages)
-    passages = [None, *_passage_hashes(words, repeat_words)[starts].tolist()]
-    columns = [[host] * len(passages), [slices] * len(passages), passages, [len(pages), *counts]]
+    distinct = table["page"].unique()
+    copied = np.isin(_digests(distinct), copies["digest"].to_numpy())
+    passages, pages = _count_passages(distinct.filter(~copied), repeat_words, 1)
+    uncounted, _ = _count_passages(distinct.filter(copied), repeat_words, 1)
+    passages, pages = np.append(passages, uncounted), np.pad(pages, (0, len(uncounted)))
+    return _packed_counts(table, "part", passages % table["slices"][0].as_py(), passages, pages)
+
+
+def _sum_counts(counts: pa.Table) -> pa.Table:
+    """Give each slice back those of its passages that recur, with their pages in all slices."""
+    passages, pages = _unpacked_counts(counts)
+    sizes = np.diff(batches.utf8(counts["pages"].combine_chunks())[1]) // pages.itemsize
+    slices = np.repeat(counts["slice"].to_numpy(), sizes)
+    _, codes = np.unique(passages, return_inverse=True)
+    sums = np.bincount(codes, pages)[codes]
+    return _packed_counts(counts, "slice", slices[sums > 1], passages[sums > 1], sums[sums > 1])
+
+
+def _packed_counts(
+    group: pa.Table, by: str, keys: np.ndarray, passages: np.ndarray, pages: np.ndarray
+) -> pa.Table:
+    """One row for each of the ``keys``, as the column ``by``. The other keys are the group's."""
+    order = np.argsort(keys, kind="stable")
+    bounds = np.append(np.flatnonzero(batches.run_starts(keys[order])), len(keys))
+    others = {*_SLICE, "part"} - {by}
+    columns = {
+        **{name: pa.repeat(group[name][0], len(bounds) - 1) for name in others},
+        by: keys[order[bounds[:-1]]],
+        "passages": batches.binary_rows(passages[order], bounds),
+        "pages": batches.binary_rows(pages[order].astype(np.uint32), bounds),
+    }
     return pa.table(columns, schema=_COUNTS)
 
 
+def _unpacked_counts(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    passages, pages = (b"".join(counts[name].to_pylist()) for name in ("passages", "pages"))
+    return np.frombuffer(passages, np.int64), np.frombuffer(pages, np.uint32)
+
+
+def _count_passages(
+    packed: pa.Array, repeat_words: int, min_pages: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the passages that lie on ``min_pages`` of these pages, and on how many."""
+    pages, words, page_of_word = _unpack(packed.to_pylist())
+    starts, counts = shared_substrings(words.codes, page_of_word, repeat_words, min_pages)
+    passages = _passage_hashes(words, repeat_words)[starts]
+    return np.append(passages, _EVERY_PAGE), np.append(counts, len(pages))
+
+
 def _passage_hashes(words: batches.Words, repeat_words: int) -> np.ndarray:
     return batches.window_hashes(words.hashes(), repeat_words).view(np.int64)
 
 
-def _cut(table: pa.Table, template: pa.Table, repeat_words: int) -> pa.Table:
+def _pages_of(wanted: np.ndarray, passages: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """The ``pages`` of each wanted passage, or 1 if it is not among the ``passages``."""
+    places = pc.index_in(pa.array(wanted), pa.array(passages)).fill_null(len(pages))
+    return np.append(pages, 1)[places.to_numpy()]
+
+
+def _spread_of_blocks(
+    words: batches.Words, starts: np.ndarray, pages: np.ndarray, repeat_words: int
+) -> np.ndarray:
+    """On how many pages each block lies, given the ``pages`` of the passages at ``starts``."""
+    of_word = np.ones(len(words.codes), np.int64)
+    starts, pages = starts[pages > 1], pages[pages > 1]
+    for shift in range(repeat_words):
+        of_word[starts + shift] = np.maximum(of_word[starts + shift], pages)
+    rising = np.sort(batches.owners_of(words.counts) << 32 | of_word) % 2**32
+    return rising[np.cumsum(words.counts) - np.ceil(COVERED_SHARE * words.counts).astype(int)]
+
+
+def _cut(table: pa.Table, host_counts: pa.Table, repeat_words: int) -> pa.Table:
+    if table["host"][0].as_py() and not _is_divided(table):
+        counts = _count_passages(table["page"].unique(), repeat_words, 2)
+    else:
+        counts = _unpacked_counts(host_counts)
     pages, words, page_of_word = _unpack(table["page"].to_pylist())
     starts = batches.whole_windows(page_of_word, repeat_words)
-    passages = pa.array(_passage_hashes(words, repeat_words)[starts])
-    block_of_word = batches.owners_of(words.counts)
+    found = _pages_of(_passage_hashes(words, repeat_words)[starts], *counts)
     page_ends = batches.offsets_of([len(page.blocks) for page in pages])[1:]
-
-    def covered_blocks(by: pa.Table) -> list[np.ndarray]:
-        found = pc.is_in(passages, by["passage"].combine_chunks()).to_numpy(zero_copy_only=False)
-        inside = batches.covered(starts[found], repeat_words, len(page_of_word))
-        counts = np.bincount(block_of_word[inside], minlength=len(words.counts))
-        return np.split(counts >= COVERED_SHARE * words.counts, page_ends)
+    spreads = np.split(_spread_of_blocks(words, starts, found, repeat_words), page_ends)
+    (total,) = _pages_of(np.array([_EVERY_PAGE]), *counts)
+    # Three standard deviations above a half, or all pages of a host that is too small for that.
+    most = max(2, min(total, total / 2 + 1.5 * math.sqrt(total)))
 
     texts, removed = [], []
-    for page, repeated, pervasive in zip(
-        pages, covered_blocks(template), covered_blocks(template.filter(template["pervasive"]))
-    ):
-        kept = _without_notices(page, _article(page, repeated), pervasive)
+    for page, spread in zip(pages, spreads):
+        pervasive = spread >= most
+        repeated = pervasive | (spread > PAGES_PER_COPY * _copies(page, spread, pervasive))
+        notices = pervasive & (spread > PAGES_PER_COPY)
+        kept = _without_notices(page, _article(page, repeated), notices)
         texts.append("\n".join(page.blocks[index] for index in kept))
         repeated[kept] = False
         removed.append(sum(len(page.blocks[index]) for index in np.flatnonzero(repeated)))
@@ -164,8 +255,16 @@ def _cut(table: pa.Table, template: pa.Table, repeat_words: int) -> pa.Table:
     )
 
 
+def _copies(page: Page, spread: np.ndarray, pervasive: np.ndarray) -> int:
+    """How many pages, itself included, have nearly all of its text that is not the whole host's."""
+    own = sorted((spread[n], len(page.blocks[n])) for n in page.eligible if not pervasive[n])
+    sizes = list(accumulate(size for _, size in own))
+    rarest = (x for (x, _), size in zip(own, sizes) if size > (1 - COVERED_SHARE) * sizes[-1])
+    return next(rarest, 1)
+
+
 def _article(page: Page, repeated: np.ndarray) -> list[int]:
-    """The marked article, or else the innermost container that holds most of the unique text."""
+    """The marked article, or else the unique run in the innermost container with most of it."""
     if page.marked or not page.eligible:
         return page.eligible
     unique = [index for index in page.eligible if not repeated[index]] or page.eligible
@@ -178,9 +277,8 @@ def _article(page: Page, repeated: np.ndarray) -> list[int]:
         if first <= anchor < end and end - first > 1 and sizes[end] - sizes[first] > sizes[-1] / 2
     ]
     span = min(holding, key=len, default=range(len(page.blocks)))
-    if len(span) == len(page.blocks):
-        span = range(unique[0], unique[-1] + 1)
-    return [index for index in page.eligible if index in span]
+    inside = [index for index in unique if index in span]
+    return [index for index in page.eligible if inside[0] <= index <= inside[-1]]
 
 
 def _without_notices(page: Page, article: list[int], pervasive: np.ndarray) -> list[int]:
