@@ -127,5 +127,16 @@ def test_a_notice_in_every_article_of_a_small_host_goes(spark):
     assert [row[2:] for row in found] == [("\n".join(own), len(notice)) for own in articles]
 
 
+@pytest.mark.parametrize("slice_bytes", [200, 5000, 10**7])
+def test_pages_are_counted_exactly_however_few_share_a_slice(spark, slice_bytes):
+    on_three, on_two = prose("on three", 20), prose("on two", 20)
+    texts = [[prose(n), *[on_three] * (n < 3), *[on_two] * (n in (3, 4))] for n in range(40)]
+    texts += [texts[0], texts[3]] * 4
+    pages = site("thin.example", [paragraphs(*blocks) for blocks in texts])
+    found = sorted(extract(spark, pages, slice_bytes=slice_bytes))
+    wanted = ["\n".join(block for block in blocks if block != on_three) for blocks in texts]
+    assert [row.text for row in found] == wanted
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract(spark, []) == []

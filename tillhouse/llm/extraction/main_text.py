@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm import batches
+from tillhouse.llm.extraction import nominations
 from tillhouse.llm.extraction.markup import Page, read_page
 from tillhouse.llm.extraction.suffixes import shared_substrings
 from tillhouse.llm.frames import host_of, stored, text_of
@@ -94,18 +95,27 @@ def extract_main_text(
 def _host_counts(sliced: GroupedData, repeat_words: int) -> DataFrame:
     """For each slice of a divided host, its recurring passages and their pages in the whole host.
 
-    A passage may be on a single page of each slice, so none is left out before the sum. The hashes
-    are summed in as many parts as the host has slices, which makes a part as large as a slice.
+    A passage may be on a single page of each slice, so no threshold applies before the sum. Slices
+    nominate all that another slice may have too, and these are then counted by their whole hashes,
+    in as many parts as the host has slices.
     """
+    shared = (
+        sliced.applyInArrow(
+            lambda table: _offers(table, repeat_words), from_arrow_schema(nominations.SCHEMA)
+        )
+        .groupBy("host", "part")
+        .applyInArrow(nominations.shared, from_arrow_schema(nominations.SCHEMA))
+    )
     counted_elsewhere = (
         sliced.applyInArrow(_page_digests, from_arrow_schema(_DIGESTS))
         .withColumn("first", F.min("slice").over(Window.partitionBy("host", "digest")))
         .where("slice > first")
     )
+    elsewhere = shared.unionByName(counted_elsewhere, allowMissingColumns=True)
     schema = from_arrow_schema(_COUNTS)
     return (
-        sliced.cogroup(counted_elsewhere.groupBy(*_SLICE))
-        .applyInArrow(lambda table, copies: _slice_counts(table, copies, repeat_words), schema)
+        sliced.cogroup(elsewhere.groupBy(*_SLICE))
+        .applyInArrow(lambda table, others: _slice_counts(table, others, repeat_words), schema)
         .groupBy("host", "part")
         .applyInArrow(_sum_counts, schema)
     )
@@ -147,16 +157,30 @@ def _is_divided(table: pa.Table) -> bool:
     return table["host"][0].as_py() != "" and table["slices"][0].as_py() > 1
 
 
-def _slice_counts(table: pa.Table, copies: pa.Table, repeat_words: int) -> pa.Table:
-    """Every passage of a slice with its pages, of which those in ``copies`` count for nothing."""
+def _offers(table: pa.Table, repeat_words: int) -> pa.Table:
+    if not _is_divided(table):
+        return nominations.SCHEMA.empty_table()
+    _, words, page_of_word = _unpack(table["page"].unique().to_pylist())
+    starts = batches.whole_windows(page_of_word, repeat_words)
+    passages = np.append(_passage_hashes(words, repeat_words)[starts], _EVERY_PAGE)
+    return nominations.offers(*(table[name][0].as_py() for name in _SLICE), passages)
+
+
+def _slice_counts(table: pa.Table, elsewhere: pa.Table, repeat_words: int) -> pa.Table:
+    """The passages of a slice that may recur in its host, with their pages in the slice.
+
+    A row of ``elsewhere`` has nominations, or the ``digest`` of a page that another slice counts.
+    """
     if not _is_divided(table):
         return _COUNTS.empty_table()
-    distinct = table["page"].unique()
-    copied = np.isin(_digests(distinct), copies["digest"].to_numpy())
+    distinct, slices = table["page"].unique(), table["slices"][0].as_py()
+    copied = np.isin(_digests(distinct), elsewhere["digest"].drop_null().to_numpy())
     passages, pages = _count_passages(distinct.filter(~copied), repeat_words, 1)
     uncounted, _ = _count_passages(distinct.filter(copied), repeat_words, 1)
     passages, pages = np.append(passages, uncounted), np.pad(pages, (0, len(uncounted)))
-    return _packed_counts(table, "part", passages % table["slices"][0].as_py(), passages, pages)
+    answers = elsewhere.filter(elsewhere["prints"].is_valid())
+    sent = (pages > 1) | nominations.nominated(passages, slices, answers)
+    return _packed_counts(table, "part", passages[sent] % slices, passages[sent], pages[sent])
 
 
 def _sum_counts(counts: pa.Table) -> pa.Table:
