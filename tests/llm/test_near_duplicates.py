@@ -93,7 +93,22 @@ def test_components_do_not_depend_on_what_a_task_can_hold(spark, monkeypatch, no
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     chains = session.range(3, 90).orderBy(F.hash("id")).selectExpr("id", "id - 3")
-    assert bag(components.components(chains, 90)) == bag([(n, n % 3) for n in range(3, 90)])
+    assert bag(components.components(chains)) == bag([(n, n % 3) for n in range(3, 90)])
+
+
+def test_even_a_small_graph_is_divided_among_tasks(spark, monkeypatch):
+    tasks = set()
+
+    def uniting(stars):
+        tasks.update(stars.select(F.spark_partition_id()).collect())
+        return connected_components(stars)
+
+    monkeypatch.setattr(components, "connected_components", uniting)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chain = session.range(1, 20).selectExpr("id", "id - 1")
+    assert bag(components.components(chain)) == bag([(n, 0) for n in range(1, 20)])
+    assert len(tasks) > 1
 
 
 def test_one_row_of_each_group_stays(spark):

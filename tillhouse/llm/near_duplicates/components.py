@@ -12,12 +12,11 @@ from tillhouse.operators.graphs import connected_components
 NODES_PER_TASK = 500_000
 
 
-def components(edges: DataFrame, max_nodes: int) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is connected to a smaller one, with the smallest such as its ``root``.
 
-    ``edges`` has two columns of ids, of which at most ``max_nodes`` are distinct. Each task turns
-    its share into stars, holding a bounded number at a time, and joins then unite the stars of
-    different tasks. A graph that is known to fit one task needs no joins.
+    ``edges`` has two columns of ids. Each task turns its share into stars, holding a bounded number
+    at a time, and joins then unite the stars of different tasks.
     """
     limit = NODES_PER_TASK
 
@@ -31,8 +30,6 @@ def components(edges: DataFrame, max_nodes: int) -> DataFrame:
         yield pa.record_batch(list(held), names=["node", "root"])
 
     edges, schema = edges.toDF("node", "root").where("node != root"), "node long, root long"
-    if max_nodes <= limit:
-        return stored(edges.repartition(1).mapInArrow(contract, schema))
     shares = edges.hint("rebalance", "root")
     return connected_components(shares.mapInArrow(contract, schema))
 

@@ -40,7 +40,7 @@ def remaining_links(
     mixed = members.groupBy("region").agg(F.expr("min(group) < max(group) AS mixed")).where("mixed")
     unsettled = stored(rows_with_keys(members, mixed, ["region"]).drop("region").distinct())
     count = unsettled.count()
-    suspects = _suspects(sets.join(broadcast_if_few(unsettled, count), "doc_id"), count, similarity)
+    suspects = _suspects(sets.join(broadcast_if_few(unsettled, count), "doc_id"), similarity)
     return (
         _deal_into_tiles(suspects, block_shingles)
         .join(sets, "doc_id")
@@ -50,8 +50,8 @@ def remaining_links(
     )
 
 
-def _suspects(sets: DataFrame, count: int, similarity: Similarity) -> DataFrame:
-    """Those of ``count`` documents that may link to another group, all within their ``cluster``.
+def _suspects(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that may link to another group, all within their ``cluster``.
 
     With shingles ordered by frequency, two sets share at most as many as either has left from the
     rarest shared one on. So linked sets meet at a shingle where both have enough left.
@@ -82,7 +82,7 @@ def _suspects(sets: DataFrame, count: int, similarity: Similarity) -> DataFrame:
         .select("doc_id", "group", "size", "first")
         .distinct()
     )
-    clusters = components(meetings.select("doc_id", "first"), count).toDF("doc_id", "cluster")
+    clusters = components(meetings.select("doc_id", "first")).toDF("doc_id", "cluster")
     return (
         meetings.groupBy("doc_id")
         .agg(F.min("group").alias("group"), (F.max("size") + _DOCUMENT_WEIGHT).alias("weight"))

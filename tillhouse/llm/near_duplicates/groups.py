@@ -37,9 +37,9 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     needed = texts.join(broadcast_if_few(involved, count), "doc_id", "left_semi")
     sets = stored(full_sets(needed.distinct(), similarity))
     links = _confirmed(candidate_pairs(forest, similarity), sets, similarity)
-    groups = components(links.union(copies.select("doc_id", "other")), sketches.count())
+    groups = components(links.union(copies.select("doc_id", "other")))
     groups = groups.toDF("doc_id", "group")
-    merged = components(remaining_links(forest, groups, sets, similarity), count)
+    merged = components(remaining_links(forest, groups, sets, similarity))
 
     grouped = sketches.join(groups, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(group, doc_id) AS node"
