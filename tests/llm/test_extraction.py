@@ -127,6 +127,13 @@ def test_a_notice_in_every_article_of_a_small_host_goes(spark):
     assert [row[2:] for row in found] == [("\n".join(own), len(notice)) for own in articles]
 
 
+def test_a_line_that_the_only_three_articles_of_a_host_quote_stays(spark):
+    articles = [(prose("quotation", 20), prose(n)) for n in range(3)]
+    pages = [f"<article>{paragraphs(*own)}</article>" for own in articles]
+    found = sorted(extract(spark, site("tiny.example", pages)))
+    assert [row.text for row in found] == ["\n".join(own) for own in articles]
+
+
 @pytest.mark.parametrize("slice_bytes", [200, 5000, 10**7])
 def test_pages_are_counted_exactly_however_few_share_a_slice(spark, slice_bytes):
     on_three, on_two = prose("on three", 20), prose("on two", 20)

@@ -29,6 +29,8 @@ PAGES_PER_COPY = 2
 COVERED_SHARE = 0.8
 # Repeated text that is longer than this, and most of an article, is a copy and not a notice.
 MAX_NOTICE_CHARS = 400
+# A line that every other author quotes is in all of this many articles less than one time in 20.
+MIN_NOTICE_PAGES = 5
 
 # The hash of a stand-in passage that every page has, so that its count is the size of the host.
 _EVERY_PAGE = 0
@@ -58,7 +60,7 @@ def extract_main_text(
     pages whose other text differs, however large the host is, or on all of them. The run from the
     first unique block to the last is the article, unless the markup names one. Inside it, where
     authors quote each other, a block goes only if it is on all or clearly more than half of the
-    host's pages, and on three at least. What is unique but marked up as an advert, comment or the
+    host's pages, and on five at least. What is unique but marked up as an advert, comment or the
     like goes too. The blocks are joined by line feeds.
 
     A large host is dealt at random into slices of about ``slice_bytes``, each with its own suffix
@@ -264,7 +266,7 @@ def _cut(table: pa.Table, host_counts: pa.Table, repeat_words: int) -> pa.Table:
     for page, spread in zip(pages, spreads):
         pervasive = spread >= most
         repeated = pervasive | (spread > PAGES_PER_COPY * _copies(page, spread, pervasive))
-        notices = pervasive & (spread > PAGES_PER_COPY)
+        notices = pervasive & (spread >= MIN_NOTICE_PAGES)
         kept = _without_notices(page, _article(page, repeated), notices)
         texts.append("\n".join(page.blocks[index] for index in kept))
         repeated[kept] = False
