@@ -20,7 +20,7 @@ BASE = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[
 
 def base_spans(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, shortest) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -47,6 +47,22 @@ def test_base_findings_equal_those_of_plain_matching(spark, tmp_path):
     assert all(set(base_spans(text)) <= spans[doc_id] for doc_id, text in enumerate(texts, 200))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    cases = {
+        f'🙂 Token = "{HEX}"': ("assign:2:43,hex:11:43", "assign:2:43,hex:11:43"),
+        "user=token=made-up-word": ("assign:5:23", "assign:5:23"),
+        "user=ann api_key: made-up-word": ("assign:9:30", "identifier:5:8,assign:9:30"),
+        "password=short": ("", ""),
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = scan_for_secrets(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+    expected = [
+        (doc_id, hashlib.sha256(base.encode()).hexdigest(), spans)
+        for doc_id, (base, spans) in enumerate(cases.values())
+    ]
+    assert bag(found) == bag(expected)
+
+
 LINKING = {
     "pwd=abcd": [],
     BARE_KEY: [],

@@ -91,6 +91,7 @@ DETECTORS = (
     Detector("endpoint", "endpoint", r"(?<![\d.])(\d{1,3}(?:\.\d{1,3}){3}(?::\d{2,5})?)(?!\.?\d)"),
     Detector("blank_line", "scope_end", r"(\n[\x20\t\r]*+\n)"),
 )
+KINDS = tuple(dict.fromkeys(detector.kind for detector in DETECTORS))
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.base)
 
 
@@ -99,14 +100,15 @@ def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points from 0, whether it is
     a ``base`` finding that needs no partner, and whether it is ``linked`` to a complementary part
-    at most ``reach`` characters away. The span of an assignment is its value. The matches of one
-    detector never overlap; those of different ones may.
+    at most ``reach`` characters away. The span of an assignment is its value; ``match_start`` is
+    where the whole match begins, name included. The matches of one detector never overlap; those of
+    different ones may.
 
     A null or empty text has no secrets. Rows with equal or null ids are scanned each on its own and
     all returned. Other columns are kept, except that ``secrets`` is replaced.
     """
     found = _findings(docs, reach)
-    span = F.struct("kind", "start", "end", "base", "linked")
+    span = F.struct("kind", "start", "end", "base", "linked", "match_start")
     ordered = F.array_sort(F.collect_list(F.struct("start", "detector", span.alias("span"))))
     lists = found.groupBy("key").agg(ordered["span"].alias("spans"))
     attached = _attach(docs.drop("secrets"), lists, found.count())
@@ -185,6 +187,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     spans = (
         matches.withColumns({"end": end.cast("int"), **traits})
         .withColumn("start", F.expr("end - match.length"))
+        .withColumn("match_start", F.expr("end - match.whole_length"))
         .where("match.length >= min_length")
     )
     in_order = Window.partitionBy("key").orderBy("start", "end", "detector")
@@ -193,7 +196,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         spans.withColumn("scope", F.count_if(F.col("role") == "scope_end").over(in_order))
         .withColumn("seen", F.lag(extent).over(in_order).eqNullSafe(extent))
         .where("role != 'scope_end' AND (base OR NOT seen)")
-        .select("key", "scope", "detector", "kind", "role", "base", "start", "end")
+        .select("key", "scope", "detector", "kind", "role", "base", "start", "end", "match_start")
     )
 
 
@@ -207,7 +210,7 @@ def _suspicious() -> Column:
 
 
 def _matches(detector: Detector) -> Column:
-    """Per match, how far its end lies past that of the last one, and the length of its group."""
+    """Per match, how far its end lies past that of the last one, its length and its group's."""
     pattern = F.lit(detector.pattern)
     parts = F.arrays_zip(
         F.split("text", detector.pattern).alias("before"),
@@ -218,6 +221,7 @@ def _matches(detector: Detector) -> Column:
         F.filter(parts, lambda part: part.whole.isNotNull()),
         lambda part: F.struct(
             (F.length(part.before) + F.length(part.whole)).alias("advance"),
+            F.length(part.whole).alias("whole_length"),
             F.length(part.value).alias("length"),
         ),
     )

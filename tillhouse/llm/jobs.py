@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.credentials import BASE_KINDS, with_secrets
+from tillhouse.llm.credentials import BASE_KINDS, KINDS, with_secrets
 from tillhouse.llm.extraction.main_text import extract_main_text
 from tillhouse.llm.frames import read_table
 from tillhouse.llm.language import fit_language_model, with_language
@@ -20,10 +20,19 @@ from tillhouse.session import scratch_folder
 
 
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its secrets as ``kind:start:end``, and counts and a digest of the base ones."""
+    """Per document, its secrets as ``kind:start:end``, and counts and a digest of the base ones.
+
+    A base secret is listed as its whole match, so an assignment starts at its name.
+    """
+
+    def placed(span: Column, index: Column) -> Column:
+        start = F.when(span.base, span.match_start).otherwise(span.start).alias("start")
+        rank = F.array_position(F.lit(list(KINDS)), span.kind)
+        return F.struct(start, rank, index, span.kind.alias("kind"), span.end.alias("end"))
 
     def listed(spans: Column) -> Column:
-        texts = F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end))
+        ordered = F.array_sort(F.transform(spans, placed))
+        texts = F.transform(ordered, lambda x: F.concat_ws(":", x.kind, x.start, x.end))
         return F.array_join(texts, ",")
 
     def count(kind: str) -> Column:
