@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_or_zero
+from tillhouse.operators.partitions import aggregate_in, layout_by, task_count
 from tillhouse.plans.sales.facts import sales_per_order_and_category
 
 
@@ -19,27 +20,36 @@ def customer_profiles(
     """Per registered customer id: signup, orders, revenue, best category, sessions and last visit.
 
     Each source is first reduced to a row per order, category or session, on keys that spread even
-    the busiest customer. One aggregation then takes the place of three joins on the customer.
+    the busiest customer, and then to at most a row per customer and category. One aggregation, in
+    tasks of bounded size, then takes the place of three joins on the customer.
     """
     sales = sales_per_order_and_category(orders, items, products, F.col("customer_id"))
     visits = events.withColumnRenamed("user_id", "customer_id").dropna(subset="customer_id")
+    latest = F.max("order_date").alias("order_date")
+    placed = aggregate_in(layout_by("order_id", orders), orders, ["customer_id"], latest)
     facts = [
-        customers.selectExpr("customer_id", "signup_date", "true AS registered"),
-        orders.groupBy("customer_id", "order_id").agg(F.max("order_date").alias("ordered_at")),
+        customers.groupBy("customer_id").agg(
+            F.min("signup_date").alias("signup_date"), F.lit(True).alias("registered")
+        ),
+        placed.groupBy("customer_id").agg(F.count("order_id").alias("orders"), latest),
         sales.groupBy("customer_id", "category").agg(F.sum("revenue").alias("spent")),
-        visits.groupBy("customer_id", "session_id").agg(F.max("timestamp").alias("seen_at")),
+        visits.groupBy("customer_id").agg(
+            F.count_distinct("session_id").alias("sessions"), F.max("timestamp").alias("seen_at")
+        ),
     ]
+    tasks = task_count(customers.sparkSession, customers.count() + orders.count() + items.count())
     favourite = "min(struct(-spent, category)) FILTER (WHERE category IS NOT NULL)"
     return (
         reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts)
+        .repartition(tasks, "customer_id")
         .groupBy("customer_id")
         .agg(
             F.min("signup_date").alias("signup_date"),
-            F.count("order_id").alias("orders"),
-            F.max("ordered_at").alias("last_order_at"),
+            F.expr("coalesce(sum(orders), 0) AS orders"),
+            F.max("order_date").alias("last_order_at"),
             money_or_zero(F.sum("spent")).alias("revenue"),
             F.expr(favourite)["category"].alias("top_category"),
-            F.count("session_id").alias("sessions"),
+            F.expr("coalesce(sum(sessions), 0) AS sessions"),
             F.max("seen_at").alias("last_seen_at"),
             F.bool_or("registered").alias("registered"),
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_amount
 from tillhouse.operators.joins import join_dimension, left_join_many, lookup
+from tillhouse.operators.partitions import aggregate_in, layout_by
 from tillhouse.schemas import MONEY
 
 
@@ -19,9 +20,16 @@ def sales_per_product(orders: DataFrame, items: DataFrame) -> DataFrame:
 def sales_per_order_and_category(
     orders: DataFrame, items: DataFrame, products: DataFrame, period: Column
 ) -> DataFrame:
-    """The ``revenue`` and ``units`` per order id, ``period`` of the order and ``category``."""
+    """The ``revenue`` and ``units`` per order id, ``period`` of the order and ``category``.
+
+    The rows come in partitions of bounded size, with all those of one order id in the same one.
+    """
+    layout = layout_by("order_id", orders, items)
     lines = join_dimension(_priced(items), product_categories(products), "product_id")
-    return _sold(lines.groupBy("order_id", "category").agg(*sales_totals()), orders, period)
+    totals = aggregate_in(layout, lines, ["category"], *sales_totals())
+    placed = orders.select(period, "order_id", F.lit(1).alias("copies"))
+    copies = aggregate_in(layout, placed, placed.columns[:1], F.sum("copies").alias("copies"))
+    return _multiplied(totals.join(copies, "order_id"))
 
 
 def sales_totals() -> list[Column]:
@@ -58,12 +66,16 @@ def _priced(items: DataFrame) -> DataFrame:
     )
 
 
-def _sold(lines: DataFrame, orders: DataFrame, *order_columns: Column) -> DataFrame:
-    """The lines of known orders. Copies of an order multiply their amounts, not their rows."""
-    copies = orders.groupBy("order_id", *order_columns).agg(F.count("*").alias("copies"))
+def _sold(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of known orders."""
+    copies = orders.groupBy("order_id").agg(F.count("*").alias("copies"))
+    return _multiplied(lookup(lines, copies, ["order_id"]))
+
+
+def _multiplied(lines: DataFrame) -> DataFrame:
+    """The ``copies`` of an order multiply the amounts of its lines, not their rows."""
     return (
-        lookup(lines, copies, ["order_id"])
-        .withColumn("revenue", F.expr("revenue * copies").cast(MONEY))
+        lines.withColumn("revenue", F.expr("revenue * copies").cast(MONEY))
         .withColumn("units", F.expr("units * copies"))
         .drop("copies")
     )
