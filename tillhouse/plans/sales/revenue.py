@@ -15,16 +15,31 @@ PERCENTILE_ACCURACY = 2500
 
 
 def category_rollup(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue, units and distinct orders at the ``level`` of category, month and total."""
+    """Revenue, units and distinct orders at the ``level`` of category, month and total.
+
+    An order has one row per month and category. Counting only its first row, of a month or of all,
+    gives the distinct orders without a table of order ids at each level.
+    """
     month = month_key("order_date").alias("month")
     level = "CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'month' ELSE 'total' END"
+    distinct_orders = """
+        CASE grouping_id() WHEN 0 THEN count(*)
+                           WHEN 1 THEN count_if(new_order OR new_month)
+                           ELSE count_if(new_order) END
+    """
+    within_order = Window.partitionBy("order_id").orderBy("month")
+    firsts = {
+        "new_order": F.row_number().over(within_order) == 1,
+        "new_month": ~F.lag("month").over(within_order).eqNullSafe(F.col("month")),
+    }
     return (
         sales_per_order_and_category(orders, items, products, month)
+        .withColumns(firsts)
         .rollup("month", "category")
         .agg(
             F.expr(level).alias("level"),
             *sales_totals(),
-            F.count_distinct("order_id").alias("orders"),
+            F.expr(distinct_orders).alias("orders"),
         )
         .where("orders > 0")
         .select("level", "month", "category", "revenue", "units", "orders")
