@@ -7,6 +7,8 @@ from random import Random
 import pytest
 
 from tests.helpers import bag, frame
+from tillhouse.operators import pairs
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import frequent_pairs
 
 
@@ -24,6 +26,24 @@ def test_pairs_are_exact_when_groups_span_several_blocks(spark, at_least):
     assert bag(found) == bag([(*row, len(groups)) for row in expected])
 
 
+def test_pairs_that_cannot_become_frequent_are_not_shuffled_again(spark, monkeypatch):
+    once = [list(range(start, start + 4)) for start in range(0, 400, 4)]
+    large = [list(range(start, 400, 4)) for start in range(4)]
+    groups = [*once, *large, [0, 4], [0, 4]]
+    joined = []
+
+    def counting(rows, *others):
+        if "shared" in rows.columns:
+            joined.append(rows.count())
+        return lookup(rows, *others)
+
+    monkeypatch.setattr(pairs, "lookup", counting)
+    memberships = [(number, member) for number, group in enumerate(groups) for member in group]
+    found = frequent_pairs(frame(spark, "group int, member int", memberships), 3)
+    assert bag(found) == {(0, 4, 4, 4, 3, len(groups)): 1}
+    assert set(joined) == {1}
+
+
 def test_a_giant_group_counts_without_its_five_billion_pairs_being_listed(spark):
     giant = spark.range(100_000).selectExpr("0L AS group", "id AS member")
     small = frame(spark, "group int, member int", [(1, 5), (1, 6)])

@@ -5,6 +5,9 @@ either member. This is the prefix filter of set-similarity joins (Chaudhuri, Gan
 Primitive Operator for Similarity Joins in Data Cleaning", 2006). So each member sets aside its
 *t - 1* largest groups, candidates come from the remaining memberships, and the groups set aside are
 only looked up to complete the candidates' counts. One giant group thus proposes no pair at all.
+
+Most candidates are seen once and share no other group. They are dropped in the task that counts
+them, so that only the few which may be frequent are shuffled again.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.sieve import candidate_rows, ruled_out_rows
+from tillhouse.operators.sieve import candidate_rows, marked_rows, ruled_out_rows
 from tillhouse.session import materialize
 
 # Groups up to this size are paired within one row, which is cheaper than setting them aside.
@@ -27,10 +30,9 @@ _OPEN_QUESTIONS = """
                   g -> named_struct('group', g, 'member', first))))
 """
 
-# The most that those groups can add. A member that set none aside is in no large group at all.
-_MOST_TO_GAIN = """
-    IF(size(first_aside) > 0 AND size(second_aside) > 0, size(first_aside) + size(second_aside), 0)
-"""
+# The most that those groups can add. All members rank their groups alike, so the shared groups that
+# were set aside are at most t - 1, and a member that set aside fewer is in no other large group.
+_MOST_TO_GAIN = "least(size(first_aside), size(second_aside))"
 
 
 def frequent_pairs(
@@ -54,10 +56,11 @@ def frequent_pairs(
 
     eligible = _with_group_size(lookup(large, supports, ["member"], "left_semi"))
     largest = top_per_group(eligible, ["member"], [F.desc("size"), "group"], at_least - 1)
-    set_aside = materialize(largest.select("group", "member"))
+    set_aside = materialize(largest.select("group", "member", "position"))
     remaining = eligible.drop("size").join(set_aside, ["group", "member"], "left_anti")
     tiles = small.selectExpr("members AS firsts", "members AS seconds")
-    candidates = _count_pairs(tiles.unionByName(_tiles(remaining, block_size)))
+    counted = _count_pairs(tiles.unionByName(_tiles(remaining, block_size)))
+    candidates = _within_reach(counted, set_aside, at_least)
 
     aside_lists = set_aside.groupBy("member").agg(F.collect_list("group").alias("aside"))
     members = supports.join(aside_lists, "member", "left").selectExpr(
@@ -113,12 +116,23 @@ def _count_pairs(tiles: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(pairs: DataFrame, set_aside: DataFrame, at_least: int) -> DataFrame:
+    """Drop, without a shuffle, pairs that lack more groups than one of their members set aside."""
+    pairs = pairs.withColumn("lacking", at_least - F.col("shared"))
+    for side in ("first", "second"):
+        reserves = set_aside.selectExpr(f"member AS {side}", "bigint(position) AS lacking")
+        pairs = marked_rows(pairs, reserves).where("candidate OR lacking <= 0")
+    return pairs.select("first", "second", "shared")
+
+
 def _completed(candidates: DataFrame, large: DataFrame, at_least: int) -> DataFrame:
     """Add to each count the groups that one member set aside and the other is in."""
     hopeful = candidates.where(f"shared + {_MOST_TO_GAIN} >= {at_least}")
+    questions = marked_rows(hopeful.selectExpr("*", _OPEN_QUESTIONS), large)
+    worth_asking = questions.where(f"candidate OR shared >= {at_least}")
     answers = large.withColumn("is_member", F.lit(True))
     return (
-        lookup(hopeful.selectExpr("*", _OPEN_QUESTIONS), answers, ["group", "member"], "left")
+        lookup(worth_asking, answers, ["group", "member"], "left")
         .groupBy("first", "second", "first_groups", "second_groups")
         .agg(F.expr("max(shared) + count(is_member) AS shared"))
         .where(F.col("shared") >= at_least)

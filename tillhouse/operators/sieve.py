@@ -34,6 +34,11 @@ def ruled_out_rows(rows: DataFrame, *wanted: DataFrame, words: int = WORDS) -> D
     return _sift(rows, wanted, words).where("NOT candidate").select(*rows.columns)
 
 
+def marked_rows(rows: DataFrame, *wanted: DataFrame, words: int = WORDS) -> DataFrame:
+    """All rows, with ``candidate`` telling whether :func:`candidate_rows` would return them."""
+    return _sift(rows, wanted, words)
+
+
 def _sift(rows: DataFrame, wanted: Sequence[DataFrame], words: int) -> DataFrame:
     word = f"pmod(key_hash, {words})"
     rows = rows.withColumn("candidate", F.lit(False))
